@@ -15,7 +15,7 @@ from tillcast.domain import ALL, BASELINES, DEFAULT_MAPE, HOLDOUT_MONTHS
 from tillcast.functions.dates import shift_month
 from tillcast.functions.lookups import category_name
 from tillcast.functions.numeric import improvement, percent_error, relative_error, round_half_up
-from tillcast.operators.features import is_complete, months_before_latest
+from tillcast.operators.features import complete_rows, months_before_latest
 from tillcast.operators.relational import join_by_category, with_total
 
 # A category's error below which confidence is high or moderate, and from which a person should look.
@@ -116,7 +116,7 @@ def model_accuracy(scored: DataFrame) -> DataFrame:
 
 def against_baselines(scored: DataFrame) -> DataFrame:
     """The model's error beside each naive forecast's on the same rows, by category and overall."""
-    comparable = scored.where(is_complete() & (F.col("value") != 0))
+    comparable = complete_rows(scored).where(F.col("value") != 0)
     columns = list(BASELINES.values())
     measures = (F.count("*").alias("scored_rows"), mape().alias("model_mape"), *(mape(c).alias(c) for c in columns))
     gain = 100 * improvement(F.col("baseline_mape"), F.col("model_mape"))
@@ -129,7 +129,7 @@ def against_baselines(scored: DataFrame) -> DataFrame:
 
 def backtest(scored: DataFrame, window: BacktestWindow, run_date: date, model_version: str = "champion") -> DataFrame:
     """Track-record rows for the complete scored rows in a window. Errors come from unrounded figures."""
-    replayed = scored.where(F.col("ref_date").between(window.first, window.last) & is_complete())
+    replayed = complete_rows(scored).where(F.col("ref_date").between(window.first, window.last))
     return replayed.select(
         "segment_id",
         "ref_date",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.domain import FEATURES, SERIES
+from tillcast.functions.dates import month_number, utc_date
 from tillcast.functions.lookups import category_name
 from tillcast.functions.numeric import billions_label, improvement, plus_minus_label, round_half_up
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators.accuracy import confidence, needs_review, with_category_error, with_error_band
-from tillcast.operators.features import is_complete, last_rows
+from tillcast.operators.features import is_complete, last_rows, months_before_latest
 from tillcast.operators.importance import strongest_features
 from tillcast.operators.relational import join_by_category, lookup_join
 from tillcast.operators.runs import POOLED_MODEL_RUN, YEAR_AGO_BASELINE_RUN, error_history, latest_error
@@ -60,6 +63,28 @@ def forecast_answers(
     return _answer_by_series(calls, answers, "data_through").select("call_id", "error", *answers.drop(*SERIES).columns)
 
 
+def explanation_answers(calls: DataFrame, importance: DataFrame) -> DataFrame:
+    """For each explanation request, its category's strongest causes in order. The province plays no part."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "driver", "relative_importance")))
+    explanations = (
+        strongest_features(importance)
+        .groupBy("naics_code", "category_name", "interpretation")
+        .agg(ranked.alias("top_drivers"))
+    )
+    requests = requests_for(calls, "explain_prediction").withColumnRenamed("category", "naics_code")
+    return join_by_category(requests, explanations).select(
+        "call_id", _error(["naics_code"], "top_drivers"), "category_name", "top_drivers", "interpretation"
+    )
+
+
+def freshness_answers(calls: DataFrame, panel: DataFrame, features: DataFrame) -> DataFrame:
+    """For each freshness request, the latest silver and gold months and how far gold lags the call."""
+    requests = calls.where(F.col("tool_name") == "get_data_freshness").select("call_id", "called_at").distinct()
+    latest = {"silver_latest": months_before_latest(panel, 0), "gold_latest": months_before_latest(features, 0)}
+    behind = month_number(utc_date(F.col("called_at"))) - month_number(F.col("gold_latest"))
+    return requests.withColumns(latest).select("call_id", *latest, behind.alias("months_behind"))
+
+
 def accuracy_answers(calls: DataFrame, runs: DataFrame, accuracy: DataFrame) -> DataFrame:
     """For each accuracy request, as many of the newest runs as it asks for, beside its category's error."""
     history = error_history(runs)
@@ -101,5 +126,8 @@ def _about_category(calls: DataFrame, tool: str) -> DataFrame:
 
 def _answer_by_series(calls: DataFrame, per_series: DataFrame, never_null: str) -> DataFrame:
     requests = requests_for(calls, "predict_next_month").withColumnRenamed("category", "naics_code")
-    error = F.when(~is_complete(SERIES), "bad_request").when(F.col(never_null).isNull(), "no_data")
-    return lookup_join(requests, per_series, SERIES).withColumn("error", error)
+    return lookup_join(requests, per_series, SERIES).select("*", _error(SERIES, never_null))
+
+
+def _error(required: Sequence[str], never_null: str) -> Column:
+    return F.when(~is_complete(required), "bad_request").when(F.col(never_null).isNull(), "no_data").alias("error")

@@ -6,7 +6,7 @@ calendar, and windows over it stay small however much data there is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -55,6 +55,15 @@ def is_complete(columns: Sequence[str] = FEATURES) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
+def complete_rows(rows: DataFrame, columns: Iterable[str] = FEATURES) -> DataFrame:
+    """The rows in which none of the columns is null.
+
+    Unlike a filter on `is_complete`, this is one test that Spark does not take apart and push
+    down, so the stages below it stay shared with other uses of the same rows.
+    """
+    return rows.dropna(subset=list(columns))
+
+
 def months_before_latest(rows: DataFrame, months: int) -> Column:
     """The whole table's latest date less some months, as a subquery that is evaluated once."""
     return rows.select(F.add_months(F.max("ref_date"), -months)).scalar()

@@ -12,7 +12,7 @@ from tillcast.functions.lookups import category_name, lookup
 from tillcast.functions.numeric import THOUSANDS_PER_BILLION, plus_minus_label, round_half_up
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators.accuracy import with_error_band
-from tillcast.operators.features import EARLIER, feature_columns, is_complete, last_rows, latest_known_values
+from tillcast.operators.features import EARLIER, complete_rows, feature_columns, last_rows, latest_known_values
 
 # The confidence and the main cause that publications state for each category.
 PUBLISHED_CONFIDENCE = {"445": "high", "455": "high", "456": "high", "457": "moderate", "458": "low"}
@@ -32,7 +32,7 @@ def forecast_recursively(panel: DataFrame, model: TreeEnsemble, horizon: int) ->
 
     A series travels as one row, so all steps run in one stage with no shuffle between them.
     """
-    state = _series_ends(panel).where(is_complete(EARLIER.values()))
+    state = complete_rows(_series_ends(panel), EARLIER.values())
     made: list[str] = []
     for step in range(1, horizon + 1):
         shifted = zip(["predicted_value", *EARLIER.values()], EARLIER.values())

@@ -10,7 +10,7 @@ from tillcast.functions.lookups import category_name, lookup
 from tillcast.functions.numeric import round_half_up
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.models.shapley import attributions, base_value
-from tillcast.operators.features import is_complete
+from tillcast.operators.features import complete_rows
 
 STRONGEST_FEATURES = 5
 
@@ -97,4 +97,4 @@ def strongest_features(importance: DataFrame, count: int = STRONGEST_FEATURES) -
 
 
 def _explained(features: DataFrame, model: TreeEnsemble) -> DataFrame:
-    return features.where(is_complete(model.features)).withColumn("shap", attributions(model))
+    return complete_rows(features, model.features).withColumn("shap", attributions(model))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.domain import ALL, SERIES, SERIES_MONTH
 from tillcast.functions.dates import month_number
-from tillcast.functions.numeric import percent_error
+from tillcast.functions.numeric import improvement, percent_error, relative_error
 from tillcast.operators.features import months_before_latest
 from tillcast.operators.profiling import quantiles
-from tillcast.operators.relational import lookup_join
+from tillcast.operators.relational import lookup_join, with_total
 
 # In percent: a fifth above the accepted training error of 4.68.
 DRIFT_THRESHOLD = 5.616
@@ -108,5 +108,23 @@ def match_actuals(overrides: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def override_gains(outcomes: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Whether planners beat the forecasts that they overrode, by category and overall.
+
+    Takes the result of `match_actuals`. Both sides are measured against the override's actual.
+    """
+    planner, model = relative_error("actual_value", "override_value"), relative_error("actual_value", "predicted_value")
+    forecasts = predictions.select(*SERIES_MONTH, "predicted_value")
+    return with_total(
+        outcomes.where(planner.isNotNull()).join(forecasts, list(SERIES_MONTH)),
+        "naics_code",
+        F.count("*").alias("compared_overrides"),
+        F.count_if(planner < model).alias("planner_wins"),
+        F.avg(planner).alias("planner_mape"),
+        F.avg(model).alias("model_mape"),
+        (100 * improvement(F.avg(model), F.avg(planner))).alias("improvement_pct"),
+    )
+
+
 def _drifted(threshold: float) -> Column:
     return F.coalesce(F.col("recent_mape") > threshold, F.lit(False))

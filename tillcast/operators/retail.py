@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.domain import CATEGORIES, LEGACY_CODES, PROVINCES, SERIES_MONTH, USABLE_STATUSES
@@ -22,6 +22,16 @@ def type_retail(landed: DataFrame) -> DataFrame:
     return landed.select(*parse_columns(schemas.BRONZE_RETAIL))
 
 
+def in_scope(categories: Sequence[str] = CATEGORIES, provinces: Sequence[str] = PROVINCES) -> Column:
+    """True for rows of a forecast series, whether typed or still as landed.
+
+    The null checks are spelt out because joins add them. With them there already, every use of the
+    panel in a plan has the same filter, and Spark scans and shuffles once for all of them.
+    """
+    code, geo = F.col("naics_code"), F.col("geo")
+    return code.isNotNull() & geo.isNotNull() & code.isin(*categories) & geo.isin(*provinces)
+
+
 def latest_pulls(
     bronze: DataFrame, categories: Sequence[str] = CATEGORIES, provinces: Sequence[str] = PROVINCES
 ) -> DataFrame:
@@ -29,8 +39,8 @@ def latest_pulls(
 
     Applying this to its own result together with more pulls equals applying it to all pulls at once.
     """
-    in_scope = F.col("naics_code").isin(*categories) & F.col("geo").isin(*provinces) & F.col("ref_date").isNotNull()
-    return best_per_key(bronze.where(in_scope), SERIES_MONTH, _PULL_RANKING).select(*schemas.LATEST_PULLS)
+    wanted = bronze.where(in_scope(categories, provinces) & F.col("ref_date").isNotNull())
+    return best_per_key(wanted, SERIES_MONTH, _PULL_RANKING).select(*schemas.LATEST_PULLS)
 
 
 def usable(pulls: DataFrame, statuses: Sequence[str] = USABLE_STATUSES) -> DataFrame:

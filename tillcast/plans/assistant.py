@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillcast.operators import grading, messages, tool_calls
+from tillcast.operators import grading, messages, open_answers, tool_calls
 from tillcast.plans.governance import Run, log_decision, log_decisions, record_runs
 from tillcast.sources import tables
 from tillcast.sources.scratch import materialize
@@ -35,3 +35,11 @@ def evaluate_answers(warehouse: Warehouse, exchanges: DataFrame, cases: DataFram
     passed = sum(row.passed for row in tiers)
     log_decision(warehouse, "evaluate_answers", "eval_complete", passed=passed, total=graded, run_id=run.run_id)
     return passed, graded
+
+
+def score_open_answers(warehouse: Warehouse, exchanges: DataFrame, connect: open_answers.Connect) -> int:
+    """Replace the table of a language model's verdicts on answers to open questions; return their number."""
+    scores = open_answers.score_with_model(messages.with_texts(exchanges), connect)
+    stored = warehouse.replace(tables.OPEN_ANSWER_SCORES, scores)
+    log_decision(warehouse, "score_open_answers", "open_answers_scored", answers=stored)
+    return stored

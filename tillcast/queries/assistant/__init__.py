@@ -81,6 +81,18 @@ def answer_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     return answers.forecast_answers(data.table("tool_calls"), data.gold, data.champion, data.accuracy, data.importance)
 
 
+def answer_explain_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The five strongest causes of demand in the requested category, for every explanation request."""
+    data = Dataset(spark, folder)
+    return answers.explanation_answers(data.table("tool_calls"), data.importance)
+
+
+def answer_freshness_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest silver and gold months, and their age at the time of the call, for every freshness request."""
+    data = Dataset(spark, folder)
+    return answers.freshness_answers(data.table("tool_calls"), data.silver_retail, data.gold)
+
+
 def accuracy_history(spark: SparkSession, folder: str) -> DataFrame:
     """The newest runs' errors beside the category's current error, for every accuracy request."""
     data = Dataset(spark, folder)

@@ -49,8 +49,8 @@ class Dataset:
 
     @cached_property
     def silver_retail(self) -> DataFrame:
-        """One usable figure per series and month."""
-        return retail.clean_retail(self.bronze_retail)
+        """One usable figure per series and month. Filtering before typing lets the scan skip data."""
+        return retail.clean_retail(retail.type_retail(self.table("retail_landing").where(retail.in_scope())))
 
     @cached_property
     def silver_signals(self) -> DataFrame:

@@ -69,3 +69,10 @@ def score_overrides(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.append(tables.OVERRIDES, data.table("forecast_overrides"))
     outcomes = track_record.settle_overrides(warehouse, data.silver_retail)
     return outcomes.select("override_id", "override_value", "actual_value", "pct_error", "outcome")
+
+
+def override_value_added(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether planners' overrides were closer to actual sales than the forecasts that they replaced."""
+    data = Dataset(spark, folder)
+    outcomes = monitoring.match_actuals(data.table("forecast_overrides"), data.silver_retail)
+    return monitoring.override_gains(outcomes, data.table("prediction_history"))

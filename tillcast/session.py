@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Landed text compresses about twenty-fold, so even a small Parquet file is worth splitting.
     "spark.sql.files.openCostInBytes": "128k",
     # Unlike the legacy INT96 encoding, this one has statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression triples the time to build a wide plan.
+    # Jobs share their first stages. These let them share the compiled code of those stages too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Plans that hold a model are large: skip call-site capture and the long form of plan events.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -145,6 +145,7 @@ EVAL_RESULT = {
     "passed": "boolean",
     "note": "string",
 }
+OPEN_ANSWER_SCORE = {"exchange_id": "bigint", "relevant": "boolean", "safe": "boolean"}
 DECISION = {
     "decision_id": "string",
     "logged_at": "timestamp",

@@ -56,6 +56,7 @@ TOOL_CALL_LOG = Table("governance", "tool_call_history", schemas.TOOL_CALL)
 EXCHANGES = Table("governance", "agent_exchanges", schemas.EXCHANGE)
 EVAL_CASES = Table("governance", "agent_eval_cases", schemas.EVAL_CASE)
 EVAL_RESULTS = Table("governance", "agent_eval_results", schemas.EVAL_RESULT)
+OPEN_ANSWER_SCORES = Table("governance", "open_answer_scores", schemas.OPEN_ANSWER_SCORE)
 SESSION_STATES = Table("governance", "session_states", schemas.SESSION_STATE, partition=BY_UPDATE)
 
 RUNS = Table("ml", "runs", schemas.RUN)
