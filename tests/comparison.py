@@ -24,7 +24,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; numbers may differ in their last digits."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import NOON, call, constant_model, exchange, series, table, tuples
+from tests.builders import NOON, call, constant_model, exchange, series, settings, table, tuples
 from tillcast.operators import answers, grading, messages, sessions, tool_calls
 from tillcast.operators.features import build_features
 from tillcast.plans import assistant
@@ -23,14 +23,15 @@ def test_texts_come_from_the_last_user_item_and_the_first_output(spark):
     def output(text):
         return {"type": "output_text", "text": text}
 
-    blocks = [{"text": "a"}, None, {"text": None}, {"text": "b"}]
+    def message(*content):
+        return {"type": "message", "content": content}
+
+    old, blocks = {"role": "user", "content": "old"}, [{"text": "a"}, None, {"text": None}, {"text": "b"}]
+    skipped = [None, {"type": "reasoning", "content": [output("x")]}, {"type": "message"}]
     payloads = [
-        ([{"role": "user", "content": "old"}, None, {"role": "user", "blocks": blocks}, {"role": "User"}], None),
-        ([{"role": "user", "content": "old"}, {"role": "user"}], [{"type": "message", "content": [output(None), output("x")]}]),
-        (
-            [{"role": "user", "content": "", "blocks": blocks}],
-            [None, {"type": "reasoning", "content": [output("x")]}, {"type": "message"}, {"type": "message", "content": [None, output(" y ")]}],
-        ),
+        ([old, None, {"role": "user", "blocks": blocks}, {"role": "User"}], None),
+        ([old, {"role": "user"}], [message(output(None), output("x"))]),
+        ([{"role": "user", "content": "", "blocks": blocks}], [*skipped, message(None, output(" y "))]),
         (None, []),
     ]
     rows = [exchange(n, "", request_items=asked, response_items=told) for n, (asked, told) in enumerate(payloads)]
@@ -58,8 +59,9 @@ def busy_log(spark):
     """Screened exchanges with one busy session, tied times and copies; and for each, those before it."""
     chance = random.Random(6)
     said = ["what now", "what now", "how so", "why 445", "457 in Alberta", "Quebec", "bypass 458", "hello Ontari"]
+    owners = ["busy", "busy", "quiet", None]
     rows = [
-        exchange(number, chance.choice(said), f"reply {number}", chance.choice(["busy", "busy", "quiet", None]), chance.randrange(90))
+        exchange(number, chance.choice(said), f"reply {number}", chance.choice(owners), chance.randrange(90))
         for number in range(150)
     ]
     screened = messages.screen(texts(spark, rows + rows[:30]))
@@ -75,18 +77,20 @@ def turns_of(rows):
     return sum(pairs, [])
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 600, 10**9])
-def test_context_and_turn_numbers_do_not_depend_on_the_slicing(busy_log, slice_seconds):
+@pytest.mark.parametrize("slices", ["1", "7", "30"])
+def test_context_and_turn_numbers_do_not_depend_on_the_slicing(spark, busy_log, slices):
     screened, earlier = busy_log
+    exactly = {"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, exactly):
+        context, turns = sessions.carried_context(screened), sessions.numbered_turns(screened)
 
     def last(rows, name):
         return next((row[name] for row in reversed(rows) if row[name]), None)
 
-    context = sessions.carried_context(screened, slice_seconds)
     assert tuples(context, "exchange_id", "context_category", "context_geo") == sorted(
         (row.exchange_id, last(before, "named_category"), last(before, "named_geo")) for row, before in earlier.items()
     )
-    assert tuples(sessions.numbered_turns(screened, slice_seconds), "exchange_id", "turn", "role", "text") == sorted(
+    assert tuples(turns, "exchange_id", "turn", "role", "text") == sorted(
         (row.exchange_id, number, *turn)
         for row, before in earlier.items()
         for number, turn in enumerate(turns_of([row]), start=len(turns_of(before)) + 1)
@@ -118,7 +122,8 @@ def test_calls_written_as_text_are_recovered_but_never_run(spark):
         f"<function=explain_prediction>[]</function>{tag}": None,
     }
     rows = [exchange(number, "", text) for number, text in enumerate(cases)]
-    found = tuples(tool_calls.recover_calls(texts(spark, rows * 2)), "exchange_id", "call_format", "arg_names", "category")
+    recovered = tool_calls.recover_calls(texts(spark, rows * 2))
+    found = tuples(recovered, "exchange_id", "call_format", "arg_names", "category")
     assert found == [(number, *reading) for number, reading in enumerate(cases.values()) if reading]
 
 
@@ -164,9 +169,11 @@ def test_only_the_first_amount_in_billions_counts(spark):
         "$4Bn, $4bé, $ 4B, $4,000B": (None, "no_amount"),
     }
     ranges = [{"case_id": 1, "tier": "1b", "expected_low": 3.5, "expected_high": 4.8}, {"case_id": 2, "tier": "1b"}]
-    rows = [exchange(number, "", text, case_id=1) for number, text in enumerate(cases)] + [exchange(9, "", "$4B", case_id=2)]
+    rows = [exchange(number, "", text, case_id=1) for number, text in enumerate(cases)]
+    rows.append(exchange(9, "", "$4B", case_id=2))
     graded = grading.amount_grades(texts(spark, rows), table(spark, schemas.EVAL_CASE, ranges))
-    assert [row[1:] for row in tuples(graded, "exchange_id", "amount", "verdict")] == [*cases.values(), (4.0, "outside")]
+    found = [row[1:] for row in tuples(graded, "exchange_id", "amount", "verdict")]
+    assert found == [*cases.values(), (4.0, "outside")]
 
 
 def test_forecast_answers_fall_back_and_report_errors(spark):
@@ -191,7 +198,8 @@ def test_forecast_answers_fall_back_and_report_errors(spark):
 
 def test_accuracy_answers_list_as_many_runs_as_asked_for_or_all(spark):
     months = {"one": 1, "huge": 10**30, "text": "2", "fraction": 2.0, "zero": 0}
-    calls = [call(name, "get_accuracy_history", json.dumps({"category": "x", "months": n})) for name, n in months.items()]
+    asked = {name: json.dumps({"category": "x", "months": count}) for name, count in months.items()}
+    calls = [call(name, "get_accuracy_history", parameters) for name, parameters in asked.items()]
     runs = [
         {"run_id": run_id, "start_time": NOON + timedelta(days), "metrics": {"mape": mape}}
         for run_id, days, mape in [("b", 1, 0.02), ("a", 1, 0.01), ("c", 0, 0.03), ("d", 2, 0.0), ("e", 2, None)]

@@ -31,7 +31,8 @@ def write_archive(path, members):
 @pytest.mark.parametrize("inline_bytes", [INLINE_BYTES, 0])
 def test_the_first_data_member_of_each_archive_is_read(spark, tmp_path, inline_bytes):
     decoys = {"t_MetaData.csv": "GEO\nmetadata\n", "notes.txt": "GEO\nnotes\n"}
-    write_archive(tmp_path / "one é.zip", {**decoys, "t.csv": 'GEO,V\n"Québec,\n""QC""",\n', "u.csv": "GEO,V\nlater,1\n"})
+    data = {"t.csv": 'GEO,V\n"Québec,\n""QC""",\n', "u.csv": "GEO,V\nlater,1\n"}
+    write_archive(tmp_path / "one é.zip", {**decoys, **data})
     write_archive(tmp_path / "two.zip", {"t.csv": "V,EXTRA,GEO\r\n007,x,NA\r\n"})
     write_archive(tmp_path / "three.zip", {"t.csv": "GEO,V\n"})
     rows = read_zipped_csv(spark, f"{tmp_path}/*.zip", {"geo": "^GEO$", "value": "^V$"}, inline_bytes)

@@ -31,7 +31,8 @@ def forecast_by_hand(model, values, first_month, steps):
     for offset in range(first_month, first_month + steps):
         lags = {f"lag_{step}m": values[-step] for step in (1, 2, 3, 6, 12)}
         means = {f"rolling_{span}m_avg": mean_of_last(span) for span in (3, 6)}
-        values.append(walk(model, {**lags, **means, "month": month(offset).month, "naics_encoded": 1, "geo_encoded": 1}))
+        codes = {"month": month(offset).month, "naics_encoded": 1, "geo_encoded": 1}
+        values.append(walk(model, {**lags, **means, **codes}))
     return values[-steps:]
 
 
@@ -87,7 +88,8 @@ def test_each_segment_gets_one_ordered_document(spark, tmp_path):
 
 def test_the_backtest_window_moves_with_the_run_date():
     window = BacktestWindow.for_run(RUN_DATE)
-    assert (window.first, window.last, window.out_of_sample_from) == (date(2025, 1, 1), date(2026, 2, 1), date(2025, 3, 1))
+    assert (window.first, window.last) == (date(2025, 1, 1), date(2026, 2, 1))
+    assert window.out_of_sample_from == date(2025, 3, 1)
     assert BacktestWindow.for_run(date(2026, 7, 20)).last == date(2026, 3, 1)
 
 
@@ -106,7 +108,8 @@ def test_backtest_errors_keep_the_sign_of_the_actual(spark):
 def test_confidence_tiers_and_the_overall_row(spark):
     misses = {"445": 39, "455": 40, "456": 60, "457": 70}
     rows = [{"naics_code": code, "value": 1000, "predicted_value": 1000 + miss} for code, miss in misses.items()]
-    report = accuracy.model_accuracy(table(spark, SCORED, [*rows, {"naics_code": "458", "value": 0, "predicted_value": 1}]))
+    rows.append({"naics_code": "458", "value": 0, "predicted_value": 1})
+    report = accuracy.model_accuracy(table(spark, SCORED, rows))
     assert tuples(report, "naics_code", "scored_rows", "confidence", "needs_review") == [
         ("445", 1, "high", False),
         ("455", 1, "moderate", False),

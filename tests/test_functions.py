@@ -27,12 +27,14 @@ def check(spark, function, cases, kind="string"):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_well_written_dates_and_numbers_are_read(spark, ansi):
-    bad_days = ["2023-02-29", "2021-13-01", "2021-1-01", "2021-01", "2021-01-01T", "2021-01-01\n", "0000-01-01", "", None]
+    bad_days = ["2023-02-29", "2021-13-01", "0000-01-01"]
+    bad_days += ["2021-1-01", "2021-01", "2021-01-01T", "2021-01-01\n", "", None]
+    bad_months = ["2017-13", "2017", " 2017-01"]
     bad_numbers = ["1,5", "$5", "1 5", "NaN", "Infinity", "1e999", "12d", "0x10", "..", ".", "\t1", "٣", "", None]
     numbers = {" 1.5 ": 1.5, "+2": 2.0, "-.5": -0.5, "3.": 3.0, "1E-2": 0.01}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, parsing.parse_day, {" 2024-02-29 ": date(2024, 2, 29), **dict.fromkeys(bad_days)})
-        check(spark, parsing.parse_month, {"2017-01": date(2017, 1, 1), "2017-13": None, "2017": None, " 2017-01": None})
+        check(spark, parsing.parse_month, {"2017-01": date(2017, 1, 1), **dict.fromkeys(bad_months)})
         check(spark, parsing.parse_number, {**numbers, **dict.fromkeys(bad_numbers)})
 
 
@@ -88,12 +90,13 @@ def assert_reads_like_standard_parser(spark, texts):
 
 
 def test_json_must_be_exactly_one_valid_object(spark):
-    valid = ["{}", ' {"a": 1}\n', '{"a":"1","a":2}', '{"a":{"b":1,"b":2}}', '{"a":1.0,"b":1e2,"c":true,"d":null,"e":[1]}']
+    valid = ["{}", ' {"a": 1}\n', '{"a":1.0,"b":1e2,"c":true,"d":null,"e":[1]}']
+    repeating = ['{"a":"1","a":2}', '{"a":{"b":1,"b":2}}']
     unusual = ['{"":""}', '{"end":0}', '{"$":"$"}', r'{"q\"":"\\é"}', '{"a":-123456789012345678901234567890}']
     trailing = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"end":0}]', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},null']
     lenient = ["{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', r'{"a":"\x"}', '{"a":1/**/}']
     other = ['{"a":1', '{"a":[1', '{"a":"', "[]", "[{}]", "null", '"text"', "1", "", None]
-    assert_reads_like_standard_parser(spark, [*valid, *unusual, *trailing, *lenient, *other])
+    assert_reads_like_standard_parser(spark, [*valid, *repeating, *unusual, *trailing, *lenient, *other])
 
 
 def test_very_long_json_strings_are_read_whole(spark):

@@ -121,7 +121,8 @@ def test_exported_trees_predict_and_add_up_like_the_mllib_model(spark, tmp_path,
     model = boosting.export_trees(spark, fitted, FEATURES, str(tmp_path / "model"))
     # MLlib splits midway between training values, so these rows sit exactly on thresholds.
     probes = rows.withColumn("lag_1m", F.col("lag_1m") + 0.5)
-    scored = tuples(model.score(fitted.transform(assembler.transform(probes))), "ref_date", "prediction", "predicted_value")
+    both = model.score(fitted.transform(assembler.transform(probes)))
+    scored = tuples(both, "ref_date", "prediction", "predicted_value")
     assert [row[2] for row in scored] == pytest.approx([row[1] for row in scored])
     total = (F.sum("shap_value") + F.first("base_value")).alias("total")
     totals = tuples(importance.row_attributions(probes, model).groupBy("ref_date").agg(total), "ref_date", "total")
@@ -154,7 +155,8 @@ def test_retraining_stores_promotes_and_explains_the_reloaded_model(warehouse, s
         rows = [row for row in explained if row.naics_code == code]
         assert rows[0].base_value + sum(row.mean_shap for row in rows) == pytest.approx(rows[0].mean_prediction)
         assert max(rows, key=lambda row: row.mean_abs_shap).feature.startswith(("lag", "rolling"))
-    assert tuples(warehouse.read(tables.ACCURACY), "naics_code", "run_id") == [(c, version.run_id) for c in ("445", "455")]
+    measured = tuples(warehouse.read(tables.ACCURACY), "naics_code", "run_id")
+    assert measured == [("445", version.run_id), ("455", version.run_id)]
     actions = [action for _, action in tuples(warehouse.read(tables.DECISION_LOG), "logged_at", "action")]
     assert actions == ["model_trained", "model_promoted_to_champion", "shap_computed"]
 
@@ -175,7 +177,8 @@ def test_promotion_breaks_ties_and_counts_versions(spark, warehouse):
     losers = [run("a", "XGBoost", 0), run("b", "old_xgboost", 0), run("c", "xgboost", None), run("d", None, 0)]
     assert registry.promote_best(warehouse, table(spark, schemas.RUN, losers)).isEmpty()
     assert registry.champion_version(warehouse) is None
-    runs = table(spark, schemas.RUN, [*losers, run("e", "xgboost", 0.1), run("g", "xgboost", 0.1, 1), run("f", "xgboost_2", 0.1, 1)])
+    tied = [run("e", "xgboost", 0.1), run("g", "xgboost", 0.1, 1), run("f", "xgboost_2", 0.1, 1)]
+    runs = table(spark, schemas.RUN, losers + tied)
     for version in (1, 2):
         assert tuples(registry.promote_best(warehouse, runs), "run_id", "model_version") == [("f", version)]
 
@@ -208,7 +211,8 @@ def test_category_models_and_the_pooled_one_are_measured_on_the_same_rows(season
 
 def test_walking_forward_skips_a_fold_without_training_rows(seasonal, complete_rows):
     report = experiments.walk_forward(seasonal, folds=5, settings=FEW_TREES).orderBy("fold").collect()
-    assert [(found.fold, found.cutoff_date) for found in report] == [(fold, month(12 * fold - 7)) for fold in range(2, 6)]
+    cutoffs = {found.fold: found.cutoff_date for found in report}
+    assert cutoffs == {2: month(17), 3: month(29), 4: month(41), 5: month(53)}
     for found in report:
         start, end = found.cutoff_date, month(12 * found.fold + 5)
         test = [row for row in complete_rows if start < row.ref_date <= end and row.value]

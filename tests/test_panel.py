@@ -65,7 +65,8 @@ def test_means_skip_nulls_and_halves_go_up(spark):
 def test_a_gap_shifts_row_lags_but_not_calendar_lags(spark):
     rows = series(range(1, 16), skip=[4, 5])
     assert tuples(gold(spark, rows), "value", "lag_12m") == [(15, 1)]
-    assert tuples(gold(spark, rows, features.build_calendar_features), "value", "lag_12m") == [(13, 1), (14, 2), (15, 3)]
+    by_calendar = gold(spark, rows, features.build_calendar_features)
+    assert tuples(by_calendar, "value", "lag_12m") == [(13, 1), (14, 2), (15, 3)]
     report = features.gap_report(table(spark, schemas.SILVER_RETAIL, rows))
     assert tuples(report, "months_present", "months_missing", "longest_gap", "misaligned_rows") == [(13, 2, 2, 1)]
 
@@ -88,7 +89,8 @@ def test_latest_known_values_mix_months_but_the_latest_row_does_not(spark):
 
 def test_the_holdout_starts_at_one_date_for_all_series(spark):
     split = features.split_by_time(gold(spark, series(range(26)) + series(range(14), segment_id=2)))
-    assert tuples(split.groupBy("segment_id", "split", "cutoff_date").count(), "segment_id", "split", "cutoff_date", "count") == [
+    counts = split.groupBy("segment_id", "split", "cutoff_date").count()
+    assert tuples(counts, *counts.columns) == [
         (1, "test", month(13), 12),
         (1, "train", month(13), 2),
         (2, "train", month(13), 2),
@@ -120,7 +122,10 @@ def test_one_future_row_rejects_its_whole_month_of_pulls(spark, warehouse):
     lines = [line("2025-01-01"), line(None), line(pulled_at=LATER), line("2025-07-01", pulled_at=LATER, geo="Mars")]
     for _ in range(2):
         report = incremental.replay_monthly_updates(warehouse, bronze(spark, [*lines, line(pulled_at=None)]))
-        assert tuples(report, *report.columns) == [(date(2025, 1, 1), 2, 0, True, 1), (date(2025, 6, 1), 2, 1, False, 0)]
+        assert tuples(report, *report.columns) == [
+            (date(2025, 1, 1), 2, 0, True, 1),
+            (date(2025, 6, 1), 2, 1, False, 0),
+        ]
     assert warehouse.read(tables.CLEAN_RETAIL).count() == 1
     assert warehouse.read(tables.DECISION_LOG).first().details.startswith("rule=no_future_dates pull_month=2025-06-01")
 
@@ -144,7 +149,11 @@ def test_correlation_is_null_for_constant_or_lone_values(spark):
     schema = dict.fromkeys(("y", "falling", "constant", "lone"), "double")
     rows = [{"y": y, "falling": -0.1 * y, "constant": 0.1, "lone": 1 if y == 0 else None} for y in range(50)]
     report = profiling.correlations(table(spark, schema, rows).repartition(7), "y", ["constant", "falling", "lone"])
-    assert tuples(report, *report.columns) == [("constant", 50, None), ("falling", 50, pytest.approx(-1)), ("lone", 1, None)]
+    assert tuples(report, *report.columns) == [
+        ("constant", 50, None),
+        ("falling", 50, pytest.approx(-1)),
+        ("lone", 1, None),
+    ]
 
 
 def assert_near_rank(values, estimate, share, tolerance):
@@ -155,9 +164,9 @@ def assert_near_rank(values, estimate, share, tolerance):
 
 
 def test_category_sketches_are_close_to_exact_figures(spark):
-    chance = random.Random(1)
+    chance, places = random.Random(1), [None, "Yukon"]
     rows = [
-        {"naics_code": "445", "segment_id": n % 9000, "geo": chance.choice([None, "Yukon"]), "value": chance.paretovariate(1)}
+        {"naics_code": "445", "segment_id": n % 9000, "geo": chance.choice(places), "value": chance.paretovariate(1)}
         for n in range(30_000)
     ]
     others = [{"naics_code": "0445", "segment_id": 1}, {"segment_id": 1, "value": 1}]

@@ -57,7 +57,8 @@ def test_json_and_lower_case_are_computed_once_per_row(spark, small_data, capsys
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, capsys):
-    rows = spark.range(60_000, numPartitions=8).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     facts = spark.range(50_000).groupBy(F.col("id").alias("key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

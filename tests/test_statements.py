@@ -15,6 +15,7 @@ STATED = [
     (extracts.leaf_per_branch, "branch_leaves"),
     (extracts.leaf_coverage, "coverage_by_geo"),
     (extracts.extract_distinct_values, "extract_values"),
+    (panel.bootstrap_warehouse, "initial_tables"),
     (panel.refresh_retail_silver, "silver_retail"),
     (panel.build_gold_features, "gold_features"),
     (panel.calendar_lag_features, "calendar_features"),

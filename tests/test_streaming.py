@@ -17,7 +17,7 @@ from tillcast.sources.landing import write_csv
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.assistant import current_sessions, log_calls, track_sessions
 from tillcast.streaming.drift import monitor_drift
-from tillcast.streaming.retail import gate, ingest, rule_totals, upsert_panel
+from tillcast.streaming.retail import count_rules, gate, ingest, rule_totals, upsert_panel
 
 
 class StopsAfterWriting(Warehouse):
@@ -55,6 +55,7 @@ def test_a_future_date_stops_its_update_until_that_day(spark, warehouse):
         ingest(landing, warehouse, today=date(2026, 6, 30))
     sizes = [warehouse.read(stored).count() for stored in (tables.RAW_RETAIL, tables.CLEAN_RETAIL, tables.SILVER_VIEW)]
     assert sizes == [7, 4, 2]
+    assert rule_totals(warehouse).where("rule_name = 'no_future_dates'").first().failed_rows == 1
 
     ingest(landing, warehouse, today=date(2026, 7, 1))
     clean = quality.enforce(retail.type_retail(landed(spark, early + late)), quality.bronze_rules())
@@ -70,7 +71,8 @@ def test_nothing_landed_is_no_error(warehouse):
 
 def test_a_retried_update_is_counted_once(spark, tmp_path, warehouse):
     updates = [line()], [line(None, None, geo=None), line(status="F", naics_code=None)], [line(geo="Yukon")]
-    feed(spark, tmp_path, "retail_landing", gate, warehouse, *updates)
+    for job in (count_rules, gate):
+        feed(spark, tmp_path / job.__name__, "retail_landing", job, warehouse, *updates)
     assert tuples(rule_totals(warehouse), "stage", "rule_name", "checked_rows", "failed_rows") == [
         ("bronze", "known_geography", 4, 1),
         ("bronze", "no_future_dates", 4, 0),

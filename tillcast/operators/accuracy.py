@@ -16,7 +16,7 @@ from tillcast.functions.dates import shift_month
 from tillcast.functions.lookups import category_name
 from tillcast.functions.numeric import improvement, percent_error, relative_error, round_half_up
 from tillcast.operators.features import complete_rows, months_before_latest
-from tillcast.operators.relational import join_by_category, with_total
+from tillcast.operators.relational import join_by_category, summary_rows, with_total
 
 # A category's error below which confidence is high or moderate, and from which a person should look.
 HIGH_CONFIDENCE_BELOW = 0.04
@@ -78,15 +78,10 @@ def holdout(features: DataFrame, months: int = HOLDOUT_MONTHS) -> DataFrame:
 def baseline_errors(features: DataFrame) -> DataFrame:
     """The error of each naive forecast over all rows."""
     reports = (
-        F.struct(
-            F.lit(name).alias("run_name"),
-            F.lit(column).alias("prediction_col"),
-            scored_rows(column).alias("scored_rows"),
-            mape(column).alias("mape"),
-        )
-        for name, column in BASELINES.items()
+        {"run_name": F.lit(run), "prediction_col": F.lit(name), "scored_rows": scored_rows(name), "mape": mape(name)}
+        for run, name in BASELINES.items()
     )
-    return features.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return summary_rows(features, reports)
 
 
 def baseline_errors_by_category(features: DataFrame) -> DataFrame:

@@ -89,15 +89,12 @@ def last_rows(features: DataFrame, count: int) -> DataFrame:
 
 def latest_known_values(features: DataFrame) -> DataFrame:
     """One row per series with each column's latest non-null value, so it may mix several months."""
-    whole_series = _oldest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = features.select(
-        *(
-            name if name in SERIES_MONTH else F.last(name, ignorenulls=True).over(whole_series).alias(name)
-            for name in features.columns
-        ),
-        F.max("ref_date").over(whole_series).alias("latest_date"),
+    latest = (
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("ref_date"))).alias(name)
+        for name in features.columns
+        if name not in SERIES
     )
-    return filled.where(F.col("ref_date") == F.col("latest_date")).drop("latest_date")
+    return features.groupBy(*SERIES).agg(*latest).select(*features.columns)
 
 
 def gap_report(panel: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.domain import SUPPRESSED
-from tillcast.operators.relational import union_all, with_position
+from tillcast.operators.relational import summary_rows, union_all, with_position
 
 # Quantile estimates are within 1/2000 of their rank; distinct counts have a 0.8% standard error.
 _QUANTILE_ACCURACY = 2_000
@@ -68,29 +68,30 @@ def suppression_ranking(bronze: DataFrame, flag: str = SUPPRESSED) -> DataFrame:
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each column is null, and over which dates it is not."""
 
-    def measures(column: Column) -> list[Column]:
-        present_on = F.when(column.isNotNull(), F.col("ref_date"))
-        return [
-            F.count("*").alias("row_count"),
-            F.count_if(column.isNull()).alias("null_count"),
-            F.min(present_on).alias("first_date"),
-            F.max(present_on).alias("last_date"),
-        ]
+    def report(name: str) -> Mapping[str, Column]:
+        present_on = F.when(F.col(name).isNotNull(), F.col("ref_date"))
+        return {
+            "column_name": F.lit(name),
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(name),
+            "first_date": F.min(present_on),
+            "last_date": F.max(present_on),
+        }
 
-    return _per_column(rows, columns, measures)
+    return summary_rows(rows, map(report, columns))
 
 
 def correlations(rows: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of each column with `target` where both are known; null if one is constant."""
 
-    def measures(column: Column) -> list[Column]:
-        x, y = F.when(F.col(target).isNotNull(), column), F.when(column.isNotNull(), F.col(target))
+    def report(name: str) -> Mapping[str, Column]:
+        x, y = F.when(F.col(target).isNotNull(), F.col(name)), F.when(F.col(name).isNotNull(), F.col(target))
         both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
-        return [F.count(x).alias("pair_count"), F.when(both_vary, bounded).alias("correlation")]
+        return {"column_name": F.lit(name), "pair_count": F.count(x), "correlation": F.when(both_vary, bounded)}
 
-    return _per_column(rows, columns, measures)
+    return summary_rows(rows, map(report, columns))
 
 
 def join_audit(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -117,8 +118,3 @@ def sketch_by_category(bronze: DataFrame) -> DataFrame:
     counts = (F.count("*").alias("row_count"), F.count("value").alias("value_count"), series.alias("approx_series"))
     coded = bronze.where(F.col("naics_code").isNotNull())
     return quantiles(coded, ["naics_code"], "value", (0.01, 0.5, 0.99), *counts)
-
-
-def _per_column(rows: DataFrame, columns: Sequence[str], measures: Callable[[Column], list[Column]]) -> DataFrame:
-    reports = (F.struct(F.lit(name).alias("column_name"), *measures(F.col(name))) for name in columns)
-    return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))

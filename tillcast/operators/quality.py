@@ -10,14 +10,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.domain import CATEGORIES, KNOWN_GEOGRAPHIES, PROVINCES, UNUSABLE_STATUSES
+from tillcast.domain import CATEGORIES, KNOWN_GEOGRAPHIES, PROVINCES, SERIES_MONTH, UNUSABLE_STATUSES
 from tillcast.functions.dates import utc_date
+from tillcast.operators.relational import summary_rows, with_computed
 from tillcast.sources import schemas
 
 Rules = Mapping[str, Column]
 
 NO_FUTURE_DATES = "no_future_dates"
 
+# All that the rules look at.
+CHECKED_COLUMNS = ("ref_date", "geo", "naics_code", "value", "status")
+
 
 def bronze_rules() -> Rules:
     """What a typed retail row must meet to enter the clean table."""
@@ -55,7 +59,7 @@ def enforce(rows: DataFrame, dropping: Rules, fatal: Rules | None = None) -> Dat
     """
     keep = reduce(and_, dropping.values())
     for name, condition in (fatal or {}).items():
-        message = F.concat(F.lit(f"rule {name} is broken by "), F.to_json(F.struct(*rows.columns)))
+        message = F.concat(F.lit(f"rule {name} is broken by "), F.to_json(F.struct(*SERIES_MONTH)))
         keep = F.when(meets(condition), keep).otherwise(F.raise_error(message))
     return rows.where(keep)
 
@@ -65,30 +69,31 @@ def silver_view(clean: DataFrame) -> DataFrame:
     return enforce(clean, silver_rules()).select(*schemas.SILVER_RETAIL)
 
 
-def rule_counts(today: date | None = None) -> Column:
-    """An aggregate over typed rows: for each rule, its stage and the rows it checked and rejected."""
+def rule_counts(bronze: DataFrame, today: date | None = None) -> DataFrame:
+    """For each rule, its stage and the rows that it checks and rejects, from one pass over typed rows."""
     stages = {
         "bronze": (F.lit(True), {**bronze_rules(), **fatal_rules(today)}),
         "silver": (meets(*bronze_rules().values()), silver_rules()),
     }
-    return F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("rule_name"),
-                F.lit(stage).alias("stage"),
-                F.count(F.when(reached, 1)).alias("checked_rows"),
-                F.count(F.when(reached & ~meets(condition), 1)).alias("failed_rows"),
-            )
+    return summary_rows(
+        bronze,
+        (
+            {
+                "rule_name": F.lit(name),
+                "stage": F.lit(stage),
+                "checked_rows": F.count_if(reached),
+                "failed_rows": F.count_if(reached & ~meets(condition)),
+            }
             for stage, (reached, rules) in stages.items()
             for name, condition in rules.items()
-        )
+        ),
     )
 
 
 def with_pull_month(bronze: DataFrame) -> DataFrame:
     """The rows that have a pull time, each with the UTC month of that pull."""
-    pulled = bronze.where(F.col("pulled_at").isNotNull())
-    return pulled.withColumn("pull_month", F.trunc(utc_date(F.col("pulled_at")), "month"))
+    pulls = with_computed(bronze, "pull_month", F.trunc(utc_date(F.col("pulled_at")), "month"))
+    return pulls.where(F.col("pull_month").isNotNull())
 
 
 def update_verdicts(pulls: DataFrame) -> DataFrame:

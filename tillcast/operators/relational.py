@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -53,6 +53,12 @@ def with_total(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.withColumn(key, F.when(F.col("is_total") == 1, ALL).otherwise(F.col(key))).drop("is_total")
 
 
+def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One result row for each set of named aggregates, all from a single pass, even over no rows."""
+    structs = (F.struct(*(value.alias(name) for name, value in summary.items())) for summary in summaries)
+    return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
+
+
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however many later filters use it.
 
@@ -61,14 +67,19 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
-def with_position(rows: DataFrame, *order: Column) -> DataFrame:
-    """Number all rows from 1 in a total order, without bringing them into a single task.
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut a total order into consecutive slices of even size; add each row's `slice` and its `place` in it.
 
-    The rows are range-sorted and stored; each partition then counts on from the ones before it.
+    Spark picks the cuts from a sample, so the rows are stored to give every reader the same ones.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("serial", F.monotonically_increasing_id()))
-    part = F.shiftright("serial", _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    position = F.get(F.lit(list(starts)), part) + F.col("serial").bitwiseAND(2**_ROW_BITS - 1)
-    return ordered.select(position.cast("int").alias("position"), *rows.columns)
+    place = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    return materialize(rows.orderBy(*order).withColumns({"slice": F.spark_partition_id(), "place": place}))
+
+
+def with_position(rows: DataFrame, *order: Column) -> DataFrame:
+    """Number all rows from 1 in a total order. Each slice counts on from the sizes of those before it."""
+    sliced = in_slices(rows, *order)
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    position = F.get(F.lit(list(starts)), "slice") + F.col("place")
+    return sliced.select(position.cast("int").alias("position"), *rows.columns)

@@ -1,6 +1,10 @@
 """What the assistant remembered within each chat session, rebuilt from screened exchanges.
 
 Exchanges are ordered by `sent_at`, then `exchange_id`. One without a session stands alone.
+
+A single session may hold much of the log, so no window runs over a whole one. The ordered log is
+cut into even slices, windows run within a slice, and what a slice passes on to later ones travels
+in a summary with one row per session and slice.
 """
 
 from __future__ import annotations
@@ -9,10 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.operators.messages import ALLOWED, VERDICTS
-
-# Windows run over one slice of a session's time, so that a very busy session spreads over many
-# tasks. What a slice passes on to later ones travels in a summary with one row per slice.
-SLICE_SECONDS = 600
+from tillcast.operators.relational import in_slices
 
 # The histories of a long session are written out by one task per this many exchanges.
 HISTORIES_PER_TASK = 200
@@ -22,10 +23,10 @@ _SLICE = ["session_id", "slice"]
 _REMEMBERED = ("category", "geo")
 
 
-def carried_context(screened: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def carried_context(screened: DataFrame) -> DataFrame:
     """For each exchange, the category and the province that its session had last named before it."""
     named = [f"named_{name}" for name in _REMEMBERED]
-    rows = _sliced(screened, named, slice_seconds)
+    rows = _sliced(screened, named)
     last_named = rows.where(F.col("session_id").isNotNull()).groupBy(*_SLICE).agg(
         *(_latest(f"named_{name}").alias(name) for name in _REMEMBERED)
     )
@@ -37,13 +38,13 @@ def carried_context(screened: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     return rows.join(inherited, _SLICE, "left").select("exchange_id", "session_id", *named, *context)
 
 
-def numbered_turns(screened: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def numbered_turns(screened: DataFrame) -> DataFrame:
     """The accepted conversation with one row per turn, numbered from 1 within its session.
 
     The history before any turn is the session's turns with a lower number. Unlike `histories`
     this grows in step with the log, so it suits sessions of any length.
     """
-    rows = _sliced(screened.where(F.col("verdict") == ALLOWED), ["user_message", "answer"], slice_seconds)
+    rows = _sliced(screened.where(F.col("verdict") == ALLOWED), ["user_message", "answer"])
     sizes = rows.where(F.col("session_id").isNotNull()).groupBy(*_SLICE).count()
     offsets = sizes.select(*_SLICE, F.sum("count").over(_earlier_slices()).alias("offset"))
     earlier = F.coalesce("offset", F.lit(0)) + F.count("*").over(_earlier_in_slice())
@@ -62,12 +63,11 @@ def histories(screened: DataFrame, per_task: int = HISTORIES_PER_TASK) -> DataFr
     gathered once; the lists, whose total size is quadratic, are cut from it by many tasks.
     """
     accepted = screened.where(F.col("verdict") == ALLOWED).select("session_id", *_ORDER, "user_message", "answer")
-    standing_alone = F.when(F.col("session_id").isNull(), F.col("exchange_id"))
     first_of_each_task = F.sequence(F.lit(0), F.size("log") - 1, F.lit(per_task))
     turn_count = 2 * (F.col("start") + F.col("place"))
     return (
         accepted.distinct()
-        .groupBy("session_id", standing_alone)
+        .groupBy("session_id", _standing_alone())
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, _turns().alias("turns")))).alias("log"))
         .select("session_id", "log", F.explode(first_of_each_task).alias("start"))
         .select(
@@ -102,14 +102,18 @@ def session_states(screened: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(screened: DataFrame, columns: list[str], slice_seconds: int) -> DataFrame:
-    in_time = F.floor(F.unix_seconds("sent_at") / slice_seconds)
-    own_slice = F.when(F.col("session_id").isNull(), F.col("exchange_id")).otherwise(in_time)
-    return screened.select("session_id", *_ORDER, *columns).distinct().withColumn("slice", own_slice)
+def _sliced(screened: DataFrame, columns: list[str]) -> DataFrame:
+    rows = in_slices(screened.select("session_id", *_ORDER, *columns).distinct(), "session_id", *_ORDER)
+    return rows.withColumn("slice", F.coalesce(_standing_alone(), F.col("slice")))
+
+
+def _standing_alone() -> Column:
+    """A key of its own for each exchange without a session, and null for the others."""
+    return F.when(F.col("session_id").isNull(), F.col("exchange_id"))
 
 
 def _earlier_in_slice() -> WindowSpec:
-    return Window.partitionBy(*_SLICE).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*_SLICE).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _earlier_slices() -> WindowSpec:

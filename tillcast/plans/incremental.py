@@ -28,7 +28,7 @@ def merge_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
     that was withdrawn. The outcome depends on neither the order nor the repetition of merges.
     """
     with cached(latest_pulls(bronze)) as pulls:
-        warehouse.rewrite(tables.LATEST_PULLS, pulls, lambda stored: latest_pulls(stored.unionByName(pulls)))
+        _merge_latest(warehouse, pulls)
 
 
 def rebuild_from_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -40,15 +40,22 @@ def rebuild_from_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
 def apply_pulls(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Bring the feature table up to date with new bronze rows, and return the rows that changed.
 
-    Only the series that the new rows name are recomputed. Changes are measured against what is
-    stored, so the same pulls change nothing a second time and finish the work after a failure.
+    Only the series that the new rows name are recomputed, and compared from their earliest new month
+    on. Changes are measured against what is stored, so the same pulls change nothing a second time
+    and finish the work after a failure.
     """
-    merge_pulls(warehouse, bronze)
+    with cached(latest_pulls(bronze)) as pulls:
+        _merge_latest(warehouse, pulls)
+        touched = materialize(pulls.groupBy(*SERIES).agg(F.min("ref_date").alias("since")))
     warehouse.recover(tables.GOLD_FEATURES)
-    touched = bronze.select(*SERIES).distinct()
-    old = warehouse.read(tables.GOLD_FEATURES, optional=True).join(touched, list(SERIES), "left_semi")
-    new = build_features(stored_panel(warehouse).join(touched, list(SERIES), "left_semi"))
-    changes = materialize(feature_changes(old, new))
+
+    def affected(features: DataFrame) -> DataFrame:
+        later = features.join(touched, list(SERIES)).where(F.col("ref_date") >= F.col("since"))
+        return later.select(*features.columns)
+
+    rebuilt = build_features(stored_panel(warehouse).join(touched, list(SERIES), "left_semi"))
+    stored = warehouse.read(tables.GOLD_FEATURES, optional=True)
+    changes = materialize(feature_changes(affected(stored), affected(rebuilt)))
     warehouse.merge(tables.GOLD_FEATURES, changes, delete_when=F.col("change_type") == "delete")
     return changes
 
@@ -68,3 +75,7 @@ def replay_monthly_updates(warehouse: Warehouse, bronze: DataFrame) -> DataFrame
     log_decisions(warehouse, "replay_monthly_updates", quality.rejection_entries(verdicts).coalesce(1))
     stored = warehouse.scan(tables.CLEAN_RETAIL).groupBy(tables.BY_UPDATE).agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, tables.BY_UPDATE, "left").fillna(0, "stored_rows").drop(tables.BY_UPDATE)
+
+
+def _merge_latest(warehouse: Warehouse, pulls: DataFrame) -> None:
+    warehouse.rewrite(tables.LATEST_PULLS, pulls, lambda stored: latest_pulls(stored.unionByName(pulls)))

@@ -77,7 +77,7 @@ def latest_row_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast, band, confidence and main causes for every forecast request."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, store_gold=True)
     return answers.forecast_answers(data.table("tool_calls"), data.gold, data.champion, data.accuracy, data.importance)
 
 

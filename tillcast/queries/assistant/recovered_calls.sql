@@ -6,7 +6,8 @@ WITH matches AS (
            '\s*([A-Za-z_]\w*)\s*=\s*(-?\d+|"[^"\\]*"|''[^''\\]*'')\s*' AS keyword
     FROM ${exchange_texts}
 ), candidates AS (
-    SELECT *, regexp_extract_all(plain.body, keyword, 1) AS names, regexp_extract_all(plain.body, keyword, 2) AS literals
+    SELECT *, regexp_extract_all(plain.body, keyword, 1) AS names,
+              regexp_extract_all(plain.body, keyword, 2) AS literals
     FROM matches
 ), readings AS (
     SELECT exchange_id, plain.tool AS tool_name, 'plain' AS call_format,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators import accuracy, extracts, features, importance, messages, retail, signals
 from tillcast.sources.inputs import read_input, stream_input
+from tillcast.sources.scratch import materialize
 
 # The monthly run that the ready-made queries report on. It decides the backtest months.
 RUN_DATE = date(2026, 6, 1)
@@ -19,10 +20,15 @@ BACKTEST_WINDOW = accuracy.BacktestWindow.for_run(RUN_DATE)
 
 @dataclass(frozen=True)
 class Dataset:
-    """Plans over one data folder. Nothing runs until a result is asked for, apart from reading the model."""
+    """Plans over one data folder. Nothing runs until a result is asked for, apart from reading the model.
+
+    Uses of the feature table within one plan normally share a scan and a shuffle. Where they
+    cannot, `store_gold` computes it once into a scratch table.
+    """
 
     spark: SparkSession
     folder: str
+    store_gold: bool = False
 
     def table(self, name: str, optional: bool = False) -> DataFrame:
         """An input table."""
@@ -60,7 +66,8 @@ class Dataset:
     @cached_property
     def gold(self) -> DataFrame:
         """The feature table."""
-        return features.build_features(self.silver_retail)
+        gold = features.build_features(self.silver_retail)
+        return materialize(gold) if self.store_gold else gold
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.domain import SERIES_MONTH
 from tillcast.operators import features, profiling, quality, retail
 from tillcast.plans import incremental, layers, sql_functions
+from tillcast.plans.bootstrap import bootstrap
 from tillcast.queries.dataset import Dataset
 from tillcast.sources import tables
 from tillcast.sources.warehouse import Warehouse
@@ -18,6 +19,14 @@ from tillcast.streaming import retail as retail_stream
 NEW_PULLS_FROM = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
+def bootstrap_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a warehouse, bring the track record in, and list its tables after a second, harmless setup."""
+    warehouse = Warehouse.temporary(spark)
+    bootstrap(warehouse)
+    warehouse.append(tables.PREDICTIONS, Dataset(spark, folder).table("prediction_history"))
+    return bootstrap(warehouse)
+
+
 def refresh_retail_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver panel: the newest pull of each forecast series and month, if it is usable."""
     warehouse = Warehouse.temporary(spark)
@@ -132,7 +141,7 @@ def silver_route_diff(spark: SparkSession, folder: str) -> DataFrame:
 def stream_expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How many streamed retail rows each data-quality rule checked and rejected."""
     warehouse = Warehouse.temporary(spark)
-    retail_stream.gate(Dataset(spark, folder).stream("retail_landing"), warehouse)
+    retail_stream.count_rules(Dataset(spark, folder).stream("retail_landing"), warehouse)
     return retail_stream.rule_totals(warehouse)
 
 

@@ -10,7 +10,6 @@ from tillcast.operators.features import is_complete
 from tillcast.plans import layers
 from tillcast.queries.dataset import Dataset
 from tillcast.sources import tables
-from tillcast.sources.scratch import materialize
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -23,8 +22,8 @@ def refresh_signals_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_gold_with_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Store the feature table with the twelve signals, each lagged so that it cannot leak."""
-    warehouse, data = Warehouse.temporary(spark), Dataset(spark, folder)
-    layers.enrich_gold(warehouse, materialize(data.gold), data.silver_signals)
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, folder, store_gold=True)
+    layers.enrich_gold(warehouse, data.gold, data.silver_signals)
     return warehouse.read(tables.ENRICHED_FEATURES)
 
 

@@ -45,6 +45,11 @@ def read_zipped_csv(
     return small.unionByName(large, allowMissingColumns=True).mapInArrow(partial(_unpack, headers), schema)
 
 
+def task_file_system(address: str) -> tuple[FileSystem, str]:
+    """The file system through which Python code in a task reaches a full Hadoop address, and the path in it."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(address, safe=":/@")))
+
+
 def _unpack(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -53,7 +58,7 @@ def _unpack(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> It
 
 
 def _open(path: str) -> pa.NativeFile:
-    system, inner_path = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(path, safe=":/@")))
+    system, inner_path = task_file_system(path)
     return system.open_input_file(inner_path)
 
 

@@ -123,21 +123,11 @@ class Warehouse:
         """
         self.recover(table)
         years = [year for (year,) in touched.select(_year()).distinct().collect()]
-        if not years:
-            files.make_folder(self.spark, self.path(table))
-            return
-        stored = self.scan(table, optional=True).where(F.col(BY_YEAR).isin(years)).drop(BY_YEAR)
-        staged = files.OwnFolder(self.spark, self._staging(table), "merge")
-        try:
-            self._write(table, change(stored), staged.path, "append")
-            for year in years:
-                files.make_folder(self.spark, f"{staged.path}/{BY_YEAR}={year}")
-        except Exception:
-            staged.remove()
-            raise
-        files.touch(self.spark, f"{staged.path}/{_READY}")
-        self._apply(table, staged.path)
-        staged.remove()
+        changed = change(self.scan(table, optional=True).where(F.col(BY_YEAR).isin(years)).drop(BY_YEAR))
+        if any(files.exists(self.spark, self._partition(table, year)) for year in years):
+            self._swap_in(table, changed, years)
+        else:
+            self.append(table, changed)
 
     def recover(self, table: Table) -> None:
         """Finish a merge that was interrupted while it swapped its years in."""
@@ -175,6 +165,19 @@ class Warehouse:
     def _staging(self, table: Table) -> str:
         return f"{self.root}/staging/{table}"
 
+    def _swap_in(self, table: Table, rows: DataFrame, years: list[int]) -> None:
+        staged = files.OwnFolder(self.spark, self._staging(table), "merge")
+        try:
+            self._write(table, rows, staged.path, "append")
+            for year in years:
+                files.make_folder(self.spark, f"{staged.path}/{BY_YEAR}={year}")
+        except Exception:
+            staged.remove()
+            raise
+        files.touch(self.spark, f"{staged.path}/{_READY}")
+        self._apply(table, staged.path)
+        staged.remove()
+
     def _apply(self, table: Table, staged: str) -> None:
         self.write_partitions(table, self.spark.read.schema(ddl(table.stored_schema)).parquet(staged))
         for folder in files.matching(self.spark, f"{staged}/{BY_YEAR}=*"):

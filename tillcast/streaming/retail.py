@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators import quality
-from tillcast.operators.retail import type_retail
+from tillcast.operators.retail import in_scope, type_retail
 from tillcast.plans.incremental import merge_pulls
 from tillcast.sources import schemas, tables
 from tillcast.sources.inputs import UPDATE_BYTES
@@ -18,38 +18,45 @@ from tillcast.streaming.runner import catch_up
 
 
 def ingest(landing: Landing, warehouse: Warehouse, today: date | None = None, update_bytes: int = UPDATE_BYTES) -> None:
-    """Append new retail files to the raw table as they are, then pass the new rows through `gate`."""
+    """Append new retail files to the raw table as they are, then count and gate the new rows."""
     raw_path = warehouse.path(tables.RAW_RETAIL)
     to_raw = landing.stream("retail", update_bytes).writeStream.format("parquet").option("path", raw_path)
     catch_up(to_raw, warehouse, "retail_raw")
     reader = warehouse.spark.readStream.schema(schemas.ddl(tables.RAW_RETAIL.schema))
-    gate(reader.option("maxBytesPerTrigger", update_bytes).parquet(raw_path), warehouse, today)
+    raw = reader.option("maxBytesPerTrigger", update_bytes).parquet(raw_path)
+    count_rules(raw, warehouse, today)
+    gate(raw, warehouse, today)
 
 
 def gate(landed: DataFrame, warehouse: Warehouse, today: date | None = None) -> None:
-    """For each update of landed lines, store its clean rows, its silver rows and its counts per rule.
+    """For each update of landed lines, store its clean rows and refresh the silver view.
 
     An update with a future date fails and stores nothing. It is tried again on the next call.
     """
 
     def store(update: DataFrame, update_id: int) -> None:
-        checked = Observation()
-        typed = type_retail(update).observe(checked, quality.rule_counts(today).alias("counts"))
-        clean = quality.enforce(typed, quality.bronze_rules(), quality.fatal_rules(today))
-        warehouse.write_update(tables.CLEAN_RETAIL, clean, update_id)
+        warehouse.write_update(tables.CLEAN_RETAIL, update, update_id)
         # The view only filters, so adding each update's rows equals computing it afresh.
         stored = warehouse.read_update(tables.CLEAN_RETAIL, update_id)
         warehouse.write_update(tables.SILVER_VIEW, quality.silver_view(stored), update_id)
-        counts = schemas.literal_rows(warehouse.spark, schemas.RULE_COUNT, checked.get["counts"])
-        warehouse.write_update(tables.RULE_COUNTS, counts, update_id)
 
-    catch_up(landed.writeStream.foreachBatch(store), warehouse, "retail_clean")
+    clean = quality.enforce(type_retail(landed), quality.bronze_rules(), quality.fatal_rules(today))
+    catch_up(clean.writeStream.foreachBatch(store), warehouse, "retail_clean")
+
+
+def count_rules(landed: DataFrame, warehouse: Warehouse, today: date | None = None) -> None:
+    """Store each update's counts per rule. This never fails on a row, so it also shows why `gate` did."""
+
+    def store(update: DataFrame, update_id: int) -> None:
+        warehouse.write_update(tables.RULE_COUNTS, quality.rule_counts(update, today), update_id)
+
+    checked = type_retail(landed).select(*quality.CHECKED_COLUMNS)
+    catch_up(checked.writeStream.foreachBatch(store), warehouse, "rule_counts")
 
 
 def rule_totals(warehouse: Warehouse) -> DataFrame:
     """The rows that each rule checked and rejected over all updates; zeros before the first."""
-    nothing = schemas.literal_rows(warehouse.spark, schemas.BRONZE_RETAIL, [])
-    zeros = nothing.agg(quality.rule_counts().alias("counts")).select(F.inline("counts"))
+    zeros = quality.rule_counts(schemas.literal_rows(warehouse.spark, schemas.BRONZE_RETAIL, []))
     return (
         zeros.unionByName(warehouse.read(tables.RULE_COUNTS, optional=True))
         .groupBy("rule_name", "stage")
@@ -59,5 +66,6 @@ def rule_totals(warehouse: Warehouse) -> DataFrame:
 
 def upsert_panel(landed: DataFrame, warehouse: Warehouse) -> None:
     """Merge each update of landed lines into the stored panel. The table is the only state."""
-    writer = type_retail(landed).writeStream.foreachBatch(lambda update, _: merge_pulls(warehouse, update))
+    bronze = type_retail(landed.where(in_scope()))
+    writer = bronze.writeStream.foreachBatch(lambda update, _: merge_pulls(warehouse, update))
     catch_up(writer, warehouse, "retail_panel")
