@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,22 +57,20 @@ def test_json_and_lower_case_are_computed_once_per_row(spark, small_data, capsys
     assert plan_of(assistant.session_history(spark, small_data), capsys).count("lower(") == 1
 
 
-def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, capsys):
-    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
-    facts = spark.range(50_000).groupBy(F.col("id").alias("key")).count()
-    as_if_large = {
+def test_a_hot_key_is_spread_even_without_adaptive_execution(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).when(F.col("id") > 0, 0)
+    rows = spark.range(60_000).withColumn("key", key)
+    facts = spark.range(50_000).select(F.col("id").alias("key"), (-F.col("id")).alias("fact"))
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "30",
     }
-    with settings(spark, as_if_large):
-        joined = lookup_join(rows, facts, ["key"])
-        result = joined.collect()
-        assert "skew=true" in plan_of(joined, capsys)
+    with settings(spark, unaided):
+        result = lookup_join(rows, facts, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in result).values()) < 1.5 * 60_000 / 30
     assert sorted(row.id for row in result) == list(range(60_000))
-    assert all(row["count"] == (1 if row.key < 50_000 else None) for row in result)
+    assert all(row.fact == (-row.key if row.key in range(50_000) else None) for row in result)
 
 
 def test_only_forecast_categories_are_ever_broadcast(spark):

@@ -126,7 +126,7 @@ def _about_category(calls: DataFrame, tool: str) -> DataFrame:
 
 def _answer_by_series(calls: DataFrame, per_series: DataFrame, never_null: str) -> DataFrame:
     requests = requests_for(calls, "predict_next_month").withColumnRenamed("category", "naics_code")
-    return lookup_join(requests, per_series, SERIES).select("*", _error(SERIES, never_null))
+    return lookup_join(requests, per_series, SERIES, spread_by=["call_id"]).select("*", _error(SERIES, never_null))
 
 
 def _error(required: Sequence[str], never_null: str) -> Column:

@@ -128,7 +128,7 @@ def prepare_trends(extract: DataFrame, pulled_at: datetime | None = None) -> Dat
         for keyword, code in domain.TREND_KEYWORDS.items()
     ]
     return (
-        lookup_join(extract, tracked, ["segment_id"])
+        lookup_join(extract, tracked, ["segment_id"], spread_by=extract.columns)
         .select(
             "segment_id",
             "ref_date",

@@ -102,21 +102,22 @@ def match_actuals(overrides: DataFrame, panel: DataFrame) -> DataFrame:
         .otherwise("pending")
     )
     return (
-        lookup_join(overrides, panel.select(*SERIES_MONTH, "value"), SERIES_MONTH)
+        lookup_join(overrides, panel.select(*SERIES_MONTH, "value"), SERIES_MONTH, spread_by=["override_id"])
         .withColumns({"outcome": outcome, "actual_value": F.coalesce("actual_value", "value")})
         .select(*overrides.columns, percent_error("actual_value", "override_value").alias("pct_error"), "outcome")
     )
 
 
-def override_gains(outcomes: DataFrame, predictions: DataFrame) -> DataFrame:
+def override_gains(overrides: DataFrame, panel: DataFrame, predictions: DataFrame) -> DataFrame:
     """Whether planners beat the forecasts that they overrode, by category and overall.
 
-    Takes the result of `match_actuals`. Both sides are measured against the override's actual.
+    Both sides are measured against the override's actual, as `match_actuals` finds it.
     """
     planner, model = relative_error("actual_value", "override_value"), relative_error("actual_value", "predicted_value")
     forecasts = predictions.select(*SERIES_MONTH, "predicted_value")
+    paired = match_actuals(lookup_join(overrides, forecasts, SERIES_MONTH, spread_by=["override_id"]), panel)
     return with_total(
-        outcomes.where(planner.isNotNull()).join(forecasts, list(SERIES_MONTH)),
+        paired.where(planner.isNotNull() & model.isNotNull()),
         "naics_code",
         F.count("*").alias("compared_overrides"),
         F.count_if(planner < model).alias("planner_wins"),

@@ -41,7 +41,8 @@ def score_with_model(texts: DataFrame, connect: Connect, prompts_per_call: int =
     prompts = prompts.withColumn("prompt_id", F.sha2("prompt", 256))
     replies = prompts.drop("exchange_id").distinct().mapInArrow(ask, "prompt_id string, reply string")
     verdicts = replies.select("prompt_id", *map(_verdict, CRITERIA))
-    return lookup_join(prompts.drop("prompt").distinct(), verdicts, ["prompt_id"]).drop("prompt_id")
+    exchanges = prompts.drop("prompt").distinct()
+    return lookup_join(exchanges, verdicts, ["prompt_id"], spread_by=["exchange_id"]).drop("prompt_id")
 
 
 def _prompt() -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillcast.domain import ALL, CATEGORIES
 from tillcast.sources.scratch import materialize
 
+# How many tasks can share the rows of one join key.
+SALTS = 4096
+
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -29,16 +32,15 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("best")).select(*keys, "best.*")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join `table`, which has one row per key and any size, to `rows`, whose keys may be hot.
 
-    Adaptive execution broadcasts `table` if it measures it to be small, and otherwise splits the
-    hot partitions of `rows`. It can split them only if both sides come straight from a shuffle,
-    and a table that was just aggregated by the same keys does not. Joining on the keys' hash as
-    well gives it that shuffle.
+    The `spread_by` columns give each row a salt, which spreads a hot key over many tasks. A row of
+    `table` is copied only for the salts that ask for it, so there are never more copies than rows.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    return rows.select("*", key_hash).join(table.select("*", key_hash), ["key_hash", *keys], "left").drop("key_hash")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    asked_for = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(asked_for, [*keys, "salt"], "left").drop("salt")
 
 
 def join_by_category(rows: DataFrame, facts: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def replay_monthly_updates(warehouse: Warehouse, bronze: DataFrame) -> DataFrame
     # Streams count their updates up from zero, so replayed ones take negative numbers.
     update_id = (-month_number(F.col("pull_month"))).cast("bigint").alias(tables.BY_UPDATE)
     verdicts = settle(quality.update_verdicts(pulls).select("*", update_id))
-    accepted = pulls.join(verdicts.where("committed"), "pull_month")
+    # There is one verdict per calendar month, however many rows were pulled.
+    accepted = pulls.join(F.broadcast(verdicts.where("committed")), "pull_month")
     warehouse.write_partitions(tables.CLEAN_RETAIL, quality.enforce(accepted, quality.bronze_rules()))
     log_decisions(warehouse, "replay_monthly_updates", quality.rejection_entries(verdicts).coalesce(1))
     stored = warehouse.scan(tables.CLEAN_RETAIL).groupBy(tables.BY_UPDATE).agg(F.count("*").alias("stored_rows"))

@@ -74,5 +74,5 @@ def score_overrides(spark: SparkSession, folder: str) -> DataFrame:
 def override_value_added(spark: SparkSession, folder: str) -> DataFrame:
     """Whether planners' overrides were closer to actual sales than the forecasts that they replaced."""
     data = Dataset(spark, folder)
-    outcomes = monitoring.match_actuals(data.table("forecast_overrides"), data.silver_retail)
-    return monitoring.override_gains(outcomes, data.table("prediction_history"))
+    overrides, predictions = data.table("forecast_overrides"), data.table("prediction_history")
+    return monitoring.override_gains(overrides, data.silver_retail, predictions)

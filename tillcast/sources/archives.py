@@ -38,11 +38,17 @@ def read_zipped_csv(
     `headers` maps each output column to a pattern; it is read from the first CSV column whose
     header holds a match. An archive without such a column, or without a data member, is an error.
     """
-    archives = spark.read.format("binaryFile").load(path)
-    small = archives.where(F.col("length") <= inline_bytes).select("path", "content")
-    large = archives.where(F.col("length") > inline_bytes).select("path")
-    schema = ", ".join(f"{name} string" for name in headers)
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(partial(_unpack, headers), schema)
+
+    def rows_of(archives: DataFrame) -> DataFrame:
+        return archives.mapInArrow(partial(_unpack, headers), ", ".join(f"{name} string" for name in headers))
+
+    listed = spark.read.format("binaryFile").load(path)
+    small = listed.where(F.col("length") <= inline_bytes).select("path", "content")
+    large = listed.where(F.col("length") > inline_bytes).select("path", F.lit(None).cast("binary").alias("content"))
+    if large.isEmpty():
+        return rows_of(small)
+    # Only one task can inflate an archive, but all of them can work on its rows.
+    return rows_of(small).unionByName(rows_of(large).hint("rebalance"))
 
 
 def task_file_system(address: str) -> tuple[FileSystem, str]:
