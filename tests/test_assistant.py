@@ -8,10 +8,11 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import NOON, call, constant_model, exchange, series, settings, table, tuples
+from tests.builders import NOON, call, constant_model, exchange, series, table, tuples
 from tillcast.operators import answers, grading, messages, sessions, tool_calls
 from tillcast.operators.features import build_features
 from tillcast.plans import assistant
+from tillcast.session import changed_settings
 from tillcast.sources import schemas, tables
 
 
@@ -81,7 +82,7 @@ def turns_of(rows):
 def test_context_and_turn_numbers_do_not_depend_on_the_slicing(spark, busy_log, slices):
     screened, earlier = busy_log
     exactly = {"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, exactly):
+    with changed_settings(spark, exactly):
         context, turns = sessions.carried_context(screened), sessions.numbered_turns(screened)
 
     def last(rows, name):

@@ -6,7 +6,7 @@ import zipfile
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from tests.builders import NOON, landed, line, table, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -97,7 +97,7 @@ def test_any_text_survives_landing(spark, warehouse):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_files_from_other_producers_load_and_reload(spark, tmp_path, warehouse, multiline):
     header = ",".join(schemas.BRONZE_RETAIL)
-    (tmp_path / "retail_a.csv").write_bytes(f'{header}\r\n1,2020-01-01,Yukon,0445,"",n/a,x,7,\r\n'.encode())
+    (tmp_path / "retail [copy 1].csv").write_bytes(f'{header}\r\n1,2020-01-01,Yukon,0445,"",n/a,x,7,\r\n'.encode())
     (tmp_path / "other.csv").write_text(f"{header}\n2,,,,,,,,\n")
     for _ in range(2):
         assert layers.load_retail(warehouse, Landing(spark, str(tmp_path), multiline)) == 1
@@ -114,7 +114,7 @@ def test_columns_in_another_order_are_refused(spark, tmp_path):
 def test_an_empty_landing_folder_does_not_wipe_bronze(spark, tmp_path, warehouse):
     warehouse.landing.deliver("retail", landed(spark, [line()]), "first")
     layers.load_retail(warehouse, warehouse.landing)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         layers.load_retail(warehouse, Landing(spark, str(tmp_path)))
     assert warehouse.read(tables.BRONZE_RETAIL).count() == 1
 

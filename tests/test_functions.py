@@ -6,13 +6,12 @@ import json
 from datetime import date, datetime, timezone
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import settings
 from tillcast.functions import arguments, dates, lookups, numeric, parsing
+from tillcast.session import changed_settings
 from tillcast.sources.schemas import literal_rows
 
 
@@ -32,7 +31,7 @@ def test_only_well_written_dates_and_numbers_are_read(spark, ansi):
     bad_months = ["2017-13", "2017", " 2017-01"]
     bad_numbers = ["1,5", "$5", "1 5", "NaN", "Infinity", "1e999", "12d", "0x10", "..", ".", "\t1", "٣", "", None]
     numbers = {" 1.5 ": 1.5, "+2": 2.0, "-.5": -0.5, "3.": 3.0, "1E-2": 0.01}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, parsing.parse_day, {" 2024-02-29 ": date(2024, 2, 29), **dict.fromkeys(bad_days)})
         check(spark, parsing.parse_month, {"2017-01": date(2017, 1, 1), **dict.fromkeys(bad_months)})
         check(spark, parsing.parse_number, {**numbers, **dict.fromkeys(bad_numbers)})
@@ -43,7 +42,7 @@ def test_times_are_utc_in_any_session_zone(spark):
     micros = int(datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc).timestamp()) * 10**6
     unreadable = ["2025-03-09", "2025-03-09T02:30:00", "2025-03-09 24:00:00", "2025-03-09 02:30:00.1234567", "pending"]
     cases = {"2025-03-09 02:30:00": micros, " 2025-03-09 02:30:00.25 ": micros + 250_000, **dict.fromkeys(unreadable)}
-    with settings(spark, {"spark.sql.session.timeZone": "America/Toronto"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Toronto"}):
         check(spark, lambda text: F.unix_micros(parsing.parse_utc_time(text)), cases)
         days = {"2025-04-01 00:00:00": date(2025, 4, 1), "1969-12-31 23:59:59.5": date(1969, 12, 31)}
         check(spark, lambda text: dates.utc_date(parsing.parse_utc_time(text)), days)
@@ -111,7 +110,7 @@ _VALUES = st.recursive(
 )
 
 
-@hypothesis_settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(_WORDS, _VALUES, max_size=3).map(json.dumps), min_size=10, max_size=10))
 def test_json_with_any_character_removed_reads_like_the_standard_parser(spark, texts):
     damaged = [text[:place] + text[place + 1 :] for text in texts for place in range(len(text) + 1)]

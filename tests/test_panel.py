@@ -134,6 +134,8 @@ def test_applied_pulls_give_the_rebuilt_table_and_change_nothing_twice(spark, wa
     old = [line(str(month(t)), str(t + 1), segment_id=segment) for t in range(15) for segment in (1, 2, 3)]
     new = [line(str(month(13)), "99", LATER), line(str(month(15)), "16", LATER)]
     new += [line(str(month(5)), pulled_at=LATER, segment_id=2, status="x")]
+    with pytest.raises(LookupError):
+        incremental.apply_pulls(warehouse, bronze(spark, new))
     incremental.rebuild_from_pulls(warehouse, bronze(spark, old))
     changes = incremental.apply_pulls(warehouse, bronze(spark, new))
     assert tuples(changes, "segment_id", "ref_date", "change_type") == [

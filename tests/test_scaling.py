@@ -8,11 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import settings, tuples
+from tests.builders import tuples
 from tillcast.operators.features import build_features
 from tillcast.operators.relational import join_by_category, lookup_join, with_position
 from tillcast.queries import assistant, forecasts, monitoring, panel, signals
 from tillcast.queries.dataset import Dataset
+from tillcast.session import changed_settings
 from tillcast.sources.scratch import materialize
 
 
@@ -34,7 +35,7 @@ def plan_of(rows, capsys, mode="simple"):
     ],
 )
 def test_landed_lines_are_scanned_once_with_no_python_and_no_cross_join(spark, small_data, capsys, query):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(query(spark, small_data), capsys)
     assert not re.search("Python|MapInArrow|CartesianProduct|NestedLoop", plan)
     assert len(re.findall(r"FileScan parquet \[[^]]*pulled_at", plan)) == 1
@@ -53,7 +54,8 @@ def test_features_take_one_shuffle_and_one_window(spark, small_data, capsys):
 
 
 def test_json_and_lower_case_are_computed_once_per_row(spark, small_data, capsys):
-    assert plan_of(assistant.latest_row_lookup(spark, small_data), capsys).count("from_json") == 1
+    assert plan_of(assistant.compare_to_baseline(spark, small_data), capsys).count("from_json") == 1
+    assert "from_json" not in plan_of(assistant.latest_row_lookup(spark, small_data), capsys), "requests are stored"
     assert plan_of(assistant.session_history(spark, small_data), capsys).count("lower(") == 1
 
 
@@ -66,7 +68,7 @@ def test_a_hot_key_is_spread_even_without_adaptive_execution(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "30",
     }
-    with settings(spark, unaided):
+    with changed_settings(spark, unaided):
         result = lookup_join(rows, facts, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in result).values()) < 1.5 * 60_000 / 30
     assert sorted(row.id for row in result) == list(range(60_000))
@@ -81,7 +83,7 @@ def test_only_forecast_categories_are_ever_broadcast(spark):
 
 @pytest.mark.parametrize("count", [0, 1000])
 def test_positions_run_on_across_partitions(spark, count):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(count).withColumn("tied", F.col("id") % 2), F.desc("tied"), F.asc("id"))
     expected = sorted(range(count), key=lambda number: (-(number % 2), number))
     assert tuples(numbered, "position", "id") == list(enumerate(expected, start=1))

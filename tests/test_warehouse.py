@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.builders import ONTARIO_FOOD, month, series, table, tuples
 from tillcast.plans import layers, sql_functions
 from tillcast.plans.bootstrap import bootstrap
+from tillcast.plans.governance import log_decision
+from tillcast.session import changed_settings
 from tillcast.sources import schemas, scratch, tables
 from tillcast.sources.tables import PREDICTIONS
 from tillcast.sources.warehouse import RepeatedKeyError, RowCountError, Warehouse
@@ -63,6 +66,19 @@ def test_a_merge_that_died_while_swapping_is_finished_by_the_next(spark, warehou
     assert stored_errors(warehouse) == [8, 2, 3, 4]
 
 
+def test_appends_side_by_side_lose_nothing(warehouse):
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda number: log_decision(warehouse, "job", "step", number=number), range(12)))
+    assert tuples(warehouse.read(tables.DECISION_LOG), "details") == sorted((f"number={n}",) for n in range(12))
+
+
+def test_replacing_drops_old_years_whatever_the_session_prefers(spark, warehouse):
+    warehouse.append(PREDICTIONS, predictions(spark, (0, 1)))
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        warehouse.replace(PREDICTIONS, predictions(spark, (12, 2)))
+    assert stored_errors(warehouse) == [2]
+
+
 def test_rows_that_go_missing_in_a_write_are_noticed(spark, warehouse):
     class Lossy(Warehouse):
         def read(self, table, optional=False):
@@ -77,7 +93,9 @@ def test_setting_up_again_keeps_rows_and_sql_sees_later_writes(spark, tmp_path):
     assert [row.row_count for row in bootstrap(warehouse).collect()] == [0] * len(tables.INITIAL_TABLES)
     warehouse.merge(PREDICTIONS, predictions(spark, (0, 1), (12, 2)))
     assert spark.table("team_s_data_gold.demand_predictions").count() == 2
-    assert tuples(bootstrap(warehouse).where("row_count > 0"), "table_name", "row_count") == [("demand_predictions", 2)]
+    warehouse.append(tables.OVERRIDES, table(spark, schemas.OVERRIDE, [{"override_id": 1}]))
+    filled = tuples(bootstrap(warehouse).where("row_count > 0"), "table_name", "row_count")
+    assert filled == [("demand_overrides", 1), ("demand_predictions", 2)]
     assert all((tmp_path / "Team's data" / name).is_dir() for name in (*tables.LAYERS, "landing"))
 
 

@@ -15,9 +15,20 @@ from tillcast.plans.collect import COLLECTORS, collect
 from tillcast.plans.publish import publish
 from tillcast.session import build_session
 from tillcast.sources import tables
+from tillcast.sources.inputs import stream_input
 from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.retail import ingest
+from tillcast.streaming.assistant import log_calls, track_sessions
+from tillcast.streaming.drift import monitor_drift
+from tillcast.streaming.retail import ingest, upsert_panel
+
+# The input tables that can be followed as streams, and the job that each one feeds.
+FOLLOWERS = {
+    "retail_landing": upsert_panel,
+    "prediction_history": monitor_drift,
+    "tool_calls": log_calls,
+    "agent_exchanges": track_sessions,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,6 +63,11 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     ingest(_landing(warehouse, options), warehouse, options.run_date)
 
 
+def _follow(warehouse: Warehouse, options: Namespace) -> None:
+    """Stream an input table's new files into the panel, the drift table, the call audit or the sessions."""
+    FOLLOWERS[options.table](stream_input(warehouse.spark, options.folder, options.table), warehouse)
+
+
 def _register(warehouse: Warehouse, options: Namespace) -> None:
     """Make a stored model table the champion."""
     registry.register_champion(warehouse, options.model).show(truncate=False)
@@ -130,6 +146,9 @@ def _parser() -> ArgumentParser:
     collecting.add_argument("--feeds", nargs="+", choices=list(COLLECTORS), default=list(COLLECTORS))
     job("refresh", _refresh, landed, dated).add_argument("--keep-champion", action="store_true", help="never retrain")
     job("ingest", _ingest, landed, dated)
+    following = job("follow", _follow)
+    following.add_argument("folder", help="folder of the input tables")
+    following.add_argument("table", choices=list(FOLLOWERS))
     job("register", _register).add_argument("model", help="Parquet table with one row per tree")
     job("baselines", _baselines)
     job("retrain", _retrain)

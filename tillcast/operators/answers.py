@@ -18,6 +18,7 @@ from tillcast.operators.importance import strongest_features
 from tillcast.operators.relational import join_by_category, lookup_join
 from tillcast.operators.runs import POOLED_MODEL_RUN, YEAR_AGO_BASELINE_RUN, error_history, latest_error
 from tillcast.operators.tool_calls import requests_for
+from tillcast.sources.scratch import materialize
 
 # What an answer names as the main cause when its category was never explained.
 UNEXPLAINED_CAUSE = "recent trends"
@@ -125,7 +126,8 @@ def _about_category(calls: DataFrame, tool: str) -> DataFrame:
 
 
 def _answer_by_series(calls: DataFrame, per_series: DataFrame, never_null: str) -> DataFrame:
-    requests = requests_for(calls, "predict_next_month").withColumnRenamed("category", "naics_code")
+    # The join reads the requests twice; storing them keeps their JSON from being parsed twice.
+    requests = materialize(requests_for(calls, "predict_next_month").withColumnRenamed("category", "naics_code"))
     return lookup_join(requests, per_series, SERIES, spread_by=["call_id"]).select("*", _error(SERIES, never_null))
 
 

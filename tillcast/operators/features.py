@@ -40,7 +40,8 @@ def feature_columns(month: Column) -> Mapping[str, Column]:
 
 def build_features(panel: DataFrame) -> DataFrame:
     """The gold table. Lags count rows, so after a missing month they reach further back."""
-    return _featurize(panel, {step: F.lag("value", step).over(_oldest_first()) for step in _USED_STEPS})
+    by_date = _oldest_first()
+    return _featurize(panel, {step: F.lag("value", step).over(by_date) for step in _USED_STEPS})
 
 
 def build_calendar_features(panel: DataFrame) -> DataFrame:

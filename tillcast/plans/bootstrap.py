@@ -11,12 +11,13 @@ from tillcast.sources.warehouse import Warehouse
 
 
 def bootstrap(warehouse: Warehouse) -> DataFrame:
-    """Create whichever layers, landing folder and initial tables are missing, and list what is there."""
+    """Create whichever layers, landing folder and initial tables are missing; declare and list all tables."""
     files.make_folder(warehouse.spark, warehouse.landing.folder)
     for layer in tables.LAYERS:
         warehouse.declare_layer(layer)
-    for table in tables.INITIAL_TABLES:
-        warehouse.declare(table)
+    for table in tables.ALL_TABLES:
+        if table in tables.INITIAL_TABLES or warehouse.exists(table):
+            warehouse.declare(table)
     return list_tables(warehouse)
 
 

@@ -12,7 +12,7 @@ from tillcast.operators.features import build_features, feature_changes
 from tillcast.operators.retail import latest_pulls, usable
 from tillcast.plans.governance import log_decisions
 from tillcast.sources import tables
-from tillcast.sources.scratch import cached, materialize, settle
+from tillcast.sources.scratch import materialize, materialized, settle
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def merge_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
     Unusable pulls are stored too: they keep an older pull that arrives late from restoring a month
     that was withdrawn. The outcome depends on neither the order nor the repetition of merges.
     """
-    with cached(latest_pulls(bronze)) as pulls:
+    with materialized(latest_pulls(bronze)) as pulls:
         _merge_latest(warehouse, pulls)
 
 
@@ -44,7 +44,9 @@ def apply_pulls(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     on. Changes are measured against what is stored, so the same pulls change nothing a second time
     and finish the work after a failure.
     """
-    with cached(latest_pulls(bronze)) as pulls:
+    if not warehouse.exists(tables.LATEST_PULLS):
+        raise LookupError("earlier pulls are not stored, so features would lose their history; rebuild first")
+    with materialized(latest_pulls(bronze)) as pulls:
         _merge_latest(warehouse, pulls)
         touched = materialize(pulls.groupBy(*SERIES).agg(F.min("ref_date").alias("since")))
     warehouse.recover(tables.GOLD_FEATURES)

@@ -37,7 +37,7 @@ def run_backtest(
 def settle_overrides(warehouse: Warehouse, panel: DataFrame) -> DataFrame:
     """Store the actuals that the panel now has for pending overrides; return every override's outcome."""
     warehouse.recover(tables.OVERRIDES)
-    outcomes = materialize(monitoring.match_actuals(warehouse.read(tables.OVERRIDES), panel))
+    outcomes = materialize(monitoring.match_actuals(warehouse.read(tables.OVERRIDES, optional=True), panel))
     warehouse.merge(tables.OVERRIDES, outcomes.where(F.col("outcome") == "scored"))
     return outcomes
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,19 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("tillcast").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block and put the earlier ones back after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

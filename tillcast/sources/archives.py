@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.sources import files
+
 # Tasks receive this module's code with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,9 +33,9 @@ _BLOCK_BYTES = 8 * 2**20
 
 
 def read_zipped_csv(
-    spark: SparkSession, path: str, headers: Mapping[str, str], inline_bytes: int = INLINE_BYTES
+    spark: SparkSession, pattern: str, headers: Mapping[str, str], inline_bytes: int = INLINE_BYTES
 ) -> DataFrame:
-    """The data rows of all archives at `path`, as text with empty fields null.
+    """The data rows of all archives that match a glob, as text with empty fields null.
 
     `headers` maps each output column to a pattern; it is read from the first CSV column whose
     header holds a match. An archive without such a column, or without a data member, is an error.
@@ -42,7 +44,7 @@ def read_zipped_csv(
     def rows_of(archives: DataFrame) -> DataFrame:
         return archives.mapInArrow(partial(_unpack, headers), ", ".join(f"{name} string" for name in headers))
 
-    listed = spark.read.format("binaryFile").load(path)
+    listed = spark.read.format("binaryFile").load(files.required(spark, pattern))
     small = listed.where(F.col("length") <= inline_bytes).select("path", "content")
     large = listed.where(F.col("length") > inline_bytes).select("path", F.lit(None).cast("binary").alias("content"))
     if large.isEmpty():

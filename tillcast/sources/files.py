@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
 
+def required(spark: SparkSession, pattern: str) -> list[str]:
+    """The matches of a glob, escaped so that a Spark reader takes each as it is. There must be some."""
+    found = matching(spark, pattern)
+    if not found:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in found]
+
+
 def any_matching(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob matches anything, without fetching the names."""
     system, target = _resolve(spark, pattern)
@@ -44,13 +53,28 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. Only folders made this way are ever removed."""
+    """A new, uniquely named folder. Only folders made this way are ever removed, as after a `with`."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}"
+        self.path = absolute(spark, f"{parent}/{label}_{uuid.uuid4().hex}")
+        self._spark = spark
         self._system, self._target = _resolve(spark, self.path)
         self._system.mkdirs(self._target)
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def hand_over(self, pattern: str, destination: str) -> None:
+        """Move the finished files that match a glob to the same relative paths under `destination`."""
+        for path in matching(self._spark, f"{self.path}/{pattern}"):
+            _, source = _resolve(self._spark, path)
+            _, target = _resolve(self._spark, destination + path.removeprefix(self.path))
+            if not (self._system.mkdirs(target.getParent()) and self._system.rename(source, target)):
+                raise OSError(f"could not move {path} into {destination}")
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._target, True)
@@ -61,5 +85,5 @@ class OwnFolder:
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

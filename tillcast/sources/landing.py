@@ -38,9 +38,10 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.mode(mode).options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline: bool = True) -> DataFrame:
-    """Read headered CSV files; a header that does not fit the schema is an error."""
-    return spark.read.schema(schemas.ddl(schema)).options(**_read_options(multiline)).csv(path)
+def read_csv(spark: SparkSession, pattern: str, schema: schemas.Schema, multiline: bool = True) -> DataFrame:
+    """Read the headered CSV files and folders that match a glob. None, or a header that does not fit, is an error."""
+    reader = spark.read.schema(schemas.ddl(schema)).options(**_read_options(multiline))
+    return reader.csv(files.required(spark, pattern))
 
 
 @dataclass(frozen=True)

@@ -42,10 +42,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a written table and read on from there."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only within the block and are removed after it."""
+    with OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows") as folder:
+        yield _written(rows, folder.path)
 
 
 def settle(report: DataFrame) -> DataFrame:
@@ -56,13 +60,6 @@ def settle(report: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(head, report.schema)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the block. Their lineage stays, so lost partitions are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

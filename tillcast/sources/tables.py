@@ -65,6 +65,8 @@ MODEL_VERSIONS = Table("ml", "model_versions", schemas.MODEL_VERSION)
 RULE_COUNTS = Table("monitoring", "rule_counts", schemas.RULE_COUNT, partition=BY_UPDATE)
 MONTHLY_DRIFT = Table("monitoring", "monthly_drift", schemas.MONTHLY_DRIFT)
 
+ALL_TABLES = tuple(value for value in dict(globals()).values() if isinstance(value, Table))
+
 # What a new warehouse starts with. The job that fills any other table also creates it.
 INITIAL_TABLES = (
     BRONZE_RETAIL,

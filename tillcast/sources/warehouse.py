@@ -1,4 +1,4 @@
-"""Parquet tables under one root folder. Each table expects one writer at a time."""
+"""Parquet tables under one root folder. Apart from appends, a table expects one writer at a time."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.sources import files
 from tillcast.sources.landing import Landing
 from tillcast.sources.schemas import conform, ddl, literal_rows
-from tillcast.sources.scratch import cached, scratch_folder
+from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import BY_YEAR, Table
 
 # The year under which rows without a date are kept.
@@ -83,8 +83,16 @@ class Warehouse:
         return stored
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing. Stored files are never touched."""
-        self._write(table, rows, self.path(table), "append")
+        """Add rows, creating the table if it is missing. Stored files are never touched.
+
+        The files are written in a folder of their own and moved in. Spark's append mode would share
+        a working folder with other jobs, and commit what a killed one left there.
+        """
+        self.recover(table)
+        files.make_folder(self.spark, self.path(table))
+        with files.OwnFolder(self.spark, self._staging(table), "append") as staged:
+            self._write(table, rows, staged.path, "append")
+            staged.hand_over("*/*.parquet" if table.partition else "*.parquet", self.path(table))
         self._refresh_catalog(table)
 
     def write_update(self, table: Table, rows: DataFrame, update_id: int) -> None:
@@ -102,18 +110,13 @@ class Warehouse:
         """Replace stored rows that share a key with `rows`, insert the rest and keep all others.
 
         Rows that meet `delete_when` only remove their match. A key never moves to another year.
+        `rows` are read several times, so store them first if they are costly to compute.
         """
-        with cached(rows) as changes:
-            repeated = changes.groupBy(*table.key).count().where("count > 1").head(1)
-            if repeated:
-                raise RepeatedKeyError(f"new rows for {table} repeat a key: {repeated[0].asDict()}")
-            kept = changes if delete_when is None else changes.where(~delete_when)
-
-            def merged(stored: DataFrame) -> DataFrame:
-                untouched = stored.join(changes, list(table.key), "left_anti")
-                return untouched.unionByName(conform(kept, table.schema))
-
-            self.rewrite(table, changes, merged)
+        repeated = rows.groupBy(*table.key).count().where("count > 1").first()
+        if repeated:
+            raise RepeatedKeyError(f"new rows for {table} repeat a key: {repeated.asDict()}")
+        added = conform(rows if delete_when is None else rows.where(~delete_when), table.schema)
+        self.rewrite(table, rows, lambda stored: stored.join(rows, list(table.key), "left_anti").unionByName(added))
 
     def rewrite(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of the years in `touched` by what `change` makes of them.
@@ -190,7 +193,7 @@ class Warehouse:
         rows = conform(rows, table.schema)
         if table.partition == BY_YEAR:
             rows = rows.withColumn(BY_YEAR, _year())
-        rows.write.parquet(path, mode=mode, partitionBy=table.partition)
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode=mode, partitionBy=table.partition)
 
     def _write_empty_year(self, table: Table, year: int) -> None:
         nothing = literal_rows(self.spark, table.schema, [])

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tillcast.operators import messages, sessions
 from tillcast.operators.relational import best_per_key
 from tillcast.sources import tables
-from tillcast.sources.scratch import cached
+from tillcast.sources.scratch import materialized
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import catch_up, state_on_disk
+from tillcast.streaming.runner import catch_up
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def log_calls(calls: DataFrame, warehouse: Warehouse) -> None:
@@ -27,7 +30,7 @@ def append_new_calls(warehouse: Warehouse, calls: DataFrame) -> None:
     The table itself says what was seen, so there is no state to grow or expire. A repeat carries
     its original's time, so only the part of the table that overlaps the update in time is read.
     """
-    with cached(calls.distinct()) as arrived:
+    with materialized(calls.distinct()) as arrived:
         time = F.col("called_at")
         first, last = arrived.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
         overlaps = time.between(F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0)))
@@ -36,11 +39,14 @@ def append_new_calls(warehouse: Warehouse, calls: DataFrame) -> None:
 
 
 def track_sessions(exchanges: DataFrame, warehouse: Warehouse) -> None:
-    """After each update, store the new state of the sessions that it touched. Sessions never expire."""
+    """After each update, store the new state of the sessions that it touched.
+
+    Sessions never expire, so their state is kept on disk unless the Spark session chose a store.
+    """
     states = sessions.session_states(messages.screen(messages.with_texts(exchanges)))
     store = partial(warehouse.write_update, tables.SESSION_STATES)
-    with state_on_disk(warehouse.spark):
-        catch_up(states.writeStream.outputMode("update").foreachBatch(store), warehouse, "session_states")
+    on_disk = {_STATE_STORE: warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+    catch_up(states.writeStream.outputMode("update").foreachBatch(store), warehouse, "session_states", on_disk)
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:

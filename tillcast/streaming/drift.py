@@ -9,6 +9,9 @@ from tillcast.sources import tables
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import catch_up
 
+# Tasks sum their own rows first, so the state needs few partitions however large the input is.
+STATE_PARTITIONS = 4
+
 
 def monitor_drift(predictions: DataFrame, warehouse: Warehouse) -> None:
     """Refresh the monthly drift table after each update.
@@ -21,4 +24,5 @@ def monitor_drift(predictions: DataFrame, warehouse: Warehouse) -> None:
         warehouse.replace(tables.MONTHLY_DRIFT, monitoring.monthly_drift(sums))
 
     sums = monitoring.error_sums(predictions, "ref_date", "naics_code")
-    catch_up(sums.writeStream.outputMode("complete").foreachBatch(refresh), warehouse, "monthly_drift")
+    writer = sums.writeStream.outputMode("complete").foreachBatch(refresh)
+    catch_up(writer, warehouse, "monthly_drift", {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})

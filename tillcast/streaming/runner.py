@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillcast.session import changed_settings
 from tillcast.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def catch_up(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, settings: Mapping[str, str] | None = None
+) -> None:
+    """Process all input that the stream of this name has not seen yet; raise if an update fails.
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process all input that the stream of this name has not seen yet; raise if an update fails."""
+    A stream copies the session when it starts, so `settings` apply to this stream alone.
+    """
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with changed_settings(warehouse.spark, settings or {}):
+        stream = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    stream.awaitTermination()
