@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, ONTARIO_FOOD, constant_model, month, random_model, seasonal_panel, table, tuples, walk
 from tillcast.domain import FEATURES, LAGGED_SIGNALS, SERIES_MONTH
-from tillcast.models import boosting, experiments
+from tillcast.models import boosting
 from tillcast.models.boosting import Boosting
 from tillcast.models.ensemble import MAX_TREES, SPLITS, TreeEnsemble
-from tillcast.operators import accuracy, importance
+from tillcast.operators import accuracy, experiments, importance
 from tillcast.operators.features import build_features, is_complete
 from tillcast.plans import modelling, registry
 from tillcast.plans.governance import Run, record_runs

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. They neither read nor change a stored table."""
+"""DataFrame-to-DataFrame transformations. A few use scratch tables; none touches a warehouse."""

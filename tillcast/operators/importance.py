@@ -11,6 +11,7 @@ from tillcast.functions.numeric import round_half_up
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.models.shapley import attributions, base_value
 from tillcast.operators.features import complete_rows
+from tillcast.operators.relational import join_by_category
 
 STRONGEST_FEATURES = 5
 
@@ -32,12 +33,11 @@ def category_attributions(features: DataFrame, model: TreeEnsemble) -> DataFrame
     the description among the first keys lets that step use a hash table rather than a sort.
     """
     totals = {
-        "predictions": F.col("predicted_value"),
         **{f"signed_{name}": F.col(f"shap.{name}") for name in model.features},
         **{f"absolute_{name}": F.abs(f"shap.{name}") for name in model.features},
     }
     sums = (
-        model.score(_explained(features, model))
+        _explained(features, model)
         .groupBy("naics_code", "naics_description")
         .agg(F.count("*").alias("rows"), *(F.sum(value).alias(name) for name, value in totals.items()))
     )
@@ -56,7 +56,6 @@ def category_attributions(features: DataFrame, model: TreeEnsemble) -> DataFrame
             F.min("naics_description").alias("naics_description"),
             F.sum("rows").alias("explained_rows"),
             F.lit(base_value(model)).alias("base_value"),
-            mean["predictions"].alias("mean_prediction"),
             F.array(*per_feature).alias("per_feature"),
         )
         .select("*", F.inline("per_feature"))
@@ -64,6 +63,13 @@ def category_attributions(features: DataFrame, model: TreeEnsemble) -> DataFrame
     )
 
 
+def with_mean_prediction(by_category: DataFrame, features: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Add each category's mean prediction, which its base value and mean Shapley values must add up to."""
+    scored = model.score(complete_rows(features, model.features))
+    means = scored.groupBy("naics_code").agg(F.avg("predicted_value").alias("mean_prediction"))
+    return join_by_category(by_category, means)
+
+
 def overall_importance(by_category: DataFrame) -> DataFrame:
     """From `category_attributions`: the features ranked over all rows, each row weighing the same."""
     weighted = F.sum(F.col("mean_abs_shap") * F.col("explained_rows")) / F.sum("explained_rows")

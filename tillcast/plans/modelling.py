@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.domain import ALL
 from tillcast.models.boosting import Boosting, fit
 from tillcast.models.ensemble import TreeEnsemble
-from tillcast.models.experiments import TimeSplit, compare_feature_sets
 from tillcast.operators import accuracy, importance
+from tillcast.operators.experiments import TimeSplit, compare_feature_sets
 from tillcast.operators.runs import POOLED_MODEL_RUN
 from tillcast.plans import registry
 from tillcast.plans.governance import Run, log_decision, record_runs
@@ -108,7 +108,7 @@ def retrain(warehouse: Warehouse, features: DataFrame, settings: Boosting = Boos
     if promoted is None or promoted.run_id != run.run_id:
         # An earlier model stays ahead, so the error bands have to describe that one.
         measure_accuracy(warehouse, champion.score(scored), run_id=promoted and promoted.run_id)
-    return explain(warehouse, features, champion)
+    return importance.with_mean_prediction(explain(warehouse, features, champion), features, champion)
 
 
 def run_folder(warehouse: Warehouse, run_id: str) -> str:

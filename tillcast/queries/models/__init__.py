@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.domain import CATEGORIES, SERIES_MONTH
-from tillcast.models import experiments
-from tillcast.operators import accuracy, importance, runs
+from tillcast.operators import accuracy, experiments, importance, runs
 from tillcast.operators.relational import union_all
 from tillcast.plans import modelling, registry, sql_functions
 from tillcast.queries.dataset import Dataset
@@ -61,7 +60,7 @@ def promote_champion(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain_promote_explain(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a model, make it champion, load it from storage and explain it by category."""
-    explained = modelling.retrain(Warehouse.temporary(spark), Dataset(spark, folder).gold)
+    explained = modelling.retrain(Warehouse.temporary(spark), Dataset(spark, folder, store_gold=True).gold)
     return explained.select(
         "naics_code", "feature", "explained_rows", "mean_shap", "mean_abs_shap", "base_value", "mean_prediction"
     )
