@@ -23,6 +23,7 @@ from tillcast.plans import modelling, registry
 from tillcast.plans.governance import Run, record_runs
 from tillcast.queries.dataset import Dataset
 from tillcast.queries.models import train_pooled_model
+from tillcast.session import changed_settings
 from tillcast.sources import schemas, tables
 from tillcast.sources.scratch import materialize
 
@@ -105,6 +106,13 @@ def test_explaining_stores_exports_and_logs(spark, warehouse):
     assert "top_feature=month" in warehouse.read(tables.DECISION_LOG).first().details
 
 
+def test_the_largest_allowed_model_compiles(spark):
+    model, rows = random_model(FEATURES, trees=MAX_TREES), random_rows(3)
+    with changed_settings(spark, {"spark.sql.codegen.factoryMode": "CODEGEN_ONLY"}):
+        scored = model.score(materialize(table(spark, schemas.GOLD, rows))).collect()
+    assert [row.predicted_value for row in scored] == pytest.approx([walk(model, row) for row in rows])
+
+
 def test_oversized_or_foreign_models_are_refused(spark):
     (tree,) = constant_model(1).trees
     with pytest.raises(ValueError, match="at most"):

@@ -10,7 +10,8 @@ import pytest
 from tests.builders import ONTARIO_FOOD, constant_model, landed, line, month, seasonal_panel, table, tuples
 from tillcast.cli import main
 from tillcast.models.boosting import Boosting
-from tillcast.plans import monthly, registry
+from tillcast.plans import layers, monthly, registry
+from tillcast.queries.dataset import Dataset
 from tillcast.sources import schemas, tables
 from tillcast.sources.warehouse import Warehouse
 
@@ -74,6 +75,18 @@ def test_drift_brings_a_new_champion_into_the_backtest(spark, warehouse):
     assert names == {"xgboost_pooled_v1", "shap_importance_v1", "backtest_v1", "agent_eval_v1", "monthly_refresh"}
 
 
+def test_a_model_from_elsewhere_can_be_registered_and_assessed(spark, small_data, warehouse):
+    layers.refresh_retail(warehouse, Dataset(spark, small_data).bronze_retail)
+    layers.build_gold(warehouse, warehouse.read(tables.SILVER_RETAIL))
+    main(["register", warehouse.root, f"{small_data}/champion_trees.parquet"])
+    main(["follow", warehouse.root, small_data, "prediction_history"])
+    for command in ("assess", "baselines", "settle", "bootstrap"):
+        main([command, warehouse.root])
+    written = (tables.ACCURACY, tables.IMPORTANCE, tables.RUNS)
+    assert [spark.table(warehouse.sql_name(stored)).count() for stored in written] == [5, 50, 4]
+    assert not spark.table(warehouse.sql_name(tables.MONTHLY_DRIFT)).isEmpty()
+
+
 def test_a_query_runs_by_name_and_a_missing_overrides_table_counts_as_empty(spark, tmp_path):
     main(["query", "monitoring.pending_overrides", str(tmp_path), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [(0, 0, False)]

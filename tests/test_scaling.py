@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tillcast.operators.features import build_features
 from tillcast.operators.relational import join_by_category, lookup_join, with_position
-from tillcast.queries import assistant, forecasts, monitoring, panel, signals
+from tillcast.queries import assistant, forecasts, models, monitoring, panel, signals
 from tillcast.queries.dataset import Dataset
 from tillcast.session import changed_settings
 from tillcast.sources.scratch import materialize
@@ -53,6 +53,14 @@ def test_features_take_one_shuffle_and_one_window(spark, small_data, capsys):
     assert (plan.count("Exchange"), plan.count("Window [")) == (1, 1)
 
 
+def test_the_model_is_compiled_apart_from_the_stage_around_it(spark, small_data, capsys):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(models.score_feature_rows(spark, small_data), capsys)
+    scoring, below = plan.splitlines()[1:3]
+    assert scoring.startswith("Project") and "AS predicted_value" in scoring
+    assert below.startswith("+- *(")
+
+
 def test_json_and_lower_case_are_computed_once_per_row(spark, small_data, capsys):
     assert plan_of(assistant.compare_to_baseline(spark, small_data), capsys).count("from_json") == 1
     assert "from_json" not in plan_of(assistant.latest_row_lookup(spark, small_data), capsys), "requests are stored"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, call, exchange, landed, line, month, table, tuples
 from tests.comparison import assert_same_rows
+from tillcast.cli import main
 from tillcast.operators import quality, retail
 from tillcast.plans.incremental import stored_panel
 from tillcast.sources import schemas, tables
@@ -69,6 +71,15 @@ def test_nothing_landed_is_no_error(warehouse):
     assert tuples(rule_totals(warehouse), "checked_rows", "failed_rows") == [(0, 0)] * 7
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_picked_up(spark, tmp_path, warehouse):
+    for name, modified in (("new", NOON), ("old", NOON - timedelta(days=400))):
+        path = tmp_path / f"retail_{name}.csv"
+        path.write_text(",".join(schemas.BRONZE_RETAIL) + "\n1,2020-01-01,Yukon,445,,1,,,\n")
+        os.utime(path, (modified.timestamp(),) * 2)
+        main(["ingest", warehouse.root, "--landing", str(tmp_path)])
+    assert warehouse.read(tables.CLEAN_RETAIL).count() == 2
+
+
 def test_a_retried_update_is_counted_once(spark, tmp_path, warehouse):
     updates = [line()], [line(None, None, geo=None), line(status="F", naics_code=None)], [line(geo="Yukon")]
     for job in (count_rules, gate):

@@ -9,12 +9,13 @@ from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
+from tillcast.operators.accuracy import holdout
 from tillcast.plans import assistant, layers, modelling, monthly, registry, track_record
 from tillcast.plans.bootstrap import bootstrap
 from tillcast.plans.collect import COLLECTORS, collect
 from tillcast.plans.publish import publish
 from tillcast.session import build_session
-from tillcast.sources import tables
+from tillcast.sources import files, tables
 from tillcast.sources.inputs import stream_input
 from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
@@ -70,7 +71,7 @@ def _follow(warehouse: Warehouse, options: Namespace) -> None:
 
 def _register(warehouse: Warehouse, options: Namespace) -> None:
     """Make a stored model table the champion."""
-    registry.register_champion(warehouse, options.model).show(truncate=False)
+    registry.register_champion(warehouse, files.absolute(warehouse.spark, options.model)).show(truncate=False)
 
 
 def _baselines(warehouse: Warehouse, _: Namespace) -> None:
@@ -83,6 +84,13 @@ def _retrain(warehouse: Warehouse, _: Namespace) -> None:
     modelling.retrain(warehouse, warehouse.read(tables.GOLD_FEATURES))
 
 
+def _assess(warehouse: Warehouse, _: Namespace) -> None:
+    """Measure and explain the current champion."""
+    features, champion = warehouse.read(tables.GOLD_FEATURES), registry.load_champion(warehouse)
+    modelling.measure_accuracy(warehouse, champion.score(holdout(features))).show(truncate=False)
+    modelling.explain(warehouse, features, champion)
+
+
 def _try_signals(warehouse: Warehouse, _: Namespace) -> None:
     """Add the external signals to the features and test whether they help."""
     layers.enrich_gold(warehouse, warehouse.read(tables.GOLD_FEATURES), warehouse.read(tables.SILVER_SIGNALS))
@@ -152,6 +160,7 @@ def _parser() -> ArgumentParser:
     job("register", _register).add_argument("model", help="Parquet table with one row per tree")
     job("baselines", _baselines)
     job("retrain", _retrain)
+    job("assess", _assess)
     job("try-signals", _try_signals)
     job("settle", _settle)
     job("publish", _publish, dated).add_argument("output", help="folder for the documents")

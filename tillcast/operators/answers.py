@@ -89,20 +89,20 @@ def freshness_answers(calls: DataFrame, panel: DataFrame, features: DataFrame) -
 def accuracy_answers(calls: DataFrame, runs: DataFrame, accuracy: DataFrame) -> DataFrame:
     """For each accuracy request, as many of the newest runs as it asks for, beside its category's error."""
     history = error_history(runs)
-    asked = _about_category(calls, "get_accuracy_history").where(F.col("months") > 0)
     wanted, start = F.col("wanted"), F.col("start")
-    return (
-        with_category_error(asked, accuracy)
-        .withColumn("wanted", F.least("months", F.lit(max(history.count(), 1))).cast("int"))
+    requests = _about_category(calls, "get_accuracy_history").where(F.col("months") > 0)
+    positions = (
+        materialize(requests.withColumn("wanted", F.least("months", F.lit(history.count())).cast("int")))
+        .where(wanted > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), wanted, F.lit(_POSITIONS_PER_BLOCK))))
         .withColumn("position", F.explode(F.sequence(start, F.least(wanted, start + (_POSITIONS_PER_BLOCK - 1)))))
-        .join(history.where(F.col("position") <= asked.select(F.max("months")).scalar()), "position")
-        .select(
-            "call_id",
-            *history.columns,
-            category_name(F.col("naics_code")).alias("category_name"),
-            round_half_up(100 * F.col("mape"), 1).alias("current_mape_pct"),
-        )
+    )
+    listed = lookup_join(positions, history, ["position"], spread_by=["call_id"])
+    return with_category_error(listed, accuracy).select(
+        "call_id",
+        *history.columns,
+        category_name(F.col("naics_code")).alias("category_name"),
+        round_half_up(100 * F.col("mape"), 1).alias("current_mape_pct"),
     )
 
 

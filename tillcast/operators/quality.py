@@ -34,7 +34,8 @@ def bronze_rules() -> Rules:
 
 def fatal_rules(today: date | Column | None = None) -> Rules:
     """What every row of an update must meet for any of it to be stored."""
-    limit = F.current_date() if today is None else F.lit(today)
+    # Not `current_date`: a stream would keep the date of an update's first attempt for every retry.
+    limit = F.lit(date.today() if today is None else today)
     return {NO_FUTURE_DATES: F.col("ref_date").isNull() | (F.col("ref_date") <= limit)}
 
 

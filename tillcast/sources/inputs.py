@@ -35,6 +35,11 @@ def read_input(spark: SparkSession, folder: str, name: str, optional: bool = Fal
 
 def stream_input(spark: SparkSession, folder: str, name: str, update_bytes: int = UPDATE_BYTES) -> DataFrame:
     """One input table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(schemas.ddl(INPUTS[name])).option("maxBytesPerTrigger", update_bytes)
+    reader = spark.readStream.schema(schemas.ddl(INPUTS[name])).options(**stream_options(update_bytes))
     # A file stream takes a folder or a glob but no single file; the braces make the name a glob.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def stream_options(update_bytes: int) -> dict[str, int | str]:
+    """Options of every file stream. By default Spark would skip a file that is a week older than the newest."""
+    return {"maxBytesPerTrigger": update_bytes, "maxFileAge": "36500d"}

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources import files, schemas
-from tillcast.sources.inputs import UPDATE_BYTES
+from tillcast.sources.inputs import UPDATE_BYTES, stream_options
 
 FEEDS = {
     "retail": schemas.BRONZE_RETAIL,
@@ -72,8 +72,7 @@ class Landing:
     def stream(self, feed: str, update_bytes: int = UPDATE_BYTES) -> DataFrame:
         """The lines of a feed as its files land, still as text."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.as_landed(FEEDS[feed])))
-        options = {**_read_options(self.multiline), "maxBytesPerTrigger": update_bytes}
-        return reader.options(**options).csv(self._pattern(feed))
+        return reader.options(**_read_options(self.multiline), **stream_options(update_bytes)).csv(self._pattern(feed))
 
     def _pattern(self, feed: str) -> str:
         return f"{self.folder}/{feed}*.csv"

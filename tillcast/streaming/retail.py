@@ -11,7 +11,7 @@ from tillcast.operators import quality
 from tillcast.operators.retail import in_scope, type_retail
 from tillcast.plans.incremental import merge_pulls
 from tillcast.sources import schemas, tables
-from tillcast.sources.inputs import UPDATE_BYTES
+from tillcast.sources.inputs import UPDATE_BYTES, stream_options
 from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import catch_up
@@ -23,7 +23,7 @@ def ingest(landing: Landing, warehouse: Warehouse, today: date | None = None, up
     to_raw = landing.stream("retail", update_bytes).writeStream.format("parquet").option("path", raw_path)
     catch_up(to_raw, warehouse, "retail_raw")
     reader = warehouse.spark.readStream.schema(schemas.ddl(tables.RAW_RETAIL.schema))
-    raw = reader.option("maxBytesPerTrigger", update_bytes).parquet(raw_path)
+    raw = reader.options(**stream_options(update_bytes)).parquet(raw_path)
     count_rules(raw, warehouse, today)
     gate(raw, warehouse, today)
 
