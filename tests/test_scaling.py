@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tillcast.operators.features import build_features
-from tillcast.operators.relational import join_by_category, lookup_join, with_position
+from tillcast.operators.relational import join_by_category, lookup_join, salted_join, with_position
 from tillcast.queries import assistant, forecasts, models, monitoring, panel, signals
 from tillcast.queries.dataset import Dataset
 from tillcast.session import changed_settings
@@ -77,12 +77,22 @@ def test_a_hot_key_is_spread_even_without_adaptive_execution(spark):
         "spark.sql.shuffle.partitions": "30",
     }
     with changed_settings(spark, unaided):
-        result = lookup_join(rows, facts, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+        result = salted_join(rows, facts, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in result).values()) < 1.5 * 60_000 / 30
     assert sorted(row.id for row in result) == list(range(60_000))
     assert all(row.fact == (-row.key if row.key in range(50_000) else None) for row in result)
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "salt")])
+def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, capsys, limit, strategy):
+    rows = spark.range(6).withColumn("key", F.nullif(F.col("id"), F.lit(0)) % 3)
+    facts = spark.range(2).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100).alias("fact"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(rows, facts, ["key"], ["id"], limit)
+        assert re.findall("BroadcastHashJoin|salt", plan_of(joined, capsys))[0] == strategy
+    assert [bool(fact) for _, fact in tuples(joined, "id", "fact")] == [False, True, False, True, True, False]
+
+
 def test_only_forecast_categories_are_ever_broadcast(spark):
     facts = spark.range(100_000).select((F.col("id") % 1000).cast("string").alias("naics_code"), F.lit(1).alias("fact"))
     rows = spark.range(444, 447).select(F.col("id").cast("string").alias("naics_code"))

@@ -15,7 +15,7 @@ from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators.accuracy import confidence, needs_review, with_category_error, with_error_band
 from tillcast.operators.features import is_complete, last_rows, months_before_latest
 from tillcast.operators.importance import strongest_features
-from tillcast.operators.relational import join_by_category, lookup_join
+from tillcast.operators.relational import join_by_category, lookup_join, salted_join
 from tillcast.operators.runs import POOLED_MODEL_RUN, YEAR_AGO_BASELINE_RUN, error_history, latest_error
 from tillcast.operators.tool_calls import requests_for
 from tillcast.sources.scratch import materialize
@@ -92,7 +92,7 @@ def accuracy_answers(calls: DataFrame, runs: DataFrame, accuracy: DataFrame) ->
     wanted, start = F.col("wanted"), F.col("start")
     requests = _about_category(calls, "get_accuracy_history").where(F.col("months") > 0)
     positions = (
-        materialize(requests.withColumn("wanted", F.least("months", F.lit(history.count())).cast("int")))
+        requests.withColumn("wanted", F.least("months", F.lit(history.count())).cast("int"))
         .where(wanted > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), wanted, F.lit(_POSITIONS_PER_BLOCK))))
         .withColumn("position", F.explode(F.sequence(start, F.least(wanted, start + (_POSITIONS_PER_BLOCK - 1)))))
@@ -128,7 +128,7 @@ def _about_category(calls: DataFrame, tool: str) -> DataFrame:
 def _answer_by_series(calls: DataFrame, per_series: DataFrame, never_null: str) -> DataFrame:
     # The join reads the requests twice; storing them keeps their JSON from being parsed twice.
     requests = materialize(requests_for(calls, "predict_next_month").withColumnRenamed("category", "naics_code"))
-    return lookup_join(requests, per_series, SERIES, spread_by=["call_id"]).select("*", _error(SERIES, never_null))
+    return salted_join(requests, per_series, SERIES, spread_by=["call_id"]).select("*", _error(SERIES, never_null))
 
 
 def _error(required: Sequence[str], never_null: str) -> Column:

@@ -12,6 +12,7 @@ from tillcast.functions.lookups import lookup
 from tillcast.functions.parsing import blank_to_null, parse_month
 from tillcast.operators.relational import best_per_key, lookup_join
 from tillcast.sources import schemas
+from tillcast.sources.scratch import materialize
 
 # The online-sales extract has no category column; all its rows belong to this code.
 ONLINE_RETAIL_CODE = "454"
@@ -128,7 +129,7 @@ def prepare_trends(extract: DataFrame, pulled_at: datetime | None = None) -> Dat
         for keyword, code in domain.TREND_KEYWORDS.items()
     ]
     return (
-        lookup_join(extract, tracked, ["segment_id"], spread_by=extract.columns)
+        lookup_join(extract, materialize(tracked), ["segment_id"], spread_by=extract.columns)
         .select(
             "segment_id",
             "ref_date",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.lookups import lookup
 from tillcast.functions.numeric import round_half_up
+from tillcast.operators.relational import lookup_join
 from tillcast.sources import schemas
 
 PHRASE_TIERS = ("1", "2")
@@ -55,8 +56,8 @@ def pass_rates(results: DataFrame) -> DataFrame:
 
 
 def _answered(texts: DataFrame, cases: DataFrame) -> DataFrame:
-    # No hint: Spark broadcasts the cases while they are small, and splits a hot case otherwise.
-    return texts.select("exchange_id", "case_id", "answer").distinct().join(cases, "case_id")
+    asked = texts.where(F.col("case_id").isNotNull()).select("exchange_id", "case_id", "answer").distinct()
+    return lookup_join(asked, cases, ["case_id"], spread_by=["exchange_id"]).where(F.col("tier").isNotNull())
 
 
 def _check_phrases(answered: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillcast.functions.dates import month_number
 from tillcast.functions.numeric import improvement, percent_error, relative_error
 from tillcast.operators.features import months_before_latest
 from tillcast.operators.profiling import quantiles
-from tillcast.operators.relational import lookup_join, with_total
+from tillcast.operators.relational import salted_join, with_total
 
 # In percent: a fifth above the accepted training error of 4.68.
 DRIFT_THRESHOLD = 5.616
@@ -102,7 +102,7 @@ def match_actuals(overrides: DataFrame, panel: DataFrame) -> DataFrame:
         .otherwise("pending")
     )
     return (
-        lookup_join(overrides, panel.select(*SERIES_MONTH, "value"), SERIES_MONTH, spread_by=["override_id"])
+        salted_join(overrides, panel.select(*SERIES_MONTH, "value"), SERIES_MONTH, spread_by=["override_id"])
         .withColumns({"outcome": outcome, "actual_value": F.coalesce("actual_value", "value")})
         .select(*overrides.columns, percent_error("actual_value", "override_value").alias("pct_error"), "outcome")
     )
@@ -115,7 +115,7 @@ def override_gains(overrides: DataFrame, panel: DataFrame, predictions: DataFram
     """
     planner, model = relative_error("actual_value", "override_value"), relative_error("actual_value", "predicted_value")
     forecasts = predictions.select(*SERIES_MONTH, "predicted_value")
-    paired = match_actuals(lookup_join(overrides, forecasts, SERIES_MONTH, spread_by=["override_id"]), panel)
+    paired = match_actuals(salted_join(overrides, forecasts, SERIES_MONTH, spread_by=["override_id"]), panel)
     return with_total(
         paired.where(planner.isNotNull() & model.isNotNull()),
         "naics_code",

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.relational import lookup_join
+from tillcast.operators.relational import salted_join
 
 Connect = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
 
@@ -42,7 +42,7 @@ def score_with_model(texts: DataFrame, connect: Connect, prompts_per_call: int =
     replies = prompts.drop("exchange_id").distinct().mapInArrow(ask, "prompt_id string, reply string")
     verdicts = replies.select("prompt_id", *map(_verdict, CRITERIA))
     exchanges = prompts.drop("prompt").distinct()
-    return lookup_join(exchanges, verdicts, ["prompt_id"], spread_by=["exchange_id"]).drop("prompt_id")
+    return salted_join(exchanges, verdicts, ["prompt_id"], spread_by=["exchange_id"]).drop("prompt_id")
 
 
 def _prompt() -> Column:

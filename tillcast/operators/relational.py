@@ -15,6 +15,9 @@ from tillcast.sources.scratch import materialize
 # How many tasks can share the rows of one join key.
 SALTS = 4096
 
+# The largest table, measured as JSON text, that is sent to every executor.
+BROADCAST_BYTES = 32 * 2**20
+
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -32,7 +35,7 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("best")).select(*keys, "best.*")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join `table`, which has one row per key and any size, to `rows`, whose keys may be hot.
 
     The `spread_by` columns give each row a salt, which spreads a hot key over many tasks. A row of
@@ -43,6 +46,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
     return salted.join(asked_for, [*keys, "salt"], "left").drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The result of `salted_join` for a stored `table` that is usually small: broadcast if it measures so."""
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) > limit:
+        return salted_join(rows, table, keys, spread_by)
+    return rows.join(F.broadcast(table), list(keys), "left")
+
+
 def join_by_category(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Left-join per-category facts on `naics_code`, broadcasting at most one row per forecast category."""
     bounded = facts.where(F.col("naics_code").isin(*CATEGORIES)).dropDuplicates(["naics_code"])
