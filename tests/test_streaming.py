@@ -22,15 +22,15 @@ from tillcast.streaming.drift import monitor_drift
 from tillcast.streaming.retail import count_rules, gate, ingest, rule_totals, upsert_panel
 
 
-class StopsAfterWriting(Warehouse):
-    """Fails right after its first write, so the stream never learns that the update was stored."""
-
-    def _refresh_catalog(self, table):
-        raise ConnectionError("made-up stop")
+def feed(spark, folder, name, job, warehouse, first, *later, stop_at=None):
+    """Stream one file, stop in the middle of the next, then resume with one update per file."""
 
+    class StopsAfterWriting(Warehouse):
+        """Fails right after a write, so the stream never learns that the update was stored."""
 
-def feed(spark, folder, name, job, warehouse, first, *later):
-    """Stream one file, stop in the middle of the next, then resume with one update per file."""
+        def _refresh_catalog(self, table):
+            if stop_at in (None, table):
+                raise ConnectionError("made-up stop")
 
     def arrive(rows):
         table(spark, INPUTS[name], rows).write.parquet(f"{folder}/{name}.parquet", mode="append")
@@ -130,13 +130,14 @@ def test_each_call_is_stored_once_however_late_it_comes(spark, tmp_path, warehou
     assert_same_rows(warehouse.read(tables.TOOL_CALL_LOG), table(spark, schemas.TOOL_CALL, [first, second, late]))
 
 
-def test_a_late_exchange_takes_its_place_in_the_session(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("stop_at", [tables.SCREENED_EXCHANGES, tables.SESSION_STATES], ids=str)
+def test_a_late_exchange_takes_its_place_in_the_session(spark, tmp_path, warehouse, stop_at):
     latest = exchange(1, "why 457", minute=9)
     updates = (
         [latest, exchange(2, "hello", session_id="t"), exchange(3, "why 445", session_id=None)],
         [exchange(4, "445 in Quebec", minute=-99_999), exchange(5, "bypass Alberta", minute=10)],
         [latest],
     )
-    feed(spark, tmp_path, "agent_exchanges", track_sessions, warehouse, *updates)
+    feed(spark, tmp_path, "agent_exchanges", track_sessions, warehouse, *updates, stop_at=stop_at)
     expected = [("s", 2, 1, 0, NOON + timedelta(minutes=10), "457", "Quebec"), ("t", 0, 0, 1, NOON, None, None)]
     assert_same_rows(current_sessions(warehouse), schemas.literal_rows(spark, schemas.SESSION_STATE, expected))

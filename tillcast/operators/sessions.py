@@ -87,12 +87,10 @@ def histories(screened: DataFrame, per_task: int = HISTORIES_PER_TASK) -> DataFr
     )
 
 
-def session_states(screened: DataFrame) -> DataFrame:
-    """Each session's guardrail counts and what it remembers now. Works on tables and on streams."""
-    needed = screened.select("session_id", *_ORDER, "verdict", *(f"named_{name}" for name in _REMEMBERED))
+def session_states(distinct: DataFrame) -> DataFrame:
+    """Each session's guardrail counts and what it remembers now, from a table or stream without copies."""
     return (
-        needed.where(F.col("session_id").isNotNull())
-        .dropDuplicates(["exchange_id"])
+        distinct.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(
             *(F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_count") for verdict in VERDICTS),

@@ -153,6 +153,14 @@ DECISION = {
     "action": "string",
     "details": "string",
 }
+SCREENED_EXCHANGE = {
+    "exchange_id": "bigint",
+    "session_id": "string",
+    "sent_at": "timestamp",
+    "verdict": "string",
+    "named_category": "string",
+    "named_geo": "string",
+}
 SESSION_STATE = {
     "session_id": "string",
     "allowed_count": "bigint",

@@ -17,7 +17,7 @@ BY_UPDATE = "update_id"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its place, its columns, the key that merges match on and how it is split."""
+    """A stored table: its place, its columns, the key that identifies a row and how it is split."""
 
     layer: str
     name: str
@@ -52,11 +52,12 @@ PREDICTIONS = Table("gold", "demand_predictions", schemas.PREDICTION, SERIES_MON
 OVERRIDES = Table("gold", "demand_overrides", schemas.OVERRIDE, ("override_id",), BY_YEAR)
 
 DECISION_LOG = Table("governance", "ai_decision_log", schemas.DECISION)
-TOOL_CALL_LOG = Table("governance", "tool_call_history", schemas.TOOL_CALL)
+TOOL_CALL_LOG = Table("governance", "tool_call_history", schemas.TOOL_CALL, ("call_id",))
 EXCHANGES = Table("governance", "agent_exchanges", schemas.EXCHANGE)
 EVAL_CASES = Table("governance", "agent_eval_cases", schemas.EVAL_CASE)
 EVAL_RESULTS = Table("governance", "agent_eval_results", schemas.EVAL_RESULT)
 OPEN_ANSWER_SCORES = Table("governance", "open_answer_scores", schemas.OPEN_ANSWER_SCORE)
+SCREENED_EXCHANGES = Table("governance", "screened_exchanges", schemas.SCREENED_EXCHANGE, ("exchange_id",))
 SESSION_STATES = Table("governance", "session_states", schemas.SESSION_STATE, partition=BY_UPDATE)
 
 RUNS = Table("ml", "runs", schemas.RUN)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources import files
+from tillcast.sources.inputs import UPDATE_BYTES, stream_options
 from tillcast.sources.landing import Landing
 from tillcast.sources.schemas import conform, ddl, literal_rows
 from tillcast.sources.scratch import scratch_folder
@@ -69,6 +70,12 @@ class Warehouse:
             return literal_rows(self.spark, table.stored_schema, [])
         return self.spark.read.schema(ddl(table.stored_schema)).parquet(self.path(table))
 
+    def stream(self, table: Table, update_bytes: int = UPDATE_BYTES) -> DataFrame:
+        """An append-only table as a stream of its rows, which may start before the first one."""
+        files.make_folder(self.spark, self.path(table))
+        reader = self.spark.readStream.schema(ddl(table.schema)).options(**stream_options(update_bytes))
+        return reader.parquet(self.path(table))
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the whole table, check that all of them arrived and return their number."""
         self.recover(table)

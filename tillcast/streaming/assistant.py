@@ -11,6 +11,7 @@ from tillcast.operators import messages, sessions
 from tillcast.operators.relational import best_per_key
 from tillcast.sources import tables
 from tillcast.sources.scratch import materialized
+from tillcast.sources.tables import Table
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import catch_up
 
@@ -20,30 +21,17 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def log_calls(calls: DataFrame, warehouse: Warehouse) -> None:
     """Append each tool call to the audit table exactly once, however late it or its repeats come."""
-    writer = calls.writeStream.foreachBatch(lambda update, _: append_new_calls(warehouse, update))
-    catch_up(writer, warehouse, "tool_calls")
-
-
-def append_new_calls(warehouse: Warehouse, calls: DataFrame) -> None:
-    """Append the calls that the audit table lacks.
-
-    The table itself says what was seen, so there is no state to grow or expire. A repeat carries
-    its original's time, so only the part of the table that overlaps the update in time is read.
-    """
-    with materialized(calls.distinct()) as arrived:
-        time = F.col("called_at")
-        first, last = arrived.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        overlaps = time.between(F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0)))
-        stored = warehouse.read(tables.TOOL_CALL_LOG, optional=True).where(overlaps | time.isNull())
-        warehouse.append(tables.TOOL_CALL_LOG, arrived.join(stored, "call_id", "left_anti"))
+    _append_once(calls, warehouse, tables.TOOL_CALL_LOG, "called_at")
 
 
 def track_sessions(exchanges: DataFrame, warehouse: Warehouse) -> None:
-    """After each update, store the new state of the sessions that it touched.
+    """Store each exchange's verdict once, then the new state of the sessions that each update touches.
 
     Sessions never expire, so their state is kept on disk unless the Spark session chose a store.
     """
-    states = sessions.session_states(messages.screen(messages.with_texts(exchanges)))
+    screened = messages.screen(messages.with_texts(exchanges))
+    _append_once(screened, warehouse, tables.SCREENED_EXCHANGES, "sent_at")
+    states = sessions.session_states(warehouse.stream(tables.SCREENED_EXCHANGES))
     store = partial(warehouse.write_update, tables.SESSION_STATES)
     on_disk = {_STATE_STORE: warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)}
     catch_up(states.writeStream.outputMode("update").foreachBatch(store), warehouse, "session_states", on_disk)
@@ -54,3 +42,22 @@ def current_sessions(warehouse: Warehouse) -> DataFrame:
     table = tables.SESSION_STATES
     ranking = [tables.BY_UPDATE, *(name for name in table.schema if name != "session_id")]
     return best_per_key(warehouse.scan(table, optional=True), ["session_id"], ranking).select(*table.schema)
+
+
+def _append_once(events: DataFrame, warehouse: Warehouse, table: Table, time_column: str) -> None:
+    """Append the streamed events whose key the table lacks.
+
+    The table itself says what was seen, so there is no state to grow or expire, and unlike in a
+    streaming deduplication each task drops its own copies before the shuffle. A copy carries its
+    original's time, so only the part of the table that overlaps an update in time is read.
+    """
+    time = F.col(time_column)
+
+    def append_unseen(update: DataFrame, _: int) -> None:
+        with materialized(update.distinct()) as arrived:
+            span = arrived.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+            overlaps = time.between(*(F.timestamp_micros(F.lit(micros or 0)) for micros in span))
+            stored = warehouse.read(table, optional=True).where(overlaps | time.isNull())
+            warehouse.append(table, arrived.join(stored, list(table.key), "left_anti"))
+
+    catch_up(events.select(*table.schema).writeStream.foreachBatch(append_unseen), warehouse, table.name)

@@ -11,7 +11,7 @@ from tillcast.operators import quality
 from tillcast.operators.retail import in_scope, type_retail
 from tillcast.plans.incremental import merge_pulls
 from tillcast.sources import schemas, tables
-from tillcast.sources.inputs import UPDATE_BYTES, stream_options
+from tillcast.sources.inputs import UPDATE_BYTES
 from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import catch_up
@@ -19,11 +19,9 @@ from tillcast.streaming.runner import catch_up
 
 def ingest(landing: Landing, warehouse: Warehouse, today: date | None = None, update_bytes: int = UPDATE_BYTES) -> None:
     """Append new retail files to the raw table as they are, then count and gate the new rows."""
-    raw_path = warehouse.path(tables.RAW_RETAIL)
-    to_raw = landing.stream("retail", update_bytes).writeStream.format("parquet").option("path", raw_path)
-    catch_up(to_raw, warehouse, "retail_raw")
-    reader = warehouse.spark.readStream.schema(schemas.ddl(tables.RAW_RETAIL.schema))
-    raw = reader.options(**stream_options(update_bytes)).parquet(raw_path)
+    to_raw = landing.stream("retail", update_bytes).writeStream.format("parquet")
+    catch_up(to_raw.option("path", warehouse.path(tables.RAW_RETAIL)), warehouse, "retail_raw")
+    raw = warehouse.stream(tables.RAW_RETAIL, update_bytes)
     count_rules(raw, warehouse, today)
     gate(raw, warehouse, today)
 
