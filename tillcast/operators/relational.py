@@ -50,12 +50,16 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The result of `salted_join` for a stored `table` that is usually small: broadcast if it measures so."""
-    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) > limit:
+    if _measured_bytes(table) > limit:
         return salted_join(rows, table, keys, spread_by)
     return rows.join(F.broadcast(table), list(keys), "left")
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored `table` for a join on keys that are not hot: broadcast if it measures small, else shuffled."""
+    return F.broadcast(table) if _measured_bytes(table) <= limit else table
+
+
 def join_by_category(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Left-join per-category facts on `naics_code`, broadcasting at most one row per forecast category."""
     bounded = facts.where(F.col("naics_code").isin(*CATEGORIES)).dropDuplicates(["naics_code"])
@@ -98,3 +102,8 @@ def with_position(rows: DataFrame, *order: Column) -> DataFrame:
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     position = F.get(F.lit(list(starts)), "slice") + F.col("place")
     return sliced.select(position.cast("int").alias("position"), *rows.columns)
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return size or 0

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +52,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder.path)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` for a job of many steps. All that it wrote is removed after the block."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(materialized(rows))
+
+
 def settle(report: DataFrame) -> DataFrame:
     """Compute a summary once: a short one becomes a literal table, a long one a written table."""
     head = report.limit(REPORT_ROWS + 1).toArrow()
