@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 from itertools import permutations
+from operator import itemgetter
 from statistics import fmean
 
 import pytest
@@ -16,7 +17,7 @@ from tests.builders import NOON, ONTARIO_FOOD, constant_model, month, random_mod
 from tillcast.domain import FEATURES, LAGGED_SIGNALS, SERIES_MONTH
 from tillcast.models import boosting
 from tillcast.models.boosting import Boosting
-from tillcast.models.ensemble import MAX_TREES, SPLITS, TreeEnsemble
+from tillcast.models.ensemble import SPLITS, TREES_PER_GROUP, TreeEnsemble
 from tillcast.operators import accuracy, experiments, importance
 from tillcast.operators.features import build_features, is_complete
 from tillcast.plans import modelling, registry
@@ -106,17 +107,17 @@ def test_explaining_stores_exports_and_logs(spark, warehouse):
     assert "top_feature=month" in warehouse.read(tables.DECISION_LOG).first().details
 
 
-def test_the_largest_allowed_model_compiles(spark):
-    model, rows = random_model(FEATURES, trees=MAX_TREES), random_rows(3)
+def test_a_model_of_several_groups_of_trees_loads_and_compiles(spark, tmp_path):
+    random_model(FEATURES, trees=TREES_PER_GROUP + 1).save(spark, str(tmp_path / "model"))
+    model, rows = TreeEnsemble.load(spark, str(tmp_path / "model")), random_rows(3)
+    assert len(model.trees) == 1001
     with changed_settings(spark, {"spark.sql.codegen.factoryMode": "CODEGEN_ONLY"}):
         scored = model.score(materialize(table(spark, schemas.GOLD, rows))).collect()
     assert [row.predicted_value for row in scored] == pytest.approx([walk(model, row) for row in rows])
 
 
-def test_oversized_or_foreign_models_are_refused(spark):
+def test_a_model_on_unknown_features_is_refused():
     (tree,) = constant_model(1).trees
-    with pytest.raises(ValueError, match="at most"):
-        TreeEnsemble.from_table(schemas.literal_rows(spark, schemas.TREE, [(n, *tree) for n in range(MAX_TREES + 1)]))
     with pytest.raises(ValueError, match="unknown features"):
         TreeEnsemble([tree._replace(split_features=["value"] * SPLITS)])
 
@@ -137,12 +138,31 @@ def test_exported_trees_predict_and_add_up_like_the_mllib_model(spark, tmp_path,
     assert [row[1] for row in totals] == pytest.approx([row[1] for row in scored])
 
 
-def test_the_full_model_beats_last_month_on_the_holdout(spark, small_data):
-    predictions = train_pooled_model(spark, small_data)
-    holdout = accuracy.holdout(Dataset(spark, small_data).gold).where(is_complete(["value", *FEATURES]))
+@pytest.mark.parametrize(
+    ("data", "baselines"), [("small_data", ["lag_1m"]), ("medium_data", ["lag_1m", "lag_12m", "rolling_3m_avg"])]
+)
+def test_the_full_model_beats_the_baselines_that_its_training_rows_allow(spark, request, data, baselines):
+    folder = request.getfixturevalue(data)
+    predictions = train_pooled_model(spark, folder)
+    holdout = accuracy.holdout(Dataset(spark, folder).gold).where(is_complete(["value", *FEATURES]))
     rows = holdout.join(predictions, list(SERIES_MONTH), "full").collect()
     assert all(row.actual_value == row.value for row in rows)
-    assert mean_error(rows, lambda row: row.predicted_value) < mean_error(rows, lambda row: row.lag_1m)
+    assert mean_error(rows, itemgetter("predicted_value")) < min(mean_error(rows, itemgetter(name)) for name in baselines)
+
+
+def test_the_size_of_the_cluster_never_influences_a_fit(spark, medium_data):
+    split = experiments.TimeSplit.of(Dataset(spark, medium_data).gold)
+    assert split.train.count() > 20_000
+    holdout, live_settings, predictions = split.test.collect(), spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (1, 16):
+            live_settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            model = boosting.fit(split.train.repartition(cores), settings=Boosting(trees=3))
+            predictions.append([walk(model, row) for row in holdout])
+    finally:
+        live_settings.remove("spark.default.parallelism")
+    assert predictions[0] == pytest.approx(predictions[1], rel=1e-12)
 
 
 def test_holdout_rows_and_row_order_never_influence_a_fit(seasonal):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
+def utc_today() -> date:
+    """Today's date in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 def shift_month(day: date, months: int) -> date:
     """The first day of the month that lies `months` after the month of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, 1)
 
 
+def months_from(first: date, last: date) -> list[date]:
+    """The first days of all months from that of `first` through that of `last`."""
+    return [shift_month(first, step) for step in range(12 * (last.year - first.year) + last.month - first.month + 1)]
+
+
 def month_number(day: Column) -> Column:
     """A running count of calendar months, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day)

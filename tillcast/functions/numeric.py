@@ -10,19 +10,21 @@ THOUSANDS_PER_BILLION = 1_000_000
 
 # A few units in the last place: enough to lift a half that binary arithmetic left just short.
 _NUDGE = 1 + 2.0**-50
-_LARGEST_ROUNDED = 1e14
+
+# From here on the nudge would be a noticeable part of the last digit.
+_LARGEST_NUDGED = 1e14
 
 
 def round_half_up(value: Column, digits: int) -> Column:
     """Round halves away from zero, as on paper: 100 * 0.04685 gives 4.69 to two digits.
 
     Spark's own `round` prints every double into a decimal first, which is slow, and sends a half
-    down when arithmetic produced it as 4.68499...
+    down when arithmetic produced it as 4.68499... It is left to round the very large values.
     """
     scale = 10.0**digits
     # Adding zero turns a negative zero into a plain one.
     rounded = F.rint(value * (scale * _NUDGE)) / scale + 0.0
-    return F.when(F.abs(value) < _LARGEST_ROUNDED / scale, rounded).otherwise(value)
+    return F.when(F.abs(value) < _LARGEST_NUDGED / scale, rounded).otherwise(F.round(value, digits))
 
 
 def relative_error(actual: str, predicted: str) -> Column:

@@ -21,8 +21,8 @@ from tillcast.sources import schemas
 DEPTH = 3
 SPLITS = 2**DEPTH - 1
 
-# The model is part of every plan that uses it, so its size is checked when it is read.
-MAX_TREES = 1_000
+# So many trees compile into one class. A larger model is scored in groups, one after the other.
+TREES_PER_GROUP = 1_000
 
 
 class Tree(NamedTuple):
@@ -49,10 +49,8 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES) -> TreeEnsemble:
         """The model in a table with one row per tree."""
-        rows = table.orderBy("tree_id").select(*Tree._fields).head(MAX_TREES + 1)
-        if len(rows) > MAX_TREES:
-            raise ValueError(f"a model may have at most {MAX_TREES} trees")
-        return cls([Tree(*row) for row in rows], features)
+        rows = sorted(table.select("tree_id", *Tree._fields).collect())
+        return cls([Tree(*row[1:]) for row in rows], features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> TreeEnsemble:
@@ -66,7 +64,14 @@ class TreeEnsemble:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's `predicted_value` to every row."""
-        return rows.withColumn("predicted_value", self.prediction())
+        starts = range(0, max(len(self.trees), 1), TREES_PER_GROUP)
+        first, *later = (TreeEnsemble(self.trees[start : start + TREES_PER_GROUP], self.features) for start in starts)
+        scored = rows.withColumn("predicted_value", first.prediction())
+        for group in later:
+            # A generator between two groups keeps Spark from fusing them into one projection.
+            passed_on = scored.withColumn("predicted_value", F.explode(F.array("predicted_value")))
+            scored = passed_on.withColumn("predicted_value", F.col("predicted_value") + group.prediction())
+        return scored
 
     def prediction(self) -> Column:
         """The prediction as nested conditionals, which Spark compiles like any other expression."""
