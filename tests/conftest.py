@@ -29,8 +29,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -142,7 +142,10 @@ def test_applied_pulls_give_the_rebuilt_table_and_change_nothing_twice(spark, wa
         *((1, month(13), "update"), (1, month(14), "update"), (1, month(15), "insert")),
         *((2, month(12), "delete"), (2, month(13), "update"), (2, month(14), "update")),
     ]
-    assert incremental.apply_pulls(warehouse, bronze(spark, new)).isEmpty()
+    stored = tables.LATEST_PULLS, tables.GOLD_FEATURES
+    before = [set(warehouse.read(own).inputFiles()) for own in stored]
+    assert incremental.apply_pulls(warehouse, bronze(spark, old + new)).isEmpty()
+    assert [set(warehouse.read(own).inputFiles()) for own in stored] == before
     rebuilt = features.build_features(retail.clean_retail(bronze(spark, old + new)))
     assert_same_rows(warehouse.read(tables.GOLD_FEATURES), rebuilt)
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ONTARIO_FOOD, month, series, table, tuples
-from tillcast.plans import layers, sql_functions
-from tillcast.plans.bootstrap import bootstrap
+from tests.builders import NOON, ONTARIO_FOOD, call, constant_model, month, series, table, tuples
+from tillcast.plans import layers, modelling, sql_functions
+from tillcast.plans.bootstrap import attach, bootstrap
 from tillcast.plans.governance import log_decision
 from tillcast.session import changed_settings
-from tillcast.sources import schemas, scratch, tables
+from tillcast.sources import files, schemas, scratch, tables
 from tillcast.sources.tables import PREDICTIONS
 from tillcast.sources.warehouse import RepeatedKeyError, RowCountError, Warehouse
 
@@ -52,18 +53,64 @@ def test_a_refused_or_failed_merge_keeps_the_history(spark, warehouse):
     assert stored_errors(warehouse) == [1, 2]
 
 
-def test_a_merge_that_died_while_swapping_is_finished_by_the_next(spark, warehouse):
-    class Dying(Warehouse):
-        def write_partitions(self, table, rows):
-            super().write_partitions(table, rows.where("pct_error = 8"))
+def test_a_merge_rewrites_only_the_folders_in_which_something_changes(spark, warehouse):
+    def record(error_of_first):
+        keys = ({"segment_id": segment, "ref_date": month(offset)} for segment in range(30) for offset in (0, 12))
+        rows = [{**ONTARIO_FOOD, **key, "pct_error": None if place else error_of_first} for place, key in enumerate(keys)]
+        return table(spark, schemas.PREDICTION, rows)
+
+    warehouse.merge(PREDICTIONS, record(1))
+    before = set(warehouse.read(PREDICTIONS).inputFiles())
+    assert len(before) == 2 * warehouse.buckets
+    warehouse.merge(PREDICTIONS, record(1))
+    warehouse.merge(PREDICTIONS, predictions(spark, (5, 0)), delete_when=F.lit(True))
+    assert set(warehouse.read(PREDICTIONS).inputFiles()) == before
+    warehouse.merge(PREDICTIONS, record(2))
+    assert len(set(warehouse.read(PREDICTIONS).inputFiles()) ^ before) == 2
+    assert warehouse.read(PREDICTIONS).agg(F.count("*"), F.sum("pct_error")).first() == (60, 2)
+
+
+def test_the_number_of_buckets_is_fixed_by_its_first_use(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), buckets=3)
+    assert Warehouse(spark, str(tmp_path)).buckets == 3
+    with pytest.raises(ValueError, match="buckets"):
+        Warehouse(spark, str(tmp_path), buckets=4)
+
+
+def die_while_switching(monkeypatch, folder, write):
+    """Run a write that loses its connection when it moves a staged folder in, after the old one was moved out."""
+    move = files.move
+
+    def failing(spark, source, destination):
+        if "/staging/" in source and folder in source:
             raise ConnectionError
+        move(spark, source, destination)
 
-    warehouse.append(PREDICTIONS, predictions(spark, (0, 1), (1, 2)))
-    with pytest.raises(ConnectionError):
-        Dying(spark, warehouse.root).merge(PREDICTIONS, predictions(spark, (0, 8)))
-    warehouse.merge(PREDICTIONS, predictions(spark, (2, 3)))
-    warehouse.merge(PREDICTIONS, predictions(spark, (3, 4)))
-    assert stored_errors(warehouse) == [8, 2, 3, 4]
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "move", failing)
+        write()
+
+
+@pytest.mark.parametrize(("write", "folder", "whole"), [("merge", "=2020", [8, 2, 9, 5]), ("replace", "", [8, 9])])
+def test_a_write_that_died_while_switching_is_read_whole_and_finished_by_the_next(
+    spark, warehouse, monkeypatch, write, folder, whole
+):
+    warehouse.append(PREDICTIONS, predictions(spark, (0, 1), (1, 2), (12, 3), (24, 5)))
+    new = predictions(spark, (0, 8), (12, 9))
+    die_while_switching(monkeypatch, folder, lambda: getattr(warehouse, write)(PREDICTIONS, new))
+    assert stored_errors(warehouse) == whole
+    warehouse.merge(PREDICTIONS, predictions(spark, (30, 3)))
+    warehouse.merge(PREDICTIONS, predictions(spark, (0, 4)))
+    assert stored_errors(warehouse) == [4, *whole[1:], 3]
+    assert not any("staging" in name for name in warehouse.read(PREDICTIONS).inputFiles())
+
+
+def test_an_append_is_never_seen_in_part(spark, warehouse, monkeypatch):
+    calls = table(spark, schemas.TOOL_CALL, [call("a", None, None, called_at=NOON + timedelta(n)) for n in range(3)])
+    die_while_switching(monkeypatch, "=20260302", lambda: warehouse.append(tables.TOOL_CALL_LOG, calls))
+    assert warehouse.read(tables.TOOL_CALL_LOG).count() == 3
+    die_while_switching(monkeypatch, "", lambda: log_decision(warehouse, "job", "step"))
+    assert warehouse.read(tables.DECISION_LOG).isEmpty()
 
 
 def test_appends_side_by_side_lose_nothing(warehouse):
@@ -81,11 +128,53 @@ def test_replacing_drops_old_years_whatever_the_session_prefers(spark, warehouse
 
 def test_rows_that_go_missing_in_a_write_are_noticed(spark, warehouse):
     class Lossy(Warehouse):
-        def read(self, table, optional=False):
-            return super().read(table, optional).limit(1)
+        def _rows_in(self, table, folders):
+            return super()._rows_in(table, folders).limit(1)
 
+    warehouse.replace(PREDICTIONS, predictions(spark, (0, 7)))
     with pytest.raises(RowCountError):
         Lossy(spark, warehouse.root).replace(PREDICTIONS, predictions(spark, (0, 1), (1, 2)))
+    assert stored_errors(warehouse) == [7]
+
+
+def test_a_new_warehouse_has_seven_typed_tables_and_working_functions(spark, warehouse):
+    place = "segment_id bigint, ref_date date, geo string, naics_code string"
+    sales = f"{place}, naics_description string, value double, status string"
+    expected = {
+        "bronze.demand_statcan_retail": f"{sales}, source_table string, pulled_at timestamp",
+        "bronze.demand_signals": f"{place}, signal_name string, signal_value double, source string, pulled_at timestamp",
+        "silver.demand_retail_monthly": sales,
+        "gold.demand_feature_table": f"{sales}, lag_1m double, lag_2m double, lag_3m double, lag_6m double, "
+        "lag_12m double, rolling_3m_avg double, rolling_6m_avg double, month int, naics_encoded int, geo_encoded int",
+        "gold.demand_predictions": "segment_id bigint, ref_date date, naics_code string, category_name string, "
+        "geo string, actual_value double, predicted_value double, abs_error double, pct_error double, "
+        "model_version string, run_date date",
+        "governance.ai_decision_log": "decision_id string, logged_at timestamp, agent_name string, action string, "
+        "details string",
+        "governance.tool_call_history": "call_id string, called_at timestamp, agent_name string, segment_id bigint, "
+        "tool_name string, parameters string, result_summary string",
+    }
+    declared = {
+        f"{layer}.{name}": ", ".join(map(" ".join, spark.table(f"{warehouse.database(layer)}.{name}").dtypes))
+        for layer, name, _ in bootstrap(warehouse).collect()
+    }
+    assert declared == expected
+    analyst = spark.newSession()
+    analyst.sql(f"USE {warehouse.database('gold')}")
+    for session in (spark, analyst):
+        freshness = session.sql("SELECT * FROM get_data_freshness()")
+        assert sorted(freshness.collect()) == [("gold", None, 0), ("silver", None, 0)]
+        assert session.sql("SELECT * FROM explain_prediction('445', 'Ontario')").isEmpty()
+
+    layers.build_gold(warehouse, table(spark, schemas.SILVER_RETAIL, series(range(13))))
+    modelling.explain(warehouse, warehouse.read(tables.GOLD_FEATURES), constant_model(1))
+    later = spark.newSession()
+    attach(Warehouse(later, warehouse.root))
+    for session in (spark, later):
+        assert session.sql("SELECT * FROM explain_prediction('445', 'Ontario')").count() == 10
+    for months in (13, 15):
+        layers.build_gold(warehouse, table(spark, schemas.SILVER_RETAIL, series(range(months))))
+        assert later.sql("SELECT max(row_count) FROM get_data_freshness()").first() == (months - 12,)
 
 
 def test_setting_up_again_keeps_rows_and_sql_sees_later_writes(spark, tmp_path):

@@ -14,7 +14,7 @@ from tillcast.operators.relational import best_per_key
 from tillcast.sources import schemas
 
 # The newest pull of a month wins; the other columns only settle ties.
-_PULL_RANKING = ("pulled_at", "value", "status", "naics_description")
+PULL_RANKING = ("pulled_at", "value", "status", "naics_description")
 
 
 def type_retail(landed: DataFrame) -> DataFrame:
@@ -40,12 +40,23 @@ def latest_pulls(
     Applying this to its own result together with more pulls equals applying it to all pulls at once.
     """
     wanted = bronze.where(in_scope(categories, provinces) & F.col("ref_date").isNotNull())
-    return best_per_key(wanted, SERIES_MONTH, _PULL_RANKING).select(*schemas.LATEST_PULLS)
+    return best_per_key(wanted, SERIES_MONTH, PULL_RANKING).select(*schemas.LATEST_PULLS)
+
+
+def newer_pulls(pulls: DataFrame, stored: DataFrame) -> DataFrame:
+    """The series and months in which `pulls` beat the `stored` ones or are the first."""
+    both = pulls.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    return best_per_key(both, SERIES_MONTH, (*PULL_RANKING, "is_stored")).where("NOT is_stored").select(*SERIES_MONTH)
+
+
+def is_usable(statuses: Sequence[str] = USABLE_STATUSES) -> Column:
+    """True where the quality flag is absent or one of `statuses`."""
+    return F.col("status").isNull() | F.col("status").isin(*statuses)
 
 
 def usable(pulls: DataFrame, statuses: Sequence[str] = USABLE_STATUSES) -> DataFrame:
     """The rows whose quality flag is absent or one of `statuses`."""
-    return pulls.where(F.col("status").isNull() | F.col("status").isin(*statuses))
+    return pulls.where(is_usable(statuses))
 
 
 def clean_retail(

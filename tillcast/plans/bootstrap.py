@@ -1,4 +1,4 @@
-"""Setting up a warehouse. Safe to run again at any time, as a new session must to see it from SQL."""
+"""Setting up a warehouse, and opening one to SQL. Both are safe to repeat."""
 
 from __future__ import annotations
 
@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.relational import union_all
+from tillcast.plans import sql_functions
 from tillcast.sources import files, tables
 from tillcast.sources.warehouse import Warehouse
 
 
 def bootstrap(warehouse: Warehouse) -> DataFrame:
-    """Create whichever layers, landing folder and initial tables are missing; declare and list all tables."""
+    """Create whichever layers, landing folder and initial tables are missing; attach them and list all tables."""
     files.make_folder(warehouse.spark, warehouse.landing.folder)
+    attach(warehouse, *tables.INITIAL_TABLES)
+    return list_tables(warehouse)
+
+
+def attach(warehouse: Warehouse, *needed: tables.Table) -> None:
+    """Let the session's SQL reach the stored tables and the table functions. `needed` tables may start empty."""
     for layer in tables.LAYERS:
         warehouse.declare_layer(layer)
     for table in tables.ALL_TABLES:
-        if table in tables.INITIAL_TABLES or warehouse.exists(table):
+        if table in needed or warehouse.exists(table):
             warehouse.declare(table)
-    return list_tables(warehouse)
+    sql_functions.define_data_freshness(warehouse)
+    sql_functions.define_explain_prediction(warehouse)
 
 
 def list_tables(warehouse: Warehouse) -> DataFrame:

@@ -7,21 +7,25 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from tillcast.operators import extracts
-from tillcast.sources import downloads
+from tillcast.sources.downloads import Downloads
 from tillcast.sources.landing import Landing
 
 # For each feed, how its download is read and how it is brought into landing form.
 COLLECTORS = {
-    "retail": (downloads.read_retail_extract, extracts.standardize_retail),
-    "cpi": (downloads.read_cpi_extract, extracts.prepare_cpi),
-    "fuel": (downloads.read_fuel_extract, extracts.prepare_fuel_prices),
-    "trends": (downloads.read_trend_extract, extracts.prepare_trends),
+    "retail": (Downloads.retail, extracts.standardize_retail),
+    "cpi": (Downloads.cpi, extracts.prepare_cpi),
+    "fuel": (Downloads.fuel, extracts.prepare_fuel_prices),
+    "trends": (Downloads.trends, extracts.prepare_trends),
 }
 
 
-def collect(feed: str, downloads_folder: str, landing: Landing, pulled_at: datetime | None = None) -> DataFrame:
+def collect(feed: str, downloads: Downloads, landing: Landing, pulled_at: datetime | None = None) -> DataFrame:
     """Land a feed's download, stamped and named with the pull time (default: now); return the landed rows."""
     read, prepare = COLLECTORS[feed]
     pulled_at = (pulled_at or datetime.now()).astimezone(timezone.utc)
-    rows = prepare(read(landing.spark, downloads_folder), pulled_at)
-    return landing.deliver(feed, rows, f"{pulled_at:%Y%m%dT%H%M%S%f}")
+    return landing.deliver(feed, prepare(read(downloads), pulled_at), delivery_label(pulled_at))
+
+
+def delivery_label(pulled_at: datetime) -> str:
+    """The label of the deliveries of one pull."""
+    return f"{pulled_at.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"

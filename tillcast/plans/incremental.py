@@ -9,7 +9,7 @@ from tillcast.domain import SERIES
 from tillcast.functions.dates import month_number
 from tillcast.operators import quality
 from tillcast.operators.features import build_features, feature_changes
-from tillcast.operators.retail import latest_pulls, usable
+from tillcast.operators.retail import latest_pulls, newer_pulls, usable
 from tillcast.plans.governance import log_decisions
 from tillcast.sources import tables
 from tillcast.sources.scratch import materialize, materialized, settle
@@ -40,23 +40,23 @@ def rebuild_from_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
 def apply_pulls(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Bring the feature table up to date with new bronze rows, and return the rows that changed.
 
-    Only the series that the new rows name are recomputed, and compared from their earliest new month
-    on. Changes are measured against what is stored, so the same pulls change nothing a second time
-    and finish the work after a failure.
+    Only the buckets of the segments that the new rows name are read, and only their series are recomputed and
+    compared, from their earliest new month on. Changes are measured against what is stored, so the same pulls
+    change nothing a second time and finish the work after a failure.
     """
     if not warehouse.exists(tables.LATEST_PULLS):
         raise LookupError("earlier pulls are not stored, so features would lose their history; rebuild first")
     with materialized(latest_pulls(bronze)) as pulls:
         _merge_latest(warehouse, pulls)
         touched = materialize(pulls.groupBy(*SERIES).agg(F.min("ref_date").alias("since")))
-    warehouse.recover(tables.GOLD_FEATURES)
 
     def affected(features: DataFrame) -> DataFrame:
         later = features.join(touched, list(SERIES)).where(F.col("ref_date") >= F.col("since"))
         return later.select(*features.columns)
 
-    rebuilt = build_features(stored_panel(warehouse).join(touched, list(SERIES), "left_semi"))
-    stored = warehouse.read(tables.GOLD_FEATURES, optional=True)
+    panel = usable(warehouse.read_beside(tables.LATEST_PULLS, touched, [tables.BY_BUCKET]))
+    rebuilt = build_features(panel.join(touched, list(SERIES), "left_semi"))
+    stored = warehouse.read_beside(tables.GOLD_FEATURES, touched, [tables.BY_BUCKET])
     changes = materialize(feature_changes(affected(stored), affected(rebuilt)))
     warehouse.merge(tables.GOLD_FEATURES, changes, delete_when=F.col("change_type") == "delete")
     return changes
@@ -74,11 +74,13 @@ def replay_monthly_updates(warehouse: Warehouse, bronze: DataFrame) -> DataFrame
     verdicts = settle(quality.update_verdicts(pulls).select("*", update_id))
     # There is one verdict per calendar month, however many rows were pulled.
     accepted = pulls.join(F.broadcast(verdicts.where("committed")), "pull_month")
-    warehouse.write_partitions(tables.CLEAN_RETAIL, quality.enforce(accepted, quality.bronze_rules()))
+    warehouse.write_updates(tables.CLEAN_RETAIL, quality.enforce(accepted, quality.bronze_rules()))
     log_decisions(warehouse, "replay_monthly_updates", quality.rejection_entries(verdicts).coalesce(1))
-    stored = warehouse.scan(tables.CLEAN_RETAIL).groupBy(tables.BY_UPDATE).agg(F.count("*").alias("stored_rows"))
+    clean = warehouse.read_updates(tables.CLEAN_RETAIL)
+    stored = clean.groupBy(tables.BY_UPDATE).agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, tables.BY_UPDATE, "left").fillna(0, "stored_rows").drop(tables.BY_UPDATE)
 
 
 def _merge_latest(warehouse: Warehouse, pulls: DataFrame) -> None:
-    warehouse.rewrite(tables.LATEST_PULLS, pulls, lambda stored: latest_pulls(stored.unionByName(pulls)))
+    newer = newer_pulls(pulls, warehouse.read_beside(tables.LATEST_PULLS, pulls))
+    warehouse.rewrite(tables.LATEST_PULLS, newer, lambda stored: latest_pulls(stored.unionByName(pulls)))

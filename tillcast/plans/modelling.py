@@ -14,7 +14,7 @@ from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators import accuracy, importance
 from tillcast.operators.experiments import TimeSplit, compare_feature_sets
 from tillcast.operators.runs import POOLED_MODEL_RUN
-from tillcast.plans import registry
+from tillcast.plans import registry, sql_functions
 from tillcast.plans.governance import Run, log_decision, record_runs
 from tillcast.sources import tables
 from tillcast.sources.landing import write_csv
@@ -59,7 +59,7 @@ def train(warehouse: Warehouse, features: DataFrame, settings: Boosting = Boosti
     train_rows = split.train.count()
     if not train_rows:
         raise ValueError(f"there are no complete feature rows up to {split.cutoff} to train on")
-    model = fit(split.train, settings=settings)
+    model = fit(split.train, settings=settings, rows=train_rows)
     scored = model.score(split.test)
     report = measure_accuracy(warehouse, scored, run_id=run.run_id)
     run.metrics = _error_metrics(report.collect())
@@ -87,7 +87,10 @@ def explain(warehouse: Warehouse, features: DataFrame, model: TreeEnsemble) -> D
     run = Run("shap_importance_v1", tags={"model_version": registry.CHAMPION})
     by_category = settle(importance.category_attributions(features, model)).coalesce(1)
     overall = settle(importance.overall_importance(by_category)).coalesce(1)
+    is_first = not warehouse.exists(tables.IMPORTANCE)
     warehouse.replace(tables.IMPORTANCE, by_category)
+    if is_first and warehouse.spark.catalog.databaseExists(warehouse.database(tables.IMPORTANCE.layer)):
+        sql_functions.define_explain_prediction(warehouse)
     folder = run_folder(warehouse, run.run_id)
     write_csv(overall, f"{folder}/overall_importance")
     write_csv(by_category.select(*tables.IMPORTANCE.schema), f"{folder}/category_importance")

@@ -1,43 +1,64 @@
-"""SQL table functions for analysts. They list the tables' files anew on every call."""
+"""SQL table functions for analysts, over the declared tables of a warehouse.
+
+Each is stored in the gold database, where any session of the same catalog finds it after `USE`. The session
+that defines it can call it from any database.
+"""
 
 from __future__ import annotations
 
 from tillcast.plans.governance import log_decision
 from tillcast.sources import tables
-from tillcast.sources.tables import Table
 from tillcast.sources.warehouse import Warehouse
 
+DATA_FRESHNESS = "get_data_freshness()"
+EXPLAIN_PREDICTION = "explain_prediction(category STRING, geo STRING)"
+
 _WATCHED_TABLES = (tables.SILVER_RETAIL, tables.GOLD_FEATURES)
+_NEVER_EXPLAINED = "(SELECT '' AS naics_code, '' AS feature, 0D AS mean_abs_shap LIMIT 0)"
 
 
-def register_data_freshness(warehouse: Warehouse) -> None:
+def define_data_freshness(warehouse: Warehouse) -> None:
     """Define `get_data_freshness()`: the latest month and the row count of the silver and gold tables."""
     body = " UNION ALL ".join(
-        f"SELECT '{table.layer}', max(ref_date), count(*) FROM {_files_of(warehouse, table)}"
-        for table in _WATCHED_TABLES
+        f"SELECT '{table.layer}', max(ref_date), count(*) FROM {_declared(warehouse, table)}" for table in _WATCHED_TABLES
     )
-    _register(warehouse, "get_data_freshness()", "layer STRING, latest_date DATE, row_count BIGINT", body)
+    _define(warehouse, DATA_FRESHNESS, "layer STRING, latest_date DATE, row_count BIGINT", body)
 
 
-def register_explain_prediction(warehouse: Warehouse) -> None:
-    """Define `explain_prediction(category, geo)`: a category's features, ranked.
+def define_explain_prediction(warehouse: Warehouse) -> None:
+    """Define `explain_prediction(category, geo)`: a category's features, ranked; none before any explanation.
 
     Importance is pooled over the provinces, so `geo` is accepted but changes nothing.
     """
+    source = _declared(warehouse, tables.IMPORTANCE) if warehouse.exists(tables.IMPORTANCE) else _NEVER_EXPLAINED
     body = f"""
-        SELECT feature, mean_abs_shap,
-               row_number() OVER (PARTITION BY naics_code ORDER BY mean_abs_shap DESC, feature)
-        FROM {_files_of(warehouse, tables.IMPORTANCE)}
+        SELECT feature, mean_abs_shap, place
+        FROM (SELECT *, row_number() OVER (PARTITION BY naics_code ORDER BY mean_abs_shap DESC, feature) AS place
+              FROM {source})
         WHERE naics_code = explain_prediction.category
     """
-    signature = "explain_prediction(category STRING, geo STRING)"
-    _register(warehouse, signature, "feature STRING, mean_abs_shap DOUBLE, rank BIGINT", body)
+    _define(warehouse, EXPLAIN_PREDICTION, "feature STRING, mean_abs_shap DOUBLE, rank BIGINT", body)
+
+
+def register_data_freshness(warehouse: Warehouse) -> None:
+    """Define `get_data_freshness` anew and note that in the decision log."""
+    define_data_freshness(warehouse)
+    log_decision(warehouse, "sql_functions", "sql_function_registered", function=DATA_FRESHNESS)
+
+
+def register_explain_prediction(warehouse: Warehouse) -> None:
+    """Define `explain_prediction` anew and note that in the decision log."""
+    define_explain_prediction(warehouse)
+    log_decision(warehouse, "sql_functions", "sql_function_registered", function=EXPLAIN_PREDICTION)
 
 
-def _register(warehouse: Warehouse, signature: str, columns: str, body: str) -> None:
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE ({columns}) RETURN {body}")
-    log_decision(warehouse, "sql_functions", "sql_function_registered", function=signature)
+def _declared(warehouse: Warehouse, table: tables.Table) -> str:
+    warehouse.declare_layer(table.layer)
+    warehouse.declare(table)
+    return warehouse.sql_name(table)
 
 
-def _files_of(warehouse: Warehouse, table: Table) -> str:
-    return "parquet.`" + warehouse.path(table).replace("`", "``") + "`"
+def _define(warehouse: Warehouse, signature: str, columns: str, body: str) -> None:
+    warehouse.declare_layer("gold")
+    for kind in (f"FUNCTION {warehouse.database('gold')}.", "TEMPORARY FUNCTION "):
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind}{signature} RETURNS TABLE ({columns}) RETURN {body}")

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Unlike the legacy INT96 encoding, this one has statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # List a declared table's files for each query, so that a session sees what other jobs have written since.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Jobs share their first stages. These let them share the compiled code of those stages too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -33,6 +35,11 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share a shuffle. Naming it keeps adaptive execution from merging partitions about to grow."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block and put the earlier ones back after it."""

@@ -1,79 +1,158 @@
 """Downloaded ZIP archives that each hold one data CSV beside its metadata.
 
-Spark has no ZIP reader, so tasks unpack the archives, many in parallel. A member is inflated and
-parsed block by block and never has to fit in memory.
+Spark has no ZIP reader, so tasks unpack the archives, many in parallel. Spark itself fetches their bytes, in
+short pieces, so an archive of any size comes from any storage that Spark can reach. A member is inflated and
+parsed block by block, and neither it nor its archive has to fit in memory.
 """
 
 from __future__ import annotations
 
 import csv
-import io
 import re
+import struct
 import sys
-import zipfile
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from urllib.parse import quote
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import shuffle_partitions
 from tillcast.sources import files
 
 # Tasks receive this module's code with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark hands archives up to this size to a task whole; a task opens larger ones itself.
-INLINE_BYTES = 128 * 2**20
-_BLOCK_BYTES = 8 * 2**20
+# About so much text is parsed at once. A longer row makes its block longer.
+BLOCK_BYTES = 8 * 2**20
+
+# From the ZIP format: signatures, the fields of a member's header, its methods, and its flag for a trailing size.
+_MEMBER, _TRAILER = b"PK\x03\x04", b"PK\x07\x08"
+_HEADER = "<2xHH4xII4xHH"
+_STORED, _DEFLATED = 0, 8
+_HAS_TRAILER = 0x08
+_LONG_SIZES = 1
+
+_READ_BYTES = 2**16
 
 
 def read_zipped_csv(
-    spark: SparkSession, pattern: str, headers: Mapping[str, str], inline_bytes: int = INLINE_BYTES
+    spark: SparkSession, pattern: str, headers: Mapping[str, str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The data rows of all archives that match a glob, as text with empty fields null.
+    """The data rows of all archives that match a glob, as text with empty fields null, and each one's `path`.
 
-    `headers` maps each output column to a pattern; it is read from the first CSV column whose
-    header holds a match. An archive without such a column, or without a data member, is an error.
+    `headers` maps each output column to a pattern; it is read from the first CSV column whose header holds a
+    match. An archive without such a column or without a data member is an error, as is a damaged one.
     """
-
-    def rows_of(archives: DataFrame) -> DataFrame:
-        return archives.mapInArrow(partial(_unpack, headers), ", ".join(f"{name} string" for name in headers))
-
-    listed = spark.read.format("binaryFile").load(files.required(spark, pattern))
-    small = listed.where(F.col("length") <= inline_bytes).select("path", "content")
-    large = listed.where(F.col("length") > inline_bytes).select("path", F.lit(None).cast("binary").alias("content"))
-    if large.isEmpty():
-        return rows_of(small)
+    # Read as lines, any file arrives in short pieces with its bytes untouched.
+    pieces = spark.read.text(files.required(spark, pattern), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("piece"),
+    )
+    ordered = pieces.repartition(shuffle_partitions(spark), "path").sortWithinPartitions("path", "split", "place")
+    schema = ", ".join(f"{name} string" for name in (*headers, "path"))
     # Only one task can inflate an archive, but all of them can work on its rows.
-    return rows_of(small).unionByName(rows_of(large).hint("rebalance"))
-
-
-def task_file_system(address: str) -> tuple[FileSystem, str]:
-    """The file system through which Python code in a task reaches a full Hadoop address, and the path in it."""
-    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(address, safe=":/@")))
-
-
-def _unpack(headers: Mapping[str, str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as source:
-                yield from _read_archive(zipfile.ZipFile(source), path, headers)
-
-
-def _open(path: str) -> pa.NativeFile:
-    system, inner_path = task_file_system(path)
-    return system.open_input_file(inner_path)
-
-
-def _read_archive(archive: zipfile.ZipFile, path: str, headers: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
-    member = _first_match(r"^(?!.*MetaData).*\.csv$", archive.namelist(), f"data member in {path}")
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        present = next(csv.reader(text), [])
+    return ordered.select("path", "piece").mapInArrow(partial(_unpack, headers, block_bytes), schema).hint("rebalance")
+
+
+def _unpack(headers: Mapping[str, str], block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(zip(batch["path"].to_pylist(), batch["piece"].to_pylist()) for batch in batches)
+    for path, own in groupby(rows, itemgetter(0)):
+        members = _Archive(map(itemgetter(1), own), path).members()
+        data = next((content for name, content in members if name.endswith(b".csv") and b"MetaData" not in name), None)
+        if data is None:
+            raise ValueError(f"found no data member in {path}")
+        for block in _parsed(_whole_rows(data, block_bytes), path, headers):
+            yield from block.append_column("path", pa.repeat(path, len(block))).to_batches()
+
+
+class _Archive:
+    """A ZIP archive that is read once from front to back, by the header before each member."""
+
+    def __init__(self, pieces: Iterator[bytes], path: str):
+        self._pieces, self._path, self._ahead = pieces, path, bytearray()
+
+    def members(self) -> Iterator[tuple[bytes, Iterator[bytes]]]:
+        while self._read(len(_MEMBER)) == _MEMBER:
+            header = struct.unpack(_HEADER, self._read(struct.calcsize(_HEADER)))
+            flags, method, checksum, size, name_length, extra_length = header
+            name, long_size = self._read(name_length), _long_size(self._read(extra_length))
+            trailer = 0 if not flags & _HAS_TRAILER else 12 if long_size is None else 20
+            if method != _DEFLATED and (method != _STORED or trailer):
+                raise ValueError(f"{self._path} has a member that is neither deflated nor stored with its size")
+            parts = self._inflated() if method == _DEFLATED else self._stored(long_size or size)
+            content = self._checked(parts, checksum, trailer)
+            yield name, content
+            for _ in content:
+                pass
+
+    def _checked(self, parts: Iterator[bytes], checksum: int, trailer: int) -> Iterator[bytes]:
+        found = 0
+        for part in parts:
+            found = zlib.crc32(part, found)
+            yield part
+        if trailer:
+            self._ahead[:0] = self._read(len(_TRAILER)).removeprefix(_TRAILER)
+            checksum = int.from_bytes(self._read(trailer)[:4], "little")
+        if found != checksum:
+            raise ValueError(f"{self._path} is damaged")
+
+    def _inflated(self) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+        while not inflater.eof:
+            yield inflater.decompress(inflater.unconsumed_tail or self._read(_READ_BYTES), 4 * _READ_BYTES)
+        self._ahead[:0] = inflater.unused_data
+
+    def _stored(self, size: int) -> Iterator[bytes]:
+        return (self._read(min(_READ_BYTES, size - done)) for done in range(0, size, _READ_BYTES))
+
+    def _read(self, size: int) -> bytes:
+        while len(self._ahead) < size and (piece := next(self._pieces, None)):
+            self._ahead += piece
+        if size and not self._ahead:
+            raise ValueError(f"{self._path} is damaged: it ends too early")
+        taken = bytes(self._ahead[:size])
+        del self._ahead[:size]
+        return taken
+
+
+def _long_size(extra: bytes) -> int | None:
+    """The size in a header's ZIP64 field, if it has one."""
+    while len(extra) >= 4:
+        tag, length = struct.unpack_from("<HH", extra)
+        if tag == _LONG_SIZES:
+            return int.from_bytes(extra[4:12], "little")
+        extra = extra[4 + length :]
+    return None
+
+
+def _whole_rows(parts: Iterable[bytes], block_bytes: int) -> Iterator[bytes]:
+    """Cut CSV text into blocks at line breaks that lie outside quotes."""
+    text = bytearray()
+    for part in parts:
+        text += part
+        if len(text) >= block_bytes:
+            end, quotes = len(text), text.count(b'"')
+            while (cut := text.rfind(b"\n", len(text) - len(part), end)) >= 0:
+                end, quotes = cut, quotes - text.count(b'"', cut, end)
+                if quotes % 2 == 0:
+                    yield bytes(text[: cut + 1])
+                    del text[: cut + 1]
+                    break
+    yield bytes(text) + b"\n"
+
+
+def _parsed(blocks: Iterator[bytes], path: str, headers: Mapping[str, str]) -> Iterator[pa.Table]:
+    header, _, first_rows = next(blocks).partition(b"\n")
+    present = next(csv.reader([header.decode("utf-8-sig")]), [])
     wanted = [_first_match(pattern, present, f"{name} column in {path}") for name, pattern in headers.items()]
     as_text = arrow_csv.ConvertOptions(
         include_columns=wanted,
@@ -81,14 +160,14 @@ def _read_archive(archive: zipfile.ZipFile, path: str, headers: Mapping[str, str
         null_values=[""],
         strings_can_be_null=True,
     )
-    with archive.open(member) as stream:
-        for block in arrow_csv.open_csv(
-            stream,
-            read_options=arrow_csv.ReadOptions(block_size=_BLOCK_BYTES, use_threads=False),
+    for rows in chain([first_rows], blocks):
+        text = b"\n".join([header, rows])
+        yield arrow_csv.read_csv(
+            pa.BufferReader(text),
+            read_options=arrow_csv.ReadOptions(block_size=len(text) + 1, use_threads=False),
             parse_options=arrow_csv.ParseOptions(newlines_in_values=True),
             convert_options=as_text,
-        ):
-            yield block.rename_columns(list(headers))
+        ).rename_columns(list(headers))
 
 
 def _first_match(pattern: str, names: Iterable[str], what: str) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tillcast.domain import CPI_TABLE_ID, FUEL_TABLE_ID, ONLINE_RETAIL_TABLE_ID,
 from tillcast.functions.parsing import parse_number
 from tillcast.sources import files, schemas
 from tillcast.sources.archives import read_zipped_csv
-from tillcast.sources.landing import read_csv
+from tillcast.sources.landing import read_csv, segment_places, with_segment, without_segment
 
 # Patterns for the publisher's column headers.
 _COMMON_HEADERS = {"segment_id": "^SEGMENT_ID$", "ref_date": "^REF_DATE$", "geo": "^GEO$", "value": "^VALUE$"}
@@ -21,40 +23,59 @@ _CPI_HEADER = {"product": "^Products and product groups$"}
 _FUEL_HEADER = {"product": "^Type of fuel$"}
 
 
-def read_retail_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Store sales by category, together with online sales if those were downloaded."""
-    stores = _read_extract(spark, folder, RETAIL_TABLE_ID, _CATEGORY_HEADER | _STATUS_HEADER)
-    if not files.any_matching(spark, _archives(folder, ONLINE_RETAIL_TABLE_ID)):
-        return stores
-    online = _read_extract(spark, folder, ONLINE_RETAIL_TABLE_ID, _STATUS_HEADER)
-    return stores.unionByName(online, allowMissingColumns=True)
+@dataclass(frozen=True)
+class Downloads:
+    """A folder of downloads.
 
+    The publisher's files have no segment column. Either put each segment's files into a subfolder such as
+    `segment_id=7`, or give the `segment_id` of those directly in the folder; without one, these must have the
+    column. A missing download is an error unless all are `optional`.
+    """
 
-def read_cpi_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The consumer price index by product group."""
-    return _read_extract(spark, folder, CPI_TABLE_ID, _CPI_HEADER)
+    spark: SparkSession
+    folder: str
+    segment_id: int | None = None
+    optional: bool = False
 
+    def retail(self) -> DataFrame:
+        """Store sales by category, together with online sales if those were downloaded."""
+        stores = self._archives(RETAIL_TABLE_ID, _CATEGORY_HEADER | _STATUS_HEADER, self.optional)
+        online = self._archives(ONLINE_RETAIL_TABLE_ID, _STATUS_HEADER, optional=True)
+        return stores.unionByName(online, allowMissingColumns=True)
 
-def read_fuel_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Fuel prices by city and type of fuel."""
-    return _read_extract(spark, folder, FUEL_TABLE_ID, _FUEL_HEADER)
+    def cpi(self) -> DataFrame:
+        """The consumer price index by product group."""
+        return self._archives(CPI_TABLE_ID, _CPI_HEADER, self.optional)
 
+    def fuel(self) -> DataFrame:
+        """Fuel prices by city and type of fuel."""
+        return self._archives(FUEL_TABLE_ID, _FUEL_HEADER, self.optional)
 
-def read_trend_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Search interest with one column per keyword, from files named `search_interest*.csv`."""
-    return read_csv(spark, f"{folder}/search_interest*.csv", schemas.TREND_EXTRACT, multiline=False)
+    def trends(self) -> DataFrame:
+        """Search interest with one column per keyword, from files named `search_interest*.csv`."""
 
+        def read(pattern: str, columns: schemas.Schema) -> DataFrame:
+            return read_csv(self.spark, pattern, columns, multiline=False)
 
-def _archives(folder: str, table_id: str) -> str:
-    return f"{folder}/{table_id}*.zip"
+        return self._all_segments("search_interest*.csv", schemas.TREND_EXTRACT, read, self.optional)
 
+    def _archives(self, table_id: str, own_headers: Mapping[str, str], optional: bool) -> DataFrame:
+        headers = {**_COMMON_HEADERS, **own_headers}
 
-def _read_extract(spark: SparkSession, folder: str, table_id: str, headers: Mapping[str, str]) -> DataFrame:
-    rows = read_zipped_csv(spark, _archives(folder, table_id), {**_COMMON_HEADERS, **headers})
-    return rows.withColumns(
-        {
-            "table_id": F.lit(table_id),
-            "segment_id": F.col("segment_id").cast("bigint"),
-            "value": parse_number(F.col("value")),
-        }
-    )
+        def read(pattern: str, columns: schemas.Schema) -> DataFrame:
+            return read_zipped_csv(self.spark, pattern, {name: headers[name] for name in columns})
+
+        rows = self._all_segments(f"{table_id}*.zip", schemas.as_landed({**headers, "segment_id": "bigint"}), read, optional)
+        return rows.withColumns({"table_id": F.lit(table_id), "value": parse_number(F.col("value"))})
+
+    def _all_segments(
+        self, names: str, schema: schemas.Schema, read: Callable[[str, schemas.Schema], DataFrame], optional: bool
+    ) -> DataFrame:
+        parts = [
+            schemas.conform(with_segment(read(pattern, without_segment(schema, segment)), segment, schema), schema)
+            for pattern, segment in segment_places(self.folder, names, self.segment_id).items()
+            if files.any_matching(self.spark, pattern)
+        ]
+        if not parts and not optional:
+            raise FileNotFoundError(f"{self.folder} has no {names}")
+        return reduce(DataFrame.union, parts) if parts else schemas.literal_rows(self.spark, schema, [])

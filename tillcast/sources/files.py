@@ -52,12 +52,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that is free, creating its parents. A source that is gone is no error."""
+    system, old = _resolve(spark, source)
+    _, new = _resolve(spark, destination)
+    if system.exists(old):
+        system.mkdirs(new.getParent())
+        if (system.exists(new) or not system.rename(old, new)) and system.exists(old):
+            raise OSError(f"could not move {source} to {destination}")
+
+
 class OwnFolder:
     """A new, uniquely named folder. Only folders made this way are ever removed, as after a `with`."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = absolute(spark, f"{parent}/{label}_{uuid.uuid4().hex}")
-        self._spark = spark
         self._system, self._target = _resolve(spark, self.path)
         self._system.mkdirs(self._target)
 
@@ -67,14 +76,6 @@ class OwnFolder:
     def __exit__(self, *_) -> None:
         self.remove()
 
-    def hand_over(self, pattern: str, destination: str) -> None:
-        """Move the finished files that match a glob to the same relative paths under `destination`."""
-        for path in matching(self._spark, f"{self.path}/{pattern}"):
-            _, source = _resolve(self._spark, path)
-            _, target = _resolve(self._spark, destination + path.removeprefix(self.path))
-            if not (self._system.mkdirs(target.getParent()) and self._system.rename(source, target)):
-                raise OSError(f"could not move {path} into {destination}")
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._target, True)

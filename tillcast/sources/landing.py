@@ -1,13 +1,16 @@
 """Headered CSV files, and the landing folder through which collectors hand them to the loaders.
 
-A delivery of a feed is named `<feed>*.csv`. It may be a single file or a folder of part files.
+A delivery of a feed is named `<feed>*.csv`. It may be a single file or a folder of part files. Deliveries
+without a segment column go into a subfolder that names their segment, such as `segment_id=7`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.sources import files, schemas
 from tillcast.sources.inputs import UPDATE_BYTES, stream_options
@@ -20,7 +23,10 @@ FEEDS = {
 }
 
 # Files that may hold quoted line breaks cannot be split between tasks, so they are kept short.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 500_000
+
+# A file above this size is worth a look at whether it can be split after all.
+LARGE_FILE_BYTES = 128 * 2**20
 
 # RFC 4180 quoting, with the white space of every field kept.
 _DIALECT = {
@@ -30,53 +36,119 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of headered CSV files, with times in UTC."""
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of headered CSV files, with times in UTC."""
     options = {**_DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": ROWS_PER_FILE}
-    rows.write.mode(mode).options(**options).csv(path)
+    rows.write.options(**options).csv(path)
+
+
+def read_csv(
+    spark: SparkSession, pattern: str, schema: schemas.Schema, multiline: bool = True, large: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Read the headered CSV files and folders that match a glob, with each row's `path`.
+
+    No match, or a header that does not fit, is an error. Many tasks first scan each `large` file for quoted line
+    breaks. If it has none they share its parsing too; otherwise one task parses it and deals out the rows.
+    """
+    paths = files.required(spark, pattern)
+    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > large
+
+    def parsed(line_breaks: bool, chosen: Column) -> DataFrame:
+        reader = spark.read.schema(schemas.ddl(schema)).options(**_read_options(line_breaks))
+        return reader.csv(paths).where(chosen).select(*schema, path.alias("path"))
+
+    if not multiline:
+        return parsed(False, F.lit(True))
+    lines = spark.read.text(paths, recursiveFileLookup=True).where(is_large)
+    can_split = dict(lines.groupBy(path).agg(F.bool_and(F.col("value").rlike(_WHOLE_ROW))).collect())
+    parts = [parsed(True, ~is_large)]
+    if plain := [name for name in can_split if can_split[name]]:
+        parts.append(parsed(False, path.isin(plain)))
+    if broken := [name for name in can_split if not can_split[name]]:
+        parts.append(parsed(True, path.isin(broken)).hint("rebalance"))
+    return reduce(DataFrame.union, parts)
 
 
-def read_csv(spark: SparkSession, pattern: str, schema: schemas.Schema, multiline: bool = True) -> DataFrame:
-    """Read the headered CSV files and folders that match a glob. None, or a header that does not fit, is an error."""
-    reader = spark.read.schema(schemas.ddl(schema)).options(**_read_options(multiline))
-    return reader.csv(files.required(spark, pattern))
+def segment_places(folder: str, names: str, segment_id: int | None) -> dict[str, Column | None]:
+    """The globs under which a folder holds files of some `names`, each with the segment of their rows.
+
+    That is none where the files have their own column, and otherwise `segment_id` or that in their `path`.
+    """
+    return {
+        f"{folder}/{names}": None if segment_id is None else F.lit(segment_id).cast("bigint"),
+        f"{folder}/segment_id=*/{names}": F.regexp_extract("path", r".*/segment_id=([^/]*)/", 1).cast("bigint"),
+    }
+
+
+def without_segment(schema: schemas.Schema, segment: Column | None) -> schemas.Schema:
+    """The columns of files whose `segment` is given, or all columns if it is not."""
+    return {name: kind for name, kind in schema.items() if segment is None or name != "segment_id"}
+
+
+def with_segment(rows: DataFrame, segment: Column | None, schema: schemas.Schema) -> DataFrame:
+    """All columns of `schema`, from rows that were read `without_segment`."""
+    return (rows if segment is None else rows.withColumn("segment_id", segment)).select(*schema)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing folder.
+    """The landing folder. With a `segment_id`, the files directly in it are that segment's and lack the column.
 
-    Set `multiline` to false if no field ever holds a line break. Spark can then split one very
-    large file from another producer between many tasks.
+    Set `multiline` to false if no field ever holds a line break. Large files are then split between tasks
+    without a look at them first, and in streams too.
     """
 
     spark: SparkSession
     folder: str
     multiline: bool = True
+    segment_id: int | None = None
 
     def deliver(self, feed: str, rows: DataFrame, label: str) -> DataFrame:
-        """Land `rows` as a new delivery and return them as landed. A label is used only once."""
-        path = f"{self.folder}/{feed}_{label}.csv"
-        write_csv(rows.select(*FEEDS[feed]), path)
-        return read_csv(self.spark, path, FEEDS[feed], self.multiline)
-
-    def read(self, feed: str, optional: bool = False) -> DataFrame:
-        """Every landed line of a feed, still as text. Only an optional feed may have no files."""
+        """Land `rows` as a new delivery, all at once or not at all, and return them as landed."""
+        if self.segment_id is not None:
+            raise ValueError("deliveries have a segment column, so they cannot go to the folder of one segment")
+        path = self._delivery(feed, label)
+        if self.has_delivery(feed, label):
+            raise FileExistsError(f"{path} has landed already")
+        with files.OwnFolder(self.spark, self.folder, "_arriving") as staged:
+            write_csv(rows.select(*FEEDS[feed]), f"{staged.path}/rows")
+            files.move(self.spark, f"{staged.path}/rows", path)
+        return self.spark.read.schema(schemas.ddl(FEEDS[feed])).options(**_read_options(self.multiline)).csv(path)
+
+    def has_delivery(self, feed: str, label: str) -> bool:
+        """Whether a delivery with this label has landed."""
+        return files.exists(self.spark, self._delivery(feed, label))
+
+    def read(self, feed: str, optional: bool = False, label: str | None = None) -> DataFrame:
+        """Every landed line of a feed, or of one delivery, still as text. Only an optional feed may have no files."""
         schema = schemas.as_landed(FEEDS[feed])
-        if optional and not files.any_matching(self.spark, self._pattern(feed)):
-            return schemas.literal_rows(self.spark, schema, [])
-        return read_csv(self.spark, self._pattern(feed), schema, self.multiline)
+        names = f"{feed}*.csv" if label is None else f"{feed}_{label}.csv"
+        parts = [
+            with_segment(read_csv(self.spark, pattern, without_segment(schema, segment), self.multiline), segment, schema)
+            for pattern, segment in segment_places(self.folder, names, self.segment_id).items()
+            if files.any_matching(self.spark, pattern)
+        ]
+        if not parts and not optional:
+            raise FileNotFoundError(f"no {names} has landed in {self.folder}")
+        return reduce(DataFrame.union, parts) if parts else schemas.literal_rows(self.spark, schema, [])
 
     def stream(self, feed: str, update_bytes: int = UPDATE_BYTES) -> DataFrame:
         """The lines of a feed as its files land, still as text."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.as_landed(FEEDS[feed])))
-        return reader.options(**_read_options(self.multiline), **stream_options(update_bytes)).csv(self._pattern(feed))
+        schema, options = schemas.as_landed(FEEDS[feed]), _read_options(self.multiline) | stream_options(update_bytes)
+        parts = []
+        for pattern, segment in segment_places(self.folder, f"{feed}*.csv", self.segment_id).items():
+            reader = self.spark.readStream.schema(schemas.ddl(without_segment(schema, segment))).options(**options)
+            parts.append(with_segment(reader.csv(pattern).withColumn("path", F.col("_metadata.file_path")), segment, schema))
+        return reduce(DataFrame.union, parts)
 
-    def _pattern(self, feed: str) -> str:
-        return f"{self.folder}/{feed}*.csv"
+    def _delivery(self, feed: str, label: str) -> str:
+        return f"{self.folder}/{feed}_{label}.csv"
 
 
 def _read_options(multiline: bool) -> dict:
-    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    # A recursive lookup also keeps Spark from making columns of the folders' names.
+    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "recursiveFileLookup": True}

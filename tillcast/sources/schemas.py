@@ -13,6 +13,7 @@ from tillcast.domain import LAGGED_SIGNALS, TREND_KEYWORDS
 
 Schema = Mapping[str, str]
 
+_SERIES = {"segment_id": "bigint", "geo": "string", "naics_code": "string"}
 _SERIES_MONTH = {"segment_id": "bigint", "ref_date": "date", "geo": "string", "naics_code": "string"}
 _EXTRACT = {"segment_id": "bigint", "table_id": "string", "ref_date": "string", "geo": "string"}
 _BLOCKS = "array<struct<type:string,text:string>>"
@@ -70,6 +71,24 @@ OVERRIDE = {
     "entered_at": "timestamp",
     "reason": "string",
 }
+NEWLY_SETTLED = {**_SERIES, "newly_scored": "bigint"}
+FORECAST = {
+    **_SERIES,
+    "data_through": "date",
+    "target_month": "date",
+    "predicted_value": "double",
+    "low_value": "double",
+    "high_value": "double",
+}
+REPLAYED_FORECAST = {
+    "run_date": "date",
+    **_SERIES,
+    "target_month": "date",
+    "predicted_value": "double",
+    "settled_on": "date",
+    "actual_value": "double",
+    "pct_error": "double",
+}
 ACCURACY = {
     "naics_code": "string",
     "category_name": "string",

@@ -9,11 +9,17 @@ from tillcast.sources import schemas
 
 LAYERS = ("bronze", "silver", "gold", "governance", "ml", "monitoring")
 
-# Tables that take merges are split by the year of `ref_date`, so that a merge leaves old years
-# alone. Tables that streams fill have a folder per update, so that a retry replaces its own rows.
+# The levels of folders into which tables are split. None of them shows as a column. Tables that take
+# merges are split by the year of `ref_date` and a hash bucket of `segment_id`, so that a merge leaves other
+# years and segments alone. Logs are split by the day of their events, so that a late event is looked up in its
+# own day. Tables that streams fill have a folder per update, so that a retry replaces its own rows.
 BY_YEAR = "ref_year"
+BY_BUCKET = "bucket"
+BY_DAY = "event_day"
 BY_UPDATE = "update_id"
 
+_MERGED = (BY_YEAR, BY_BUCKET)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -23,12 +29,8 @@ class Table:
     name: str
     schema: schemas.Schema
     key: tuple[str, ...] = ()
-    partition: str | None = None
-
-    @property
-    def stored_schema(self) -> schemas.Schema:
-        """The columns together with the one that names the folders."""
-        return {**self.schema, self.partition: "bigint"} if self.partition else self.schema
+    split: tuple[str, ...] = ()
+    event_time: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -37,34 +39,39 @@ class Table:
 BRONZE_RETAIL = Table("bronze", "demand_statcan_retail", schemas.BRONZE_RETAIL)
 BRONZE_SIGNALS = Table("bronze", "demand_signals", schemas.SIGNAL)
 RAW_RETAIL = Table("bronze", "retail_raw", schemas.as_landed(schemas.BRONZE_RETAIL))
-CLEAN_RETAIL = Table("bronze", "retail_clean", schemas.BRONZE_RETAIL, partition=BY_UPDATE)
+CLEAN_RETAIL = Table("bronze", "retail_clean", schemas.BRONZE_RETAIL, split=(BY_UPDATE,))
 
 SILVER_RETAIL = Table("silver", "demand_retail_monthly", schemas.SILVER_RETAIL)
 SILVER_SIGNALS = Table("silver", "demand_signals_monthly", schemas.SIGNAL)
-SILVER_VIEW = Table("silver", "retail_stream_view", schemas.SILVER_RETAIL, partition=BY_UPDATE)
-LATEST_PULLS = Table("silver", "retail_latest_pulls", schemas.LATEST_PULLS, SERIES_MONTH, BY_YEAR)
+SILVER_VIEW = Table("silver", "retail_stream_view", schemas.SILVER_RETAIL, split=(BY_UPDATE,))
+LATEST_PULLS = Table("silver", "retail_latest_pulls", schemas.LATEST_PULLS, SERIES_MONTH, _MERGED)
 
-GOLD_FEATURES = Table("gold", "demand_feature_table", schemas.GOLD, SERIES_MONTH, BY_YEAR)
+GOLD_FEATURES = Table("gold", "demand_feature_table", schemas.GOLD, SERIES_MONTH, _MERGED)
 ENRICHED_FEATURES = Table("gold", "demand_features_with_signals", schemas.ENRICHED_GOLD)
 ACCURACY = Table("gold", "model_accuracy", schemas.ACCURACY)
 IMPORTANCE = Table("gold", "demand_shap_importance", schemas.IMPORTANCE)
-PREDICTIONS = Table("gold", "demand_predictions", schemas.PREDICTION, SERIES_MONTH, BY_YEAR)
-OVERRIDES = Table("gold", "demand_overrides", schemas.OVERRIDE, ("override_id",), BY_YEAR)
+PREDICTIONS = Table("gold", "demand_predictions", schemas.PREDICTION, SERIES_MONTH, _MERGED)
+OVERRIDES = Table("gold", "demand_overrides", schemas.OVERRIDE, ("override_id",), _MERGED)
+NEWLY_SETTLED = Table("gold", "newly_settled_overrides", schemas.NEWLY_SETTLED)
+FORECASTS = Table("gold", "demand_forecasts", schemas.FORECAST)
 
 DECISION_LOG = Table("governance", "ai_decision_log", schemas.DECISION)
-TOOL_CALL_LOG = Table("governance", "tool_call_history", schemas.TOOL_CALL, ("call_id",))
+TOOL_CALL_LOG = Table("governance", "tool_call_history", schemas.TOOL_CALL, ("call_id",), (BY_DAY,), "called_at")
 EXCHANGES = Table("governance", "agent_exchanges", schemas.EXCHANGE)
 EVAL_CASES = Table("governance", "agent_eval_cases", schemas.EVAL_CASE)
 EVAL_RESULTS = Table("governance", "agent_eval_results", schemas.EVAL_RESULT)
 OPEN_ANSWER_SCORES = Table("governance", "open_answer_scores", schemas.OPEN_ANSWER_SCORE)
-SCREENED_EXCHANGES = Table("governance", "screened_exchanges", schemas.SCREENED_EXCHANGE, ("exchange_id",))
-SESSION_STATES = Table("governance", "session_states", schemas.SESSION_STATE, partition=BY_UPDATE)
+SCREENED_EXCHANGES = Table(
+    "governance", "screened_exchanges", schemas.SCREENED_EXCHANGE, ("exchange_id",), (BY_DAY,), "sent_at"
+)
+SESSION_STATES = Table("governance", "session_states", schemas.SESSION_STATE, split=(BY_UPDATE,))
 
 RUNS = Table("ml", "runs", schemas.RUN)
 MODEL_VERSIONS = Table("ml", "model_versions", schemas.MODEL_VERSION)
 
-RULE_COUNTS = Table("monitoring", "rule_counts", schemas.RULE_COUNT, partition=BY_UPDATE)
+RULE_COUNTS = Table("monitoring", "rule_counts", schemas.RULE_COUNT, split=(BY_UPDATE,))
 MONTHLY_DRIFT = Table("monitoring", "monthly_drift", schemas.MONTHLY_DRIFT)
+REPLAYED_FORECASTS = Table("monitoring", "replayed_forecasts", schemas.REPLAYED_FORECAST)
 
 ALL_TABLES = tuple(value for value in dict(globals()).values() if isinstance(value, Table))
 

@@ -1,26 +1,40 @@
-"""Parquet tables under one root folder. Apart from appends, a table expects one writer at a time."""
+"""Parquet tables under one root folder. Apart from appends, a table expects one writer at a time.
+
+New rows are written once, beside their table, and then switched in by renaming whole folders. A failure before
+the switch leaves the table as it was. After a failure during the switch, readers see the new rows and the next
+writer finishes the renaming. Superseded folders are not deleted but moved under `retired`.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import utc_date
 from tillcast.sources import files
 from tillcast.sources.inputs import UPDATE_BYTES, stream_options
 from tillcast.sources.landing import Landing
 from tillcast.sources.schemas import conform, ddl, literal_rows
 from tillcast.sources.scratch import scratch_folder
-from tillcast.sources.tables import BY_YEAR, Table
+from tillcast.sources.tables import BY_BUCKET, BY_DAY, BY_UPDATE, BY_YEAR, Table
+
+# The buckets of segments in a warehouse that was not told otherwise. One year of one bucket is the least that a
+# merge rewrites, so a large warehouse wants enough of them to keep that near a gigabyte.
+DEFAULT_BUCKETS = 8
 
-# The year under which rows without a date are kept.
-_UNDATED = 0
+# How staged folders enter a table: in place of all of it, in place of the same folders, or into them.
+_REPLACE, _MERGE, _APPEND = "replace", "merge", "append"
 
-# Marker files of a staged merge: it is complete; it has reached the table.
-_READY = "_READY"
-_APPLIED = "_APPLIED"
+# The marker of staged rows that are complete, and what it becomes once another run has switched them in.
+_READY, _APPLIED = "_READY", "_APPLIED"
+
+_RENAMING_THREADS = 16
 
 
 class RowCountError(RuntimeError):
@@ -32,11 +46,13 @@ class RepeatedKeyError(ValueError):
 
 
 class Warehouse:
-    """Reads and writes the tables in `root/<layer>/<table>`."""
+    """Reads and writes the tables in `root/<layer>/<table>`. `buckets` matters only for a new warehouse."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root)
+        if buckets is not None and (buckets < 1 or self._fixed_buckets(buckets) != buckets):
+            raise ValueError(f"{self.root} cannot be given {buckets} buckets")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -48,103 +64,114 @@ class Warehouse:
         """Where files land unless a job is told otherwise."""
         return Landing(self.spark, f"{self.root}/landing")
 
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many buckets segments are hashed. The first use fixes it, since stored rows depend on it."""
+        return self._fixed_buckets(DEFAULT_BUCKETS)
+
     def path(self, table: Table) -> str:
         """The folder that holds a table."""
         return f"{self.root}/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever declared or written."""
-        return files.exists(self.spark, self.path(table))
+        return bool(self._current_folders(table))
 
     def read(self, table: Table, optional: bool = False) -> DataFrame:
         """The table as it is now. An optional table that is missing reads as empty."""
-        return self.scan(table, optional).select(*table.schema)
+        return self._rows_in(table, self._current_folders(table) or ([] if optional else [self.path(table)]))
 
-    def read_update(self, table: Table, update_id: int) -> DataFrame:
-        """The rows of one stored update, without listing the others."""
-        return self.spark.read.schema(ddl(table.schema)).parquet(self._partition(table, update_id))
+    def read_beside(self, table: Table, rows: DataFrame, levels: Sequence[str] | None = None) -> DataFrame:
+        """For a writer: the stored rows in the folders that `rows` belong to. No other folder is listed.
+
+        With `levels`, only those of the table's levels of folders have to agree.
+        """
+        self.recover(table)
+        return self._rows_in(table, self._stored(table, self._folders_of(table, rows, levels)))
 
-    def scan(self, table: Table, optional: bool = False) -> DataFrame:
-        """Like `read`, with the partition column; a filter on it skips whole folders."""
-        if optional and not self.exists(table):
-            return literal_rows(self.spark, table.stored_schema, [])
-        return self.spark.read.schema(ddl(table.stored_schema)).parquet(self.path(table))
+    def update_ids(self, table: Table) -> list[int]:
+        """The stored updates of a table that a stream fills, in ascending order."""
+        return sorted(int(folder.rsplit("=", 1)[1]) for folder in self._stored(table, [f"{BY_UPDATE}=*"]))
+
+    def read_updates(self, table: Table, update_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some stored updates, or of all, each with its `update_id`."""
+        chosen = self.update_ids(table) if update_ids is None else update_ids
+        schema = {**table.schema, BY_UPDATE: "bigint"}
+        if not chosen:
+            return literal_rows(self.spark, schema, [])
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path(table))
+        return reader.parquet(*(f"{self.path(table)}/{BY_UPDATE}={update_id}" for update_id in chosen))
 
     def stream(self, table: Table, update_bytes: int = UPDATE_BYTES) -> DataFrame:
         """An append-only table as a stream of its rows, which may start before the first one."""
         files.make_folder(self.spark, self.path(table))
         reader = self.spark.readStream.schema(ddl(table.schema)).options(**stream_options(update_bytes))
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table, check that all of them arrived and return their number."""
-        self.recover(table)
+        """Make `rows` the whole table once all of them have arrived, and return their number."""
         sent = Observation()
-        self._write(table, rows.observe(sent, F.count("*").alias("rows")), self.path(table), "overwrite")
-        expected, stored = sent.get["rows"], self.read(table).count()
-        if stored != expected:
-            raise RowCountError(f"{table} holds {stored} rows after writing {expected}")
-        if stored == 0 and table.partition == BY_YEAR:
-            self._write_empty_year(table, _UNDATED)
-        self._refresh_catalog(table)
+        with self._staged(table, _REPLACE) as folder:
+            self._write(table, self._arranged(table, rows).observe(sent, F.count("*").alias("rows")), folder)
+            expected, stored = sent.get["rows"], self._rows_in(table, [folder]).count()
+            if stored != expected:
+                raise RowCountError(f"{table} would hold {stored} rows after writing {expected}")
         return stored
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing. Stored files are never touched.
-
-        The files are written in a folder of their own and moved in. Spark's append mode would share
-        a working folder with other jobs, and commit what a killed one left there.
-        """
-        self.recover(table)
-        files.make_folder(self.spark, self.path(table))
-        with files.OwnFolder(self.spark, self._staging(table), "append") as staged:
-            self._write(table, rows, staged.path, "append")
-            staged.hand_over("*/*.parquet" if table.partition else "*.parquet", self.path(table))
-        self._refresh_catalog(table)
+        """Add all of `rows` or none, creating the table if it is missing. Stored files are never touched."""
+        with self._staged(table, _APPEND) as folder:
+            self._write(table, self._arranged(table, rows), folder)
+            files.make_folder(self.spark, self.path(table))
 
     def write_update(self, table: Table, rows: DataFrame, update_id: int) -> None:
         """Store the rows of one update. Storing it again replaces them, so retries are harmless."""
-        conform(rows, table.schema).write.parquet(self._partition(table, update_id), mode="overwrite")
-        self._refresh_catalog(table)
+        with self._staged(table, _MERGE) as folder:
+            conform(rows, table.schema).write.parquet(f"{folder}/{BY_UPDATE}={update_id}")
 
-    def write_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the years or updates that `rows` name in their partition column, and no others."""
-        writer = conform(rows, table.stored_schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(table.partition).parquet(self.path(table))
-        self._refresh_catalog(table)
+    def write_updates(self, table: Table, rows: DataFrame) -> None:
+        """Replace the updates that `rows` name in their `update_id`, and no others."""
+        with self._staged(table, _MERGE) as folder:
+            self._write(table, conform(rows, {**table.schema, BY_UPDATE: "bigint"}), folder)
+            files.make_folder(self.spark, self.path(table))
 
     def merge(self, table: Table, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Replace stored rows that share a key with `rows`, insert the rest and keep all others.
 
-        Rows that meet `delete_when` only remove their match. A key never moves to another year.
-        `rows` are read several times, so store them first if they are costly to compute.
+        Rows that meet `delete_when` only remove their match. A key never moves to another year or segment.
+        Only folders in which something changes are rewritten. `rows` are read several times, so store them
+        first if they are costly to compute.
         """
         repeated = rows.groupBy(*table.key).count().where("count > 1").first()
         if repeated:
             raise RepeatedKeyError(f"new rows for {table} repeat a key: {repeated.asDict()}")
-        added = conform(rows if delete_when is None else rows.where(~delete_when), table.schema)
-        self.rewrite(table, rows, lambda stored: stored.join(rows, list(table.key), "left_anti").unionByName(added))
+        key, whole = list(table.key), F.struct(*table.schema)
+        stays = F.lit(True) if delete_when is None else ~delete_when
+        offered = conform(rows.withColumn("stays", stays), {**table.schema, "stays": "boolean"})
+        before = self.read_beside(table, offered).select(*key, whole.alias("before"))
+        changing = offered.join(before, key, "left").where(~F.col("before").eqNullSafe(F.when(F.col("stays"), whole)))
+        added = offered.where("stays").drop("stays")
+        self.rewrite(table, changing, lambda stored: stored.join(offered, key, "left_anti").unionByName(added))
 
     def rewrite(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows of the years in `touched` by what `change` makes of them.
-
-        The new years are first written beside the table. A failure until then leaves the table as
-        it was, and after it `recover` can finish the work from the staged copy.
-        """
+        """Replace the folders that `touched` belong to by their share of what `change` makes of their rows."""
         self.recover(table)
-        years = [year for (year,) in touched.select(_year()).distinct().collect()]
-        changed = change(self.scan(table, optional=True).where(F.col(BY_YEAR).isin(years)).drop(BY_YEAR))
-        if any(files.exists(self.spark, self._partition(table, year)) for year in years):
-            self._swap_in(table, changed, years)
-        else:
-            self.append(table, changed)
+        files.make_folder(self.spark, self.path(table))
+        folders = self._folders_of(table, touched)
+        if not folders:
+            return
+        changed = change(self._rows_in(table, self._stored(table, folders))).where(self._folder(table).isin(folders))
+        with self._staged(table, _MERGE) as staged:
+            self._write(table, self._arranged(table, changed), staged)
+            for emptied in set(folders) - set(self._folders_under(table, staged)):
+                files.make_folder(self.spark, f"{staged}/{emptied}")
 
     def recover(self, table: Table) -> None:
-        """Finish a merge that was interrupted while it swapped its years in."""
-        for marker in files.matching(self.spark, f"{self._staging(table)}/*/{_READY}"):
-            staged = marker.removesuffix(f"/{_READY}")
-            if not files.exists(self.spark, f"{staged}/{_APPLIED}"):
-                self._apply(table, staged)
+        """Finish a write that was interrupted while it switched its folders in."""
+        for staged in self._interrupted(table):
+            self._switch_in(table, staged)
+            files.move(self.spark, f"{staged}/{_READY}", f"{staged}/{_APPLIED}")
+            self._refresh_catalog(table)
 
     def database(self, layer: str) -> str:
         """A layer's name in SQL. It starts with the root folder's name, as in `retail_gold`."""
@@ -160,62 +187,118 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
 
     def declare(self, table: Table) -> None:
-        """Enter a table in the catalog, creating it empty if it is missing. Stored rows stay."""
+        """Enter a table of a declared layer in the catalog, creating it empty if it is missing. Stored rows stay."""
         files.make_folder(self.spark, self.path(table))
-        split = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({ddl(table.stored_schema)}) "
-            f"USING parquet {split} LOCATION {_sql_text(self.path(table))}"
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({ddl(table.schema)}) "
+            f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(self.path(table))}"
         )
         self._refresh_catalog(table)
 
-    def _partition(self, table: Table, value: int) -> str:
-        return f"{self.path(table)}/{table.partition}={value}"
+    def _fixed_buckets(self, if_new: int) -> int:
+        if markers := files.matching(self.spark, f"{self.root}/_BUCKETS_*"):
+            return int(markers[0].rsplit("_", 1)[1])
+        files.touch(self.spark, f"{self.root}/_BUCKETS_{if_new}")
+        return if_new
+
+    def _levels(self, table: Table) -> Mapping[str, Column]:
+        """The value by which each level of a table's folders is named. Rows without a date go under zero."""
+        values = {
+            BY_YEAR: lambda: F.year("ref_date"),
+            BY_BUCKET: lambda: F.pmod(F.xxhash64(F.col("segment_id").cast("bigint")), F.lit(self.buckets)),
+            BY_DAY: lambda: F.translate(utc_date(F.col(table.event_time)).cast("string"), "+-", ""),
+        }
+        return {level: F.coalesce(values[level]().cast("string"), F.lit("0")) for level in table.split}
+
+    def _folder(self, table: Table, levels: Sequence[str] | None = None) -> Column:
+        """A row's folder within its table, as a glob that leaves all but `levels` open."""
+        names = (
+            F.concat(F.lit(f"{level}="), value if level in (levels or table.split) else F.lit("*"))
+            for level, value in self._levels(table).items()
+        )
+        return F.concat_ws("/", *names)
+
+    def _folders_of(self, table: Table, rows: DataFrame, levels: Sequence[str] | None = None) -> list[str]:
+        """The distinct folders of some rows. The calendar and the number of buckets bound them."""
+        return [folder for (folder,) in rows.select(self._folder(table, levels)).distinct().collect()]
+
+    def _folders_under(self, table: Table, parent: str) -> list[str]:
+        pattern = "/".join([parent, *(f"{level}=*" for level in table.split)])
+        return [found.removeprefix(parent).lstrip("/") for found in files.matching(self.spark, pattern)]
+
+    def _stored(self, table: Table, folders: Sequence[str]) -> list[str]:
+        return [found for folder in folders for found in files.matching(self.spark, f"{self.path(table)}/{folder}")]
+
+    def _current_folders(self, table: Table) -> list[str]:
+        """The table's own folder or, if a switch was interrupted, the folders that it will consist of."""
+        folders = files.matching(self.spark, self.path(table))
+        for staged in self._interrupted(table):
+            if waiting := files.matching(self.spark, f"{staged}/new"):
+                if _kind(staged) == _REPLACE:
+                    folders = []
+                elif _kind(staged) == _MERGE:
+                    stored, new = (set(self._folders_under(table, parent)) for parent in (self.path(table), *waiting))
+                    folders = self._stored(table, sorted(stored - new))
+                folders += waiting
+        return folders
+
+    def _rows_in(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, table.schema, [])
+        return self.spark.read.schema(ddl(table.schema)).parquet(*folders, recursiveFileLookup=True)
+
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows with the names of their folders, gathered so that a task does not write a file into each."""
+        rows = conform(rows, table.schema)
+        return rows.withColumns(self._levels(table)).hint("rebalance", *table.split) if table.split else rows
 
-    def _staging(self, table: Table) -> str:
-        return f"{self.root}/staging/{table}"
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(list(table.split)).parquet(folder)
 
-    def _swap_in(self, table: Table, rows: DataFrame, years: list[int]) -> None:
-        staged = files.OwnFolder(self.spark, self._staging(table), "merge")
+    @contextmanager
+    def _staged(self, table: Table, kind: str) -> Iterator[str]:
+        """A new path to write rows to. They enter the table if the block ends without an error."""
+        self.recover(table)
+        staged = files.OwnFolder(self.spark, f"{self.root}/staging/{table}", kind)
         try:
-            self._write(table, rows, staged.path, "append")
-            for year in years:
-                files.make_folder(self.spark, f"{staged.path}/{BY_YEAR}={year}")
+            yield f"{staged.path}/new"
         except Exception:
             staged.remove()
             raise
-        files.touch(self.spark, f"{staged.path}/{_READY}")
-        self._apply(table, staged.path)
+        # An append of one folder is a single rename, which cannot be left half done.
+        if table.split or kind != _APPEND:
+            files.touch(self.spark, f"{staged.path}/{_READY}")
+        self._switch_in(table, staged.path)
         staged.remove()
+        self._refresh_catalog(table)
 
-    def _apply(self, table: Table, staged: str) -> None:
-        self.write_partitions(table, self.spark.read.schema(ddl(table.stored_schema)).parquet(staged))
-        for folder in files.matching(self.spark, f"{staged}/{BY_YEAR}=*"):
-            if not files.any_matching(self.spark, f"{folder}/*.parquet"):
-                self._write_empty_year(table, int(folder.rsplit("=", 1)[1]))
-                self._refresh_catalog(table)
-        files.touch(self.spark, f"{staged}/{_APPLIED}")
+    def _interrupted(self, table: Table) -> list[str]:
+        markers = files.matching(self.spark, f"{self.root}/staging/{table}/*/{_READY}")
+        return [marker.removesuffix(f"/{_READY}") for marker in markers]
 
-    def _write(self, table: Table, rows: DataFrame, path: str, mode: str) -> None:
-        rows = conform(rows, table.schema)
-        if table.partition == BY_YEAR:
-            rows = rows.withColumn(BY_YEAR, _year())
-        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode=mode, partitionBy=table.partition)
+    def _switch_in(self, table: Table, staged: str) -> None:
+        """Move the staged folders that are still there into the table, so a second call takes up the first."""
+        name, kind = staged.rsplit("/", 1)[1], _kind(staged)
+
+        def switch(folder: str) -> None:
+            source, target = f"{staged}/new/{folder}", f"{self.path(table)}/{folder}"
+            if kind == _APPEND:
+                files.move(self.spark, source, f"{target}/{name}")
+            elif files.exists(self.spark, source):
+                files.move(self.spark, target, f"{self.root}/retired/{table}/{name}/{folder}")
+                files.move(self.spark, source, target)
 
-    def _write_empty_year(self, table: Table, year: int) -> None:
-        nothing = literal_rows(self.spark, table.schema, [])
-        nothing.write.parquet(self._partition(table, year), mode="overwrite")
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(switch, [""] if kind == _REPLACE else self._folders_under(table, f"{staged}/new")))
 
     def _refresh_catalog(self, table: Table) -> None:
         catalog, name = self.spark.catalog, self.sql_name(table)
         if catalog.databaseExists(self.database(table.layer)) and catalog.tableExists(name):
-            if table.partition:
-                self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
             catalog.refreshTable(name)
 
 
-def _year() -> Column:
-    return F.coalesce(F.year("ref_date"), F.lit(_UNDATED))
+def _kind(staged: str) -> str:
+    return staged.rsplit("/", 1)[1].split("_")[0]
 
 
 def _sql_text(text: str) -> str:
