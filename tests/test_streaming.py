@@ -17,9 +17,10 @@ from tillcast.sources import schemas, tables
 from tillcast.sources.inputs import INPUTS, stream_input
 from tillcast.sources.landing import write_csv
 from tillcast.sources.warehouse import Warehouse
+from tillcast.streaming import assistant
 from tillcast.streaming.assistant import current_sessions, log_calls, track_sessions
 from tillcast.streaming.drift import monitor_drift
-from tillcast.streaming.retail import count_rules, gate, ingest, rule_totals, upsert_panel
+from tillcast.streaming.retail import count_rules, gate, ingest, reject_update, rule_totals, upsert_panel
 
 
 def feed(spark, folder, name, job, warehouse, first, *later, stop_at=None):
@@ -66,6 +67,23 @@ def test_a_future_date_stops_its_update_until_that_day(spark, warehouse):
     assert_same_rows(warehouse.read(tables.SILVER_VIEW), quality.silver_view(clean))
 
 
+def test_after_a_logged_rejection_the_next_good_file_gets_through(spark, warehouse):
+    landing, today = warehouse.landing, date(2026, 6, 30)
+    landing.deliver("retail", landed(spark, [line(value="1"), line("2999-01-01")]), "bad")
+    with pytest.raises(StreamingQueryException, match="1 rows of update 0 break no_future_dates"):
+        ingest(landing, warehouse, today)
+    landing.deliver("retail", landed(spark, [line(value="2")]), "good")
+    main(["reject", warehouse.root, "0", "mistyped year"])
+    ingest(landing, warehouse, today)
+    assert tuples(warehouse.read(tables.CLEAN_RETAIL), "value") == [(2,)]
+    assert warehouse.read(tables.RAW_RETAIL).count() == 3
+    logged = tuples(warehouse.read(tables.DECISION_LOG), "action", "details")
+    assert logged == [("update_rejected", "update_id=0 reason=mistyped year")]
+    assert set(tuples(rule_totals(warehouse), "stage", "checked_rows")) == {("bronze", 3), ("silver", 2)}
+    with pytest.raises(ValueError, match="has not failed"):
+        reject_update(warehouse, 1, "no reason")
+
+
 def test_nothing_landed_is_no_error(warehouse):
     ingest(warehouse.landing, warehouse)
     assert tuples(rule_totals(warehouse), "checked_rows", "failed_rows") == [(0, 0)] * 7
@@ -128,10 +146,13 @@ def test_each_call_is_stored_once_however_late_it_comes(spark, tmp_path, warehou
     late = call("c", None, None, called_at=NOON - timedelta(days=400))
     feed(spark, tmp_path, "tool_calls", log_calls, warehouse, [first, first], [second], [first, late], [])
     assert_same_rows(warehouse.read(tables.TOOL_CALL_LOG), table(spark, schemas.TOOL_CALL, [first, second, late]))
+    (looked_up,) = warehouse.read_beside(tables.TOOL_CALL_LOG, table(spark, schemas.TOOL_CALL, [late])).inputFiles()
+    assert f"event_day={late['called_at']:%Y%m%d}" in looked_up
 
 
 @pytest.mark.parametrize("stop_at", [tables.SCREENED_EXCHANGES, tables.SESSION_STATES], ids=str)
-def test_a_late_exchange_takes_its_place_in_the_session(spark, tmp_path, warehouse, stop_at):
+def test_a_late_exchange_takes_its_place_in_the_session(spark, tmp_path, warehouse, monkeypatch, stop_at):
+    monkeypatch.setattr(assistant, "UPDATES_PER_SNAPSHOT", 1 if stop_at == tables.SESSION_STATES else 2)
     latest = exchange(1, "why 457", minute=9)
     updates = (
         [latest, exchange(2, "hello", session_id="t"), exchange(3, "why 445", session_id=None)],
@@ -141,3 +162,5 @@ def test_a_late_exchange_takes_its_place_in_the_session(spark, tmp_path, warehou
     feed(spark, tmp_path, "agent_exchanges", track_sessions, warehouse, *updates, stop_at=stop_at)
     expected = [("s", 2, 1, 0, NOON + timedelta(minutes=10), "457", "Quebec"), ("t", 0, 0, 1, NOON, None, None)]
     assert_same_rows(current_sessions(warehouse), schemas.literal_rows(spark, schemas.SESSION_STATE, expected))
+    updates_read = {name.split("update_id=")[1][0] for name in current_sessions(warehouse).inputFiles()}
+    assert len(updates_read) == assistant.UPDATES_PER_SNAPSHOT

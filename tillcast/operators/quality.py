@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.domain import CATEGORIES, KNOWN_GEOGRAPHIES, PROVINCES, SERIES_MONTH, UNUSABLE_STATUSES
-from tillcast.functions.dates import utc_date
+from tillcast.functions.dates import utc_date, utc_today
 from tillcast.operators.relational import summary_rows, with_computed
 from tillcast.sources import schemas
 
@@ -33,9 +33,9 @@ def bronze_rules() -> Rules:
 
 
 def fatal_rules(today: date | Column | None = None) -> Rules:
-    """What every row of an update must meet for any of it to be stored."""
+    """What every row of an update must meet for any of it to be stored. By default, today is the UTC date."""
     # Not `current_date`: a stream would keep the date of an update's first attempt for every retry.
-    limit = F.lit(date.today() if today is None else today)
+    limit = F.lit(utc_today() if today is None else today)
     return {NO_FUTURE_DATES: F.col("ref_date").isNull() | (F.col("ref_date") <= limit)}
 
 
@@ -72,10 +72,8 @@ def silver_view(clean: DataFrame) -> DataFrame:
 
 def rule_counts(bronze: DataFrame, today: date | None = None) -> DataFrame:
     """For each rule, its stage and the rows that it checks and rejects, from one pass over typed rows."""
-    stages = {
-        "bronze": (F.lit(True), {**bronze_rules(), **fatal_rules(today)}),
-        "silver": (meets(*bronze_rules().values()), silver_rules()),
-    }
+    first_rules = {**bronze_rules(), **fatal_rules(today)}
+    stages = {"bronze": (F.lit(True), first_rules), "silver": (meets(*first_rules.values()), silver_rules())}
     return summary_rows(
         bronze,
         (

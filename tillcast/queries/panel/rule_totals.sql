@@ -4,6 +4,7 @@ FROM ${rule_checks}
      UNPIVOT (met FOR rule_name IN (valid_date, no_future_dates, positive_or_suppressed, known_geography))
 GROUP BY rule_name
 UNION ALL
-SELECT rule_name, 'silver', count(*) FILTER (is_clean), count(*) FILTER (is_clean AND NOT met)
+SELECT rule_name, 'silver', count(*) FILTER (is_clean AND no_future_dates),
+       count(*) FILTER (is_clean AND no_future_dates AND NOT met)
 FROM ${rule_checks} UNPIVOT (met FOR rule_name IN (target_categories, major_provinces, clean_status))
 GROUP BY rule_name

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +13,16 @@ from tillcast.sources.tables import Table
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import catch_up
 
+# One update in so many stores the state of all sessions, so readers need no earlier one.
+UPDATES_PER_SNAPSHOT = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def log_calls(calls: DataFrame, warehouse: Warehouse) -> None:
     """Append each tool call to the audit table exactly once, however late it or its repeats come."""
-    _append_once(calls, warehouse, tables.TOOL_CALL_LOG, "called_at")
+    _append_once(calls, warehouse, tables.TOOL_CALL_LOG)
 
 
 def track_sessions(exchanges: DataFrame, warehouse: Warehouse) -> None:
@@ -30,34 +31,42 @@ def track_sessions(exchanges: DataFrame, warehouse: Warehouse) -> None:
     Sessions never expire, so their state is kept on disk unless the Spark session chose a store.
     """
     screened = messages.screen(messages.with_texts(exchanges))
-    _append_once(screened, warehouse, tables.SCREENED_EXCHANGES, "sent_at")
+    _append_once(screened, warehouse, tables.SCREENED_EXCHANGES)
     states = sessions.session_states(warehouse.stream(tables.SCREENED_EXCHANGES))
-    store = partial(warehouse.write_update, tables.SESSION_STATES)
+
+    def store(changed: DataFrame, update_id: int) -> None:
+        if update_id and update_id % UPDATES_PER_SNAPSHOT == 0:
+            earlier = warehouse.read_updates(tables.SESSION_STATES, range(update_id - UPDATES_PER_SNAPSHOT, update_id))
+            changed = _latest_states(changed.withColumn(tables.BY_UPDATE, F.lit(update_id)).unionByName(earlier))
+        warehouse.write_update(tables.SESSION_STATES, changed, update_id)
+
     on_disk = {_STATE_STORE: warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)}
     catch_up(states.writeStream.outputMode("update").foreachBatch(store), warehouse, "session_states", on_disk)
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
-    """The most recently stored state of every session."""
-    table = tables.SESSION_STATES
-    ranking = [tables.BY_UPDATE, *(name for name in table.schema if name != "session_id")]
-    return best_per_key(warehouse.scan(table, optional=True), ["session_id"], ranking).select(*table.schema)
+    """The most recently stored state of every session, from the last full snapshot and the updates since."""
+    stored = warehouse.update_ids(tables.SESSION_STATES)
+    recent = [update_id for update_id in stored if update_id >= stored[-1] - stored[-1] % UPDATES_PER_SNAPSHOT]
+    return _latest_states(warehouse.read_updates(tables.SESSION_STATES, recent))
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    columns = tables.SESSION_STATES.schema
+    ranking = [tables.BY_UPDATE, *(name for name in columns if name != "session_id")]
+    return best_per_key(states, ["session_id"], ranking).select(*columns)
 
 
-def _append_once(events: DataFrame, warehouse: Warehouse, table: Table, time_column: str) -> None:
+def _append_once(events: DataFrame, warehouse: Warehouse, table: Table) -> None:
     """Append the streamed events whose key the table lacks.
 
     The table itself says what was seen, so there is no state to grow or expire, and unlike in a
     streaming deduplication each task drops its own copies before the shuffle. A copy carries its
-    original's time, so only the part of the table that overlaps an update in time is read.
+    original's time, so only the days that occur in an update are listed and read.
     """
-    time = F.col(time_column)
 
     def append_unseen(update: DataFrame, _: int) -> None:
         with materialized(update.distinct()) as arrived:
-            span = arrived.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-            overlaps = time.between(*(F.timestamp_micros(F.lit(micros or 0)) for micros in span))
-            stored = warehouse.read(table, optional=True).where(overlaps | time.isNull())
-            warehouse.append(table, arrived.join(stored, list(table.key), "left_anti"))
+            warehouse.append(table, arrived.join(warehouse.read_beside(table, arrived), list(table.key), "left_anti"))
 
     catch_up(events.select(*table.schema).writeStream.foreachBatch(append_unseen), warehouse, table.name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import quality
 from tillcast.operators.retail import in_scope, type_retail
+from tillcast.plans.governance import log_decision
 from tillcast.plans.incremental import merge_pulls
 from tillcast.sources import schemas, tables
 from tillcast.sources.inputs import UPDATE_BYTES
@@ -16,34 +17,54 @@ from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import catch_up
 
+_GATE, _REJECTED = "retail_gate", "update_rejected"
+
+
+class FailedUpdateError(RuntimeError):
+    """An update breaks a fatal rule, so none of it is stored."""
+
 
 def ingest(landing: Landing, warehouse: Warehouse, today: date | None = None, update_bytes: int = UPDATE_BYTES) -> None:
     """Append new retail files to the raw table as they are, then count and gate the new rows."""
     to_raw = landing.stream("retail", update_bytes).writeStream.format("parquet")
     catch_up(to_raw.option("path", warehouse.path(tables.RAW_RETAIL)), warehouse, "retail_raw")
-    raw = warehouse.stream(tables.RAW_RETAIL, update_bytes)
-    count_rules(raw, warehouse, today)
-    gate(raw, warehouse, today)
+    gate(warehouse.stream(tables.RAW_RETAIL, update_bytes), warehouse, today)
 
 
 def gate(landed: DataFrame, warehouse: Warehouse, today: date | None = None) -> None:
-    """For each update of landed lines, store its clean rows and refresh the silver view.
+    """Read each update of landed lines once; store its counts per rule and its clean rows, and extend the silver view.
 
-    An update with a future date fails and stores nothing. It is tried again on the next call.
+    An update with a future date stores only its counts and fails. It is tried again on each call, and holds up
+    all later ones, until that date has come or `reject_update` sets it aside.
     """
 
     def store(update: DataFrame, update_id: int) -> None:
-        warehouse.write_update(tables.CLEAN_RETAIL, update, update_id)
-        # The view only filters, so adding each update's rows equals computing it afresh.
-        stored = warehouse.read_update(tables.CLEAN_RETAIL, update_id)
-        warehouse.write_update(tables.SILVER_VIEW, quality.silver_view(stored), update_id)
-
-    clean = quality.enforce(type_retail(landed), quality.bronze_rules(), quality.fatal_rules(today))
-    catch_up(clean.writeStream.foreachBatch(store), warehouse, "retail_clean")
+        update.persist()
+        try:
+            warehouse.write_update(tables.RULE_COUNTS, quality.rule_counts(update, today), update_id)
+            if future_rows := _future_rows(warehouse, update_id):
+                if _is_rejected(warehouse, update_id):
+                    return
+                raise FailedUpdateError(f"{future_rows} rows of update {update_id} break {quality.NO_FUTURE_DATES}")
+            clean = quality.enforce(update, quality.bronze_rules())
+            warehouse.write_update(tables.CLEAN_RETAIL, clean, update_id)
+            # The view only filters, so adding each update's rows equals computing it afresh.
+            warehouse.write_update(tables.SILVER_VIEW, quality.silver_view(clean), update_id)
+        finally:
+            update.unpersist()
+
+    catch_up(type_retail(landed).writeStream.foreachBatch(store), warehouse, "retail_clean")
+
+
+def reject_update(warehouse: Warehouse, update_id: int, reason: str) -> None:
+    """Log the decision to go on without a failed update. Its lines stay in the raw table and in the counts."""
+    if update_id not in warehouse.update_ids(tables.RULE_COUNTS) or not _future_rows(warehouse, update_id):
+        raise ValueError(f"update {update_id} has not failed")
+    log_decision(warehouse, _GATE, _REJECTED, update_id=update_id, reason=reason)
 
 
 def count_rules(landed: DataFrame, warehouse: Warehouse, today: date | None = None) -> None:
-    """Store each update's counts per rule. This never fails on a row, so it also shows why `gate` did."""
+    """In place of `gate`, only store each update's counts per rule. No row makes this fail."""
 
     def store(update: DataFrame, update_id: int) -> None:
         warehouse.write_update(tables.RULE_COUNTS, quality.rule_counts(update, today), update_id)
@@ -67,3 +88,14 @@ def upsert_panel(landed: DataFrame, warehouse: Warehouse) -> None:
     bronze = type_retail(landed.where(in_scope()))
     writer = bronze.writeStream.foreachBatch(lambda update, _: merge_pulls(warehouse, update))
     catch_up(writer, warehouse, "retail_panel")
+
+
+def _future_rows(warehouse: Warehouse, update_id: int) -> int:
+    counts = warehouse.read_updates(tables.RULE_COUNTS, [update_id])
+    return counts.where(F.col("rule_name") == quality.NO_FUTURE_DATES).first().failed_rows
+
+
+def _is_rejected(warehouse: Warehouse, update_id: int) -> bool:
+    log = warehouse.read(tables.DECISION_LOG, optional=True)
+    rejections = log.where((F.col("agent_name") == _GATE) & (F.col("action") == _REJECTED))
+    return not rejections.where(F.col("details").startswith(f"update_id={update_id} ")).isEmpty()
