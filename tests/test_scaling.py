@@ -8,12 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import tuples
+from tests.builders import NOON, call, exchange, table, tuples
+from tillcast.operators import accuracy, answers, messages, sessions
 from tillcast.operators.features import build_features
 from tillcast.operators.relational import join_by_category, lookup_join, salted_join, with_position
 from tillcast.queries import assistant, forecasts, models, monitoring, panel, signals
 from tillcast.queries.dataset import Dataset
 from tillcast.session import changed_settings
+from tillcast.sources import schemas
 from tillcast.sources.scratch import materialize
 
 
@@ -23,31 +25,82 @@ def plan_of(rows, capsys, mode="simple"):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def plans_of(spark, small_data, capsys, monkeypatch):
+    """Runs a query and gives the plans of its result and of all that it wrote or settled on the way."""
+    frames, frame = [], type(spark.range(0))
+    writer, to_arrow = frame.write.fget, frame.toArrow
+    monkeypatch.setattr(frame, "write", property(lambda rows: frames.append(rows) or writer(rows)))
+    monkeypatch.setattr(frame, "toArrow", lambda rows: frames.append(rows) or to_arrow(rows))
+
+    def run(query):
+        with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
+            result = query(spark, small_data)
+            return "".join(plan_of(rows, capsys) for rows in (*frames, result))
+
+    return run
+
+
 @pytest.mark.parametrize(
     "query",
     [
         forecasts.forecast_next_month,
         forecasts.recursive_forecast,
         monitoring.band_coverage,
+        monitoring.replay_monthly_forecasts,
+        assistant.answer_freshness_requests,
         panel.time_holdout_split,
         signals.enrichment_audit,
         assistant.compare_to_baseline,
     ],
 )
-def test_landed_lines_are_scanned_once_with_no_python_and_no_cross_join(spark, small_data, capsys, query):
-    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        plan = plan_of(query(spark, small_data), capsys)
+def test_landed_lines_are_scanned_once_with_no_python_and_no_cross_join(plans_of, query):
+    plan = plans_of(query)
     assert not re.search("Python|MapInArrow|CartesianProduct|NestedLoop", plan)
     assert len(re.findall(r"FileScan parquet \[[^]]*pulled_at", plan)) == 1
 
 
-def test_cleaning_filters_in_the_scan_and_reduces_before_the_shuffle(spark, small_data, capsys):
-    plan = plan_of(Dataset(spark, small_data).silver_retail, capsys, "formatted")
-    assert re.search(r"PushedFilters: .*In\(naics_code.*In\(geo", plan)
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (panel.refresh_retail_silver, r"In\(naics_code.*In\(geo"),
+        (panel.remap_legacy_codes, r"In\(naics_code.*In\(geo"),
+        (panel.incremental_gold_update, r"In\(naics_code.*In\(geo"),
+        (panel.preview_series_start, r"EqualTo\(naics_code,445.*EqualTo\(geo,Ontario"),
+        (signals.enrich_gold_with_signals, r"In\(naics_code.*(In|EqualTo)\(geo"),
+    ],
+)
+def test_queries_filter_in_the_scan_and_reduce_before_the_shuffle(plans_of, query, pushed):
+    plan = plans_of(query)
+    scans = [line for line in plan.splitlines() if "_landing.parquet" in line]
+    assert scans and all(re.search(f"PushedFilters: .*{pushed}", scan) for scan in scans)
     assert "source_table" not in plan
     assert "partial_max" in plan
 
 
+def test_national_signals_are_summed_before_they_are_copied(plans_of):
+    plan = plans_of(signals.pivot_signals)
+    assert "HashAggregate" in plan[plan.index("Generate explode") :]
+
+
+def test_the_histories_of_one_long_session_are_built_by_many_tasks(spark):
+    log = table(spark, schemas.EXCHANGE, [exchange(number, "why", minute=number) for number in range(2000)])
+    built = sessions.histories(messages.screen(messages.with_texts(log)), per_task=25)
+    rows = built.select("exchange_id", F.size("history"), F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(number, 2 * number) for number in range(2000)]
+    assert max(Counter(row[2] for row in rows).values()) < 2000 / 4
+
+
+def test_a_request_for_all_runs_is_unfolded_by_many_tasks(spark):
+    runs = [{"run_id": str(number), "start_time": NOON, "metrics": {"mape": 0.1}} for number in range(4000)]
+    request = call("a", "get_accuracy_history", '{"category": "445", "months": 1000000}')
+    inputs = (schemas.TOOL_CALL, [request]), (schemas.RUN, runs), (schemas.ACCURACY, [])
+    answered = answers.accuracy_answers(*(table(spark, *given) for given in inputs), block=50)
+    rows = answered.select("position", F.spark_partition_id()).collect()
+    assert sorted(row[0] for row in rows) == list(range(1, 4001))
+    assert max(Counter(row[1] for row in rows).values()) < 4000 / 4
+
+
 def test_features_take_one_shuffle_and_one_window(spark, small_data, capsys):
     plan = plan_of(build_features(materialize(Dataset(spark, small_data).silver_retail)), capsys)
     assert (plan.count("Exchange"), plan.count("Window [")) == (1, 1)
@@ -61,10 +114,10 @@ def test_the_model_is_compiled_apart_from_the_stage_around_it(spark, small_data,
     assert below.startswith("+- *(")
 
 
-def test_json_and_lower_case_are_computed_once_per_row(spark, small_data, capsys):
+def test_json_and_lower_case_are_computed_once_per_row(spark, small_data, capsys, plans_of):
     assert plan_of(assistant.compare_to_baseline(spark, small_data), capsys).count("from_json") == 1
     assert "from_json" not in plan_of(assistant.latest_row_lookup(spark, small_data), capsys), "requests are stored"
-    assert plan_of(assistant.session_history(spark, small_data), capsys).count("lower(") == 1
+    assert plans_of(assistant.session_history).count("lower(") == 1
 
 
 def test_a_hot_key_is_spread_even_without_adaptive_execution(spark):
@@ -93,10 +146,20 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, capsys, limit
     assert [bool(fact) for _, fact in tuples(joined, "id", "fact")] == [False, True, False, True, True, False]
 
 
-def test_only_forecast_categories_are_ever_broadcast(spark):
-    facts = spark.range(100_000).select((F.col("id") % 1000).cast("string").alias("naics_code"), F.lit(1).alias("fact"))
-    rows = spark.range(444, 447).select(F.col("id").cast("string").alias("naics_code"))
-    assert tuples(join_by_category(rows, facts), "naics_code", "fact") == [("444", None), ("445", 1), ("446", None)]
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (100, "salt")])
+def test_facts_of_any_category_are_kept_and_broadcast_only_while_small(spark, capsys, limit, strategy):
+    facts = spark.range(3000).select((F.col("id") % 1000).cast("string").alias("naics_code"), F.col("id").alias("fact"))
+    rows = spark.range(445, 1500, 500).select(F.col("id").cast("string").alias("naics_code"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_by_category(rows, facts, limit)
+        assert re.findall("BroadcastHashJoin|salt", plan_of(joined, capsys))[0] == strategy
+    assert tuples(joined, "naics_code", "fact") == [("1445", None), ("445", 2445), ("945", 2945)]
+
+
+def test_a_sixth_category_keeps_its_measured_error(spark):
+    rows = table(spark, {"naics_code": "string"}, [{"naics_code": "441"}, {"naics_code": "442"}])
+    measured = table(spark, schemas.ACCURACY, [{"naics_code": "441", "mape": 0.5}])
+    assert tuples(accuracy.with_category_error(rows, measured), "naics_code", "mape") == [("441", 0.5), ("442", 0.0468)]
 
 
 @pytest.mark.parametrize("count", [0, 1000])

@@ -57,6 +57,7 @@ STATED = [
     (monitoring.backtest_champion, "backtest_rows"),
     (monitoring.backtest_summary, "backtest_errors"),
     (monitoring.backtest_and_merge, "merged_track_record"),
+    (monitoring.replay_monthly_forecasts, "replayed_forecasts"),
     (monitoring.band_coverage, "band_hits"),
     (monitoring.retrain_check, "drift_verdict"),
     (monitoring.drift_by_series, "series_drift"),

@@ -13,18 +13,20 @@ from tillcast.functions.lookups import category_name
 from tillcast.functions.numeric import billions_label, improvement, plus_minus_label, round_half_up
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators.accuracy import confidence, needs_review, with_category_error, with_error_band
-from tillcast.operators.features import is_complete, last_rows, months_before_latest
+from tillcast.operators.features import is_complete, last_rows
 from tillcast.operators.importance import strongest_features
 from tillcast.operators.relational import join_by_category, lookup_join, salted_join
 from tillcast.operators.runs import POOLED_MODEL_RUN, YEAR_AGO_BASELINE_RUN, error_history, latest_error
 from tillcast.operators.tool_calls import requests_for
-from tillcast.sources.scratch import materialize
+from tillcast.operators.vintages import latest_months
+from tillcast.session import shuffle_partitions
+from tillcast.sources.scratch import materialize, settle
 
 # What an answer names as the main cause when its category was never explained.
 UNEXPLAINED_CAUSE = "recent trends"
 
-# A request for very many runs is unfolded in blocks of this size, never as one array.
-_POSITIONS_PER_BLOCK = 10_000
+# A request for very many runs is unfolded in blocks of this size, which are dealt out to all tasks.
+RUNS_PER_BLOCK = 10_000
 
 
 def latest_feature_rows(calls: DataFrame, features: DataFrame) -> DataFrame:
@@ -78,15 +80,22 @@ def explanation_answers(calls: DataFrame, importance: DataFrame) -> DataFrame:
     )
 
 
-def freshness_answers(calls: DataFrame, panel: DataFrame, features: DataFrame) -> DataFrame:
-    """For each freshness request, the latest silver and gold months and how far gold lags the call."""
-    requests = calls.where(F.col("tool_name") == "get_data_freshness").select("call_id", "called_at").distinct()
-    latest = {"silver_latest": months_before_latest(panel, 0), "gold_latest": months_before_latest(features, 0)}
-    behind = month_number(utc_date(F.col("called_at"))) - month_number(F.col("gold_latest"))
-    return requests.withColumns(latest).select("call_id", *latest, behind.alias("months_behind"))
+def freshness_answers(calls: DataFrame, bronze: DataFrame) -> DataFrame:
+    """For each freshness request, the latest silver and gold months at the time, and their ages in months.
+
+    A call sees the tables as the pulls before its UTC day made them. An empty table gives nulls.
+    """
+    asked = calls.where(F.col("tool_name") == "get_data_freshness")
+    requests = asked.select("call_id", utc_date(F.col("called_at")).alias("day")).distinct()
+    ages = (
+        (month_number(F.col("day")) - month_number(F.col(f"{layer}_latest"))).alias(f"{layer}_months_behind")
+        for layer in ("silver", "gold")
+    )
+    answered = lookup_join(requests, settle(latest_months(bronze, requests)), ["day"], spread_by=["call_id"])
+    return answered.select("call_id", "silver_latest", "gold_latest", *ages)
 
 
-def accuracy_answers(calls: DataFrame, runs: DataFrame, accuracy: DataFrame) -> DataFrame:
+def accuracy_answers(calls: DataFrame, runs: DataFrame, accuracy: DataFrame, block: int = RUNS_PER_BLOCK) -> DataFrame:
     """For each accuracy request, as many of the newest runs as it asks for, beside its category's error."""
     history = error_history(runs)
     wanted, start = F.col("wanted"), F.col("start")
@@ -94,8 +103,9 @@ def accuracy_answers(calls: DataFrame, runs: DataFrame, accuracy: DataFrame) ->
     positions = (
         requests.withColumn("wanted", F.least("months", F.lit(history.count())).cast("int"))
         .where(wanted > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), wanted, F.lit(_POSITIONS_PER_BLOCK))))
-        .withColumn("position", F.explode(F.sequence(start, F.least(wanted, start + (_POSITIONS_PER_BLOCK - 1)))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), wanted, F.lit(block))))
+        .repartition(shuffle_partitions(calls.sparkSession), "call_id", "start")
+        .withColumn("position", F.explode(F.sequence(start, F.least(wanted, start + (block - 1)))))
     )
     listed = lookup_join(positions, history, ["position"], spread_by=["call_id"])
     return with_category_error(listed, accuracy).select(

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.domain import ALL, SERIES, SERIES_MONTH
-from tillcast.functions.dates import month_number
+from tillcast.functions.dates import month_number, utc_date
 from tillcast.functions.numeric import improvement, percent_error, relative_error
 from tillcast.operators.features import months_before_latest
 from tillcast.operators.profiling import quantiles
-from tillcast.operators.relational import salted_join, with_total
+from tillcast.operators.relational import best_per_key, salted_join, with_total
 
 # In percent: a fifth above the accepted training error of 4.68.
 DRIFT_THRESHOLD = 5.616
@@ -109,17 +109,22 @@ def match_actuals(overrides: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def override_gains(overrides: DataFrame, panel: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Whether planners beat the forecasts that they overrode, by category and overall.
+    """Whether the planners' last word on a month beat the model's prediction on record, by category and overall.
 
-    Both sides are measured against the override's actual, as `match_actuals` finds it.
+    Of several overrides for a series and month only the last entered counts; the greater id breaks a tie. Both
+    sides are measured against that override's actual, as `match_actuals` finds it. The track record is mostly
+    written by backtests, after the fact, so its prediction need not be the one that the planner saw:
+    `predicted_before_override` counts the pairs in which it was on record by the day of the override.
     """
     planner, model = relative_error("actual_value", "override_value"), relative_error("actual_value", "predicted_value")
-    forecasts = predictions.select(*SERIES_MONTH, "predicted_value")
-    paired = match_actuals(salted_join(overrides, forecasts, SERIES_MONTH, spread_by=["override_id"]), panel)
+    forecasts = predictions.select(*SERIES_MONTH, "predicted_value", "run_date")
+    final = best_per_key(overrides, SERIES_MONTH, ("entered_at", "override_id", "override_value", "actual_value"))
+    paired = match_actuals(salted_join(final, forecasts, SERIES_MONTH, spread_by=["override_id"]), panel)
     return with_total(
         paired.where(planner.isNotNull() & model.isNotNull()),
         "naics_code",
         F.count("*").alias("compared_overrides"),
+        F.count_if(F.col("run_date") <= utc_date(F.col("entered_at"))).alias("predicted_before_override"),
         F.count_if(planner < model).alias("planner_wins"),
         F.avg(planner).alias("planner_mape"),
         F.avg(model).alias("model_mape"),

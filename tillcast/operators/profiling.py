@@ -29,6 +29,21 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def segment_loads(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each segment's rows in each named table, with the count and sum of their `value` and their date range."""
+    return union_all(
+        rows.groupBy("segment_id").agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count("value").alias("value_count"),
+            F.sum("value").alias("value_sum"),
+            F.min("ref_date").alias("first_date"),
+            F.max("ref_date").alias("last_date"),
+        )
+        for name, rows in tables.items()
+    )
+
+
 def group_counts(rows: DataFrame, breakdowns: Mapping[str, Sequence[str]], key_names: Sequence[str]) -> DataFrame:
     """Row counts by several sets of text columns, which are reported under `key_names`.
 

@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.domain import ALL, CATEGORIES
-from tillcast.sources.scratch import materialize
+from tillcast.domain import ALL
+from tillcast.sources.scratch import materialize, settle
 
 # How many tasks can share the rows of one join key.
 SALTS = 4096
@@ -60,10 +60,10 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(table) if _measured_bytes(table) <= limit else table
 
 
-def join_by_category(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Left-join per-category facts on `naics_code`, broadcasting at most one row per forecast category."""
-    bounded = facts.where(F.col("naics_code").isin(*CATEGORIES)).dropDuplicates(["naics_code"])
-    return rows.join(F.broadcast(bounded), "naics_code", "left")
+def join_by_category(rows: DataFrame, facts: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Left-join facts on `naics_code`, by `lookup_join`. Of several rows for a category, the greatest counts."""
+    distinct = settle(best_per_key(facts, ["naics_code"], facts.drop("naics_code").columns))
+    return lookup_join(rows, distinct, ["naics_code"], rows.columns, limit)
 
 
 def with_total(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

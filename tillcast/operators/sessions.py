@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.messages import ALLOWED, VERDICTS
 from tillcast.operators.relational import in_slices
+from tillcast.session import shuffle_partitions
 
 # The histories of a long session are written out by one task per this many exchanges.
 HISTORIES_PER_TASK = 200
@@ -44,40 +45,31 @@ def numbered_turns(screened: DataFrame) -> DataFrame:
     The history before any turn is the session's turns with a lower number. Unlike `histories`
     this grows in step with the log, so it suits sessions of any length.
     """
-    rows = _sliced(screened.where(F.col("verdict") == ALLOWED), ["user_message", "answer"])
-    sizes = rows.where(F.col("session_id").isNotNull()).groupBy(*_SLICE).count()
-    offsets = sizes.select(*_SLICE, F.sum("count").over(_earlier_slices()).alias("offset"))
-    earlier = F.coalesce("offset", F.lit(0)) + F.count("*").over(_earlier_in_slice())
-    return (
-        rows.join(offsets, _SLICE, "left")
-        .withColumn("earlier", earlier)
-        .select("session_id", "exchange_id", "earlier", F.posexplode(_turns()).alias("half", "said"))
-        .select("session_id", "exchange_id", (2 * F.col("earlier") + F.col("half") + 1).alias("turn"), "said.*")
-    )
+    return _counted_turns(screened).drop("session_turns")
 
 
 def histories(screened: DataFrame, per_task: int = HISTORIES_PER_TASK) -> DataFrame:
     """For each accepted exchange, all earlier accepted turns of its session as one list.
 
-    The last exchange's list is its whole session, so a session has to fit in one row. It is
-    gathered once; the lists, whose total size is quadratic, are cut from it by many tasks.
+    Turns are gathered in blocks, and each block is sent to itself and to every later block of its session. A
+    task thus assembles only the prefix of its own block, which is no longer than the lists that it must return.
     """
-    accepted = screened.where(F.col("verdict") == ALLOWED).select("session_id", *_ORDER, "user_message", "answer")
-    first_of_each_task = F.sequence(F.lit(0), F.size("log") - 1, F.lit(per_task))
-    turn_count = 2 * (F.col("start") + F.col("place"))
+    width, session = shuffle_partitions(screened.sparkSession), ["session_id", "alone"]
+    block, last_block = (F.floor((turn - 1) / (2 * per_task)) for turn in (F.col("turn"), F.max("session_turns")))
+    own = F.sort_array(F.collect_list(F.struct("turn", "exchange_id", F.struct("role", "text").alias("said"))))
+    prefix = F.sort_array(F.collect_list(F.struct("block", "said")))["said"]
+    openers = F.filter(own["exchange_id"], lambda _, place: place % 2 == 0)
+    turn_count = (2 * (F.col("reader") * per_task + F.col("place"))).cast("int")
     return (
-        accepted.distinct()
-        .groupBy("session_id", _standing_alone())
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, _turns().alias("turns")))).alias("log"))
-        .select("session_id", "log", F.explode(first_of_each_task).alias("start"))
-        .select(
-            "session_id",
-            "start",
-            F.slice("log.exchange_id", F.col("start") + 1, F.lit(per_task)).alias("exchange_ids"),
-            F.flatten(F.slice("log.turns", F.lit(1), F.col("start") + per_task)).alias("turns"),
-        )
-        .repartition(_shuffle_width(screened), "session_id", "start")
-        .select("session_id", "start", "turns", F.posexplode("exchange_ids").alias("place", "exchange_id"))
+        _counted_turns(screened)
+        .groupBy("session_id", _standing_alone().alias("alone"), block.alias("block"))
+        .agg(own["said"].alias("said"), openers.alias("exchange_ids"), last_block.alias("last_block"))
+        .repartition(width, F.xxhash64(*session, "block"))
+        .withColumn("reader", F.explode(F.sequence("block", "last_block")))
+        .repartition(width, *session, "reader")
+        .groupBy(*session, "reader")
+        .agg(F.flatten(prefix).alias("turns"), F.max_by("exchange_ids", "block").alias("exchange_ids"))
+        .select("session_id", "reader", "turns", F.posexplode("exchange_ids").alias("place", "exchange_id"))
         .select(
             "exchange_id",
             "session_id",
@@ -100,6 +92,22 @@ def session_states(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _counted_turns(screened: DataFrame) -> DataFrame:
+    """The rows of `numbered_turns`, each with the number of turns in its whole session."""
+    rows = _sliced(screened.where(F.col("verdict") == ALLOWED), ["user_message", "answer"])
+    sizes = rows.where(F.col("session_id").isNotNull()).groupBy(*_SLICE).count()
+    total = F.sum("count").over(Window.partitionBy("session_id")).alias("total")
+    offsets = sizes.select(*_SLICE, F.sum("count").over(_earlier_slices()).alias("offset"), total)
+    earlier = F.coalesce("offset", F.lit(0)) + F.count("*").over(_earlier_in_slice())
+    turn, session_turns = 2 * F.col("earlier") + F.col("half") + 1, 2 * F.coalesce("total", F.lit(1))
+    return (
+        rows.join(offsets, _SLICE, "left")
+        .withColumn("earlier", earlier)
+        .select("session_id", "exchange_id", "earlier", "total", F.posexplode(_turns()).alias("half", "said"))
+        .select("session_id", "exchange_id", turn.alias("turn"), "said.*", session_turns.alias("session_turns"))
+    )
+
+
 def _sliced(screened: DataFrame, columns: list[str]) -> DataFrame:
     rows = in_slices(screened.select("session_id", *_ORDER, *columns).distinct(), "session_id", *_ORDER)
     return rows.withColumn("slice", F.coalesce(_standing_alone(), F.col("slice")))
@@ -127,8 +135,3 @@ def _turns() -> Column:
         F.struct(F.lit("user").alias("role"), F.col("user_message").alias("text")),
         F.struct(F.lit("assistant").alias("role"), F.col("answer").alias("text")),
     )
-
-
-def _shuffle_width(rows: DataFrame) -> int:
-    """Naming the width keeps adaptive execution from merging partitions that are about to grow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

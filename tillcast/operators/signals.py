@@ -37,9 +37,17 @@ def spread_national(bronze: DataFrame, provinces: Sequence[str] = PROVINCES) ->
 
 
 def widen(signals: DataFrame, names: Sequence[str] = SIGNALS) -> DataFrame:
-    """One row per series and date, with the mean of each named signal as a column."""
-    means = (F.avg(F.when(F.col("signal_name") == name, F.col("signal_value"))).alias(name) for name in names)
-    return signals.groupBy(*SERIES_MONTH).agg(*means)
+    """One row per series and date, with the mean of each named signal as a column, from bronze or silver rows.
+
+    National rows count for every province. They are summed first, and only their sums are copied.
+    """
+    values = {name: F.when(F.col("signal_name") == name, F.col("signal_value")) for name in names}
+    counts = {f"{name}_count": value.isNotNull().cast("bigint") for name, value in values.items()}
+    wide = signals.withColumns(values | counts).select(*SERIES_MONTH, *values, *counts)
+    sums = (F.sum(name).alias(name) for name in (*values, *counts))
+    national = wide.where(F.col("geo") == NATION).groupBy(*SERIES_MONTH).agg(*sums)
+    means = (F.try_divide(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in names)
+    return wide.where(F.col("geo") != NATION).unionByName(spread_national(national)).groupBy(*SERIES_MONTH).agg(*means)
 
 
 def add_lagged_signals(features: DataFrame, signals: DataFrame, names: Sequence[str] = SIGNALS) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.domain import SERIES
 from tillcast.models.ensemble import TreeEnsemble
-from tillcast.operators import accuracy, monitoring
+from tillcast.operators import accuracy, monitoring, vintages
 from tillcast.operators.accuracy import BacktestWindow
 from tillcast.plans.governance import Run, log_decision, record_runs
 from tillcast.plans.registry import CHAMPION
@@ -34,11 +36,22 @@ def run_backtest(
     return error
 
 
+def replay_runs(warehouse: Warehouse, bronze: DataFrame, model: TreeEnsemble, run_dates: Sequence[date]) -> int:
+    """Replace the table of the forecasts that past runs would have made, and return their number."""
+    stored = warehouse.replace(tables.REPLAYED_FORECASTS, vintages.replay_forecasts(bronze, model, run_dates))
+    log_decision(warehouse, "replay_runs", "runs_replayed", first=min(run_dates), last=max(run_dates), rows=stored)
+    return stored
+
+
 def settle_overrides(warehouse: Warehouse, panel: DataFrame) -> DataFrame:
-    """Store the actuals that the panel now has for pending overrides; return every override's outcome."""
-    warehouse.recover(tables.OVERRIDES)
+    """Store the actuals that the panel now has for pending overrides, and how many of them each series got.
+
+    Returns every override's outcome.
+    """
     outcomes = materialize(monitoring.match_actuals(warehouse.read(tables.OVERRIDES, optional=True), panel))
-    warehouse.merge(tables.OVERRIDES, outcomes.where(F.col("outcome") == "scored"))
+    scored = outcomes.where(F.col("outcome") == "scored")
+    warehouse.merge(tables.OVERRIDES, scored)
+    warehouse.replace(tables.NEWLY_SETTLED, scored.groupBy(*SERIES).agg(F.count("*").alias("newly_scored")))
     return outcomes
 
 

@@ -88,9 +88,9 @@ def answer_explain_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_freshness_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest silver and gold months, and their age at the time of the call, for every freshness request."""
+    """For every freshness request, the latest silver and gold months from the pulls before its day, and their ages."""
     data = Dataset(spark, folder)
-    return answers.freshness_answers(data.table("tool_calls"), data.silver_retail, data.gold)
+    return answers.freshness_answers(data.table("tool_calls"), data.retail_in_scope())
 
 
 def accuracy_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.domain import CATEGORIES, NATION, PROVINCES
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.operators import accuracy, extracts, features, importance, messages, retail, signals
 from tillcast.sources.inputs import read_input, stream_input
@@ -22,12 +24,13 @@ BACKTEST_WINDOW = accuracy.BacktestWindow.for_run(RUN_DATE)
 class Dataset:
     """Plans over one data folder. Nothing runs until a result is asked for, apart from reading the model.
 
-    Uses of the feature table within one plan normally share a scan and a shuffle. Where they
-    cannot, `store_gold` computes it once into a scratch table.
+    Uses of a table within one plan normally share a scan and a shuffle. Where they cannot,
+    `store_silver` and `store_gold` compute the panel or the features once into a scratch table.
     """
 
     spark: SparkSession
     folder: str
+    store_silver: bool = False
     store_gold: bool = False
 
     def table(self, name: str, optional: bool = False) -> DataFrame:
@@ -38,6 +41,10 @@ class Dataset:
         """An input table as a stream."""
         return stream_input(self.spark, self.folder, name)
 
+    def retail_in_scope(self, categories: Sequence[str] = CATEGORIES, provinces: Sequence[str] = PROVINCES) -> DataFrame:
+        """The typed retail lines of some series. Filtering before typing lets the scan skip data."""
+        return retail.type_retail(self.table("retail_landing").where(retail.in_scope(categories, provinces)))
+
     @cached_property
     def collected_retail(self) -> DataFrame:
         """The retail extracts in landing form."""
@@ -53,10 +60,17 @@ class Dataset:
         """Every landed signal line, typed."""
         return signals.type_signals(self.table("signal_landing"))
 
+    @cached_property
+    def signals_in_scope(self) -> DataFrame:
+        """The typed signal lines that can apply to a forecast series, filtered before they are typed."""
+        wanted = retail.in_scope(CATEGORIES, (*PROVINCES, NATION))
+        return signals.type_signals(self.table("signal_landing").where(wanted))
+
     @cached_property
     def silver_retail(self) -> DataFrame:
-        """One usable figure per series and month. Filtering before typing lets the scan skip data."""
-        return retail.clean_retail(retail.type_retail(self.table("retail_landing").where(retail.in_scope())))
+        """One usable figure per series and month."""
+        panel = retail.clean_retail(self.retail_in_scope())
+        return materialize(panel) if self.store_silver else panel
 
     @cached_property
     def silver_signals(self) -> DataFrame:
@@ -72,7 +86,7 @@ class Dataset:
     @cached_property
     def enriched(self) -> DataFrame:
         """The feature table with the lagged signals."""
-        return signals.add_lagged_signals(self.gold, self.silver_signals)
+        return signals.add_lagged_signals(self.gold, self.signals_in_scope)
 
     @cached_property
     def champion(self) -> TreeEnsemble:

@@ -13,7 +13,7 @@ from tillcast.sources.scratch import scratch_folder
 
 def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
     """The month after each series' last observation, with an error band."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, store_silver=True)
     return forecasting.forecast_next_month(data.silver_retail, data.champion, data.accuracy)
 
 
@@ -25,7 +25,7 @@ def recursive_forecast(spark: SparkSession, folder: str, horizon: int = 5) -> Da
 
 def publish_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Write each segment's forecast document as JSON, and return the forecasts that they hold."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, store_gold=True)
     destination = scratch_folder(spark, "published")
     documents = publish(data.gold, data.champion, data.accuracy, data.backtest, RUN_DATE, destination)
     return documents.select("segment_id", F.inline("predictions"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.dates import months_from
 from tillcast.operators import accuracy, monitoring
 from tillcast.plans import track_record
 from tillcast.queries.dataset import BACKTEST_WINDOW, RUN_DATE, Dataset
@@ -11,6 +14,8 @@ from tillcast.sources import tables
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.drift import monitor_drift
 
+FIRST_REPLAYED_RUN = date(2025, 4, 1)
+
 
 def backtest_champion(spark: SparkSession, folder: str) -> DataFrame:
     """The frozen champion replayed over the backtest months, with each prediction's error."""
@@ -30,9 +35,17 @@ def backtest_and_merge(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.PREDICTIONS)
 
 
+def replay_monthly_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the forecasts that each past run would have made from the pulls known by then, with their outcomes."""
+    warehouse, data = Warehouse.temporary(spark), Dataset(spark, folder)
+    run_dates = months_from(FIRST_REPLAYED_RUN, RUN_DATE)
+    track_record.replay_runs(warehouse, data.retail_in_scope(), data.champion, run_dates)
+    return warehouse.read(tables.REPLAYED_FORECASTS)
+
+
 def band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often actual sales fell inside the error bands."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, store_gold=True)
     return accuracy.band_hits(data.backtest, data.accuracy)
 
 
@@ -72,7 +85,7 @@ def score_overrides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def override_value_added(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether planners' overrides were closer to actual sales than the forecasts that they replaced."""
+    """Whether each month's last override was closer to actual sales than the model's prediction on record."""
     data = Dataset(spark, folder)
     overrides, predictions = data.table("forecast_overrides"), data.table("prediction_history")
     return monitoring.override_gains(overrides, data.silver_retail, predictions)

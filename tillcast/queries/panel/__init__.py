@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.domain import SERIES_MONTH
+from tillcast.domain import CATEGORIES, LEGACY_CODES, SERIES_MONTH
 from tillcast.operators import features, profiling, quality, retail
 from tillcast.plans import incremental, layers, sql_functions
 from tillcast.plans.bootstrap import bootstrap
@@ -30,7 +30,7 @@ def bootstrap_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_retail_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Store the silver panel: the newest pull of each forecast series and month, if it is usable."""
     warehouse = Warehouse.temporary(spark)
-    layers.refresh_retail(warehouse, Dataset(spark, folder).bronze_retail)
+    layers.refresh_retail(warehouse, Dataset(spark, folder).retail_in_scope())
     return warehouse.read(tables.SILVER_RETAIL)
 
 
@@ -53,7 +53,7 @@ def series_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def remap_legacy_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The silver panel joined across the change of category codes, so that early history is usable."""
-    return retail.clean_with_legacy_codes(Dataset(spark, folder).bronze_retail)
+    return retail.clean_with_legacy_codes(Dataset(spark, folder).retail_in_scope((*CATEGORIES, *LEGACY_CODES)))
 
 
 def time_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def latest_values_per_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_series_start(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten feature rows of each segment's Ontario food series, to check the lags by eye."""
-    series = Dataset(spark, folder).gold.where((F.col("naics_code") == "445") & (F.col("geo") == "Ontario"))
+    series = features.build_features(retail.clean_retail(Dataset(spark, folder).retail_in_scope(["445"], ["Ontario"])))
     shown = ("segment_id", "position", "ref_date", "value", "lag_1m", "lag_2m", "lag_12m", "rolling_3m_avg")
     return features.first_rows(series, 10).select(*shown)
 
@@ -112,7 +112,7 @@ def approx_bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
 def sql_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """What an analyst gets from `get_data_freshness()` in SQL: how current silver and gold are."""
     warehouse = Warehouse.temporary(spark)
-    layers.refresh_retail(warehouse, Dataset(spark, folder).bronze_retail)
+    layers.refresh_retail(warehouse, Dataset(spark, folder).retail_in_scope())
     layers.build_gold(warehouse, warehouse.read(tables.SILVER_RETAIL))
     sql_functions.register_data_freshness(warehouse)
     return spark.sql("SELECT * FROM get_data_freshness()")
@@ -125,7 +125,7 @@ def future_date_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_gold_update(spark: SparkSession, folder: str, new_from: datetime = NEW_PULLS_FROM) -> DataFrame:
     """The feature rows that change when the pulls since `new_from` are applied to those before."""
-    warehouse, bronze = Warehouse.temporary(spark), Dataset(spark, folder).bronze_retail
+    warehouse, bronze = Warehouse.temporary(spark), Dataset(spark, folder).retail_in_scope()
     is_new = quality.meets(F.col("pulled_at") >= new_from)
     incremental.rebuild_from_pulls(warehouse, bronze.where(~is_new))
     return incremental.apply_pulls(warehouse, bronze.where(is_new))
@@ -134,7 +134,7 @@ def incremental_gold_update(spark: SparkSession, folder: str, new_from: datetime
 def silver_route_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Where the batch panel and the streaming view differ, to know before one replaces the other."""
     data = Dataset(spark, folder)
-    streamed = quality.silver_view(quality.enforce(data.bronze_retail, quality.bronze_rules()))
+    streamed = quality.silver_view(quality.enforce(data.retail_in_scope(), quality.bronze_rules()))
     return retail.route_differences(data.silver_retail, streamed)
 
 

@@ -23,7 +23,7 @@ def refresh_signals_silver(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_gold_with_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Store the feature table with the twelve signals, each lagged so that it cannot leak."""
     warehouse, data = Warehouse.temporary(spark), Dataset(spark, folder, store_gold=True)
-    layers.enrich_gold(warehouse, data.gold, data.silver_signals)
+    layers.enrich_gold(warehouse, data.gold, data.signals_in_scope)
     return warehouse.read(tables.ENRICHED_FEATURES)
 
 
@@ -35,7 +35,7 @@ def signal_group_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_signals(spark: SparkSession, folder: str) -> DataFrame:
     """The signal table with one column per signal."""
-    return signals.widen(Dataset(spark, folder).silver_signals)
+    return signals.widen(Dataset(spark, folder).bronze_signals)
 
 
 def signal_null_profile(spark: SparkSession, folder: str) -> DataFrame:

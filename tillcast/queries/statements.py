@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from graphlib import TopologicalSorter
 from pathlib import Path
 
@@ -14,15 +15,15 @@ def statement(name: str) -> str:
     return expand(f"SELECT * FROM ${{{name}}}")
 
 
-def expand(select: str) -> str:
-    """Make a statement self-contained by putting every file that it uses before it."""
+def expand(select: str, stand_ins: Mapping[str, str] | None = None) -> str:
+    """Make a statement self-contained by putting every file that it uses, or a stand-in for it, before it."""
     texts: dict[str, str] = {}
     waiting = _USE.findall(select)
     while waiting:
         name = waiting.pop()
         if name not in texts:
             (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-            texts[name] = path.read_text(encoding="utf-8")
+            texts[name] = (stand_ins or {}).get(name) or path.read_text(encoding="utf-8")
             waiting += _USE.findall(texts[name])
     order = TopologicalSorter({name: _USE.findall(text) for name, text in texts.items()}).static_order()
     steps = ",\n".join(f"{name} AS MATERIALIZED (\n{texts[name]})" for name in order)
