@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
 import zipfile
 from datetime import date
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.builders import NOON, landed, line, table, tuples
 from tests.comparison import assert_same_rows, run_sql
+from tillcast.cli import main
 from tillcast.operators import extracts
 from tillcast.plans import layers
 from tillcast.plans.collect import collect
+from tillcast.plans.onboarding import onboard
 from tillcast.queries.dataset import Dataset
 from tillcast.queries.statements import statement
+from tillcast.session import changed_settings
 from tillcast.sources import schemas, tables
-from tillcast.sources.archives import INLINE_BYTES, read_zipped_csv
-from tillcast.sources.landing import Landing
+from tillcast.sources.archives import BLOCK_BYTES, read_zipped_csv
+from tillcast.sources.downloads import Downloads
+from tillcast.sources.landing import Landing, read_csv
 
 RETAIL_HEADER = "REF_DATE,GEO,Industry (NAICS),UOM,VALUE,STATUS,SEGMENT_ID\n"
 
@@ -28,23 +36,119 @@ def write_archive(path, members):
             archive.writestr(name, text.encode("utf-8-sig"))
 
 
-@pytest.mark.parametrize("inline_bytes", [INLINE_BYTES, 0])
-def test_the_first_data_member_of_each_archive_is_read(spark, tmp_path, inline_bytes):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1])
+def test_the_first_data_member_of_each_archive_is_read(spark, tmp_path, block_bytes):
     decoys = {"t_MetaData.csv": "GEO\nmetadata\n", "notes.txt": "GEO\nnotes\n"}
     data = {"t.csv": 'GEO,V\n"Québec,\n""QC""",\n', "u.csv": "GEO,V\nlater,1\n"}
     write_archive(tmp_path / "one é.zip", {**decoys, **data})
     write_archive(tmp_path / "two.zip", {"t.csv": "V,EXTRA,GEO\r\n007,x,NA\r\n"})
     write_archive(tmp_path / "three.zip", {"t.csv": "GEO,V\n"})
-    rows = read_zipped_csv(spark, f"{tmp_path}/*.zip", {"geo": "^GEO$", "value": "^V$"}, inline_bytes)
+    rows = read_zipped_csv(spark, f"{tmp_path}/*.zip", {"geo": "^GEO$", "value": "^V$"}, block_bytes)
     assert tuples(rows, "geo", "value") == [("NA", "007"), ('Québec,\n"QC"', None)]
 
 
+def csv_text(rows):
+    text = io.StringIO()
+    csv.writer(text).writerows([("id", "note"), *rows])
+    return text.getvalue()
+
+
+def noted_rows(count, letters):
+    chance = random.Random(count)
+    return [(f"{number:06d}", "".join(chance.choices(letters, k=40))) for number in range(count)]
+
+
+class Unseekable(io.FileIO):
+    """Makes a ZIP writer put each member's size and checksum after its data."""
+
+    def seek(self, *_):
+        raise OSError
+
+
+@pytest.mark.parametrize(
+    ("sink", "method", "long_sizes"),
+    [(Unseekable, zipfile.ZIP_DEFLATED, True), (Unseekable, zipfile.ZIP_DEFLATED, False), (io.FileIO, 0, True)],
+)
+def test_an_archive_of_many_splits_is_read_from_any_file_system(spark, tmp_path, sink, method, long_sizes):
+    rows = [*noted_rows(20_000, 'abé,"\n'), ("long", "x\n" * 400_000)]
+    with sink(tmp_path / "large.zip", "w") as file, zipfile.ZipFile(file, "w", method) as archive:
+        for name in ("t_MetaData.csv", "t.csv"):
+            with archive.open(name, "w", force_zip64=long_sizes) as member:
+                member.write(csv_text(rows).encode())
+    mount = f"store{abs(hash(tmp_path))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./in", tmp_path.as_uri())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        found = read_zipped_csv(spark, f"viewfs://{mount}/in/*.zip", {"id": "id", "note": "note"}, block_bytes=100_000)
+        assert sorted(map(tuple, found.drop("path").collect())) == rows
+
+
+@pytest.mark.parametrize("damage", [lambda data: data[:60], lambda data: data[:14] + b"0000" + data[18:]])
+def test_a_damaged_archive_fails(spark, tmp_path, damage):
+    # The archive is deliberately cut short or given a wrong checksum.
+    path = tmp_path / "damaged.zip"
+    write_archive(path, {"t.csv": csv_text(noted_rows(50, "abc"))})
+    path.write_bytes(damage(path.read_bytes()))
+    with pytest.raises(PythonException, match="is damaged"):
+        read_zipped_csv(spark, str(path), {"id": "id"}).collect()
+
+
+@pytest.mark.parametrize("letters", ['ab,"', 'ab,"\n'], ids=["plain", "line_breaks"])
+def test_a_large_landed_file_is_spread_over_tasks(spark, tmp_path, letters):
+    rows = noted_rows(5000, letters)
+    (tmp_path / "large one.csv").write_bytes(csv_text(rows[:-1]).encode())
+    (tmp_path / "small.csv").write_bytes(csv_text(rows[-1:]).encode())
+    sizes = ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes", "adaptive.coalescePartitions.minPartitionSize")
+    with changed_settings(spark, {f"spark.sql.{name}": "20k" for name in sizes}):
+        read = read_csv(spark, f"{tmp_path}/*.csv", {"id": "string", "note": "string"}, large=20_000)
+        found = read.select("id", "note", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == rows
+    assert len({row[2] for row in found}) > 5
+
+
+def test_downloads_without_a_segment_column_build_a_warehouse(spark, tmp_path, warehouse):
+    header = RETAIL_HEADER.replace(",SEGMENT_ID", "")
+    for segment in (7, 8):
+        (tmp_path / f"segment_id={segment}").mkdir()
+    months = [f"{2020 + n // 12}-{n % 12 + 1:02d},Ontario,Food [445],$,{n},A" for n in range(14)]
+    write_archive(tmp_path / "segment_id=7/20100056.zip", {"data.csv": header + "\n".join(months)})
+    write_archive(tmp_path / "segment_id=8/20100057.zip", {"data.csv": "REF_DATE,GEO,VALUE,STATUS\nlater,Yukon,,"})
+    trends = ",".join(list(schemas.TREND_EXTRACT)[1:]) + "\n2020-01-01,50" + "," * 9
+    (tmp_path / "segment_id=8/search_interest.csv").write_text(trends)
+    first, last = date(2020, 1, 1), date(2021, 2, 1)
+    for _ in range(2):
+        report = onboard(Downloads(spark, str(tmp_path), optional=True), warehouse.landing, warehouse)
+        assert sorted(report.collect()) == [
+            (7, "bronze_retail", 14, 14, 91, first, last),
+            (7, "gold_features", 2, 2, 25, date(2021, 1, 1), last),
+            (7, "silver_retail", 14, 14, 91, first, last),
+            (8, "bronze_retail", 1, 0, None, None, None),
+            (8, "bronze_signals", 1, 1, 50, first, first),
+            (8, "silver_signals", 6, 6, 300, first, first),
+        ]
+
+
+def test_the_caller_can_name_the_segment_of_downloads_and_landed_files(spark, tmp_path, warehouse):
+    data = RETAIL_HEADER.replace(",SEGMENT_ID", "") + "2020-01,Ontario,Food [445],$,1,A"
+    write_archive(tmp_path / "20100056.zip", {"data.csv": data})
+    main(["collect", warehouse.root, str(tmp_path), "--feeds", "retail", "--segment", "4"])
+    layers.load_retail(warehouse, warehouse.landing)
+    assert tuples(warehouse.read(tables.BRONZE_RETAIL), "segment_id", "value") == [(4, 1)]
+
+    (tmp_path / "segment_id=6").mkdir()
+    for folder, value in ((tmp_path, 2), (tmp_path / "segment_id=6", 3)):
+        (folder / "retail.csv").write_text(",".join(list(schemas.BRONZE_RETAIL)[1:]) + f"\n2020-01-01,Yukon,445,,{value},,,")
+    layers.load_retail(warehouse, Landing(spark, str(tmp_path), segment_id=5))
+    main(["ingest", warehouse.root, "--landing", str(tmp_path), "--landed-segment", "5"])
+    for stored in (tables.BRONZE_RETAIL, tables.CLEAN_RETAIL):
+        assert tuples(warehouse.read(stored), "segment_id", "value") == [(5, 2), (6, 3)]
+
+
 def test_retail_is_collected_without_the_online_extract(spark, tmp_path, warehouse):
     labels = ["All [44-45]", "Food [445]", "[12] Shop [44511]", "Shop [445110]", "445110 Shop", " 445 Shop", ""]
     rows = [f"2020-01,Ontario,{label},$,1,A,1" for label in labels]
     rows += ["2020-01,Canada,[455],$,1,,1", '2020-01,"Toronto, Ontario",[455],$,1,,1', "2020/21,,[458],$,,,1"]
     write_archive(tmp_path / "20100056.zip", {"data.csv": RETAIL_HEADER + "\n".join(rows)})
-    collected = collect("retail", str(tmp_path), warehouse.landing)
+    collected = collect("retail", Downloads(spark, str(tmp_path)), warehouse.landing)
     ontario = ("Ontario", date(2020, 1, 1), 1.0)
     assert tuples(collected, "naics_code", "geo", "ref_date", "value") == [
         ("44", *ontario),
@@ -61,7 +165,7 @@ def test_retail_is_collected_without_the_online_extract(spark, tmp_path, warehou
 def test_a_retail_archive_without_a_category_column_fails(spark, tmp_path, warehouse):
     write_archive(tmp_path / "20100056.zip", {"data.csv": RETAIL_HEADER.replace("NAICS", "sector")})
     with pytest.raises(PythonException, match="no naics_label column"):
-        collect("retail", str(tmp_path), warehouse.landing)
+        collect("retail", Downloads(spark, str(tmp_path)), warehouse.landing)
 
 
 @pytest.mark.parametrize(
@@ -111,11 +215,14 @@ def test_columns_in_another_order_are_refused(spark, tmp_path):
         Landing(spark, str(tmp_path)).read("retail").collect()
 
 
-def test_an_empty_landing_folder_does_not_wipe_bronze(spark, tmp_path, warehouse):
+def test_neither_an_empty_landing_folder_nor_a_bad_file_can_wipe_bronze(spark, tmp_path, warehouse):
     warehouse.landing.deliver("retail", landed(spark, [line()]), "first")
     layers.load_retail(warehouse, warehouse.landing)
     with pytest.raises(FileNotFoundError):
         layers.load_retail(warehouse, Landing(spark, str(tmp_path)))
+    (tmp_path / "retail.csv").write_text("wrong,header\n1,2\n")
+    with pytest.raises(Exception, match="CSV header"):
+        layers.load_retail(warehouse, Landing(spark, str(tmp_path)))
     assert warehouse.read(tables.BRONZE_RETAIL).count() == 1
 
 

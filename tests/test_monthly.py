@@ -10,7 +10,7 @@ import pytest
 from tests.builders import ONTARIO_FOOD, constant_model, landed, line, month, seasonal_panel, table, tuples
 from tillcast.cli import main
 from tillcast.models.boosting import Boosting
-from tillcast.plans import layers, monthly, registry
+from tillcast.plans import layers, monthly, planning, registry
 from tillcast.queries.dataset import Dataset
 from tillcast.sources import schemas, tables
 from tillcast.sources.warehouse import Warehouse
@@ -75,6 +75,28 @@ def test_drift_brings_a_new_champion_into_the_backtest(spark, warehouse):
     assert names == {"xgboost_pooled_v1", "shap_importance_v1", "backtest_v1", "agent_eval_v1", "monthly_refresh"}
 
 
+def test_closing_the_month_settles_overrides_once_and_serves_a_new_session(spark, warehouse):
+    short = [line(str(month(t)), "100", geo="Quebec") for t in range(52, 64)]
+    warehouse.landing.deliver("retail", landed(spark, [*short, *(line(str(month(t)), "100") for t in range(53, 66))]), "all")
+    warehouse.append(tables.PREDICTIONS, table(spark, schemas.PREDICTION, [{**ONTARIO_FOOD, "ref_date": month(0), "pct_error": 30}]))
+    cases = [(65, 80, None), (65, 100, None), (1, 60, 50), (66, 1, None)]
+    overrides = [
+        {**ONTARIO_FOOD, "override_id": number, "ref_date": month(t), "override_value": value, "actual_value": actual}
+        for number, (t, value, actual) in enumerate(cases)
+    ]
+    warehouse.append(tables.OVERRIDES, table(spark, schemas.OVERRIDE, overrides))
+    constant_model(110).save(spark, f"{warehouse.root}/model")
+    registry.register_champion(warehouse, f"{warehouse.root}/model")
+
+    band = (110, pytest.approx(99), pytest.approx(121))
+    for newly_scored in (2, 0):
+        planning.close_month(warehouse.landing, warehouse, RUN_DATE)
+        ontario, quebec = sorted(planning.planning_feed(Warehouse(spark.newSession(), warehouse.root)).collect())
+        assert ontario[3:] == (month(65), month(66), *band, 0, "geo_encoded", 20, newly_scored, 1, pytest.approx(40 / 3))
+        assert quebec[3:] == (month(63), month(64), *band, 2, "geo_encoded", None, 0, 0, None)
+    assert [entry.action for entry in logged(warehouse)].count("stage_succeeded:settle_overrides") == 2
+
+
 def test_a_model_from_elsewhere_can_be_registered_and_assessed(spark, small_data, warehouse):
     layers.refresh_retail(warehouse, Dataset(spark, small_data).bronze_retail)
     layers.build_gold(warehouse, warehouse.read(tables.SILVER_RETAIL))

@@ -9,19 +9,22 @@ from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
+from tillcast.functions.dates import months_from, utc_today
 from tillcast.operators.accuracy import holdout
-from tillcast.plans import assistant, layers, modelling, monthly, registry, track_record
-from tillcast.plans.bootstrap import bootstrap
+from tillcast.plans import assistant, layers, modelling, monthly, planning, registry, track_record
+from tillcast.plans.bootstrap import attach, bootstrap
 from tillcast.plans.collect import COLLECTORS, collect
+from tillcast.plans.onboarding import onboard
 from tillcast.plans.publish import publish
 from tillcast.session import build_session
 from tillcast.sources import files, tables
+from tillcast.sources.downloads import Downloads
 from tillcast.sources.inputs import stream_input
 from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.assistant import log_calls, track_sessions
 from tillcast.streaming.drift import monitor_drift
-from tillcast.streaming.retail import ingest, upsert_panel
+from tillcast.streaming.retail import ingest, reject_update, upsert_panel
 
 # The input tables that can be followed as streams, and the job that each one feeds.
 FOLLOWERS = {
@@ -39,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.command == "query":
         _query(spark, options)
     else:
-        options.job(Warehouse(spark, options.warehouse), options)
+        options.job(Warehouse(spark, options.warehouse, options.buckets), options)
 
 
 def _bootstrap(warehouse: Warehouse, _: Namespace) -> None:
@@ -50,13 +53,37 @@ def _bootstrap(warehouse: Warehouse, _: Namespace) -> None:
 def _collect(warehouse: Warehouse, options: Namespace) -> None:
     """Turn downloads into landing files."""
     for feed in options.feeds:
-        collect(feed, options.downloads, _landing(warehouse, options))
+        collect(feed, Downloads(warehouse.spark, options.downloads, options.segment), _landing(warehouse, options))
+
+
+def _onboard(warehouse: Warehouse, options: Namespace) -> None:
+    """Build bronze, silver and gold from whichever downloads there are."""
+    downloads = Downloads(warehouse.spark, options.downloads, options.segment, optional=True)
+    onboard(downloads, _landing(warehouse, options), warehouse).show(truncate=False)
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Run the monthly refresh."""
-    summary = monthly.refresh(_landing(warehouse, options), warehouse, options.run_date, not options.keep_champion)
-    summary.show(vertical=True)
+    choices = {"allow_retraining": not options.keep_champion, "settle_overrides": options.settle}
+    monthly.refresh(_landing(warehouse, options), warehouse, options.run_date, **choices).show(vertical=True)
+
+
+def _close_month(warehouse: Warehouse, options: Namespace) -> None:
+    """Refresh with the present champion, settle overrides and store the planners' forecasts."""
+    planning.close_month(_landing(warehouse, options), warehouse, options.run_date)
+    planning.planning_feed(warehouse).show(truncate=False)
+
+
+def _replay(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the forecasts that the champion would have made in each past monthly run."""
+    bronze, champion = warehouse.read(tables.BRONZE_RETAIL), registry.load_champion(warehouse)
+    track_record.replay_runs(warehouse, bronze, champion, months_from(options.first_run, options.run_date))
+
+
+def _sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a statement over the warehouse's tables and table functions."""
+    attach(warehouse)
+    warehouse.spark.sql(options.statement).show(truncate=False)
 
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
@@ -64,6 +91,11 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     ingest(_landing(warehouse, options), warehouse, options.run_date)
 
 
+def _reject(warehouse: Warehouse, options: Namespace) -> None:
+    """Let `ingest` go on without an update that failed."""
+    reject_update(warehouse, options.update_id, options.reason)
+
+
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
     """Stream an input table's new files into the panel, the drift table, the call audit or the sessions."""
     FOLLOWERS[options.table](stream_input(warehouse.spark, options.folder, options.table), warehouse)
@@ -129,7 +161,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _landing(warehouse: Warehouse, options: Namespace) -> Landing:
-    return Landing(warehouse.spark, options.landing or warehouse.landing.folder, multiline=not options.single_line)
+    folder = options.landing or warehouse.landing.folder
+    return Landing(warehouse.spark, folder, not options.single_line, options.landed_segment)
 
 
 def _parser() -> ArgumentParser:
@@ -139,21 +172,34 @@ def _parser() -> ArgumentParser:
     landed = ArgumentParser(add_help=False)
     landed.add_argument("--landing", help="landing folder (default: `landing` in the warehouse)")
     landed.add_argument("--single-line", action="store_true", help="no field holds a line break, so split large files")
+    landed.add_argument("--landed-segment", type=int, help="segment of landed files that have no such column")
+    downloaded = ArgumentParser(add_help=False)
+    downloaded.add_argument("--segment", type=int, help="segment of downloads that have no such column")
     dated = ArgumentParser(add_help=False)
-    dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    dated.add_argument("--run-date", type=date.fromisoformat, default=utc_today(), help="default: today in UTC")
 
     def job(name: str, run: Callable[[Warehouse, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         command.add_argument("warehouse", help="root folder of the warehouse")
+        command.add_argument("--buckets", type=int, help="buckets of segments, if the warehouse is new")
         command.set_defaults(job=run)
         return command
 
     job("bootstrap", _bootstrap)
-    collecting = job("collect", _collect, landed)
+    collecting = job("collect", _collect, landed, downloaded)
     collecting.add_argument("downloads", help="folder of the downloaded archives")
     collecting.add_argument("--feeds", nargs="+", choices=list(COLLECTORS), default=list(COLLECTORS))
-    job("refresh", _refresh, landed, dated).add_argument("--keep-champion", action="store_true", help="never retrain")
+    job("onboard", _onboard, landed, downloaded).add_argument("downloads", help="folder of the downloaded archives")
+    refreshing = job("refresh", _refresh, landed, dated)
+    refreshing.add_argument("--keep-champion", action="store_true", help="never retrain")
+    refreshing.add_argument("--settle", action="store_true", help="also settle pending overrides")
+    job("close-month", _close_month, landed, dated)
+    job("replay", _replay, dated).add_argument("first_run", type=date.fromisoformat, help="date of the first run")
+    job("sql", _sql).add_argument("statement", help="such as `SELECT * FROM get_data_freshness()`")
     job("ingest", _ingest, landed, dated)
+    rejecting = job("reject", _reject)
+    rejecting.add_argument("update_id", type=int, help="as named in the failure")
+    rejecting.add_argument("reason", help="for the decision log")
     following = job("follow", _follow)
     following.add_argument("folder", help="folder of the input tables")
     following.add_argument("table", choices=list(FOLLOWERS))

@@ -42,13 +42,15 @@ def refresh(
     run_date: date,
     allow_retraining: bool = True,
     settings: Boosting = Boosting(),
+    settle_overrides: bool = False,
 ) -> DataFrame:
     """Run all stages in order, stopping at the first that fails, and return a one-row summary.
 
     Every stage replaces or merges what it writes. After a failure, just start the job again.
+    With `settle_overrides`, pending overrides get the actuals that are now known before they are counted.
     """
     run = Run(JOB, params={"allow_retraining": allow_retraining}, tags={"run_date": run_date})
-    stage, read = partial(_logged_stage, warehouse, run_date), warehouse.read
+    stage, read = partial(logged_stage, warehouse, run_date), warehouse.read
     summary = {}
 
     with stage("load_retail"):
@@ -74,10 +76,15 @@ def refresh(
     with stage("evaluate_answers"):
         exchanges, cases = read(tables.EXCHANGES, optional=True), read(tables.EVAL_CASES, optional=True)
         summary["passed_answers"], summary["graded_answers"] = assistant.evaluate_answers(warehouse, exchanges, cases)
+    if settle_overrides and _pending_overrides(warehouse):
+        with stage("settle_overrides"):
+            track_record.settle_overrides(warehouse, read(tables.SILVER_RETAIL))
+    elif settle_overrides:
+        warehouse.replace(tables.NEWLY_SETTLED, literal_rows(warehouse.spark, tables.NEWLY_SETTLED.schema, []))
     summary["pending_overrides"] = 0
     if warehouse.exists(tables.OVERRIDES):
         with stage("count_overrides"):
-            summary["pending_overrides"] = monitoring.override_backlog(read(tables.OVERRIDES)).first().pending
+            summary["pending_overrides"] = _pending_overrides(warehouse)
 
     run.metrics = summary
     record_runs(warehouse, run)
@@ -85,18 +92,22 @@ def refresh(
     return literal_rows(warehouse.spark, SUMMARY, [[summary[name] for name in SUMMARY]])
 
 
-def _needs_training(warehouse: Warehouse) -> bool:
-    if registry.champion_version(warehouse) is None:
-        return True
-    warehouse.recover(tables.PREDICTIONS)
-    return monitoring.drift_verdict(warehouse.read(tables.PREDICTIONS, optional=True)).first().retrain
-
-
 @contextmanager
-def _logged_stage(warehouse: Warehouse, run_date: date, name: str) -> Iterator[None]:
+def logged_stage(warehouse: Warehouse, run_date: date, name: str) -> Iterator[None]:
+    """Note in the decision log whether the block, a stage of the monthly job, succeeds or fails."""
     try:
         yield
     except Exception as error:
         log_decision(warehouse, JOB, f"stage_failed:{name}", run_date=run_date, error=str(error)[:LOGGED_ERROR_LENGTH])
         raise
     log_decision(warehouse, JOB, f"stage_succeeded:{name}", run_date=run_date)
+
+
+def _needs_training(warehouse: Warehouse) -> bool:
+    if registry.champion_version(warehouse) is None:
+        return True
+    return monitoring.drift_verdict(warehouse.read(tables.PREDICTIONS, optional=True)).first().retrain
+
+
+def _pending_overrides(warehouse: Warehouse) -> int:
+    return monitoring.override_backlog(warehouse.read(tables.OVERRIDES, optional=True)).first().pending
