@@ -8,6 +8,8 @@ any length are processed whole, ties go to the smaller `doc_id`, and no rows giv
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillcast.llm.packing import pack_documents
 from tillcast.llm.quality import keep_good_documents
 from tillcast.llm.queries import END_ID, WORD_TOKENIZER, tokenizer_file
 from tillcast.llm.suffix_dedup import remove_repeated_passages
+from tillcast.session import build_session
 from tillcast.sources.scratch import materialize
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_words_left(shortened: DataFrame, docs: DataFrame) -> DataFrame:
     return as_documents(shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)), docs)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean, deduplicate and pack the documents of a data folder.")
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
