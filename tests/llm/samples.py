@@ -40,7 +40,7 @@ ODD = [
     (900, ""),
     (901, " \t\r\n\x0b\x0c "),
     (902, "one"),
-    (903, "Ünï 店🙂  x\x00\x01\x1f ý İß " + "w" * 70),
+    (903, "Ünï 店🙂\u00a0\u2003x\x00\x01\x1f y\u0301 İß " + "w" * 70),
     (904, LONG_TEXT),
     (905, prose(905, 60)),
     (905, prose(905, 60)),
@@ -53,7 +53,8 @@ ODD = [
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A table of documents from their id, text and optionally source and language."""
     named = [dict(zip(("doc_id", "text", "source", "lang"), row)) for row in rows]
-    return table(spark, DOCUMENT, [{**row, "n_chars": None if row["text"] is None else len(row["text"])} for row in named])
+    sized = [{**row, "n_chars": None if row["text"] is None else len(row["text"])} for row in named]
+    return table(spark, DOCUMENT, sized)
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:

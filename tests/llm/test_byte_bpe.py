@@ -25,7 +25,7 @@ def library(ranks):
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, ranks, tmp_path):
     chance = random.Random(1)
-    awkward = ["".join(chance.choices("aab  '’sT1٣\n\t \x1c\x85é店🙂.=", k=200)) for _ in range(40)]
+    awkward = ["".join(chance.choices("aab  '’sT1٣\n\t\u00a0\x1c\x85é店🙂.=", k=200)) for _ in range(40)]
     edges = ["a" * length for length in (2, 3, byte_bpe.FOLD_BYTES, byte_bpe.FOLD_BYTES + 1, 20_000)]
     more = ["it's   they'll <|endoftext|>  \n\n x", "\x00" * byte_bpe.FOLD_BYTES, prose(2, 3000).replace(" ", "")]
     rows = [*enumerate(awkward + edges + more), *ODD]

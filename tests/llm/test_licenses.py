@@ -31,7 +31,7 @@ def test_every_place_of_a_common_name_is_found(spark, tmp_path):
     chance = random.Random(2)
     parts = ["GNU General", "public", "License,", "CC-BY", "cc", "by", "MIT", "Apache", "licenses", "é", "mit_license"]
     made = [" ".join(chance.choices(parts, k=40)) for _ in range(40)]
-    rows = [*enumerate([*made, "gnu general\npublic LICENSE", "mit license", f"{LONG_TEXT} cc by"]), *ODD]
+    rows = [*enumerate([*made, "gnu general\npublic LICENSE", "mit\u00a0license", f"{LONG_TEXT} cc by"]), *ODD]
     expected = Counter()
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))

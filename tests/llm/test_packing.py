@@ -46,7 +46,7 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     chance, path = random.Random(6), queries.tokenizer_file(name)
-    parts = [*"abΣİ'1. \n\t ́\x1f店🙂", "'s", "the", "<|endoftext|>", " ", " ", ","]
+    parts = [*"abΣİ'1. \n\t\u00a0\u0301\x1f店🙂", "'s", "the", "<|endoftext|>", " ", " ", ","]
     texts = [None, "", " ", *("".join(chance.choices(parts, k=80)) for _ in range(300))]
     texts.append(" ".join(f"{letter}e{letter} A{letter}. {letter}" for letter in map(chr, range(1, 0x600))))
     encode = TextEncoding(path, queries.END_ID).encoder()

@@ -34,7 +34,8 @@ def summary(result):
 @pytest.mark.parametrize("window", [1, 7, 12])
 def test_texts_of_two_words_give_every_kind_of_overlap(spark, remove, window):
     chance = random.Random(window)
-    rows = [(doc_id, " ".join(chance.choices("ab", k=chance.randint(0, 60)))) for doc_id in chance.sample(range(99), 60)]
+    doc_ids = chance.sample(range(99), 60)
+    rows = [(doc_id, " ".join(chance.choices("ab", k=chance.randint(0, 60)))) for doc_id in doc_ids]
     result = remove(documents(spark, rows), window=window, chunk_bytes=1500)
     assert summary(result) == Counter(unrepeated(rows, window))
 

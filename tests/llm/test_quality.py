@@ -31,7 +31,8 @@ def test_measures_equal_plain_counting(spark, tmp_path):
     parts = ["aa ", "aa ", "b🙂 ", "b🙂\n", "\n", "#<\t", " ", "\r\n"]
     made = ["".join(chance.choices(parts, k=chance.randint(1, 90))) for _ in range(80)]
     ties = [f"a b c d e {prose(1, filler)} a b c d e" for filler in (39, 40)]
-    rows = [*enumerate([*made, *ties, "x " * 5, "x " * 6, prose(2, 9), prose(2, 10), LONG_TEXT + LONG_TEXT[:999]]), *ODD]
+    edges = ["x " * 5, "x " * 6, prose(2, 9), prose(2, 10), LONG_TEXT + LONG_TEXT[:999]]
+    rows = [*enumerate(made + ties + edges), *ODD]
     result = queries.quality_verdicts(spark, data_folder(with_clashes(documents(spark, rows)), tmp_path))
     assert bag(result, *result.columns[:7]) == Counter((doc_id, *measured_by_hand(text)) for doc_id, text in rows)
     assert result.where("base_failed AND kept OR kept IS NULL").isEmpty()

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.documents import shuffle_partitions
 from tillcast.operators.relational import lookup_join
+from tillcast.session import shuffle_partitions
 from tillcast.sources.scratch import materialize, scratch_tables
 
 LINKS = "node long, root long"
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     so the centre of a huge component gathers nothing. A task unites its links into stars; then each link skips to
     its root's root. The number of rounds grows with the logarithm of the longest path.
     """
-    groups = max(ceil(links.count() / LINKS_PER_TASK), shuffle_partitions(links))
+    groups = max(ceil(links.count() / LINKS_PER_TASK), shuffle_partitions(links.sparkSession))
     with scratch_tables() as store:
         while True:
             dealt = links.groupBy(F.pmod(F.xxhash64("node"), F.lit(groups)))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.arrays import ROW_BYTES
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,6 +59,12 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return greatest.union(docs.where(F.col("doc_id").isNull()))
 
 
+def text_size(docs: DataFrame) -> int:
+    """The bytes of all texts, with an allowance for each row, by which work is cut into even parts."""
+    text_bytes, rows = texts(docs).agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    return (text_bytes or 0) + rows * ROW_BYTES
+
+
 def host_of(source: str) -> Column:
     """The lower-case host in a column of addresses or site names; null if there is none."""
     return F.nullif(F.regexp_extract(F.lower(F.trim(_column(source).cast("string"))), _HOST, 1), F.lit(""))
@@ -72,10 +80,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks share a shuffle. Work is dealt into at least as many groups, so none of them idles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _column(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import ROW_BYTES, binary_column, binary_values, positions_in, run_starts
-from tillcast.llm.documents import carrying_others, shuffle_partitions
+from tillcast.llm.arrays import binary_column, binary_values, positions_in, run_starts
+from tillcast.llm.documents import carrying_others, text_size
 from tillcast.llm.words import BASES, Words
+from tillcast.session import shuffle_partitions
 
 WINDOW_WORDS = 50
 CHUNK_BYTES = 4 * 2**20
@@ -45,15 +46,13 @@ class Chunks:
     @staticmethod
     def deal(docs: DataFrame, chunk_bytes: int) -> Chunks:
         """Measure the texts and deal them out by a hash of the row, which parts copies and hot sources."""
-        rows = carrying_others(docs)
-        text_bytes, row_count = rows.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-        count = max(ceil(((text_bytes or 0) + row_count * ROW_BYTES) / chunk_bytes), shuffle_partitions(docs))
+        count = max(ceil(text_size(docs) / chunk_bytes), shuffle_partitions(docs.sparkSession))
         chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return Chunks(rows.withColumn("chunk", chunk).repartition("chunk"), count)
+        return Chunks(carrying_others(docs).withColumn("chunk", chunk).repartition("chunk"), count)
 
     def shards(self, chunks_each: int) -> int:
         """How many shards it takes if each is to receive what `chunks_each` chunks send."""
-        return max(ceil(self.count / chunks_each), shuffle_partitions(self.rows))
+        return max(ceil(self.count / chunks_each), shuffle_partitions(self.rows.sparkSession))
 
     def apply(self, task: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """The parcels that a task makes of each chunk."""

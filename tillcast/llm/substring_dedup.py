@@ -31,7 +31,9 @@ from tillcast.llm.passages import (
 _INDEX = -1
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Remove every word in a run of `window` words that a document with a smaller `doc_id` also has.
 
     Each row gives one row: `doc_id`, the remaining `text`, `others` (see `as_documents`), `n_words`, `n_removed`

@@ -52,8 +52,8 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarra
         if not has_gaps.any():
             break
         if not has_gaps.all():
-            goes_on = np.repeat(has_gaps, sizes[unfinished])
-            unfinished, elements, owners, picks = unfinished[has_gaps], elements[goes_on], owners[goes_on], picks[goes_on]
+            goes_on, unfinished = np.repeat(has_gaps, sizes[unfinished]), unfinished[has_gaps]
+            elements, owners, picks = elements[goes_on], owners[goes_on], picks[goes_on]
             rows = None if rows is None else rows[goes_on]
         if shuffles is None:
             rows = np.arange(len(elements))
