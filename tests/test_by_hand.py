@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NOON, ONTARIO_FOOD, call, exchange, landed, line, month, table, tuples
+from tests.builders import ONTARIO_FOOD, call, exchange, landed, line, month, table, tuples
 from tillcast.domain import CATEGORIES, CPI_TABLE_ID, FUEL_TABLE_ID, PROVINCES, RETAIL_TABLE_ID
 from tillcast.functions.dates import months_from
 from tillcast.models.ensemble import Tree, TreeEnsemble
@@ -73,7 +73,10 @@ TABLES = {
         extract(FUEL_TABLE_ID, "2025-01", "Edmonton, Alberta", None, product="Regular unleaded"),
         extract(FUEL_TABLE_ID, "2025-01", "Edmonton, Alberta", 999, product="Diesel"),
     ],
-    "trend_extract": [{"segment_id": 1, "ref_date": JANUARY, "fuel_prices": 0}, {"segment_id": 1, "ref_date": FEBRUARY}],
+    "trend_extract": [
+        {"segment_id": 1, "ref_date": JANUARY, "fuel_prices": 0},
+        {"segment_id": 1, "ref_date": FEBRUARY},
+    ],
     "champion_trees": [{"tree_id": 0, **TREE._asdict()}],
     "prediction_history": [
         {**ONTARIO_FOOD, "ref_date": day, "predicted_value": predicted, "pct_error": error, "run_date": JANUARY}
@@ -102,7 +105,7 @@ TABLES = {
     ],
     "agent_exchanges": [
         exchange(number, "why", answer, case_id=case_id)
-        for number, (case_id, answer) in enumerate([(1, "SEASONS"), (1, "no idea"), (1, "seasons, I guess"), (2, "$4B")])
+        for number, (case_id, answer) in enumerate([(1, "SEASONS"), (1, "luck"), (1, "seasons, I guess"), (2, "$4B")])
     ],
     "eval_cases": [
         {"case_id": 1, "tier": "1", "required": ["seasons"], "forbidden": ["guess"]},
@@ -155,7 +158,10 @@ EXPECTED = {
         "position geo suppressed_rows total_rows suppressed_share",
         [(1, "Quebec", 1, 2, 0.5), (2, "Yukon", 1, 1, 1)],
     ),
-    panel.silver_route_diff: ("geo ref_date batch_rows stream_rows difference", [("Quebec", JANUARY, 0, 1, "stream_only")]),
+    panel.silver_route_diff: (
+        "geo ref_date batch_rows stream_rows difference",
+        [("Quebec", JANUARY, 0, 1, "stream_only")],
+    ),
     signals.signal_group_counts: (
         "breakdown signal_name group_value row_count",
         [
@@ -268,7 +274,8 @@ def test_a_replayed_run_knows_only_earlier_pulls_and_is_settled_by_the_first_rep
     lines += [line(str(JANUARY), "300", "2025-05-15 00:00:00", status="x")]
     runs = months_from(FEBRUARY, date(2025, 8, 1))
     replayed = replay_forecasts(type_retail(landed(spark, lines * 2)), TreeEnsemble([TREE]), runs)
-    assert tuples(replayed, "run_date", "target_month", "predicted_value", "settled_on", "actual_value", "pct_error") == [
+    shown = "run_date", "target_month", "predicted_value", "settled_on", "actual_value", "pct_error"
+    assert tuples(replayed, *shown) == [
         (runs[1], JANUARY, 150, runs[3], 200, 25),
         (runs[2], JANUARY, 150, runs[3], 200, 25),
         (runs[3], FEBRUARY, 450, runs[6], 0, None),

@@ -97,7 +97,11 @@ def test_a_large_landed_file_is_spread_over_tasks(spark, tmp_path, letters):
     rows = noted_rows(5000, letters)
     (tmp_path / "large one.csv").write_bytes(csv_text(rows[:-1]).encode())
     (tmp_path / "small.csv").write_bytes(csv_text(rows[-1:]).encode())
-    sizes = ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes", "adaptive.coalescePartitions.minPartitionSize")
+    sizes = (
+        "files.maxPartitionBytes",
+        "adaptive.advisoryPartitionSizeInBytes",
+        "adaptive.coalescePartitions.minPartitionSize",
+    )
     with changed_settings(spark, {f"spark.sql.{name}": "20k" for name in sizes}):
         read = read_csv(spark, f"{tmp_path}/*.csv", {"id": "string", "note": "string"}, large=20_000)
         found = read.select("id", "note", F.spark_partition_id()).collect()
@@ -135,8 +139,9 @@ def test_the_caller_can_name_the_segment_of_downloads_and_landed_files(spark, tm
     assert tuples(warehouse.read(tables.BRONZE_RETAIL), "segment_id", "value") == [(4, 1)]
 
     (tmp_path / "segment_id=6").mkdir()
+    header = ",".join(list(schemas.BRONZE_RETAIL)[1:])
     for folder, value in ((tmp_path, 2), (tmp_path / "segment_id=6", 3)):
-        (folder / "retail.csv").write_text(",".join(list(schemas.BRONZE_RETAIL)[1:]) + f"\n2020-01-01,Yukon,445,,{value},,,")
+        (folder / "retail.csv").write_text(f"{header}\n2020-01-01,Yukon,445,,{value},,,")
     layers.load_retail(warehouse, Landing(spark, str(tmp_path), segment_id=5))
     main(["ingest", warehouse.root, "--landing", str(tmp_path), "--landed-segment", "5"])
     for stored in (tables.BRONZE_RETAIL, tables.CLEAN_RETAIL):

@@ -50,6 +50,7 @@ def test_times_are_utc_in_any_session_zone(spark):
 
 def test_halves_go_away_from_zero(spark):
     cases = {0.125: 0.13, -0.125: -0.13, 1.005: 1.01, 100 * 0.04685: 4.69, 2.674999: 2.67, 1e300: 1e300, None: None}
+    cases[2_000_000_000_000.125] = 2_000_000_000_000.13
     check(spark, lambda value: numeric.round_half_up(value, 2), cases, "double")
 
 

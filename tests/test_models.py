@@ -147,7 +147,8 @@ def test_the_full_model_beats_the_baselines_that_its_training_rows_allow(spark,
     holdout = accuracy.holdout(Dataset(spark, folder).gold).where(is_complete(["value", *FEATURES]))
     rows = holdout.join(predictions, list(SERIES_MONTH), "full").collect()
     assert all(row.actual_value == row.value for row in rows)
-    assert mean_error(rows, itemgetter("predicted_value")) < min(mean_error(rows, itemgetter(name)) for name in baselines)
+    for name in baselines:
+        assert mean_error(rows, itemgetter("predicted_value")) < mean_error(rows, itemgetter(name))
 
 
 def test_the_size_of_the_cluster_never_influences_a_fit(spark, medium_data):

@@ -76,9 +76,11 @@ def test_drift_brings_a_new_champion_into_the_backtest(spark, warehouse):
 
 
 def test_closing_the_month_settles_overrides_once_and_serves_a_new_session(spark, warehouse):
-    short = [line(str(month(t)), "100", geo="Quebec") for t in range(52, 64)]
-    warehouse.landing.deliver("retail", landed(spark, [*short, *(line(str(month(t)), "100") for t in range(53, 66))]), "all")
-    warehouse.append(tables.PREDICTIONS, table(spark, schemas.PREDICTION, [{**ONTARIO_FOOD, "ref_date": month(0), "pct_error": 30}]))
+    starts = {"Quebec": 52, "Ontario": 53}
+    lines = [line(str(month(start + step)), "100", geo=geo) for geo, start in starts.items() for step in range(12)]
+    warehouse.landing.deliver("retail", landed(spark, [*lines, line(str(month(65)), "100")]), "all")
+    history = [{**ONTARIO_FOOD, "ref_date": month(0), "pct_error": 30}]
+    warehouse.append(tables.PREDICTIONS, table(spark, schemas.PREDICTION, history))
     cases = [(65, 80, None), (65, 100, None), (1, 60, 50), (66, 1, None)]
     overrides = [
         {**ONTARIO_FOOD, "override_id": number, "ref_date": month(t), "override_value": value, "actual_value": actual}
@@ -88,11 +90,11 @@ def test_closing_the_month_settles_overrides_once_and_serves_a_new_session(spark
     constant_model(110).save(spark, f"{warehouse.root}/model")
     registry.register_champion(warehouse, f"{warehouse.root}/model")
 
-    band = (110, pytest.approx(99), pytest.approx(121))
+    band, planners_error = (110, pytest.approx(99), pytest.approx(121)), pytest.approx(40 / 3)
     for newly_scored in (2, 0):
         planning.close_month(warehouse.landing, warehouse, RUN_DATE)
         ontario, quebec = sorted(planning.planning_feed(Warehouse(spark.newSession(), warehouse.root)).collect())
-        assert ontario[3:] == (month(65), month(66), *band, 0, "geo_encoded", 20, newly_scored, 1, pytest.approx(40 / 3))
+        assert ontario[3:] == (month(65), month(66), *band, 0, "geo_encoded", 20, newly_scored, 1, planners_error)
         assert quebec[3:] == (month(63), month(64), *band, 2, "geo_encoded", None, 0, 0, None)
     assert [entry.action for entry in logged(warehouse)].count("stage_succeeded:settle_overrides") == 2
 

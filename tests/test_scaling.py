@@ -34,7 +34,8 @@ def plans_of(spark, small_data, capsys, monkeypatch):
     monkeypatch.setattr(frame, "toArrow", lambda rows: frames.append(rows) or to_arrow(rows))
 
     def run(query):
-        with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
+        plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}
+        with changed_settings(spark, plain):
             result = query(spark, small_data)
             return "".join(plan_of(rows, capsys) for rows in (*frames, result))
 

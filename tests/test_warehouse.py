@@ -54,9 +54,9 @@ def test_a_refused_or_failed_merge_keeps_the_history(spark, warehouse):
 
 
 def test_a_merge_rewrites_only_the_folders_in_which_something_changes(spark, warehouse):
-    def record(error_of_first):
+    def record(first_error):
         keys = ({"segment_id": segment, "ref_date": month(offset)} for segment in range(30) for offset in (0, 12))
-        rows = [{**ONTARIO_FOOD, **key, "pct_error": None if place else error_of_first} for place, key in enumerate(keys)]
+        rows = [{**ONTARIO_FOOD, **key, "pct_error": None if place else first_error} for place, key in enumerate(keys)]
         return table(spark, schemas.PREDICTION, rows)
 
     warehouse.merge(PREDICTIONS, record(1))
@@ -142,7 +142,8 @@ def test_a_new_warehouse_has_seven_typed_tables_and_working_functions(spark, war
     sales = f"{place}, naics_description string, value double, status string"
     expected = {
         "bronze.demand_statcan_retail": f"{sales}, source_table string, pulled_at timestamp",
-        "bronze.demand_signals": f"{place}, signal_name string, signal_value double, source string, pulled_at timestamp",
+        "bronze.demand_signals": f"{place}, signal_name string, signal_value double, source string, "
+        "pulled_at timestamp",
         "silver.demand_retail_monthly": sales,
         "gold.demand_feature_table": f"{sales}, lag_1m double, lag_2m double, lag_3m double, lag_6m double, "
         "lag_12m double, rolling_3m_avg double, rolling_6m_avg double, month int, naics_encoded int, geo_encoded int",

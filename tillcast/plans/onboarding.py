@@ -15,7 +15,9 @@ from tillcast.sources.landing import Landing
 from tillcast.sources.warehouse import Warehouse
 
 
-def onboard(downloads: Downloads, landing: Landing, warehouse: Warehouse, pulled_at: datetime | None = None) -> DataFrame:
+def onboard(
+    downloads: Downloads, landing: Landing, warehouse: Warehouse, pulled_at: datetime | None = None
+) -> DataFrame:
     """Collect all downloads as one pull, build bronze, silver and gold from it, and report on each segment.
 
     Only this pull's deliveries are loaded, so a second run gives the same tables. After a failure, a run with

@@ -20,7 +20,8 @@ _NEVER_EXPLAINED = "(SELECT '' AS naics_code, '' AS feature, 0D AS mean_abs_shap
 def define_data_freshness(warehouse: Warehouse) -> None:
     """Define `get_data_freshness()`: the latest month and the row count of the silver and gold tables."""
     body = " UNION ALL ".join(
-        f"SELECT '{table.layer}', max(ref_date), count(*) FROM {_declared(warehouse, table)}" for table in _WATCHED_TABLES
+        f"SELECT '{table.layer}', max(ref_date), count(*) FROM {_declared(warehouse, table)}"
+        for table in _WATCHED_TABLES
     )
     _define(warehouse, DATA_FRESHNESS, "layer STRING, latest_date DATE, row_count BIGINT", body)
 

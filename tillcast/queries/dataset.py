@@ -41,7 +41,9 @@ class Dataset:
         """An input table as a stream."""
         return stream_input(self.spark, self.folder, name)
 
-    def retail_in_scope(self, categories: Sequence[str] = CATEGORIES, provinces: Sequence[str] = PROVINCES) -> DataFrame:
+    def retail_in_scope(
+        self, categories: Sequence[str] = CATEGORIES, provinces: Sequence[str] = PROVINCES
+    ) -> DataFrame:
         """The typed retail lines of some series. Filtering before typing lets the scan skip data."""
         return retail.type_retail(self.table("retail_landing").where(retail.in_scope(categories, provinces)))
 

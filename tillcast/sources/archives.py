@@ -63,7 +63,9 @@ def read_zipped_csv(
     return ordered.select("path", "piece").mapInArrow(partial(_unpack, headers, block_bytes), schema).hint("rebalance")
 
 
-def _unpack(headers: Mapping[str, str], block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    headers: Mapping[str, str], block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(batch["path"].to_pylist(), batch["piece"].to_pylist()) for batch in batches)
     for path, own in groupby(rows, itemgetter(0)):
         members = _Archive(map(itemgetter(1), own), path).members()

@@ -65,7 +65,8 @@ class Downloads:
         def read(pattern: str, columns: schemas.Schema) -> DataFrame:
             return read_zipped_csv(self.spark, pattern, {name: headers[name] for name in columns})
 
-        rows = self._all_segments(f"{table_id}*.zip", schemas.as_landed({**headers, "segment_id": "bigint"}), read, optional)
+        schema = {**dict.fromkeys(headers, "string"), "segment_id": "bigint"}
+        rows = self._all_segments(f"{table_id}*.zip", schema, read, optional)
         return rows.withColumns({"table_id": F.lit(table_id), "value": parse_number(F.col("value"))})
 
     def _all_segments(

@@ -127,11 +127,11 @@ class Landing:
         """Every landed line of a feed, or of one delivery, still as text. Only an optional feed may have no files."""
         schema = schemas.as_landed(FEEDS[feed])
         names = f"{feed}*.csv" if label is None else f"{feed}_{label}.csv"
-        parts = [
-            with_segment(read_csv(self.spark, pattern, without_segment(schema, segment), self.multiline), segment, schema)
-            for pattern, segment in segment_places(self.folder, names, self.segment_id).items()
-            if files.any_matching(self.spark, pattern)
-        ]
+        parts = []
+        for pattern, segment in segment_places(self.folder, names, self.segment_id).items():
+            if files.any_matching(self.spark, pattern):
+                lines = read_csv(self.spark, pattern, without_segment(schema, segment), self.multiline)
+                parts.append(with_segment(lines, segment, schema))
         if not parts and not optional:
             raise FileNotFoundError(f"no {names} has landed in {self.folder}")
         return reduce(DataFrame.union, parts) if parts else schemas.literal_rows(self.spark, schema, [])
@@ -142,7 +142,8 @@ class Landing:
         parts = []
         for pattern, segment in segment_places(self.folder, f"{feed}*.csv", self.segment_id).items():
             reader = self.spark.readStream.schema(schemas.ddl(without_segment(schema, segment))).options(**options)
-            parts.append(with_segment(reader.csv(pattern).withColumn("path", F.col("_metadata.file_path")), segment, schema))
+            lines = reader.csv(pattern).withColumn("path", F.col("_metadata.file_path"))
+            parts.append(with_segment(lines, segment, schema))
         return reduce(DataFrame.union, parts)
 
     def _delivery(self, feed: str, label: str) -> str:
