@@ -13,6 +13,8 @@ from tillcast.sources.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 REPORT_ROWS = 10_000
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -53,7 +55,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables() -> Iterator[Store]:
     """A function like `materialize` for a job of many steps. All that it wrote is removed after the block."""
     with ExitStack() as stack:
         yield lambda rows: stack.enter_context(materialized(rows))
