@@ -17,13 +17,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillcast.llm.arrays import offsets_of, small_batches
 from tillcast.llm.components import LINKS, connected_components, union_find
 from tillcast.llm.documents import one_row_per_id, texts
+from tillcast.llm.slot_counts import SLOT_BITS, count_slots
 from tillcast.llm.superminhash import band_keys, shingle_sets, signatures
 from tillcast.operators.relational import broadcast_if_small, lookup_join
 from tillcast.sources.scratch import materialize, scratch_tables
@@ -92,12 +93,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             tiles = _exact_tiles(_rare_shingle_circles(unsettled, docs, similarity, store), similarity, store)
             roots = connected_components(roots.union(store(_verified(tiles, docs, similarity))))
 
-        component = F.coalesce("root", "node")
-        return materialize(
-            lookup_join(nodes.drop("bands"), roots, ["node"], ["doc_id"]).select(
-                "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-            )
-        )
+        rooted = lookup_join(nodes.drop("bands"), roots, ["node"], ["doc_id"])
+        grouped = rooted.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
+        return materialize(grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,24 +150,31 @@ def _rare_shingle_circles(unsettled: DataFrame, docs: DataFrame, similarity: Sim
 
     With all shingles ordered from rare to common, two sets meet in the bucket of the first one that they share.
     They can share no more than is left of either from there on, which rules out all but a set's first shingles,
-    and with them the common passage that crowded its band buckets.
+    and with them the common passage that crowded its band buckets. Any order that all tasks agree on is exact,
+    so counts that shingles share by hash are good enough to give one.
     """
 
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slots_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in small_batches(batches):
+            yield shingle_sets(batch["text"], similarity.shingle_words)[0] % 2**SLOT_BITS
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, sizes = shingle_sets(batch["text"], similarity.shingle_words)
-            own = {"doc_id": batch["doc_id"], "component": batch["component"], "n_shingles": sizes}
-            repeated = {name: np.repeat(np.asarray(values), sizes) for name, values in own.items()}
-            yield pa.record_batch({**repeated, "bucket": shingles.view(np.int64)})
-
-    chosen = docs.join(broadcast_if_small(unsettled), "doc_id")
-    shingles = store(chosen.mapInArrow(unfold, "doc_id long, component long, n_shingles long, bucket long"))
-    shared = store(shingles.groupBy("bucket").count().where("count > 1"))
-    counted = lookup_join(shingles, shared, ["bucket"], ["doc_id"]).where("count > 1")
-    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")).cast("long")
-    percent, size = similarity.percent, F.col("n_shingles")
-    entries = store(counted.withColumn("left", left).where(100 * F.col("left") >= percent * size))
-    return store(_circles(entries, (100 + percent) * F.col("left") >= percent * (size + F.col("fewest_shingles")), store))
+            owners, counts = np.repeat(np.arange(len(sizes)), sizes), frequencies[shingles % 2**SLOT_BITS]
+            order = np.lexsort((shingles, counts, owners))
+            left = offsets_of(sizes)[owners + 1] - np.arange(len(order))
+            first = (100 * left >= percent * sizes[owners]) & (counts[order] > 1)
+            own = {name: batch[name].take(owners[first]) for name in ("doc_id", "component")}
+            buckets = shingles[order[first]].view(np.int64)
+            yield pa.record_batch({**own, "n_shingles": sizes[owners[first]], "bucket": buckets, "left": left[first]})
+
+    percent = similarity.percent
+    chosen = store(docs.join(broadcast_if_small(unsettled), "doc_id"))
+    frequencies = count_slots(chosen, slots_in).astype(np.float32)
+    entries = store(chosen.mapInArrow(rarest, "doc_id long, component long, n_shingles long, bucket long, left long"))
+    can_match = (100 + percent) * F.col("left") >= percent * (F.col("n_shingles") + F.col("fewest_shingles"))
+    return store(_circles(entries, can_match, store))
 
 
 def _exact_tiles(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
