@@ -11,7 +11,7 @@ must share one of their rarest shingles, and those that do are verified block ag
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,9 +27,7 @@ from tillcast.llm.documents import one_row_per_id, texts
 from tillcast.llm.slot_counts import SLOT_BITS, count_slots
 from tillcast.llm.superminhash import band_keys, shingle_sets, signatures
 from tillcast.operators.relational import broadcast_if_small, lookup_join
-from tillcast.sources.scratch import materialize, scratch_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from tillcast.sources.scratch import Store, materialize, scratch_tables
 
 # A document takes one place in a block for every so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 1000
@@ -86,12 +84,14 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = store(_circles(entries.withColumn("component", F.col("doc_id")), F.lit(True), store))
         sizes = members.groupBy("circle").agg(_blocks(F.sum(_places()), similarity).alias("blocks"))
         dealt = lookup_join(members, store(sizes.where("blocks > 1")), ["circle"], ["doc_id"])
-        roots = connected_components(store(_verified(_first_tiles(dealt), docs, similarity)))
+        candidates = store(docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi"))
+        roots = connected_components(store(_verified(_first_tiles(dealt), candidates, similarity)))
 
         unsettled = store(_unsettled(dealt.where("blocks > 1"), roots, store))
         if not unsettled.isEmpty():
-            tiles = _exact_tiles(_rare_shingle_circles(unsettled, docs, similarity, store), similarity, store)
-            roots = connected_components(roots.union(store(_verified(tiles, docs, similarity))))
+            rest = store(candidates.join(broadcast_if_small(unsettled), "doc_id"))
+            tiles = _exact_tiles(_rare_shingle_circles(rest, similarity, store), similarity, store)
+            roots = connected_components(roots.union(store(_verified(tiles, rest, similarity))))
 
         rooted = lookup_join(nodes.drop("bands"), roots, ["node"], ["doc_id"])
         grouped = rooted.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
@@ -145,7 +145,7 @@ def _unsettled(crowded: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     return found.where("mixed").select("doc_id", "component").distinct()
 
 
-def _rare_shingle_circles(unsettled: DataFrame, docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _rare_shingle_circles(unsettled: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Circles in which any two unsettled documents of different components meet if they are similar.
 
     With all shingles ordered from rare to common, two sets meet in the bucket of the first one that they share.
@@ -170,9 +170,8 @@ def _rare_shingle_circles(unsettled: DataFrame, docs: DataFrame, similarity: Sim
             yield pa.record_batch({**own, "n_shingles": sizes[owners[first]], "bucket": buckets, "left": left[first]})
 
     percent = similarity.percent
-    chosen = store(docs.join(broadcast_if_small(unsettled), "doc_id"))
-    frequencies = count_slots(chosen, slots_in).astype(np.float32)
-    entries = store(chosen.mapInArrow(rarest, "doc_id long, component long, n_shingles long, bucket long, left long"))
+    frequencies = count_slots(unsettled, slots_in).astype(np.float32)
+    entries = store(unsettled.mapInArrow(rarest, "doc_id long, component long, n_shingles long, bucket long, left long"))
     can_match = (100 + percent) * F.col("left") >= percent * (F.col("n_shingles") + F.col("fewest_shingles"))
     return store(_circles(entries, can_match, store))
 
