@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+from array import array
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -10,20 +13,21 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillcast.llm.arrays import binary_column, binary_values, counted, mix, offsets_of, text_bytes
+from tillcast.llm.arrays import binary_values, counted, mix, offsets_of, text_bytes
+from tillcast.llm.slot_counts import SLOT_BITS
 from tillcast.llm.words import Words
 
 # Words are hashed to terms of this many bits, which bounds any table of facts about terms.
-TERM_BITS = 20
+TERM_BITS = SLOT_BITS
 
 # A task that has encoded more distinct words than this forgets them and starts again.
 KNOWN_WORDS = 600_000
 
-# The tokenizer is much faster on some hundred words in a row than on each alone. This word parts them.
-_DIVIDER = "\x01"
-_WORDS_PER_CALL = 256
+# Words of these letters (Latin, Greek and Cyrillic), with any of these marks after them, may be plain.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_MARKS = string.punctuation
 
-_PROBE = " It's  a\tprobe,\n12 words: Über ́all. "
+_PROBE = " It's  a\tprobe,\n12 words: \u00dcber \u0301all. "
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -40,8 +44,8 @@ class TextEncoding:
         ends_word = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
         ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.terms = Terms(ends_word)
-        whole, divider, *parts = _ids(tokenizer, [_PROBE, _DIVIDER, *_PROBE.split()])
-        self._by_word = bool(suffix) and len(divider) == 1 and whole == list(chain(*parts))
+        whole, *parts = (_ids(tokenizer, text) for text in (_PROBE, *_PROBE.split()))
+        self._by_word = bool(suffix) and whole == list(chain(*parts))
 
     def encoder(self) -> Encoder:
         """A function from texts to all their ids, end to end, and the offsets of each text's ids.
@@ -49,35 +53,24 @@ class TextEncoding:
         If the tokenizer marks word ends and drops white space, the function encodes each distinct word only once.
         """
         tokenizer, dtype = self._tokenizer(), self.terms.id_type
-        known: dict[bytes, bytes] = {}
+        known = _KnownWords(tokenizer, dtype) if self._by_word else None
 
-        def each_alone(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            encoded = _ids(tokenizer, [part.decode(errors="replace") for part in parts])
+        def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            encoded = [_ids(tokenizer, text.decode(errors="replace")) for text in text_bytes(texts)]
             return np.fromiter(chain(*encoded), dtype), offsets_of([len(ids) for ids in encoded])
 
-        def in_rows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            gap = f" {_DIVIDER} ".encode()
-            rows = [gap.join([*words[at : at + _WORDS_PER_CALL], b""]) for at in range(0, len(words), _WORDS_PER_CALL)]
-            ids, _ = each_alone(rows)
-            dividers = np.flatnonzero(ids == ids[-1])
-            if len(dividers) != len(words):
-                return each_alone(words)
-            return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
-
         def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = Words(texts)
-            coded = words.column().dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            if new := [word for word in distinct if word not in known]:
-                known.update(zip(new, binary_column(*in_rows(new)).to_numpy(zero_copy_only=False)))
+            words = Words(texts)
+            coded = words.column().dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
             table = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary())
             ids, offsets = binary_values(table.take(coded.indices), dtype)
             return ids, offsets[words.offsets]
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids, offsets = by_word(texts) if self._by_word else each_alone(text_bytes(texts))
+            ids, offsets = by_word(texts) if self._by_word else by_text(texts)
             return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
         return encode
@@ -114,6 +107,46 @@ class Terms:
         return pairs >> TERM_BITS, pairs & 2**TERM_BITS - 1, counts
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+class _KnownWords(dict):
+    """The packed ids of each word that was asked for.
+
+    Most of a tokenizer's time goes into normalizing and splitting. A plain word, which it would only respell
+    letter by letter and part from its marks, is handed straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        super().__init__()
+        self._tokenizer, self._tokenize, self._code = tokenizer, tokenizer.model.tokenize, dtype.char
+        self._spelling = {}
+        for letter in _LETTERS:
+            spelt = "".join(self._pieces(letter))
+            if self._pieces(f"{letter}a{letter}{letter}") == [f"{spelt}a{spelt}{spelt}"]:
+                self._spelling[ord(letter)] = spelt
+        marks = re.escape("".join(mark for mark in _MARKS if self._pieces(f"a{mark}") == ["a", mark]))
+        letters = "".join(map(chr, self._spelling))
+        # No word has a space; it only keeps the character classes from being empty.
+        self._plain = re.compile(f"[ {letters}]+([ {marks}]*)").fullmatch
+        # An added token inside a plain word would be hidden from the model.
+        if any(self._plain(f" {token.content}") for token in tokenizer.get_added_tokens_decoder().values()):
+            self._plain = lambda _: None
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not (plain := self._plain(text)):
+            ids = array(self._code, _ids(self._tokenizer, text)).tobytes()
+        elif plain[1]:
+            ids = self[word[: -len(plain[1])]] + self[word[-len(plain[1]) :]]
+        else:
+            ids = array(self._code, [token.id for token in self._tokenize(text.translate(self._spelling))]).tobytes()
+        self[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     """One text at a time, since the threads of a larger batch would compete with Spark's other tasks."""
-    return [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
