@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_column, binary_values, offsets_of, ranges, run_starts, small_batches
 from tillcast.llm.documents import texts
-from tillcast.llm.tokens import TERM_BITS, Terms, TextEncoding
+from tillcast.llm.slot_counts import count_slots
+from tillcast.llm.tokens import Terms, TextEncoding
 from tillcast.operators.relational import lookup_join
 from tillcast.sources.scratch import materialize
 
@@ -110,20 +111,12 @@ def _encoded(docs: DataFrame, encoding: TextEncoding) -> DataFrame:
 def _inverse_frequencies(encoded: DataFrame, terms: Terms, documents: int) -> np.ndarray:
     """The BM25 weight of every term over the whole corpus. Hashing keeps this table at four megabytes."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(2**TERM_BITS, np.int64)
+    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in small_batches(batches, "ids"):
-            _, distinct, _ = terms.counted(*binary_values(batch["ids"], terms.id_type))
-            np.add.at(holders, distinct, 1)
-        seen = np.flatnonzero(holders)
-        yield pa.record_batch({"term": seen.astype(np.int32), "holders": holders[seen]})
-
-    partial = encoded.select("ids").mapInArrow(count, "term int, holders long")
-    weight = F.log1p((documents - F.sum("holders") + 0.5) / (F.sum("holders") + 0.5)).cast("float")
-    found = partial.groupBy("term").agg(weight.alias("idf")).toArrow()
-    idf = np.zeros(2**TERM_BITS, np.float32)
-    idf[found["term"].to_numpy()] = found["idf"].to_numpy()
-    return idf
+            yield terms.counted(*binary_values(batch["ids"], terms.id_type))[1]
+
+    holders = count_slots(encoded.select("ids"), distinct_terms)
+    return np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
 
 
 def _sharded(encoded: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:
