@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.documents import carrying_others, host_of, let, row_key, texts
 from tillcast.operators.relational import broadcast_if_small, lookup_join
-from tillcast.sources.scratch import materialize, materialized
+from tillcast.sources.scratch import Store, materialize, scratch_tables
 
 MIN_SITES = 8
 
@@ -41,11 +41,10 @@ def remove_boilerplate(
     rows = texts(docs, row=row_key(), site=host_of(site))
     split = rows.select("row", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\x0b\x0c\r"))).where(F.col("line") != "")
-    with materialized(trimmed.withColumn("line", F.unhex(F.md5("line")))) as lines:
-        found = lookup_join(lines, _widespread(lines, min_sites, sketch_bits), ["line"], ["row", "position"])
+    with scratch_tables() as store:
+        found = _widespread(store(trimmed.withColumn("line", F.unhex(F.md5("line")))), min_sites, sketch_bits, store)
         is_kept = F.coalesce(F.col("row.doc_id") == F.col("first_doc_id"), F.lit(False)) & F.lit(keep_first)
-        doomed = found.where(F.col("sites").isNotNull() & ~is_kept)
-        cuts = materialize(doomed.groupBy("row").agg(F.collect_set("position").alias("cut")))
+        cuts = materialize(found.where(~is_kept).groupBy("row").agg(F.collect_set("position").alias("cut")))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "cut")
@@ -66,8 +65,8 @@ def remove_boilerplate(
     )
 
 
-def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The hashes of the lines on `min_sites` sites or more, each with its `sites` and `first_doc_id`.
+def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, store: Store) -> DataFrame:
+    """The occurrences of the lines on `min_sites` sites or more, each with the `first_doc_id` of its line.
 
     Every task sketches the sites of its own lines and the aggregation merges the sketches, so a line on a million
     sites takes a few kilobytes. Only lines whose estimate is too close to call have their sites counted.
@@ -75,8 +74,8 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     margin = ceil(_SURE_ERRORS * 1.04 / sqrt(2**sketch_bits) * min_sites) + 1
     first = F.min("row.doc_id").alias("first_doc_id")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
-    with materialized(lines.groupBy("line").agg(estimate, first).where(F.col("sites") >= min_sites - margin)) as spread:
-        is_close = F.col("sites") <= min_sites + margin
-        close = lookup_join(lines, spread.where(is_close), ["line"], ["row", "position"]).where(is_close)
-        counted = close.groupBy("line").agg(F.count_distinct("site").alias("sites"), first)
-        return materialize(spread.where(~is_close).unionByName(counted.where(F.col("sites") >= min_sites)))
+    spread = store(lines.groupBy("line").agg(estimate, first).where(F.col("sites") >= min_sites - margin))
+    likely = store(lookup_join(lines, spread, ["line"], ["row", "position"]).where(F.col("sites").isNotNull()))
+    close = likely.where(F.col("sites") <= min_sites + margin).groupBy("line")
+    too_few = store(close.agg(F.count_distinct("site").alias("exact")).where(F.col("exact") < min_sites))
+    return lookup_join(likely, too_few, ["line"], ["row", "position"]).where(F.col("exact").isNull())
