@@ -80,7 +80,7 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
     The sample is drawn by a hash of the row, so the same rows always give the same model. Rows without a `lang`
     or a letter teach nothing; if no others are left, the model knows no language. Machines are fitted side by side
-    on the executors, each from at most twice `sample_documents` texts.
+    on the executors, each from at most twice `sample_documents` texts. More than `MAX_LANGUAGES` are an error.
     """
     rows = texts(labelled, lang=F.col("lang").cast("string")).dropna(subset=["lang", "text"])
     sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
