@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD, bag, data_folder, documents, prose, with_clashes
 from tillcast.llm import byte_bpe, queries
+from tillcast.session import changed_settings
 
 
 @pytest.fixture(scope="module")
@@ -39,14 +40,17 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, ranks, tmp
     assert bag(found, *found.columns) == expected
 
 
-def test_ties_go_left_and_a_task_may_forget_its_words(spark, capsys):
+@pytest.mark.parametrize("common_text_bytes", [0, 4000])
+def test_ties_go_left_whichever_words_are_common_or_forgotten(spark, capsys, common_text_bytes):
     merged = [b"aa", b"ab", b"aab", b"bb", b"aaaa", b"abba", b" xyz"]
     ranks = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + merged)}
     chance = random.Random(3)
     rows = list(enumerate(["aaa xyz", *("".join(chance.choices("aaabb ", k=60)) for _ in range(30))]))
-    encoded = byte_bpe.encode(documents(spark, rows), ranks, known_words=5)
-    assert dict(encoded.collect()) == {doc_id: library(ranks).encode_ordinary(text) for doc_id, text in rows}
-    assert dict(encoded.collect())[0] == [256, ord("a"), 262]
+    encoded = byte_bpe.encode(documents(spark, rows), ranks, common_text_bytes=common_text_bytes, own_words=30)
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = dict(encoded.collect())
+    assert found == {doc_id: library(ranks).encode_ordinary(text) for doc_id, text in rows}
+    assert found[0] == [256, ord("a"), 262]
 
     encoded.explain()
     plan = capsys.readouterr().out

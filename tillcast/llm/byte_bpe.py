@@ -1,8 +1,8 @@
 """Byte-level BPE with the ranks of a `.tiktoken` file, merged and decoded by higher-order functions.
 
-Encoding needs no shuffle. A task numbers the words of its documents and passes on each distinct word once,
-as an array of its bytes. A fold applies the ranked merges to that array, looking them up in a literal map.
-The task then strings the words' ids together again.
+Texts are never shuffled. A task numbers the words of its documents and passes on each distinct word once, as an
+array of its bytes. A fold applies the ranked merges to that array, looking them up in a literal map. The task
+then strings the words' ids together again. Common words, which every task would meet, are folded once beforehand.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +21,20 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import offsets_of, small_batches, text_bytes
-from tillcast.llm.documents import let, texts
+from tillcast.llm.arrays import offsets_of, ranges, small_batches, text_bytes
+from tillcast.llm.documents import let, text_size, texts
 
 # The pattern that cuts a text into the words within which bytes may merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task that has seen more distinct words than this forgets them and starts again.
-KNOWN_WORDS = 600_000
+# Common words are those of so much text drawn at random. They only save work and never change a result.
+COMMON_TEXT_BYTES = 48 * 2**20
+
+# Every task receives the common words, so there are at most so many, of at most so many characters.
+_COMMON_WORDS, _COMMON_CHARS = 600_000, 24
+
+# A task that has met more other words than this forgets them.
+OWN_WORDS = 250_000
 
 # The fold takes time quadratic in a word's length. Longer words get the same merges from a heap.
 FOLD_BYTES = 512
@@ -38,6 +44,9 @@ _ID_BITS = 24
 _ID_MASK = 2**_ID_BITS - 1
 _NO_MERGE = _ID_MASK << _ID_BITS
 
+# A batch of documents as the numbers of their words, with the words that got their numbers in this batch.
+_NUMBERED = "doc_ids array<long>, bounds array<long>, numbers binary, first_new long, new_words array<array<long>>"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens and ranks of a `.tiktoken` file. A token's rank is also its id."""
@@ -46,7 +55,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, known_words: int = KNOWN_WORDS
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    common_text_bytes: int = COMMON_TEXT_BYTES,
+    own_words: int = OWN_WORDS,
 ) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole text, without special tokens.
 
@@ -55,28 +68,55 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _ID_MASK:
         raise ValueError(f"every single byte needs a rank, and all ranks must be below {_ID_MASK}")
+    rows, merged = texts(docs), merge_words(F.col("new_words"), ranks)
+
+    def split(batch: pa.RecordBatch) -> Iterator[list[str]]:
+        find = regex.compile(pattern).findall
+        return (find(text.decode(errors="replace"), concurrent=False) for text in text_bytes(batch["text"]))
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = [word for word in set(chain.from_iterable(split(batch))) if len(word) <= _COMMON_CHARS]
+            yield pa.record_batch({"word": pa.array(words, pa.string()), "spelling": _spelled(words, ranks)})
+
+    drawn = rows.sample(min(common_text_bytes / max(text_size(rows), 1), 1.0), seed=0)
+    spellings = drawn.mapInArrow(distinct_words, "word string, spelling array<long>").distinct()
+    folded = spellings.withColumn("new_words", F.array("spelling")).select("word", merged[0].alias("ids"))
+    common_words, common_ids = (column.combine_chunks() for column in folded.limit(_COMMON_WORDS).toArrow().columns)
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = regex.compile(pattern), _KnownWords(ranks)
+        known = defaultdict(None, zip(common_words.to_numpy(zero_copy_only=False), count()))
         for batch in small_batches(batches):
-            numbers, first_new, new_counts = [], [], []
-            for text in text_bytes(batch["text"]):
-                if len(known) > known_words:
-                    known.clear()
-                first_new.append(len(known))
-                words = split.findall(text.decode(errors="surrogateescape"), concurrent=False)
-                numbers.append(array("i", map(known.__getitem__, words)).tobytes())
-                new_counts.append(len(known) - first_new[-1])
-            new_words = pa.ListArray.from_arrays(offsets_of(new_counts), known.take_new())
+            if len(known) > len(common_words) + own_words:
+                known = defaultdict(None, islice(known.items(), len(common_words)))
+            first_new = len(known)
+            known.default_factory = count(first_new).__next__
+            numbers = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in split(batch)]
+            new_words = _spelled(list(islice(reversed(known), len(known) - first_new))[::-1], ranks)
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "numbers": numbers, "first_new": first_new, "new_words": new_words}
+                {
+                    "doc_ids": _as_one_list(batch["doc_id"]),
+                    "bounds": _as_one_list(offsets_of([len(own) for own in numbers])),
+                    "numbers": [np.concatenate(numbers).tobytes()],
+                    "first_new": [first_new],
+                    "new_words": _as_one_list(new_words),
+                }
             )
 
-    numbered = texts(docs).mapInArrow(
-        number_words, "doc_id long, numbers binary, first_new long, new_words array<array<int>>"
-    )
-    merged = numbered.withColumn("new_words", merge_words(F.col("new_words"), ranks))
-    return merged.mapInArrow(_string_together, "doc_id long, ids array<int>")
+    def string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common_ids
+        for doc_ids, bounds, numbers, first_new, new_words in chain.from_iterable(zip(*b.columns) for b in batches):
+            if first_new.as_py() not in (len(common_ids), len(known)):
+                raise RuntimeError("rows must stay in the order in which their words were numbered")
+            known = pa.concat_arrays([known[: first_new.as_py()], new_words.values.cast(known.type)])
+            words, starts = np.frombuffer(numbers.as_buffer(), np.int32), known.offsets.to_numpy()
+            lengths = starts[words + 1] - starts[words]
+            ids = known.values.to_numpy()[ranges(starts[words], lengths)]
+            by_document = pa.ListArray.from_arrays(offsets_of(lengths)[bounds.values.to_numpy()], ids)
+            yield pa.record_batch({"doc_id": doc_ids.values, "ids": by_document})
+
+    numbered = rows.mapInArrow(number_words, _NUMBERED).withColumn("new_words", merged)
+    return numbered.mapInArrow(string_together, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -103,19 +143,20 @@ def merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
     def merged(word: Column, table: Column) -> Column:
         def cell(left: Column, right: Column) -> Column:
-            bucket = F.get(table, (left * stride + right).bitwiseAND(size - 1).cast("int"))
+            bucket = table[(left * stride + right).bitwiseAND(size - 1)]
             return F.coalesce(bucket[right], left.bitwiseOR(_NO_MERGE))
 
         def merge_at(cells: Column, place: Column) -> Column:
-            token = F.shiftright(cells[place - 1], _ID_BITS)
-            before, after = cells[place - 2].bitwiseAND(_ID_MASK), F.get(cells, place + 1).bitwiseAND(_ID_MASK)
+            token = F.shiftright(cells[place], _ID_BITS)
+            before, after = cells[place - 1].bitwiseAND(_ID_MASK), F.get(cells, place + 2).bitwiseAND(_ID_MASK)
             changed = F.zip_with(F.array(before, token), F.array(token, after), cell)
-            return F.concat(F.slice(cells, 1, place - 2), changed, F.slice(cells, place + 2, FOLD_BYTES))
+            return F.flatten(F.array(F.slice(cells, 1, place - 1), changed, F.slice(cells, place + 3, FOLD_BYTES)))
 
         def merge_best(cells: Column, _: Column) -> Column:
-            best = F.array_min(cells)
-            shorter = let(F.array_position(cells, best).cast("int"), lambda place: merge_at(cells, place))
-            return F.when(best < _NO_MERGE, shorter).otherwise(cells)
+            # With its place where its id was, the smallest cell tells where it is, and the leftmost wins a tie.
+            placed = F.transform(cells, lambda held, place: held.bitwiseAND(_NO_MERGE) + place)
+            shorter = let(F.array_min(placed).bitwiseAND(_ID_MASK).cast("int"), lambda place: merge_at(cells, place))
+            return F.when(F.array_min(cells) < _NO_MERGE, shorter).otherwise(cells)
 
         def ids_of(cells: Column) -> Column:
             return F.transform(F.slice(cells, 2, FOLD_BYTES), lambda held: held.bitwiseAND(_ID_MASK).cast("int"))
@@ -133,31 +174,20 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-class _KnownWords(dict):
-    """Numbers words in the order in which they are first asked for, and keeps the new ones for the fold."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self._ranks = ranks
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._ids, self._ends = array("i"), array("i", [0])
+def _as_one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
-    def __missing__(self, word: str) -> int:
-        raw = word.encode(errors="surrogateescape")
-        if raw in self._ranks:
-            self._ids.append(self._ranks[raw])
-        elif len(raw) > FOLD_BYTES:
-            self._ids.fromlist(_merge_by_heap(raw, self._ranks))
-        else:
-            self._ids.fromlist([self._byte_ids[byte] for byte in raw])
-        self._ends.append(len(self._ids))
-        self[word] = number = len(self)
-        return number
 
-    def take_new(self) -> pa.Array:
-        words = pa.ListArray.from_arrays(np.array(self._ends, np.int32), np.array(self._ids, np.int32))
-        self._ids, self._ends = array("i"), array("i", [0])
-        return words
+def _spelled(words: list[str], ranks: Mapping[bytes, int]) -> pa.Array:
+    """The ids that the fold starts from: those of a word's bytes, unless it is one token or too long to fold."""
+    encoded = [word.encode() for word in words]
+    settled = {at: word for at, word in enumerate(encoded) if word in ranks or len(word) > FOLD_BYTES}
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(encoded), np.uint8)]
+    by_byte = pa.ListArray.from_arrays(offsets_of([len(word) for word in encoded]), byte_ids)
+    finished = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in settled.values()]
+    sources = np.arange(len(words))
+    sources[list(settled)] = len(words) + np.arange(len(settled))
+    return pa.concat_arrays([by_byte, pa.array(finished, by_byte.type)]).take(sources)
 
 
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -179,19 +209,3 @@ def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
             offer(preceding[start])
             offer(start)
     return [ranks[word[start:stop]] for start, stop in enumerate(following[:-1]) if stop]
-
-
-def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: list[bytes] = []
-    for batch in batches:
-        for row in range(0, len(batch), 256):
-            part, documents = batch.slice(row, 256), []
-            for numbers, first_new, new_words in zip(part["numbers"], part["first_new"].to_pylist(), part["new_words"]):
-                if first_new not in (0, len(known)):
-                    raise RuntimeError("rows must stay in the order in which their words were numbered")
-                ids, ends = new_words.values.flatten().to_numpy().tobytes(), new_words.values.offsets.to_numpy()
-                known[first_new:] = [ids[start:stop] for start, stop in pairwise((4 * (ends - ends[0])).tolist())]
-                documents.append(b"".join(map(known.__getitem__, array("i", numbers.as_py()))))
-            offsets = offsets_of([len(document) // 4 for document in documents])
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(documents), np.int32))
-            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
