@@ -45,7 +45,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     return byte_bpe.encode(read_documents(spark, folder), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 
