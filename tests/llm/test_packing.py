@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD, bag, documents, prose, with_clashes
-from tillcast.llm import queries
+from tillcast.llm import queries, tokens
 from tillcast.llm.documents import read_documents
 from tillcast.llm.packing import K1, B, pack_documents
 from tillcast.llm.tokens import TextEncoding
@@ -44,12 +44,13 @@ def sequence_lengths(pieces):
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
-def test_encoding_word_by_word_equals_encoding_whole_texts(name):
+def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch, name):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 300)
     chance, path = random.Random(6), queries.tokenizer_file(name)
     parts = [*"abΣİ'1. \n\t\u00a0\u0301\x1f店🙂", "'s", "the", "<|endoftext|>", " ", " ", ","]
     texts = [None, "", " ", *("".join(chance.choices(parts, k=80)) for _ in range(300))]
     texts.append(" ".join(f"{letter}e{letter} A{letter}. {letter}" for letter in map(chr, range(1, 0x600))))
-    encode = TextEncoding(path, queries.END_ID).encoder()
+    encode = TextEncoding(path, queries.END_ID).encode
     for batch in (texts[:3], texts[:150], texts):
         ids, offsets = encode(pa.array(batch))
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == ids_by_library(path, batch)

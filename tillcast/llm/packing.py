@@ -92,12 +92,14 @@ def pack_documents(
 
 def _encoded(docs: DataFrame, encoding: TextEncoding) -> DataFrame:
     """Each document's `ids`, their number, and its `route`: the smallest of its terms, or -1 without any."""
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoding knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding.encoder()
+        own = per_worker.value.setdefault("encoding", encoding)
         for batch in small_batches(batches):
-            ids, offsets = encode(batch["text"])
-            owners, terms = encoding.terms.of(ids, offsets)
+            ids, offsets = own.encode(batch["text"])
+            owners, terms = own.terms.of(ids, offsets)
             routes, starts = np.full(len(batch), -1), run_starts(owners)
             routes[owners[starts]] = np.minimum.reduceat(terms, starts)
             packed = binary_column(ids, offsets)

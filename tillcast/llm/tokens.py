@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import string
 from array import array
-from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -20,8 +19,8 @@ from tillcast.llm.words import Words
 # Words are hashed to terms of this many bits, which bounds any table of facts about terms.
 TERM_BITS = SLOT_BITS
 
-# A task that has encoded more distinct words than this forgets them and starts again.
-KNOWN_WORDS = 600_000
+# An encoding that knows more words than this forgets the third that it met last, which are mostly rare.
+KNOWN_WORDS = 900_000
 
 # Words of these letters (Latin, Greek and Cyrillic), with any of these marks after them, may be plain.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
@@ -29,8 +28,6 @@ _MARKS = string.punctuation
 
 _PROBE = " It's  a\tprobe,\n12 words: \u00dcber \u0301all. "
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 class TextEncoding:
     """A tokenizer file and the id that closes each text, in a form that can be sent to tasks."""
@@ -38,6 +35,7 @@ class TextEncoding:
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
+        self._known: _KnownWords | None = None
         tokenizer = self._tokenizer()
         vocabulary = tokenizer.get_vocab()
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
@@ -47,33 +45,30 @@ class TextEncoding:
         whole, *parts = (_ids(tokenizer, text) for text in (_PROBE, *_PROBE.split()))
         self._by_word = bool(suffix) and whole == list(chain(*parts))
 
-    def encoder(self) -> Encoder:
-        """A function from texts to all their ids, end to end, and the offsets of each text's ids.
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, end to end, and the offsets of each text's ids.
 
-        If the tokenizer marks word ends and drops white space, the function encodes each distinct word only once.
+        If the tokenizer marks word ends and drops white space, each distinct word is encoded only once.
         """
-        tokenizer, dtype = self._tokenizer(), self.terms.id_type
-        known = _KnownWords(tokenizer, dtype) if self._by_word else None
-
-        def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            encoded = [_ids(tokenizer, text.decode(errors="replace")) for text in text_bytes(texts)]
-            return np.fromiter(chain(*encoded), dtype), offsets_of([len(ids) for ids in encoded])
-
-        def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            words = Words(texts)
-            coded = words.column().dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            table = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary())
-            ids, offsets = binary_values(table.take(coded.indices), dtype)
-            return ids, offsets[words.offsets]
-
-        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids, offsets = by_word(texts) if self._by_word else by_text(texts)
-            return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-        return encode
+        if self._known is None:
+            self._known = _KnownWords(self._tokenizer(), self.terms.id_type)
+        ids, offsets = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [_ids(self._known.tokenizer, text.decode(errors="replace")) for text in text_bytes(texts)]
+        return np.fromiter(chain(*encoded), self.terms.id_type), offsets_of([len(ids) for ids in encoded])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._known) > KNOWN_WORDS:
+            for _ in range(len(self._known) - 2 * KNOWN_WORDS // 3):
+                self._known.popitem()
+        words = Words(texts)
+        coded = words.column().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        table = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        ids, offsets = binary_values(table.take(coded.indices), self.terms.id_type)
+        return ids, offsets[words.offsets]
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -116,7 +111,7 @@ class _KnownWords(dict):
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         super().__init__()
-        self._tokenizer, self._tokenize, self._code = tokenizer, tokenizer.model.tokenize, dtype.char
+        self.tokenizer, self._tokenize, self._code = tokenizer, tokenizer.model.tokenize, dtype.char
         self._spelling = {}
         for letter in _LETTERS:
             spelt = "".join(self._pieces(letter))
@@ -133,7 +128,7 @@ class _KnownWords(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if not (plain := self._plain(text)):
-            ids = array(self._code, _ids(self._tokenizer, text)).tobytes()
+            ids = array(self._code, _ids(self.tokenizer, text)).tobytes()
         elif plain[1]:
             ids = self[word[: -len(plain[1])]] + self[word[-len(plain[1]) :]]
         else:
@@ -142,7 +137,7 @@ class _KnownWords(dict):
         return ids
 
     def _pieces(self, text: str) -> list[str]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
