@@ -51,7 +51,9 @@ def test_components_of_long_paths_and_a_star(spark):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 85, block_documents=4)], ids=["usual", "crowded"])
-def test_groups_equal_those_from_all_pairs(spark, similarity):
+def test_groups_equal_those_from_all_pairs(spark, request, similarity):
+    if similarity != Similarity():
+        request.getfixturevalue("nothing_broadcast")
     chance = random.Random(4)
     base, passage = prose(1, 100), prose(2, 80)
     texts = [edited(base, chance, chance.randint(1, 4)) for _ in range(70)]

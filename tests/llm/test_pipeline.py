@@ -10,7 +10,7 @@ from tests.llm.samples import LONG_TEXT, ODD, bag, data_folder, documents, prose
 from tillcast.llm.queries import END_ID, WORD_TOKENIZER, tokenizer_file
 
 
-def test_each_stages_decisions_reach_the_packed_sequences(spark, tmp_path):
+def test_each_stages_decisions_reach_the_packed_sequences(spark, tmp_path, nothing_broadcast):
     clean = {doc_id: prose(doc_id, 150, line_words=50) for doc_id in range(10)}
     passage = " ".join(clean[3].split()[20:80])
     rows = [(doc_id, f"{text}\nRead more here", f"site{doc_id}") for doc_id, text in clean.items()]
