@@ -171,7 +171,8 @@ def _rare_shingle_circles(unsettled: DataFrame, similarity: Similarity, store: S
 
     percent = similarity.percent
     frequencies = count_slots(unsettled, slots_in).astype(np.float32)
-    entries = store(unsettled.mapInArrow(rarest, "doc_id long, component long, n_shingles long, bucket long, left long"))
+    columns = "doc_id long, component long, n_shingles long, bucket long, left long"
+    entries = store(unsettled.mapInArrow(rarest, columns))
     can_match = (100 + percent) * F.col("left") >= percent * (F.col("n_shingles") + F.col("fewest_shingles"))
     return store(_circles(entries, can_match, store))
 
