@@ -17,21 +17,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import offsets_of, ranges, small_batches, text_bytes
+from tillcast.llm.arrays import offsets_of, ranges, small_batches
 from tillcast.llm.documents import let, text_size, texts
-
-# The pattern that cuts a text into the words within which bytes may merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillcast.llm.pattern_words import SPLIT_PATTERN, split_words
 
 # Common words are those of so much text drawn at random. They only save work and never change a result.
 COMMON_TEXT_BYTES = 48 * 2**20
 
-# Every task receives the common words, so there are at most so many, of at most so many characters.
-_COMMON_WORDS, _COMMON_CHARS = 600_000, 24
+# Every task receives the common words, so there are at most so many, of at most so many bytes.
+_COMMON_WORDS, _COMMON_BYTES = 600_000, 24
 
 # A task that has met more other words than this forgets them.
 OWN_WORDS = 250_000
@@ -70,17 +68,14 @@ def encode(
         raise ValueError(f"every single byte needs a rank, and all ranks must be below {_ID_MASK}")
     rows, merged = texts(docs), merge_words(F.col("new_words"), ranks)
 
-    def split(batch: pa.RecordBatch) -> Iterator[list[str]]:
-        find = regex.compile(pattern).findall
-        return (find(text.decode(errors="replace"), concurrent=False) for text in text_bytes(batch["text"]))
-
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = [word for word in set(chain.from_iterable(split(batch))) if len(word) <= _COMMON_CHARS]
-            yield pa.record_batch({"word": pa.array(words, pa.string()), "spelling": _spelled(words, ranks)})
+            words = split_words(batch["text"], pattern)[0].unique()
+            short = words.filter(pc.binary_length(words).to_numpy() <= _COMMON_BYTES)
+            yield pa.record_batch({"word": short, "spelling": _spelled(short.to_pylist(), ranks)})
 
     drawn = rows.sample(min(common_text_bytes / max(text_size(rows), 1), 1.0), seed=0)
-    spellings = drawn.mapInArrow(distinct_words, "word string, spelling array<long>").distinct()
+    spellings = drawn.mapInArrow(distinct_words, "word binary, spelling array<long>").distinct()
     folded = spellings.withColumn("new_words", F.array("spelling")).select("word", merged[0].alias("ids"))
     common_words, common_ids = (column.combine_chunks() for column in folded.limit(_COMMON_WORDS).toArrow().columns)
 
@@ -91,13 +86,15 @@ def encode(
                 known = defaultdict(None, islice(known.items(), len(common_words)))
             first_new = len(known)
             known.default_factory = count(first_new).__next__
-            numbers = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in split(batch)]
+            words, bounds = split_words(batch["text"], pattern)
+            coded = words.dictionary_encode()
+            numbers = np.fromiter(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int32)
             new_words = _spelled(list(islice(reversed(known), len(known) - first_new))[::-1], ranks)
             yield pa.record_batch(
                 {
                     "doc_ids": _as_one_list(batch["doc_id"]),
-                    "bounds": _as_one_list(offsets_of([len(own) for own in numbers])),
-                    "numbers": [np.concatenate(numbers).tobytes()],
+                    "bounds": _as_one_list(bounds),
+                    "numbers": [numbers[coded.indices.to_numpy()].tobytes()],
                     "first_new": [first_new],
                     "new_words": _as_one_list(new_words),
                 }
@@ -178,12 +175,11 @@ def _as_one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _spelled(words: list[str], ranks: Mapping[bytes, int]) -> pa.Array:
+def _spelled(words: list[bytes], ranks: Mapping[bytes, int]) -> pa.Array:
     """The ids that the fold starts from: those of a word's bytes, unless it is one token or too long to fold."""
-    encoded = [word.encode() for word in words]
-    settled = {at: word for at, word in enumerate(encoded) if word in ranks or len(word) > FOLD_BYTES}
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(encoded), np.uint8)]
-    by_byte = pa.ListArray.from_arrays(offsets_of([len(word) for word in encoded]), byte_ids)
+    settled = {at: word for at, word in enumerate(words) if word in ranks or len(word) > FOLD_BYTES}
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(words), np.uint8)]
+    by_byte = pa.ListArray.from_arrays(offsets_of([len(word) for word in words]), byte_ids)
     finished = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in settled.values()]
     sources = np.arange(len(words))
     sources[list(settled)] = len(words) + np.arange(len(settled))
