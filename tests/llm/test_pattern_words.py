@@ -9,14 +9,15 @@ import regex
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tillcast.llm.pattern_words import SPLIT_PATTERN, split_words
+from tillcast.llm.pattern_words import SPLIT_PATTERN, Splitter
 
+USUAL = Splitter()
 FRAGMENTS = [*"''  stmdSa1٣\n\t\u00a0\x1c\x85\x00é店🙂.", "re", "ve", "ll"]
 TEXTS = st.none() | st.text(max_size=12) | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
-def by_text(texts, pattern=SPLIT_PATTERN):
-    words, offsets = split_words(pa.array(texts, pa.string()), pattern)
+def by_text(texts, splitter=USUAL):
+    words, offsets = splitter.split(pa.array(texts, pa.string()))
     return [[word.decode() for word in words[start:stop].to_pylist()] for start, stop in pairwise(offsets)]
 
 
@@ -28,4 +29,4 @@ def test_words_are_the_matches_of_the_pattern_and_never_span_two_texts(texts):
 
 
 def test_another_pattern_gives_its_whole_matches_even_if_it_has_groups():
-    assert by_text(["ab 12345", None, "?"], r"(\d){1,3}|[a-z]+") == [["ab", "123", "45"], [], []]
+    assert by_text(["ab 12345", None, "?"], Splitter(r"(\d){1,3}|[a-z]+")) == [["ab", "123", "45"], [], []]

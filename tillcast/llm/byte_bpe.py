@@ -10,9 +10,8 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import chain, count, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import offsets_of, ranges, small_batches
+from tillcast.llm.arrays import offsets_of, small_batches
 from tillcast.llm.documents import let, text_size, texts
-from tillcast.llm.pattern_words import SPLIT_PATTERN, split_words
+from tillcast.llm.pattern_words import SPLIT_PATTERN, Splitter
 
 # Common words are those of so much text drawn at random. They only save work and never change a result.
 COMMON_TEXT_BYTES = 48 * 2**20
@@ -66,11 +65,11 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _ID_MASK:
         raise ValueError(f"every single byte needs a rank, and all ranks must be below {_ID_MASK}")
-    rows, merged = texts(docs), merge_words(F.col("new_words"), ranks)
+    rows, splitter, merged = texts(docs), Splitter(pattern), merge_words(F.col("new_words"), ranks)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = split_words(batch["text"], pattern)[0].unique()
+            words = splitter.split(batch["text"])[0].unique()
             short = words.filter(pc.binary_length(words).to_numpy() <= _COMMON_BYTES)
             yield pa.record_batch({"word": short, "spelling": _spelled(short.to_pylist(), ranks)})
 
@@ -80,21 +79,17 @@ def encode(
     common_words, common_ids = (column.combine_chunks() for column in folded.limit(_COMMON_WORDS).toArrow().columns)
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = defaultdict(None, zip(common_words.to_numpy(zero_copy_only=False), count()))
+        known = common_words.cast(pa.binary())
         for batch in small_batches(batches):
-            if len(known) > len(common_words) + own_words:
-                known = defaultdict(None, islice(known.items(), len(common_words)))
-            first_new = len(known)
-            known.default_factory = count(first_new).__next__
-            words, bounds = split_words(batch["text"], pattern)
-            coded = words.dictionary_encode()
-            numbers = np.fromiter(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int32)
-            new_words = _spelled(list(islice(reversed(known), len(known) - first_new))[::-1], ranks)
+            first_new = len(common_words) if len(known) > len(common_words) + own_words else len(known)
+            words, bounds = splitter.split(batch["text"])
+            numbers, known = _numbered(words, known[:first_new])
+            new_words = _spelled(known[first_new:].to_pylist(), ranks)
             yield pa.record_batch(
                 {
                     "doc_ids": _as_one_list(batch["doc_id"]),
                     "bounds": _as_one_list(bounds),
-                    "numbers": [numbers[coded.indices.to_numpy()].tobytes()],
+                    "numbers": [numbers.tobytes()],
                     "first_new": [first_new],
                     "new_words": _as_one_list(new_words),
                 }
@@ -106,10 +101,8 @@ def encode(
             if first_new.as_py() not in (len(common_ids), len(known)):
                 raise RuntimeError("rows must stay in the order in which their words were numbered")
             known = pa.concat_arrays([known[: first_new.as_py()], new_words.values.cast(known.type)])
-            words, starts = np.frombuffer(numbers.as_buffer(), np.int32), known.offsets.to_numpy()
-            lengths = starts[words + 1] - starts[words]
-            ids = known.values.to_numpy()[ranges(starts[words], lengths)]
-            by_document = pa.ListArray.from_arrays(offsets_of(lengths)[bounds.values.to_numpy()], ids)
+            by_word = known.take(np.frombuffer(numbers.as_buffer(), np.int32))
+            by_document = pa.ListArray.from_arrays(by_word.offsets.take(bounds.values), by_word.values)
             yield pa.record_batch({"doc_id": doc_ids.values, "ids": by_document})
 
     numbered = rows.mapInArrow(number_words, _NUMBERED).withColumn("new_words", merged)
@@ -175,6 +168,18 @@ def _as_one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def _numbered(words: pa.Array, known: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The place of each word among the `known` ones, and those with every word that they lacked added once."""
+    coded = words.dictionary_encode()
+    # Looking for the known words among the batch's needs a far smaller hash table than the other way round.
+    found = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(len(coded.dictionary), -1, np.int32)
+    numbers[found[found >= 0]] = np.flatnonzero(found >= 0)
+    new = np.flatnonzero(numbers < 0)
+    numbers[new] = len(known) + np.arange(len(new))
+    return numbers[coded.indices.to_numpy()], pa.concat_arrays([known, coded.dictionary.take(new)])
+
+
 def _spelled(words: list[bytes], ranks: Mapping[bytes, int]) -> pa.Array:
     """The ids that the fold starts from: those of a word's bytes, unless it is one token or too long to fold."""
     settled = {at: word for at, word in enumerate(words) if word in ranks or len(word) > FOLD_BYTES}

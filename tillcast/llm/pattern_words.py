@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -19,28 +18,35 @@ _CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
-def split_words(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> tuple[pa.Array, np.ndarray]:
-    """The UTF-8 bytes of all matches of `pattern` in some texts, and the offsets of each text's matches.
+class Splitter:
+    """A split pattern in a form that can be sent to tasks.
 
-    A null text has none. The usual pattern only asks of what kind neighbouring characters are, which is
-    answered for the whole batch at once. Any other pattern is matched text by text.
+    The usual pattern only asks of what kind neighbouring characters are, which is answered for a whole batch at
+    once. Any other pattern is matched text by text.
     """
-    decoded = [text.decode(errors="replace") for text in text_bytes(texts)]
-    if pattern != SPLIT_PATTERN:
-        found = [[match[0] for match in regex.finditer(pattern, text)] for text in decoded]
-        return pa.array(chain.from_iterable(found), pa.binary()), offsets_of([len(words) for words in found])
 
-    joined, bounds = "".join(decoded), offsets_of([len(text) for text in decoded])
-    starts = _word_starts(joined, bounds)
-    data = np.frombuffer(joined.encode(), np.uint8)
-    first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-    return binary_column(data, first_bytes[starts]), np.searchsorted(starts, bounds)
+    def __init__(self, pattern: str = SPLIT_PATTERN):
+        self._pattern = pattern
+        self._kinds = _character_kinds() if pattern == SPLIT_PATTERN else None
 
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The UTF-8 bytes of all matches in some texts, and the offsets of each text's matches; a null has none."""
+        decoded = [text.decode(errors="replace") for text in text_bytes(texts)]
+        if self._kinds is None:
+            found = [[match[0] for match in regex.finditer(self._pattern, text)] for text in decoded]
+            return pa.array(chain.from_iterable(found), pa.binary()), offsets_of([len(words) for words in found])
 
-def _word_starts(joined: str, bounds: np.ndarray) -> np.ndarray:
+        joined, bounds = "".join(decoded), offsets_of([len(text) for text in decoded])
+        starts = _word_starts(joined, bounds, self._kinds)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        return binary_column(data, first_bytes[starts]), np.searchsorted(starts, bounds)
+
+
+def _word_starts(joined: str, bounds: np.ndarray, character_kinds: np.ndarray) -> np.ndarray:
     """Where the matches of the usual pattern start in texts joined at `bounds`, and last where they all end."""
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    kinds = _kinds().take(points)
+    kinds = character_kinds[points]
     opens = np.zeros(len(points) + 1, bool)
     opens[bounds] = True
 
@@ -57,8 +63,7 @@ def _word_starts(joined: str, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-@cache
-def _kinds() -> np.ndarray:
+def _character_kinds() -> np.ndarray:
     """The kind of every code point, as the pattern's own character classes see it."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(everything), _OTHER, np.uint8)
