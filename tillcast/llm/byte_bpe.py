@@ -24,6 +24,10 @@ from tillcast.llm.arrays import offsets_of, small_batches
 from tillcast.llm.documents import let, text_size, texts
 from tillcast.llm.pattern_words import SPLIT_PATTERN, Splitter
 
+# A task has two Python workers, and their batches lie both in them and beside the JVM's heap. Where executors
+# have little memory there, compute the result of `encode` under these session settings.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # Common words are those of so much text drawn at random. They only save work and never change a result.
 COMMON_TEXT_BYTES = 48 * 2**20
 

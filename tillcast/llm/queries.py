@@ -19,6 +19,8 @@ from tillcast.llm.packing import pack_documents
 from tillcast.llm.quality import judge_documents
 from tillcast.llm.substring_dedup import remove_repeated_substrings
 from tillcast.llm.suffix_dedup import remove_repeated_passages
+from tillcast.session import changed_settings
+from tillcast.sources.scratch import materialize
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,12 +44,14 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     """Each document's number of byte-level tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_folder))
     ids = F.col("ids")
-    return byte_bpe.encode(read_documents(spark, folder), ranks).select(
+    digests = byte_bpe.encode(read_documents(spark, folder), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
+    with changed_settings(spark, byte_bpe.SMALL_BATCHES):
+        return materialize(digests)
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
