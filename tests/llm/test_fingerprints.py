@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD, bag, documents, prose, with_clashes, words_in
-from tillcast.llm.fingerprints import fingerprint, likeness, locate_edits, merkle_tree
+from tillcast.llm.fingerprints import compare_versions, fingerprint, likeness, locate_edits, merkle_tree
 
 
 def root_by_hand(text):
@@ -44,6 +44,17 @@ def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark, one, ot
     assert pair.select(likeness(F.col("a"), F.col("b"))).first()[0] == pytest.approx(share)
 
 
+def test_versions_are_compared_row_by_row_and_clashing_columns_are_replaced(spark):
+    rows = [(1, "aaa\nb", "aaa\nccccc", 7), (1, "aaa\nb", "aaa\nccccc", 7), (None, None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, draft string, fingerprint int")
+    compared = compare_versions(docs, draft=F.col("draft"))
+    assert bag(compared, "doc_id", "fingerprint", "draft_fingerprint", "near_draft") == {
+        (1, root_by_hand("aaa\nb"), root_by_hand("aaa\nccccc"), 0.5): 2,
+        (None, root_by_hand(""), root_by_hand(""), 1.0): 1,
+    }
+    assert compare_versions(docs.limit(0), draft=F.col("draft")).isEmpty()
+
+
 def test_differing_branches_locate_changed_inserted_and_deleted_paragraphs(spark):
     lines = prose(1, 200, line_words=4).split("\n")
     edited = [*lines[:3], "inserted", *lines[3:20], "changed", *lines[21:40], *lines[41:]]

@@ -72,6 +72,18 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(share)
 
 
+def compare_versions(docs: DataFrame, **versions: Column) -> DataFrame:
+    """Add the `fingerprint` of each row's `text`, and compare it with the other texts that `versions` name.
+
+    Each name adds its root as `<name>_fingerprint` and its `likeness` as `near_<name>`. Null texts count as empty,
+    and texts of any length count whole. Columns of these names are replaced; all other columns and all rows stay.
+    """
+    sources = {"fingerprint": F.col("text"), **{f"{name}_fingerprint": text for name, text in versions.items()}}
+    trees = docs.withColumns({name: merkle_tree(text) for name, text in sources.items()})
+    shares = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in versions}
+    return trees.withColumns(shares).withColumns({name: F.col(name)["root"] for name in sources})
+
+
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     """The paragraphs in which two results of `fingerprint` differ, found without the texts.
 
