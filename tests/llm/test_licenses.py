@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import LONG_TEXT, ODD, bag, data_folder, documents, lower_ascii, prose, with_clashes
 from tillcast.llm import queries
-from tillcast.llm.license_texts import COMMON_NAMES, NOTICES
+from tillcast.llm.license_texts import COMMON_NAMES, NAMES, NOTICES
 from tillcast.llm.licenses import SuffixAutomaton, scan_licenses
 
 
@@ -27,11 +27,7 @@ def test_matching_statistics_equal_a_plain_search(templates, text):
         assert (length, sorted(automaton.ends[state])) == (len(run), ends)
 
 
-def test_every_place_of_a_common_name_is_found(spark, tmp_path):
-    chance = random.Random(2)
-    parts = ["GNU General", "public", "License,", "CC-BY", "cc", "by", "MIT", "Apache", "licenses", "é", "mit_license"]
-    made = [" ".join(chance.choices(parts, k=40)) for _ in range(40)]
-    rows = [*enumerate([*made, "gnu general\npublic LICENSE", "mit\u00a0license", f"{LONG_TEXT} cc by"]), *ODD]
+def base_columns_by_plain_search(rows):
     expected = Counter()
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
@@ -39,14 +35,40 @@ def test_every_place_of_a_common_name_is_found(spark, tmp_path):
         found = {at: label for name, label in names for at in range(len(words)) if words[at : at + len(name)] == name}
         labels = ",".join(sorted(set(found.values())))
         expected[doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels] += 1
+    return expected
+
 
+def test_every_place_of_a_common_name_is_found(spark, tmp_path):
+    chance = random.Random(2)
+    parts = ["GNU General", "public", "License,", "CC-BY", "cc", "by", "MIT", "Apache", "licenses", "é", "mit_license"]
+    made = [" ".join(chance.choices(parts, k=40)) for _ in range(40)]
+    rows = [*enumerate([*made, "gnu general\npublic LICENSE", "mit\u00a0license", f"{LONG_TEXT} cc by"]), *ODD]
     result = queries.license_scan(spark, data_folder(with_clashes(documents(spark, rows)), tmp_path))
-    assert bag(result, *result.columns[:6]) == expected
+    assert bag(result, *result.columns[:6]) == base_columns_by_plain_search(rows)
     for row in result.collect():
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert row.score == (0.5 if row.labels else 0)
 
 
+def test_a_common_name_is_found_inside_a_longer_match_of_a_notice(spark, tmp_path):
+    sentences = [
+        "Licensed under the Apache License, Version 2.0.",
+        "This work is licensed under the GNU General Public License, version 3.",
+    ]
+    rows = list(enumerate([*sentences, *NOTICES.values()]))
+    result = queries.license_scan(spark, data_folder(documents(spark, rows), tmp_path))
+    assert bag(result, *result.columns[:6]) == base_columns_by_plain_search(rows)
+
+
+def test_every_name_is_found_after_an_article_and_as_the_end_of_another(spark):
+    names = {**NAMES, "public license": "public", "license": "any"}
+    rows = scan_licenses(documents(spark, enumerate(f"under the {name}" for name in names)), names).collect()
+    found = {list(names)[row.doc_id]: [match.name for match in row.matches] for row in rows}
+    assert all(name in found[name] for name in names)
+    assert found["mozilla public license"] == ["mozilla public license", "public license", "license"]
+    assert found["license"] == ["license"]
+
+
 def test_long_matches_are_chained_across_edits(spark):
     mit = NOTICES["mit"]
     altered = mit.replace("any person", "each and every made-up customer").replace("merge, publish,", "").upper()

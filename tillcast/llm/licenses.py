@@ -59,10 +59,7 @@ def scan_licenses(
     vocabulary, tokens = encoded.dictionary, encoded.indices.to_pylist()
     automaton = SuffixAutomaton([tokens[start:stop] for start, stop in pairwise(templates.offsets)])
     phrases, labels, sizes = list(names), [*names.values(), *notices], templates.counts.tolist()
-    names_ending = [
-        [template for template, end in ends if template < len(phrases) and end == sizes[template]]
-        for ends in automaton.ends
-    ]
+    names_ending = [[template for template in whole if template < len(phrases)] for whole in automaton.whole_suffixes()]
     matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def matches_in(places: list[int], known: list[int]) -> list[tuple]:
@@ -113,6 +110,7 @@ class SuffixAutomaton:
     def __init__(self, templates: Sequence[Sequence[int]]):
         self._moves: list[dict[int, int]] = [{}]
         self._links, self._lengths = [-1], [0]
+        self._sizes = [len(template) for template in templates]
         self.ends: list[list[tuple[int, int]]] = [[]]
         prefixes = []
         for number, template in enumerate(templates):
@@ -141,6 +139,15 @@ class SuffixAutomaton:
             state, length, stop = moves[state][token], length + 1, place + 1
             yield stop, state, length
 
+    def whole_suffixes(self) -> list[list[int]]:
+        """For each state, the templates that its longest run ends with: its own and those of all its suffix links."""
+        sizes, lengths = self._sizes, self._lengths
+        whole: list[list[int]] = [[] for _ in self.ends]
+        for state in sorted(range(1, len(whole)), key=lengths.__getitem__):
+            own = [template for template, end in self.ends[state] if end == sizes[template] == lengths[state]]
+            whole[state] = own + whole[self._links[state]]
+        return whole
+
     def _extended(self, state: int, token: int) -> int:
         if token in self._moves[state]:
             return self._split_off(state, token)
