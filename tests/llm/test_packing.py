@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD, bag, documents, prose, with_clashes
 from tillcast.llm import queries, tokens
 from tillcast.llm.documents import read_documents
-from tillcast.llm.packing import K1, B, pack_documents
+from tillcast.llm.packing import K1, B, _sharded, pack_documents
 from tillcast.llm.tokens import TextEncoding
 
 TOPICS = [
@@ -98,6 +99,26 @@ def test_seeds_take_their_best_unused_neighbours_by_bm25(spark, path):
     assert sum(len({doc_id % 3 for doc_id in own}) > 1 for own in sequences.values()) <= 2
 
 
+def test_documents_that_share_rare_words_meet_among_many_shards(spark, path):
+    # Made-up texts: each has 30 of 200 common words, and 8 rare ones that only its partner has too.
+    chance = random.Random(8)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(200 + 8 * 150)]
+    common, rare = words[:200], words[200:]
+    rows = [(doc_id, " ".join([*chance.sample(common, 30), *rare[doc_id % 150 :: 150]])) for doc_id in range(300)]
+    pieces = pack_documents(documents(spark, rows), path, queries.END_ID, sequence_tokens=500, shard_sequences=8)
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
+    assert len(set(shards.values())) >= 10
+    assert sum(shards[doc_id] == shards[doc_id + 150] for doc_id in range(150)) > 0.6 * 150
+
+
+def test_a_hot_route_is_split_between_its_branches(spark):
+    rows = [(doc_id, 10, b"", 1, doc_id // 2) for doc_id in range(400)]
+    routed = spark.createDataFrame(rows, "doc_id long, doc_tokens long, ids binary, route long, branch long")
+    shards = dict(_sharded(routed, tokens=4000, shard_tokens=400).select("doc_id", "shard").collect())
+    assert len(set(shards.values())) > 5
+    assert all(shards[doc_id] == shards[doc_id + 1] for doc_id in range(0, 400, 2))
+
+
 def test_a_large_group_of_copies_is_spread_over_shards(spark, path):
     rows = [(doc_id, " ".join(TOPICS[0])) for doc_id in range(3000)]
     pieces = pack_documents(documents(spark, rows), path, queries.END_ID, sequence_tokens=90, shard_sequences=20)

@@ -1,8 +1,8 @@
 """Packing of documents into training sequences, so that those in one sequence share their vocabulary.
 
-Documents are tokenized once and routed to shards by the MinHash of their words, which tends to bring related
-ones together. Each shard has its own BM25 inverted index, with term weights from the whole corpus. A sequence
-starts with a seed document and is filled with the unused documents that the seed's words retrieve, best first.
+Documents are tokenized once and routed to shards by a MinHash that favours their rare words, as BM25 does.
+Each shard has its own BM25 inverted index, with term weights from the whole corpus. A sequence starts with a
+seed document and is filled with the unused documents of its shard that the seed's words retrieve, best first.
 The one that overflows is cut, and its rest is the next seed. So only a shard's last sequence has room left.
 """
 
@@ -16,12 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import binary_column, binary_values, offsets_of, ranges, run_starts, small_batches
+from tillcast.llm.arrays import (
+    binary_column,
+    binary_values,
+    counted,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    small_batches,
+)
 from tillcast.llm.documents import texts
 from tillcast.llm.slot_counts import count_slots
 from tillcast.llm.tokens import Terms, TextEncoding
 from tillcast.operators.relational import lookup_join
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialized
 
 SEQUENCE_TOKENS = 4096
 
@@ -31,9 +40,10 @@ SHARD_SEQUENCES = 256
 # The usual constants of BM25: how soon a term's count saturates, and how much a document's length matters.
 K1, B = 1.2, 0.75
 
-# A route with more than this share of a shard's tokens is salted into parts of that size.
+# A route with more than this share of a shard's tokens is split into parts of that size.
 _ROUTE_SHARE = 1 / 8
 
+_ENCODED = "doc_id long, doc_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -58,9 +68,11 @@ def pack_documents(
         raise ValueError("sequence_tokens and shard_sequences must be positive")
     encoding = TextEncoding(tokenizer_path, end_id)
     terms = encoding.terms
-    encoded = materialize(_encoded(docs, encoding))
-    documents, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()
-    idf = _inverse_frequencies(encoded, terms, documents)
+    with materialized(_encoded(docs, encoding)) as encoded:
+        documents, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()
+        holders = _holders(encoded, terms)
+        routed = materialize(_routed(encoded, terms, holders))
+    idf = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
     mean_tokens = tokens / max(documents, 1)
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -87,11 +99,11 @@ def pack_documents(
             }
         )
 
-    return _sharded(encoded, tokens, sequence_tokens * shard_sequences).groupBy("shard").applyInArrow(pack, _PIECES)
+    return _sharded(routed, tokens, sequence_tokens * shard_sequences).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def _encoded(docs: DataFrame, encoding: TextEncoding) -> DataFrame:
-    """Each document's `ids`, their number, and its `route`: the smallest of its terms, or -1 without any."""
+    """Each document's `ids` and their number."""
     # A worker keeps a broadcast value from task to task, and with it the words that its encoding knows.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
 
@@ -99,33 +111,60 @@ def _encoded(docs: DataFrame, encoding: TextEncoding) -> DataFrame:
         own = per_worker.value.setdefault("encoding", encoding)
         for batch in small_batches(batches):
             ids, offsets = own.encode(batch["text"])
-            owners, terms = own.terms.of(ids, offsets)
-            routes, starts = np.full(len(batch), -1), run_starts(owners)
-            routes[owners[starts]] = np.minimum.reduceat(terms, starts)
             packed = binary_column(ids, offsets)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "doc_tokens": np.diff(offsets), "route": routes, "ids": packed}
-            )
+            yield pa.record_batch({"doc_id": batch["doc_id"], "doc_tokens": np.diff(offsets), "ids": packed})
 
-    return texts(docs).mapInArrow(encode_all, "doc_id long, doc_tokens long, route long, ids binary")
+    return texts(docs).mapInArrow(encode_all, _ENCODED)
 
 
-def _inverse_frequencies(encoded: DataFrame, terms: Terms, documents: int) -> np.ndarray:
-    """The BM25 weight of every term over the whole corpus. Hashing keeps this table at four megabytes."""
+def _holders(encoded: DataFrame, terms: Terms) -> np.ndarray:
+    """How many documents of the whole corpus hold each term. Hashing keeps this table at eight megabytes."""
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in small_batches(batches, "ids"):
             yield terms.counted(*binary_values(batch["ids"], terms.id_type))[1]
 
-    holders = count_slots(encoded.select("ids"), distinct_terms)
-    return np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+    return count_slots(encoded.select("ids"), distinct_terms)
 
 
-def _sharded(encoded: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:
-    """Give each document a `shard`. Those of one route stay together unless the route is hot."""
-    routes = encoded.groupBy("route").agg(F.ceil(F.sum("doc_tokens") / (_ROUTE_SHARE * shard_tokens)).alias("parts"))
-    routed = lookup_join(encoded, materialize(routes.where("parts > 1")), ["route"], ["doc_id", "doc_tokens"])
-    part = F.pmod(F.xxhash64("doc_id", "ids"), F.col("parts"))
+def _routed(encoded: DataFrame, terms: Terms, holders: np.ndarray) -> DataFrame:
+    """Add each document's `route` and `branch`: two independent weighted MinHashes of its terms, or -1 without any."""
+    rankings = {"route": _term_ranks(holders, 0), "branch": _term_ranks(holders, 1)}
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "ids"):
+            owners, words = terms.of(*binary_values(batch["ids"], terms.id_type))
+            starts = run_starts(owners)
+            for name, ranks in rankings.items():
+                smallest = np.full(len(batch), -1)
+                smallest[owners[starts]] = np.minimum.reduceat(ranks.take(words), starts)
+                batch = batch.append_column(name, pa.array(smallest))
+            yield batch
+
+    return encoded.mapInArrow(route, f"{_ENCODED}, route long, branch long")
+
+
+def _term_ranks(holders: np.ndarray, draw: int) -> np.ndarray:
+    """A fixed random order of all terms, in which a term's chance to come first is inverse to its holders.
+
+    Terms of one document alone come last, since they lead to no other.
+    """
+    hashes = mix(np.arange(1, len(holders) + 1, dtype=np.uint64) + draw * len(holders))
+    waits = -np.log((hashes + 0.5) / 2.0**64) * holders
+    ranks = np.empty(len(holders), np.int32)
+    ranks[np.lexsort((waits, holders < 2))] = np.arange(len(holders))
+    return ranks
+
+
+def _sharded(routed: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:
+    """Give each document a `shard`. A hot route is split between its branches, and only a hot branch at random."""
+    sizes = materialize(routed.groupBy("route", "branch").agg(F.sum("doc_tokens").alias("tokens")))
+    parts = F.ceil(F.sum("tokens") / (_ROUTE_SHARE * shard_tokens))
+    for name, keys in {"route_parts": ["route"], "branch_parts": ["route", "branch"]}.items():
+        hot = sizes.groupBy(*keys).agg(parts.alias(name)).where(F.col(name) > 1)
+        routed = lookup_join(routed, materialize(hot), keys, ["doc_id", "doc_tokens"])
+    salt = F.coalesce(F.pmod(F.xxhash64("doc_id", "ids"), F.col("branch_parts")), F.lit(0))
+    part = F.pmod(F.hash("branch") + salt, F.col("route_parts"))
     shard = F.pmod(F.xxhash64("route", part), F.lit(max(ceil(tokens / shard_tokens), 1)))
     return routed.select(shard.alias("shard"), "doc_id", "ids")
 
@@ -134,13 +173,18 @@ class _Index:
     """The inverted index of a shard, from the text, term and count of each distinct word in the order of texts."""
 
     def __init__(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, lengths: np.ndarray):
-        _, codes, holders = np.unique(terms, return_inverse=True, return_counts=True)
+        distinct, holders = counted(terms.astype(np.int32))
         # A term of one document alone retrieves no other.
-        owners, terms, counts, codes = (values[holders[codes] > 1] for values in (owners, terms, counts, codes))
+        shared = distinct[holders > 1]
+        numbers = np.full(len(idf), -1, np.int32)
+        numbers[shared] = np.arange(len(shared))
+        codes = numbers[terms].astype(np.int64)
+        kept = np.flatnonzero(codes >= 0)
+        owners, terms, counts, codes = (values[kept] for values in (owners, terms, counts, codes))
         scores = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners]))
         self._queries = np.split(codes, np.searchsorted(owners, np.arange(1, len(lengths))))
         order = np.argsort(codes)
-        self._term_count = len(holders)
+        self._term_count = len(shared)
         self._fill(codes[order], owners[order], scores[order])
 
     def search(self, seed: int) -> np.ndarray:
@@ -151,7 +195,7 @@ class _Index:
 
     def keep_only(self, unused: np.ndarray) -> None:
         """Drop the postings of the documents that can no longer be retrieved."""
-        live = unused[self._documents]
+        live = np.flatnonzero(unused[self._documents])
         self._fill(self._codes[live], self._documents[live], self._scores[live])
 
     def _fill(self, codes: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> None:
