@@ -7,8 +7,11 @@ import io
 import random
 import zipfile
 from datetime import date
+from types import SimpleNamespace
 
+import pyarrow.csv as arrow_csv
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from tillcast.plans.onboarding import onboard
 from tillcast.queries.dataset import Dataset
 from tillcast.queries.statements import statement
 from tillcast.session import changed_settings
-from tillcast.sources import schemas, tables
+from tillcast.sources import archives, schemas, tables
 from tillcast.sources.archives import BLOCK_BYTES, read_zipped_csv
 from tillcast.sources.downloads import Downloads
 from tillcast.sources.landing import Landing, read_csv
@@ -82,6 +85,22 @@ def test_an_archive_of_many_splits_is_read_from_any_file_system(spark, tmp_path,
         assert sorted(map(tuple, found.drop("path").collect())) == rows
 
 
+def test_the_blocks_of_one_archive_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    def noting_its_task(*args, **options):
+        (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+        return arrow_csv.read_csv(*args, **options)
+
+    options = {name: getattr(arrow_csv, name) for name in ("ReadOptions", "ParseOptions", "ConvertOptions")}
+    monkeypatch.setattr(archives, "arrow_csv", SimpleNamespace(read_csv=noting_its_task, **options))
+    rows = noted_rows(40_000, 'abé,"\n')
+    write_archive(tmp_path / "large.zip", {"t.csv": csv_text(rows)})
+    sizes = "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"
+    with changed_settings(spark, {f"spark.sql.adaptive.{name}": "20k" for name in sizes}):
+        found = read_zipped_csv(spark, f"{tmp_path}/*.zip", {"id": "id", "note": "note"}, block_bytes=100_000)
+        assert sorted(map(tuple, found.drop("path").collect())) == rows
+    assert len(list(tmp_path.glob("task-*"))) > 3
+
+
 @pytest.mark.parametrize("damage", [lambda data: data[:60], lambda data: data[:14] + b"0000" + data[18:]])
 def test_a_damaged_archive_fails(spark, tmp_path, damage):
     # The archive is deliberately cut short or given a wrong checksum.

@@ -1,8 +1,8 @@
 """Downloaded ZIP archives that each hold one data CSV beside its metadata.
 
 Spark has no ZIP reader, so tasks unpack the archives, many in parallel. Spark itself fetches their bytes, in
-short pieces, so an archive of any size comes from any storage that Spark can reach. A member is inflated and
-parsed block by block, and neither it nor its archive has to fit in memory.
+short pieces, so an archive of any size comes from any storage that Spark can reach. One task inflates a member
+into blocks of whole rows and many tasks parse those, so neither it nor its archive has to fit in memory.
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ _LONG_SIZES = 1
 
 _READ_BYTES = 2**16
 
+# A block's `text` is a CSV file of its own, header included, of which the `wanted` columns are read.
+_BLOCKS = "path string, wanted array<string>, text binary"
+
 
 def read_zipped_csv(
     spark: SparkSession, pattern: str, headers: Mapping[str, str], block_bytes: int = BLOCK_BYTES
@@ -58,9 +61,10 @@ def read_zipped_csv(
         F.concat("value", F.lit("\n")).cast("binary").alias("piece"),
     )
     ordered = pieces.repartition(shuffle_partitions(spark), "path").sortWithinPartitions("path", "split", "place")
+    blocks = ordered.select("path", "piece").mapInArrow(partial(_unpack, headers, block_bytes), _BLOCKS)
     schema = ", ".join(f"{name} string" for name in (*headers, "path"))
-    # Only one task can inflate an archive, but all of them can work on its rows.
-    return ordered.select("path", "piece").mapInArrow(partial(_unpack, headers, block_bytes), schema).hint("rebalance")
+    # Only one task can inflate an archive, but all of them can parse its blocks.
+    return blocks.hint("rebalance").mapInArrow(partial(_parse, list(headers)), schema)
 
 
 def _unpack(
@@ -72,8 +76,12 @@ def _unpack(
         data = next((content for name, content in members if name.endswith(b".csv") and b"MetaData" not in name), None)
         if data is None:
             raise ValueError(f"found no data member in {path}")
-        for block in _parsed(_whole_rows(data, block_bytes), path, headers):
-            yield from block.append_column("path", pa.repeat(path, len(block))).to_batches()
+        blocks = _whole_rows(data, block_bytes)
+        header, _, first_rows = next(blocks).partition(b"\n")
+        present = next(csv.reader([header.decode("utf-8-sig")]), [])
+        wanted = [_first_match(pattern, present, f"{name} column in {path}") for name, pattern in headers.items()]
+        for block in chain([first_rows], blocks):
+            yield pa.record_batch({"path": [path], "wanted": [wanted], "text": [b"\n".join([header, block])]})
 
 
 class _Archive:
@@ -152,24 +160,26 @@ def _whole_rows(parts: Iterable[bytes], block_bytes: int) -> Iterator[bytes]:
     yield bytes(text) + b"\n"
 
 
-def _parsed(blocks: Iterator[bytes], path: str, headers: Mapping[str, str]) -> Iterator[pa.Table]:
-    header, _, first_rows = next(blocks).partition(b"\n")
-    present = next(csv.reader([header.decode("utf-8-sig")]), [])
-    wanted = [_first_match(pattern, present, f"{name} column in {path}") for name, pattern in headers.items()]
+def _parse(names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, wanted, text in zip(batch["path"].to_pylist(), batch["wanted"].to_pylist(), batch["text"]):
+            rows = _parsed(text.as_buffer(), wanted).rename_columns(names)
+            yield from rows.append_column("path", pa.repeat(path, len(rows))).to_batches()
+
+
+def _parsed(text: pa.Buffer, wanted: list[str]) -> pa.Table:
     as_text = arrow_csv.ConvertOptions(
         include_columns=wanted,
         column_types=dict.fromkeys(wanted, pa.string()),
         null_values=[""],
         strings_can_be_null=True,
     )
-    for rows in chain([first_rows], blocks):
-        text = b"\n".join([header, rows])
-        yield arrow_csv.read_csv(
-            pa.BufferReader(text),
-            read_options=arrow_csv.ReadOptions(block_size=len(text) + 1, use_threads=False),
-            parse_options=arrow_csv.ParseOptions(newlines_in_values=True),
-            convert_options=as_text,
-        ).rename_columns(list(headers))
+    return arrow_csv.read_csv(
+        pa.BufferReader(text),
+        read_options=arrow_csv.ReadOptions(block_size=len(text) + 1, use_threads=False),
+        parse_options=arrow_csv.ParseOptions(newlines_in_values=True),
+        convert_options=as_text,
+    )
 
 
 def _first_match(pattern: str, names: Iterable[str], what: str) -> str:
