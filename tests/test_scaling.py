@@ -170,3 +170,8 @@ def test_positions_run_on_across_partitions(spark, count):
     expected = sorted(range(count), key=lambda number: (-(number % 2), number))
     assert tuples(numbered, "position", "id") == list(enumerate(expected, start=1))
     assert count == 0 or len(numbered.inputFiles()) > 1
+
+
+@pytest.mark.parametrize("query", [signals.enrich_gold_with_signals])
+def test_signals_are_not_broadcast_however_small_their_files_are(plans_of, query):
+    assert "BroadcastExchange" not in plans_of(query)
