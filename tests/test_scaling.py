@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, call, exchange, table, tuples
-from tillcast.operators import accuracy, answers, messages, sessions
+from tillcast.operators import accuracy, answers, experiments, messages, sessions
 from tillcast.operators.features import build_features
 from tillcast.operators.relational import join_by_category, lookup_join, salted_join, with_position
 from tillcast.queries import assistant, forecasts, models, monitoring, panel, signals
@@ -175,3 +175,9 @@ def test_positions_run_on_across_partitions(spark, count):
 @pytest.mark.parametrize("query", [signals.enrich_gold_with_signals, signals.enrichment_audit])
 def test_signals_are_not_broadcast_however_small_their_files_are(plans_of, query):
     assert "BroadcastExchange" not in plans_of(query)
+
+
+def test_training_rows_get_their_signals_without_a_broadcast(plans_of, monkeypatch):
+    monkeypatch.setattr(experiments, "fit_each", lambda *_: {})
+    plan = plans_of(models.retrain_with_signals)
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
