@@ -172,7 +172,9 @@ def test_positions_run_on_across_partitions(spark, count):
     assert count == 0 or len(numbered.inputFiles()) > 1
 
 
-@pytest.mark.parametrize("query", [signals.enrich_gold_with_signals, signals.enrichment_audit])
+@pytest.mark.parametrize(
+    "query", [signals.enrich_gold_with_signals, signals.enrichment_audit, signals.signal_null_profile]
+)
 def test_signals_are_not_broadcast_however_small_their_files_are(plans_of, query):
     assert "BroadcastExchange" not in plans_of(query)
 
