@@ -248,3 +248,23 @@ def test_walking_forward_skips_a_fold_without_training_rows(seasonal, complete_r
         assert (found.train_rows, found.test_rows) == (sum(row.ref_date <= start for row in complete_rows), len(test))
         assert found.baseline_mape == pytest.approx(mean_error(test, lambda row: row.lag_12m))
     assert all(found.model_mape < 1.5 * found.baseline_mape for found in report[-3:])
+
+
+def without_mllib(monkeypatch):
+    monkeypatch.setattr(boosting, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(boosting, "GBTRegressor", None)
+
+
+@pytest.mark.parametrize("settings", [Boosting(trees=10), Boosting(trees=2, depth=1, bins=16, subsample=1.0)])
+def test_blocks_of_binned_rows_give_the_trees_of_mllib(spark, monkeypatch, settings):
+    drawn = {name: F.xxhash64("id", F.lit(name)) % (3 + 7**place) for place, name in enumerate(FEATURES)}
+    keys = {name: F.col("id") for name in SERIES_MONTH}
+    value = F.sin("id") + sum(F.col(name) / (3 + 7**place) for place, name in enumerate(FEATURES))
+    rows = spark.range(70_000).withColumns(drawn | keys).withColumn("value", value)
+    expected = boosting.fit(rows, settings=settings)
+    without_mllib(monkeypatch)
+    found = boosting.fit(rows, settings=settings)
+    for ours, theirs in zip(found.trees, expected.trees, strict=True):
+        assert ours._replace(leaf_values=None) == theirs._replace(leaf_values=None)
+    probes = rows.head(500)
+    assert [walk(found, row) for row in probes] == pytest.approx([walk(expected, row) for row in probes], abs=1e-9)
