@@ -8,10 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, call, exchange, table, tuples
+from tests.builders import NOON, ONTARIO_FOOD, call, exchange, month, table, tuples
 from tillcast.operators import accuracy, answers, experiments, messages, sessions
 from tillcast.operators.features import build_features
 from tillcast.operators.relational import join_by_category, lookup_join, salted_join, with_position
+from tillcast.operators.signals import widen
 from tillcast.queries import assistant, forecasts, models, monitoring, panel, signals
 from tillcast.queries.dataset import Dataset
 from tillcast.session import changed_settings
@@ -183,3 +184,12 @@ def test_training_rows_get_their_signals_without_a_broadcast(plans_of, monkeypat
     monkeypatch.setattr(experiments, "fit_each", lambda *_: {})
     plan = plans_of(models.retrain_with_signals)
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_signals_are_widened_after_one_shuffle_by_as_many_tasks_as_their_rows_need(spark, capsys):
+    rows = [{**ONTARIO_FOOD, "ref_date": month(n), "signal_name": "cpi", "signal_value": n} for n in range(2000)]
+    wide = widen(table(spark, schemas.SIGNAL, rows), rows_per_task=50)
+    assert plan_of(wide, capsys).count("Exchange") == 1
+    found = wide.select("cpi", F.spark_partition_id()).collect()
+    assert sorted(row[0] for row in found) == list(range(2000))
+    assert max(Counter(row[1] for row in found).values()) < 100

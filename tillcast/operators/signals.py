@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.domain import CPI_SIGNAL, CPI_SOURCE, NATION, PROVINCES, SERIES, SERIES_MONTH, SIGNALS
+from tillcast.functions.lookups import ordinal
 from tillcast.functions.parsing import parse_columns
 from tillcast.sources import schemas
 
+# A task keeps two sums per signal for each of its groups, so it gets about so many signal rows at most.
+ROWS_PER_TASK = 400_000
+
 
 def stack_feeds(cpi: DataFrame, fuel: DataFrame, trends: DataFrame) -> DataFrame:
     """The lines of the three feeds in one table, each marked with its `feed`."""
@@ -36,18 +41,23 @@ def spread_national(bronze: DataFrame, provinces: Sequence[str] = PROVINCES) ->
     return bronze.where(F.col("geo").isNotNull()).withColumn("geo", F.explode(places))
 
 
-def widen(signals: DataFrame, names: Sequence[str] = SIGNALS) -> DataFrame:
+def widen(signals: DataFrame, names: Sequence[str] = SIGNALS, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per series and date, with the mean of each named signal as a column, from bronze or silver rows.
 
     National rows count for every province. They are summed first, and only their sums are copied.
+    The rows are counted, then shuffled once while they are narrow, with all places of a month in the same task.
     """
-    values = {name: F.when(F.col("signal_name") == name, F.col("signal_value")) for name in names}
-    counts = {f"{name}_count": value.isNotNull().cast("bigint") for name, value in values.items()}
-    wide = signals.withColumns(values | counts).select(*SERIES_MONTH, *values, *counts)
-    sums = (F.sum(name).alias(name) for name in (*values, *counts))
-    national = wide.where(F.col("geo") == NATION).groupBy(*SERIES_MONTH).agg(*sums)
-    means = (F.try_divide(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in names)
-    return wide.where(F.col("geo") != NATION).unionByName(spread_national(national)).groupBy(*SERIES_MONTH).agg(*means)
+    tasks = max(ceil(signals.count() / rows_per_task), signals.sparkSession.sparkContext.defaultParallelism)
+    signal, value = ordinal(F.col("signal_name"), names).alias("signal"), F.col("signal_value")
+    placed = signals.where(F.col("geo").isNotNull()).select(*SERIES_MONTH, signal, value)
+    dealt = placed.repartition(tasks, "segment_id", "naics_code", "ref_date")
+    sums = dealt.groupBy(*SERIES_MONTH, "signal").agg(F.sum(value).alias("total"), F.count(value).alias("known"))
+
+    def summed(column: str, number: int) -> Column:
+        return F.sum(F.when(F.col("signal") == number, F.col(column).cast("double")))
+
+    means = (F.try_divide(summed("total", n), summed("known", n)).alias(name) for n, name in enumerate(names, start=1))
+    return spread_national(sums).groupBy(*SERIES_MONTH).agg(*means)
 
 
 def add_lagged_signals(features: DataFrame, signals: DataFrame, names: Sequence[str] = SIGNALS) -> DataFrame:

@@ -22,7 +22,7 @@ BACKTEST_WINDOW = accuracy.BacktestWindow.for_run(RUN_DATE)
 
 @dataclass(frozen=True)
 class Dataset:
-    """Plans over one data folder. Nothing runs until a result is asked for, apart from reading the model.
+    """Plans over one data folder. Until a result is asked for, only the model is read and signals are counted.
 
     Uses of a table within one plan normally share a scan and a shuffle. Where they cannot,
     `store_silver` and `store_gold` compute the panel or the features once into a scratch table.
