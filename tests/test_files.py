@@ -257,3 +257,15 @@ def test_signal_feeds_load_whichever_have_landed(spark, rough_data, warehouse):
         warehouse.landing.deliver(feed, lines.where(lines.feed == feed), "all")
     layers.load_signals(warehouse, warehouse.landing)
     assert_same_rows(warehouse.read(tables.BRONZE_SIGNALS), run_sql(statement("bronze_signals"), rough_data))
+
+
+def test_a_compressed_delivery_is_far_smaller_and_reads_the_same(spark, tmp_path):
+    lines = landed(spark, [line(value=str(number), naics_description=' a,\n"b" ') for number in range(2000)])
+    found, sizes = [], []
+    for compression in ("none", "gzip"):
+        landing = Landing(spark, str(tmp_path / compression), compression=compression)
+        landing.deliver("retail", lines, "all")
+        found.append(tuples(landing.read("retail"), *lines.columns))
+        sizes.append(sum(part.stat().st_size for part in (tmp_path / compression).rglob("part-*")))
+    assert found[0] == found[1] == tuples(lines, *lines.columns)
+    assert sizes[1] < sizes[0] / 10

@@ -40,10 +40,10 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WHOLE_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of headered CSV files, with times in UTC."""
     options = {**_DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": ROWS_PER_FILE}
-    rows.write.options(**options).csv(path)
+    rows.write.options(**options).csv(path, compression=compression)
 
 
 def read_csv(
@@ -99,13 +99,15 @@ class Landing:
     """The landing folder. With a `segment_id`, the files directly in it are that segment's and lack the column.
 
     Set `multiline` to false if no field ever holds a line break. Large files are then split between tasks
-    without a look at them first, and in streams too.
+    without a look at them first, and in streams too. A `compression` such as `gzip` applies to the part files
+    of new deliveries; files are read with or without one.
     """
 
     spark: SparkSession
     folder: str
     multiline: bool = True
     segment_id: int | None = None
+    compression: str | None = None
 
     def deliver(self, feed: str, rows: DataFrame, label: str) -> DataFrame:
         """Land `rows` as a new delivery, all at once or not at all, and return them as landed."""
@@ -115,7 +117,7 @@ class Landing:
         if self.has_delivery(feed, label):
             raise FileExistsError(f"{path} has landed already")
         with files.OwnFolder(self.spark, self.folder, "_arriving") as staged:
-            write_csv(rows.select(*FEEDS[feed]), f"{staged.path}/rows")
+            write_csv(rows.select(*FEEDS[feed]), f"{staged.path}/rows", self.compression)
             files.move(self.spark, f"{staged.path}/rows", path)
         return self.spark.read.schema(schemas.ddl(FEEDS[feed])).options(**_read_options(self.multiline)).csv(path)
 
