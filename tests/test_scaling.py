@@ -13,10 +13,11 @@ from tillcast.operators import accuracy, answers, experiments, messages, session
 from tillcast.operators.features import build_features
 from tillcast.operators.relational import join_by_category, lookup_join, salted_join, with_position
 from tillcast.operators.signals import widen
+from tillcast.plans import layers
 from tillcast.queries import assistant, forecasts, models, monitoring, panel, signals
 from tillcast.queries.dataset import Dataset
 from tillcast.session import changed_settings
-from tillcast.sources import schemas
+from tillcast.sources import schemas, tables
 from tillcast.sources.scratch import materialize
 
 
@@ -193,3 +194,11 @@ def test_signals_are_widened_after_one_shuffle_by_as_many_tasks_as_their_rows_ne
     found = wide.select("cpi", F.spark_partition_id()).collect()
     assert sorted(row[0] for row in found) == list(range(2000))
     assert max(Counter(row[1] for row in found).values()) < 100
+
+
+def test_features_reach_their_folders_by_the_shuffle_of_their_window(plans_of, warehouse):
+    def build(spark, folder):
+        layers.build_gold(warehouse, Dataset(spark, folder).silver_retail.checkpoint())
+        return warehouse.read(tables.GOLD_FEATURES)
+
+    assert plans_of(build).count("Exchange") == 1
