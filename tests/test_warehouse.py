@@ -232,3 +232,19 @@ def test_a_settled_report_is_whole_at_any_size(spark, rows):
     settled = scratch.settle(spark.range(rows))
     assert settled.count() == rows
     assert bool(settled.inputFiles()) == (rows > scratch.REPORT_ROWS)
+
+
+@pytest.mark.parametrize("small_file_rows", [0, 100])
+def test_a_rewrite_copies_untouched_months_past_the_change(spark, warehouse, monkeypatch, small_file_rows):
+    monkeypatch.setattr("tillcast.sources.warehouse.SMALL_FILE_ROWS", small_file_rows)
+    warehouse.replace(PREDICTIONS, predictions(spark, *((offset, 1) for offset in range(12))))
+    given = []
+
+    def doubled(stored):
+        given.extend(tuples(stored, "ref_date"))
+        return stored.withColumn("pct_error", 2 * F.col("pct_error"))
+
+    warehouse.rewrite(PREDICTIONS, predictions(spark, (3, 0)), doubled)
+    assert given == [(month(3),)]
+    stored = tuples(warehouse.read(PREDICTIONS), "ref_date", "pct_error")
+    assert stored == [(month(offset), 2 if offset == 3 else 1) for offset in range(12)]

@@ -11,6 +11,7 @@ from tillcast.operators import quality
 from tillcast.operators.features import build_features, feature_changes
 from tillcast.operators.retail import latest_pulls, newer_pulls, usable
 from tillcast.plans.governance import log_decisions
+from tillcast.plans.layers import build_gold
 from tillcast.sources import tables
 from tillcast.sources.scratch import materialize, materialized, settle
 from tillcast.sources.warehouse import Warehouse
@@ -34,7 +35,7 @@ def merge_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
 def rebuild_from_pulls(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Start the stored pulls and the feature table afresh from bronze rows."""
     warehouse.replace(tables.LATEST_PULLS, latest_pulls(bronze))
-    warehouse.replace(tables.GOLD_FEATURES, build_features(stored_panel(warehouse)))
+    build_gold(warehouse, stored_panel(warehouse))
 
 
 def apply_pulls(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -82,5 +83,5 @@ def replay_monthly_updates(warehouse: Warehouse, bronze: DataFrame) -> DataFrame
 
 
 def _merge_latest(warehouse: Warehouse, pulls: DataFrame) -> None:
-    newer = newer_pulls(pulls, warehouse.read_beside(tables.LATEST_PULLS, pulls))
+    newer = newer_pulls(pulls, warehouse.read_near(tables.LATEST_PULLS, pulls))
     warehouse.rewrite(tables.LATEST_PULLS, newer, lambda stored: latest_pulls(stored.unionByName(pulls)))

@@ -32,6 +32,11 @@ class Table:
     split: tuple[str, ...] = ()
     event_time: str | None = None
 
+    @property
+    def coarse_key(self) -> schemas.Schema:
+        """The key without place and category, by which a merge tells the rows that it can pass over."""
+        return {name: self.schema[name] for name in self.key if name not in ("geo", "naics_code")}
+
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 

@@ -20,15 +20,19 @@ from tillcast.functions.dates import utc_date
 from tillcast.session import changed_settings
 from tillcast.sources import files
 from tillcast.sources.inputs import UPDATE_BYTES, stream_options
+from tillcast.sources.key_filter import split_by_keys
 from tillcast.sources.landing import Landing
 from tillcast.sources.schemas import conform, ddl, literal_rows
-from tillcast.sources.scratch import scratch_folder
+from tillcast.sources.scratch import materialized, scratch_folder
 from tillcast.sources.tables import BY_BUCKET, BY_DAY, BY_UPDATE, BY_YEAR, Table
 
 # The buckets of segments in a warehouse that was not told otherwise. One year of one bucket is the least that a
 # merge rewrites, so a large warehouse wants enough of them to keep that near a gigabyte.
 DEFAULT_BUCKETS = 8
 
+# Where files hold fewer rows than these on average, a merge unites those of each folder that it rewrites.
+SMALL_FILE_ROWS = 10_000
+
 # How staged folders enter a table: in place of all of it, in place of the same folders, or into them.
 _REPLACE, _MERGE, _APPEND = "replace", "merge", "append"
 
@@ -97,6 +101,10 @@ class Warehouse:
         self.recover(table)
         return self._rows_in(table, self._stored(table, self._folders_of(table, rows, levels)))
 
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `read_beside`, without most of the stored rows that share no key with `rows`."""
+        return split_by_keys(self.read_beside(table, rows), rows, table.coarse_key)[0]
+
     def update_ids(self, table: Table) -> list[int]:
         """The stored updates of a table that a stream fills, in ascending order."""
         return sorted(int(folder.rsplit("=", 1)[1]) for folder in self._stored(table, [f"{BY_UPDATE}=*"]))
@@ -159,23 +167,32 @@ class Warehouse:
         key, whole = list(table.key), F.struct(*table.schema)
         stays = F.lit(True) if delete_when is None else ~delete_when
         offered = conform(rows.withColumn("stays", stays), {**table.schema, "stays": "boolean"})
-        before = self.read_beside(table, offered).select(*key, whole.alias("before"))
+        before = self.read_near(table, offered).select(*key, whole.alias("before"))
         changing = offered.join(before, key, "left").where(~F.col("before").eqNullSafe(F.when(F.col("stays"), whole)))
         added = offered.where("stays").drop("stays")
         self.rewrite(table, changing, lambda stored: stored.join(offered, key, "left_anti").unionByName(added))
 
     def rewrite(self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the folders that `touched` belong to by their share of what `change` makes of their rows."""
+        """Replace the folders that `touched` belong to by their share of what `change` makes of their rows.
+
+        `change` must work key by key and alter only those of `touched`. Most other rows are copied past it,
+        so they are not shuffled unless their files are small and worth uniting.
+        """
         self.recover(table)
         files.make_folder(self.spark, self.path(table))
-        folders = self._folders_of(table, touched)
-        if not folders:
-            return
-        changed = change(self._rows_in(table, self._stored(table, folders))).where(self._folder(table).isin(folders))
-        with self._staged(table, _MERGE) as staged:
-            self._write(table, self._arranged(table, changed), staged)
-            for emptied in set(folders) - set(self._folders_under(table, staged)):
-                files.make_folder(self.spark, f"{staged}/{emptied}")
+        with materialized(touched.select(*table.coarse_key, self._folder(table).alias("folder"))) as keys:
+            folders = [folder for (folder,) in keys.select("folder").distinct().collect()]
+            if not folders:
+                return
+            stored = self._rows_in(table, self._stored(table, folders))
+            near, rest = split_by_keys(stored, keys, table.coarse_key)
+            changed, _ = split_by_keys(change(near).where(self._folder(table).isin(folders)), keys, table.coarse_key)
+            gathered = stored.count() >= SMALL_FILE_ROWS * len(stored.inputFiles())
+            rows = self._arranged(table, changed).unionByName(self._arranged(table, rest, gathered))
+            with self._staged(table, _MERGE) as staged:
+                self._write(table, rows, staged)
+                for emptied in set(folders) - set(self._folders_under(table, staged)):
+                    files.make_folder(self.spark, f"{staged}/{emptied}")
 
     def recover(self, table: Table) -> None:
         """Finish a write that was interrupted while it switched its folders in."""
