@@ -269,3 +269,21 @@ def test_a_compressed_delivery_is_far_smaller_and_reads_the_same(spark, tmp_path
         sizes.append(sum(part.stat().st_size for part in (tmp_path / compression).rglob("part-*")))
     assert found[0] == found[1] == tuples(lines, *lines.columns)
     assert sizes[1] < sizes[0] / 10
+
+
+def test_many_downloads_are_listed_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    count = 40 + 2 * context.defaultParallelism
+    for number in range(count):
+        write_archive(tmp_path / f"[{number}].zip", {"t.csv": f"id\n{number}\n"})
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        found = read_zipped_csv(spark, f"{tmp_path}/*.zip", {"id": "id"})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(int(row.id) for row in found.collect()) == list(range(count))
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+    with pytest.raises(FileNotFoundError):
+        read_zipped_csv(spark, f"{tmp_path}/other*.zip", {"id": "id"})

@@ -116,6 +116,8 @@ def prepare_fuel_prices(extract: DataFrame, pulled_at: datetime | None = None) -
 
 def prepare_trends(extract: DataFrame, pulled_at: datetime | None = None) -> DataFrame:
     """One national signal row per keyword and date, except for keywords that a segment never has."""
+    # The rows are read twice, and may come from a small file for every segment.
+    extract = materialize(extract)
     tracked = extract.groupBy("segment_id").agg(
         *((F.count(keyword) > 0).alias(f"tracks_{keyword}") for keyword in domain.TREND_KEYWORDS)
     )

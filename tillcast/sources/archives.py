@@ -54,7 +54,7 @@ def read_zipped_csv(
     match. An archive without such a column or without a data member is an error, as is a damaged one.
     """
     # Read as lines, any file arrives in short pieces with its bytes untouched.
-    pieces = spark.read.text(files.required(spark, pattern), lineSep="\n").select(
+    pieces = files.read_matching(spark, pattern, partial(spark.read.text, lineSep="\n")).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),

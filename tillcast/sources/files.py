@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.session import changed_settings
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -26,12 +29,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
 
-def required(spark: SparkSession, pattern: str) -> list[str]:
-    """The matches of a glob, escaped so that a Spark reader takes each as it is. There must be some."""
-    found = matching(spark, pattern)
-    if not found:
-        raise FileNotFoundError(f"nothing matches {pattern}")
-    return [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in found]
+def read_matching(spark: SparkSession, pattern: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """What a Spark reader makes of the matches of a glob, whose names never pass through Python. There must be some."""
+    # Left alone, Spark starts a task for each match only to list it.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    try:
+        with changed_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return read(pattern)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"nothing matches {pattern}") from error
+        raise
 
 
 def any_matching(spark: SparkSession, pattern: str) -> bool:

@@ -7,7 +7,7 @@ without a segment column go into a subfolder that names their segment, such as `
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +54,15 @@ def read_csv(
     No match, or a header that does not fit, is an error. Many tasks first scan each `large` file for quoted line
     breaks. If it has none they share its parsing too; otherwise one task parses it and deals out the rows.
     """
-    paths = files.required(spark, pattern)
     path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > large
 
     def parsed(line_breaks: bool, chosen: Column) -> DataFrame:
         reader = spark.read.schema(schemas.ddl(schema)).options(**_read_options(line_breaks))
-        return reader.csv(paths).where(chosen).select(*schema, path.alias("path"))
+        return files.read_matching(spark, pattern, reader.csv).where(chosen).select(*schema, path.alias("path"))
 
     if not multiline:
         return parsed(False, F.lit(True))
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(is_large)
+    lines = files.read_matching(spark, pattern, partial(spark.read.text, recursiveFileLookup=True)).where(is_large)
     can_split = dict(lines.groupBy(path).agg(F.bool_and(F.col("value").rlike(_WHOLE_ROW))).collect())
     parts = [parsed(True, ~is_large)]
     if plain := [name for name in can_split if can_split[name]]:
