@@ -287,3 +287,18 @@ def test_many_downloads_are_listed_by_few_tasks(spark, tmp_path):
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
     with pytest.raises(FileNotFoundError):
         read_zipped_csv(spark, f"{tmp_path}/other*.zip", {"id": "id"})
+
+
+def test_a_parsing_task_is_handed_one_block_at_a_time(spark, tmp_path, monkeypatch):
+    parse = archives._parse
+
+    def checking_its_input(names, group):
+        if len(group) != 1 or group.nbytes > 2**19:
+            raise MemoryError("more than one block at once")
+        return parse(names, group)
+
+    monkeypatch.setattr(archives, "_parse", checking_its_input)
+    rows = noted_rows(40_000, "abc")
+    write_archive(tmp_path / "large.zip", {"t.csv": csv_text(rows)})
+    found = read_zipped_csv(spark, f"{tmp_path}/*.zip", {"id": "id", "note": "note"}, block_bytes=100_000)
+    assert sorted(map(tuple, found.drop("path").collect())) == rows

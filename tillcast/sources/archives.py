@@ -42,7 +42,9 @@ _LONG_SIZES = 1
 _READ_BYTES = 2**16
 
 # A block's `text` is a CSV file of its own, header included, of which the `wanted` columns are read.
-_BLOCKS = "path string, wanted array<string>, text binary"
+# It travels compressed, and has `size` bytes when it is not.
+_BLOCKS = "path string, number long, wanted array<string>, size long, text binary"
+_CODEC = "lz4"
 
 
 def read_zipped_csv(
@@ -63,8 +65,9 @@ def read_zipped_csv(
     ordered = pieces.repartition(shuffle_partitions(spark), "path").sortWithinPartitions("path", "split", "place")
     blocks = ordered.select("path", "piece").mapInArrow(partial(_unpack, headers, block_bytes), _BLOCKS)
     schema = ", ".join(f"{name} string" for name in (*headers, "path"))
-    # Only one task can inflate an archive, but all of them can parse its blocks.
-    return blocks.hint("rebalance").mapInArrow(partial(_parse, list(headers)), schema)
+    # Only one task can inflate an archive, but all of them can parse its blocks. As groups these reach Python
+    # one at a time, whereas a plain Arrow batch may hold thousands.
+    return blocks.groupBy("path", "number").applyInArrow(lambda block: _parse(list(headers), block), schema)
 
 
 def _unpack(
@@ -80,8 +83,10 @@ def _unpack(
         header, _, first_rows = next(blocks).partition(b"\n")
         present = next(csv.reader([header.decode("utf-8-sig")]), [])
         wanted = [_first_match(pattern, present, f"{name} column in {path}") for name, pattern in headers.items()]
-        for block in chain([first_rows], blocks):
-            yield pa.record_batch({"path": [path], "wanted": [wanted], "text": [b"\n".join([header, block])]})
+        for number, block in enumerate(chain([first_rows], blocks)):
+            text = b"\n".join([header, block])
+            packed = {"size": [len(text)], "text": [pa.compress(text, _CODEC, asbytes=True)]}
+            yield pa.record_batch({"path": [path], "number": [number], "wanted": [wanted], **packed})
 
 
 class _Archive:
@@ -160,11 +165,10 @@ def _whole_rows(parts: Iterable[bytes], block_bytes: int) -> Iterator[bytes]:
     yield bytes(text) + b"\n"
 
 
-def _parse(names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, wanted, text in zip(batch["path"].to_pylist(), batch["wanted"].to_pylist(), batch["text"]):
-            rows = _parsed(text.as_buffer(), wanted).rename_columns(names)
-            yield from rows.append_column("path", pa.repeat(path, len(rows))).to_batches()
+def _parse(names: list[str], group: pa.Table) -> pa.Table:
+    (block,) = group.to_pylist()
+    rows = _parsed(pa.decompress(block["text"], block["size"], _CODEC), block["wanted"]).rename_columns(names)
+    return rows.append_column("path", pa.repeat(block["path"], len(rows)))
 
 
 def _parsed(text: pa.Buffer, wanted: list[str]) -> pa.Table:
