@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import string
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -139,3 +140,13 @@ def test_the_query_checksums_every_piece_and_pads_one_sequence(spark, small_data
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
     lengths, total = sequence_lengths(pieces), sum(map(len, ids.values()))
     assert (sum(lengths.values()), len(lengths)) == (total, math.ceil(total / 4096))
+
+
+def test_known_words_are_not_kept_as_python_objects(path):
+    chance, encode = random.Random(2), TextEncoding(path, queries.END_ID).encode
+    text = pa.array([" ".join("".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(30_000))])
+    encode(pa.array(["first words"]))
+    before = sys.getallocatedblocks()
+    ids, _ = encode(text)
+    assert sys.getallocatedblocks() - before < 10_000
+    assert encode(text)[0].tolist() == ids.tolist() == ids_by_library(path, text.to_pylist())[0]

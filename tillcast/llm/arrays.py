@@ -17,12 +17,23 @@ ROW_BYTES = 256
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about `BATCH_BYTES` of a text or binary column."""
+    """Cut Arrow batches so that each holds about `BATCH_BYTES` of a text or binary column.
+
+    A worker outlives its tasks, so the memory that they have freed is given back before and after.
+    """
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
         starts = run_starts(offsets_of(sizes)[:-1] // BATCH_BYTES)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy each keep their own, which the other cannot use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import binary_values, counted, mix, offsets_of, text_bytes
@@ -51,22 +52,18 @@ class TextEncoding:
         If the tokenizer marks word ends and drops white space, each distinct word is encoded only once.
         """
         if self._known is None:
-            self._known = _KnownWords(self._tokenizer(), self.terms.id_type)
+            self._known = _KnownWords(_WordIds(self._tokenizer(), self.terms.id_type))
         ids, offsets = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [_ids(self._known.tokenizer, text.decode(errors="replace")) for text in text_bytes(texts)]
+        encoded = [_ids(self._known.fresh.tokenizer, text.decode(errors="replace")) for text in text_bytes(texts)]
         return np.fromiter(chain(*encoded), self.terms.id_type), offsets_of([len(ids) for ids in encoded])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > KNOWN_WORDS:
-            for _ in range(len(self._known) - 2 * KNOWN_WORDS // 3):
-                self._known.popitem()
         words = Words(texts)
         coded = words.column().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        table = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        table = self._known.ids_of(coded.dictionary.cast(pa.large_binary()))
         ids, offsets = binary_values(table.take(coded.indices), self.terms.id_type)
         return ids, offsets[words.offsets]
 
@@ -102,7 +99,34 @@ class Terms:
         return pairs >> TERM_BITS, pairs & 2**TERM_BITS - 1, counts
 
 
-class _KnownWords(dict):
+class _KnownWords:
+    """The packed ids of earlier batches' words. In Arrow arrays they take a fraction of the memory of a dict."""
+
+    def __init__(self, fresh: _WordIds):
+        self.fresh = fresh
+        # Each hash slot has the place of the last word that fell into it, or of the empty word.
+        self._places = np.zeros(4 * KNOWN_WORDS, np.int32)
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of some distinct words. Those not yet known are encoded and kept."""
+        if len(self._words) > KNOWN_WORDS:
+            kept = 2 * KNOWN_WORDS // 3
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._places[self._places >= kept] = 0
+        words = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, words), np.int64, len(words)) % len(self._places)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False))
+        encoded = pa.array(list(map(self.fresh.__getitem__, words[new])), pa.large_binary())
+        self.fresh.clear()
+        places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, distinct.take(new)], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, encoded], pa.system_memory_pool())
+        return self._ids.take(places)
+
+
+class _WordIds(dict):
     """The packed ids of each word that was asked for.
 
     Most of a tokenizer's time goes into normalizing and splitting. A plain word, which it would only respell
