@@ -268,3 +268,8 @@ def test_blocks_of_binned_rows_give_the_trees_of_mllib(spark, monkeypatch, setti
         assert ours._replace(leaf_values=None) == theirs._replace(leaf_values=None)
     probes = rows.head(500)
     assert [walk(found, row) for row in probes] == pytest.approx([walk(expected, row) for row in probes], abs=1e-9)
+
+
+def test_large_category_models_are_fitted_side_by_side_from_blocks(seasonal, complete_rows, monkeypatch):
+    without_mllib(monkeypatch)
+    test_category_models_and_the_pooled_one_are_measured_on_the_same_rows(seasonal, complete_rows)
