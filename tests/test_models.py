@@ -273,3 +273,8 @@ def test_blocks_of_binned_rows_give_the_trees_of_mllib(spark, monkeypatch, setti
 def test_large_category_models_are_fitted_side_by_side_from_blocks(seasonal, complete_rows, monkeypatch):
     without_mllib(monkeypatch)
     test_category_models_and_the_pooled_one_are_measured_on_the_same_rows(seasonal, complete_rows)
+
+
+def test_a_model_from_blocks_is_promoted_and_explained(warehouse, seasonal, complete_rows, monkeypatch):
+    without_mllib(monkeypatch)
+    test_retraining_stores_promotes_and_explains_the_reloaded_model(warehouse, seasonal, complete_rows)
