@@ -278,3 +278,11 @@ def test_large_category_models_are_fitted_side_by_side_from_blocks(seasonal, com
 def test_a_model_from_blocks_is_promoted_and_explained(warehouse, seasonal, complete_rows, monkeypatch):
     without_mllib(monkeypatch)
     test_retraining_stores_promotes_and_explains_the_reloaded_model(warehouse, seasonal, complete_rows)
+
+
+def test_a_fit_from_blocks_leaves_nothing_cached(spark, warehouse, seasonal, monkeypatch):
+    without_mllib(monkeypatch)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    _, scored = modelling.train(warehouse, seasonal.withColumn("value", F.lit(7.0)), Boosting(trees=9))
+    assert {row.predicted_value for row in scored.collect()} == {7.0}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
