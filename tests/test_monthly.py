@@ -114,3 +114,9 @@ def test_a_model_from_elsewhere_can_be_registered_and_assessed(spark, small_data
 def test_a_query_runs_by_name_and_a_missing_overrides_table_counts_as_empty(spark, tmp_path):
     main(["query", "monitoring.pending_overrides", str(tmp_path), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [(0, 0, False)]
+
+
+def test_drift_on_a_large_panel_brings_a_champion_fitted_from_blocks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillcast.models.boosting.MLLIB_ROWS", 0)
+    monkeypatch.setattr("tillcast.models.boosting.GBTRegressor", None)
+    test_drift_brings_a_new_champion_into_the_backtest(spark, warehouse)
