@@ -8,6 +8,7 @@ from itertools import permutations
 from operator import itemgetter
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, ONTARIO_FOOD, constant_model, month, random_model, seasonal_panel, table, tuples, walk
 from tillcast.domain import FEATURES, LAGGED_SIGNALS, SERIES_MONTH
-from tillcast.models import boosting
+from tillcast.models import boosting, histograms
 from tillcast.models.boosting import Boosting
 from tillcast.models.ensemble import SPLITS, TREES_PER_GROUP, TreeEnsemble
 from tillcast.operators import accuracy, experiments, importance
@@ -286,3 +287,35 @@ def test_a_fit_from_blocks_leaves_nothing_cached(spark, warehouse, seasonal, mon
     _, scored = modelling.train(warehouse, seasonal.withColumn("value", F.lit(7.0)), Boosting(trees=9))
     assert {row.predicted_value for row in scored.collect()} == {7.0}
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_each_tree_reads_19_bytes_a_row_with_its_own_subsample(spark, monkeypatch):
+    rows = spark.range(0, 300, 1, 1).withColumns({name: F.col("id") % 7 for name in ("value", *FEATURES)})
+    settings, read, drawn = Boosting(trees=70), {}, []
+    flat = histograms._BinnedTree([(0, 0)] * SPLITS, np.ones(SPLITS + 1), np.ones(SPLITS + 1, int))
+
+    def look(blocks, recent, *_):
+        if not recent:
+            (read["block"],) = blocks.collect()
+            assert sum(part.nbytes for part in read["block"]) == 19 * 300
+            assert read["block"].residuals.tolist() == [number % 7 - len(drawn) for number in range(300)]
+        drawn.append(tuple(read["block"].draws >> len(recent) & 1))
+        return flat
+
+    monkeypatch.setattr(histograms, "_grow", look)
+    histograms.fit_binned(rows, FEATURES, settings, 300)
+    expected = rows.select(*(F.rand(settings.seed + 1 + tree) < settings.subsample for tree in range(70)))
+    assert drawn == list(zip(*expected.collect()))
+
+
+@pytest.mark.parametrize("widths", [[256, 256, 256, 12, 5, 6], [1, 1], [1000, 1000, 2]])
+def test_joint_histograms_equal_those_of_each_feature_alone(widths):
+    generator = np.random.default_rng(1)
+    bins = np.array([generator.integers(width, size=900) for width in widths], np.min_scalar_type(max(widths) - 1))
+    block = histograms._Block(bins, generator.normal(size=900), generator.integers(256, size=900, dtype=np.uint8))
+    (found,) = histograms._histograms([], [(0, 99)], [0, 1], widths, [block, block])
+    for side, (counts, sums) in enumerate(found):
+        own = (block.draws % 2 == 1) & ((bins[0] > 99) == side)
+        for feature, column in enumerate(bins[:, own]):
+            assert counts[feature].tolist() == (2 * np.bincount(column, None, max(widths))).tolist()
+            assert sums[feature] == pytest.approx(2 * np.bincount(column, block.residuals[own], max(widths)))
