@@ -319,3 +319,9 @@ def test_joint_histograms_equal_those_of_each_feature_alone(widths):
         for feature, column in enumerate(bins[:, own]):
             assert counts[feature].tolist() == (2 * np.bincount(column, None, max(widths))).tolist()
             assert sums[feature] == pytest.approx(2 * np.bincount(column, block.residuals[own], max(widths)))
+
+
+def test_retraining_reads_stored_features_without_copying_them(warehouse, seasonal, monkeypatch):
+    monkeypatch.setattr(experiments, "materialize", lambda _: pytest.fail("the features were written again"))
+    explained = modelling.retrain(warehouse, seasonal, Boosting(trees=1))
+    assert explained.count() == 2 * len(FEATURES)

@@ -52,10 +52,15 @@ def measure_accuracy(
     return report
 
 
-def train(warehouse: Warehouse, features: DataFrame, settings: Boosting = Boosting()) -> tuple[Run, DataFrame]:
-    """Fit, store and record one model for all series; return its run and the scored holdout."""
+def train(
+    warehouse: Warehouse, features: DataFrame, settings: Boosting = Boosting(), stored: bool = False
+) -> tuple[Run, DataFrame]:
+    """Fit, store and record one model for all series; return its run and the scored holdout.
+
+    Features that are `stored` already are read where they lie. Others are computed once into a scratch table.
+    """
     run = Run(POOLED_MODEL_RUN, params=asdict(settings))
-    split = TimeSplit.of(features)
+    split = TimeSplit.of(features, stored=stored)
     train_rows = split.train.count()
     if not train_rows:
         raise ValueError(f"there are no complete feature rows up to {split.cutoff} to train on")
@@ -104,8 +109,11 @@ def explain(warehouse: Warehouse, features: DataFrame, model: TreeEnsemble) -> D
 
 
 def retrain(warehouse: Warehouse, features: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
-    """Train a model, promote the best run so far, and explain the champion as it loads from storage."""
-    run, scored = train(warehouse, features, settings)
+    """Train a model, promote the best run so far, and explain the champion as it loads from storage.
+
+    Every step reads `features`, so they should be a stored table.
+    """
+    run, scored = train(warehouse, features, settings, stored=True)
     promoted = registry.promote_best(warehouse, warehouse.read(tables.RUNS)).first()
     champion = registry.load_champion(warehouse)
     if promoted is None or promoted.run_id != run.run_id:
