@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 from itertools import permutations
+from math import ceil
 from operator import itemgetter
 from statistics import fmean
 
@@ -325,3 +326,21 @@ def test_retraining_reads_stored_features_without_copying_them(warehouse, season
     monkeypatch.setattr(experiments, "materialize", lambda _: pytest.fail("the features were written again"))
     explained = modelling.retrain(warehouse, seasonal, Boosting(trees=1))
     assert explained.count() == 2 * len(FEATURES)
+
+
+def test_fits_side_by_side_get_tasks_in_proportion_to_their_rows(spark, monkeypatch):
+    without_mllib(monkeypatch)
+    monkeypatch.setattr(histograms, "MIN_ROWS_PER_TASK", 1)
+    tasks, grow = [], histograms._grow
+
+    def counted(blocks, *others):
+        tasks.append(blocks.getNumPartitions())
+        return grow(blocks, *others)
+
+    monkeypatch.setattr(histograms, "_grow", counted)
+    rows = spark.range(4000).withColumns({name: F.col("id") for name in ("value", *FEATURES, *SERIES_MONTH)})
+    fits = {"all": (rows, FEATURES), "quarter": (rows.where("id < 1000"), FEATURES)}
+    models = boosting.fit_each(fits, Boosting(trees=1, subsample=1.0))
+    cores = spark.sparkContext.defaultParallelism
+    assert sorted(tasks) == [ceil(cores / 4), cores]
+    assert {name: sum(model.trees[0].leaf_rows) for name, model in models.items()} == {"all": 4000, "quarter": 1000}
