@@ -202,3 +202,11 @@ def test_features_reach_their_folders_by_the_shuffle_of_their_window(plans_of, w
         return warehouse.read(tables.GOLD_FEATURES)
 
     assert plans_of(build).count("Exchange") == 1
+
+
+def test_national_signals_are_copied_by_several_tasks_per_core(spark, warehouse):
+    files = 3 * spark.sparkContext.defaultParallelism
+    rows = [{**ONTARIO_FOOD, "geo": "Canada", "ref_date": month(n), "signal_name": "cpi"} for n in range(20 * files)]
+    bronze = materialize(table(spark, schemas.SIGNAL, rows).repartitionByRange(files, "ref_date"))
+    assert layers.refresh_signals(warehouse, bronze) == 6 * len(rows)
+    assert len(warehouse.read(tables.SILVER_SIGNALS).inputFiles()) == files
